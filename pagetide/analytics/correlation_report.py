@@ -117,13 +117,18 @@ def _inside_bounds(days: DataFrame) -> DataFrame:
     return days.where(F.col("view_date").between(F.col("start_date"), F.col("end_date")))
 
 
-def answer_requests(fact: DataFrame, checked: DataFrame) -> DataFrame:
-    """The report for every call that ``check_requests`` passed, each with its own units and bounds, in one job."""
+def request_sums(fact: DataFrame, checked: DataFrame) -> DataFrame:
+    """Both pages' sums per period and subperiod for every call that ``check_requests`` passed, in one job."""
     units = [F.lower(name).alias(name) for name in ("subperiod_unit", "period_unit")]
     calls = checked.where(F.col("verdict") == "ok").select("request_id", *PAIR, "start_date", "end_date", *units)
     days = _inside_bounds(stored_days(PagePairs(calls, ["request_id"]), fact))
-    sums = bucket_sums(days, ["request_id"], F.col("subperiod_unit"), F.col("period_unit"))
-    return rank_correlation(sums, ["request_id", "period"]).sortWithinPartitions("request_id", "period")
+    return bucket_sums(days, ["request_id"], F.col("subperiod_unit"), F.col("period_unit"))
+
+
+def answer_requests(fact: DataFrame, checked: DataFrame) -> DataFrame:
+    """The report for every passed call, under its own units and bounds. A call's periods come in ascending order."""
+    keys = ["request_id", "period"]
+    return rank_correlation(request_sums(fact, checked), keys).sortWithinPartitions(*keys)
 
 
 def pair_series(fact: DataFrame, checked: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import within
-from pagetide.operators.series import daily_views, fold_days
+from pagetide.operators.series import daily_views, fold_days, weekly_views
 from pagetide.schemas import CHANNEL_COUNTS, PAGE_DAY
 from pagetide.sources.scratch import materialize
 
-HORIZON_DAYS = 28
+HORIZON_WEEKS = 4
+SIGNAL_WEEKS = (1, 13, 26)
 MIN_HISTORY_DAYS = 56
 # Rounding keeps the order of floating-point sums from showing in the estimates of a rerun.
 WEIGHT_DECIMALS = 6
@@ -20,7 +21,7 @@ WEIGHT_DECIMALS = 6
 def log_errors(estimates: DataFrame, estimate: str, actual: str) -> DataFrame:
     """One row with the mean absolute error in ln(1 + count) of the model and of the ``baseline`` column."""
 
-    def error(column: str):
+    def error(column: str) -> Column:
         return F.avg(F.abs(F.log1p(column) - F.log1p(actual)))
 
     return estimates.agg(
@@ -28,46 +29,48 @@ def log_errors(estimates: DataFrame, estimate: str, actual: str) -> DataFrame:
     )
 
 
-def _block_levels(history: DataFrame, origin: date) -> DataFrame:
-    """Each page's level in log views per four-week ``block`` (0 is the last), net of its weekday ``rhythm``."""
-    page, block = Window.partitionBy("page_id"), Window.partitionBy("page_id", "block")
-    age = F.datediff(F.lit(origin), "view_date") - 1
-    days = history.withColumns({"log": F.log1p("views"), "weekday": F.weekday("view_date"), "block": F.floor(age / HORIZON_DAYS)})
-    days = days.withColumn("swing", F.col("log") - F.avg("log").over(block))
-    rhythm = [F.coalesce(F.avg(F.when(F.col("weekday") == day, F.col("swing"))).over(page), F.lit(0.0)) for day in range(7)]
-    level = F.col("log") - F.col("rhythm")[F.col("weekday")]
-    last_month = F.when(F.col("view_date") >= F.add_months(F.lit(origin), -1), F.col("views"))
-    blocks = days.withColumn("rhythm", F.array(*rhythm)).groupBy("page_id", "block")
-    return blocks.agg(
-        F.median(level).alias("level"),
-        F.median(F.when(age % HORIZON_DAYS < 7, level)).alias("closing_level"),
-        F.first("rhythm").alias("rhythm"),
-        F.count("*").alias("days"),
-        F.sum(last_month).alias("last_month_views"),
-        F.count(last_month).alias("last_month_days"),
-    )
+def _count_known(values: list[Column]) -> Column:
+    return sum(value.isNotNull().cast("int") for value in values)
+
+
+def _mean_of_known(values: list[Column]) -> Column:
+    return sum(F.coalesce(value, F.lit(0.0)) for value in values) / _count_known(values)
+
 
+def _week_levels(fact: DataFrame, origin: date) -> DataFrame:
+    """Each page's ``level`` in log views per week, net of its ``rhythm``. Weeks count back from the origin as ``age``."""
+    # Moving the calendar so that the origin is a Monday makes the packed weeks end right before it.
+    shift = timedelta(origin.weekday())
+    history = fact.where(F.col("view_date") < F.lit(origin)).withColumn("view_date", F.date_sub("view_date", shift.days))
+    logs = [F.log1p(F.col("views")[day]) for day in range(7)]
+    age = F.floor(F.datediff(F.lit(origin - shift), "week_start") / 7)
+    weeks = weekly_views(history).withColumns({"age": age, "mean": _mean_of_known(logs), "days": _count_known(logs)})
+    rhythm = [F.coalesce(F.avg(log - F.col("mean")).over(Window.partitionBy("page_id")), F.lit(0.0)) for log in logs]
+    level = _mean_of_known([log - F.col("rhythm")[day] for day, log in enumerate(logs)])
+    return weeks.withColumn("rhythm", F.array(*rhythm)).select("page_id", "age", "days", "rhythm", level.alias("level"))
 
-def _with_signals(blocks: DataFrame) -> DataFrame:
-    """Add what is known at the end of each block, and the ``change`` of level to the next one, if there is one."""
-    page = Window.partitionBy("page_id").orderBy("block")
-    level = F.col("level")
-    anchors = [F.coalesce("closing_level", level), *(F.avg(level).over(page.rangeBetween(0, span)) for span in (2, 12))]
-    so_far = page.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return blocks.select(
+
+def _examples(weeks: DataFrame) -> DataFrame:
+    """What was known of a page at the end of each week, and the ``change`` of level that followed.
+
+    ``level`` is the mean of the last four weeks, and ``signals`` are the distances from it to the other spans' means.
+    """
+    page, level = Window.partitionBy("page_id").orderBy("age"), F.avg("level")
+    recent = level.over(page.rangeBetween(0, HORIZON_WEEKS - 1))
+    return weeks.select(
         "page_id",
-        "level",
         "rhythm",
-        F.array(*[anchor - level for anchor in anchors]).alias("signals"),
-        (F.avg(level).over(page.rangeBetween(-1, -1)) - level).alias("change"),
+        recent.alias("level"),
+        F.array(*[level.over(page.rangeBetween(0, span - 1)) - recent for span in SIGNAL_WEEKS]).alias("signals"),
+        (level.over(page.rangeBetween(-HORIZON_WEEKS, -1)) - recent).alias("change"),
         (F.row_number().over(page) == 1).alias("is_last"),
-        F.sum("days").over(so_far).alias("days"),
-        F.try_divide(F.sum("last_month_views").over(so_far), F.sum("last_month_days").over(so_far)).alias("baseline"),
+        F.sum("days").over(page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("days"),
     )
 
 
-def _fit_weights(examples: DataFrame, size: int = 3) -> list[float]:
+def _fit_weights(examples: DataFrame) -> list[float]:
     """Ridge regression of ``change`` on ``signals``. Spark sums the normal equations; only they are collected."""
+    size = len(SIGNAL_WEEKS)
     terms = [F.col("signals")[index] for index in range(size)] + [F.col("change")]
     sums = examples.agg(*[F.coalesce(F.sum(row * column), F.lit(0.0)) for row in terms[:size] for column in terms]).first()
     equations = np.reshape(sums, (size, size + 1))
@@ -77,17 +80,18 @@ def _fit_weights(examples: DataFrame, size: int = 3) -> list[float]:
 def forecast_views(fact: DataFrame, origin: date) -> DataFrame:
     """Forecast the four weeks from ``origin`` on, using only earlier days.
 
-    A page's coming level is a blend of its last week, its last four weeks, its last quarter and its last year. The
-    blend is learned from every four-week step of every page's past, and the page's weekday rhythm is laid on top.
+    A page's coming level is a blend of its last week, its last four weeks, its last quarter and its last half year.
+    The blend is learned from every week of every page's past, and the page's weekday rhythm is laid on top.
     Pages need eight weeks of values, one of them in the last month. ``baseline`` is that month's mean, and
     ``actual_views`` is filled where the fact already knows the day.
     """
     fact = fact.where(F.col("all_access_views") >= 0)
-    last_day = origin + timedelta(HORIZON_DAYS - 1)
-    history = daily_views(fact.where(F.col("view_date") < F.lit(origin)), by_page=True)
-    blocks = materialize(_with_signals(_block_levels(history, origin)))
-    weights = _fit_weights(blocks.dropna(subset="change"))
-    pages = blocks.where(F.col("is_last") & (F.col("days") >= MIN_HISTORY_DAYS) & F.isnotnull("baseline"))
+    last_day = origin + timedelta(7 * HORIZON_WEEKS - 1)
+    examples = materialize(_examples(_week_levels(fact, origin)))
+    weights = _fit_weights(examples.dropna(subset="change"))
+    last_month = F.col("view_date").between(F.add_months(F.lit(origin), -1), F.date_sub(F.lit(origin), 1))
+    active = daily_views(fact.where(last_month)).groupBy("page_id").agg(F.avg("views").alias("baseline"))
+    pages = examples.where(F.col("is_last") & (F.col("days") >= MIN_HISTORY_DAYS)).join(active, "page_id")
     days = pages.withColumn("view_date", F.explode(F.sequence(F.lit(origin), F.lit(last_day))))
     level = F.col("level") + sum(weight * F.col("signals")[index] for index, weight in enumerate(weights))
     predicted = F.greatest(F.expm1(level + F.col("rhythm")[F.weekday("view_date")]), F.lit(0.0))

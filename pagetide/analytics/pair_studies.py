@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from pagetide.functions.kernels import correlations_at_lags, permutation_p_value, tie_pattern
 from pagetide.functions.statistics import DECIMALS, pearson, pearson_of_ranks, slope
 from pagetide.operators.graph import connected_components
-from pagetide.operators.pairing import PagePairs
-from pagetide.operators.ranking import bucket_sums, rank_correlation, weekly_correlation_by_quarter, with_ranks
-from pagetide.operators.series import daily_views
+from pagetide.operators.pairing import SIDES, PagePairs
+from pagetide.operators.ranking import bucket_sums, correlate_ranks, rank_correlation, weekly_correlation_by_quarter, with_ranks
+from pagetide.operators.series import weekly_views
+from pagetide.operators.tuning import evaluate_once
 from pagetide.schemas import PAIR
+from pagetide.sources.scratch import materialize
 
 
 def _weekly_sums(pairs: PagePairs, fact: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("views_a", "views_b")]
-    return pairs.daily_views(fact).groupBy(*PAIR, "week_start").agg(*sums)
+    return pairs.daily_views(fact).groupBy(*PAIR, "week_start").agg(*sums, F.count("*").alias("days"))
 
 
 def pearson_by_quarter(pairs: PagePairs, fact: DataFrame) -> DataFrame:
@@ -32,17 +34,30 @@ def textbook_spearman(pairs: PagePairs, fact: DataFrame) -> DataFrame:
     return weekly_correlation_by_quarter(pairs.daily_views(fact), PAIR, average_ties=True)
 
 
+def change_correlation(pairs: PagePairs, fact: DataFrame) -> DataFrame:
+    """Per year, the rank correlation of the changes from one whole week to the next.
+
+    Two pages that merely share a trend or a change of level correlate in their sums, but not in their changes.
+    """
+    pair = Window.partitionBy(*PAIR).orderBy("week_start")
+    steps = {name: F.col(name) - F.lag(name).over(pair) for name in ("views_a", "views_b")}
+    adjoining = F.datediff("week_start", F.lag("week_start").over(pair)) == 7
+    changes = _weekly_sums(pairs, fact).where(F.col("days") == 7).withColumns({**steps, "adjoining": adjoining})
+    years = changes.where("adjoining").withColumn("period", F.trunc("week_start", "year"))
+    return rank_correlation(years, [*PAIR, "period"], "weeks")
+
+
 def rolling_correlation(pairs: PagePairs, fact: DataFrame, weeks: int = 13) -> DataFrame:
-    """For each week with sums, the rank correlation over the window of calendar weeks that ends with it."""
-    members = _weekly_sums(pairs, fact).withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-    members = members.withColumn("week_start", F.date_add("week_start", 7 * F.col("age")))
-    window = [*PAIR, "week_start"]
-    windows = with_ranks(members, window).groupBy(*window).agg(
-        F.count("*").alias("weeks"),
-        pearson_of_ranks("rank_a", "rank_b").alias("spearman_correlation"),
-        F.min("age").alias("youngest"),
-    )
-    return windows.where(F.col("youngest") == 0).drop("youngest")
+    """For each week with sums, the rank correlation over the window of calendar weeks that ends with it.
+
+    A value's lowest rank is its first position in the sorted window, so no rows are sorted per window.
+    """
+    frame = Window.partitionBy(*PAIR).orderBy(F.unix_date("week_start")).rangeBetween(-7 * (weeks - 1), 0)
+    windows = _weekly_sums(pairs, fact).withColumn("sums", F.collect_list(F.struct("views_a", "views_b")).over(frame))
+    ascending = F.struct(*[F.sort_array(f"sums.views_{side}").alias(side) for side in SIDES])
+    members = evaluate_once(windows, "sorted", ascending).select(*PAIR, "week_start", "sorted", F.inline("sums"))
+    ranks = {f"rank_{side}": F.array_position(f"sorted.{side}", F.col(f"views_{side}")) for side in SIDES}
+    return correlate_ranks(members.withColumns(ranks), [*PAIR, "week_start"], "weeks")
 
 
 def lagged_correlation(pairs: PagePairs, fact: DataFrame, max_lag: int = 7) -> DataFrame:
@@ -50,11 +65,11 @@ def lagged_correlation(pairs: PagePairs, fact: DataFrame, max_lag: int = 7) -> D
 
     A page's history travels as one array, so all lags of a pair cost one joined row instead of one per day and lag.
     """
-    day = F.struct(F.unix_date("view_date").alias("days"), "views")
-    pages = daily_views(pairs.restrict(fact), by_page=True).groupBy("page_id")
-    histories = pages.agg(F.sort_array(F.collect_list(day)).alias("history"))
-    paired = pairs.attach(histories.select("page_id", "history.days", "history.views"))
-    lags = paired.select(*PAIR, F.inline(correlations_at_lags("days_a", "views_a", "days_b", "views_b", max_lag)))
+    week = F.struct(F.unix_date("week_start").alias("monday"), "views")
+    pages = weekly_views(pairs.restrict(fact)).repartition("page_id").groupBy("page_id").agg(F.collect_list(week).alias("weeks"))
+    history = F.struct(F.col("weeks.monday").alias("mondays"), F.flatten("weeks.views").alias("views"))
+    paired = pairs.attach(materialize(pages.select("page_id", history.alias("history")))).repartition(*PAIR)
+    lags = paired.select(*PAIR, F.inline(correlations_at_lags("history_a", "history_b", max_lag)))
     lags = lags.where(F.col("paired_days") > 0).withColumn("spearman_correlation", F.round("correlation", DECIMALS))
     strongest = Window.partitionBy(*PAIR).orderBy(F.desc("spearman_correlation"), F.abs("lag_days"), "lag_days")
     is_best = (F.row_number().over(strongest) == 1) & F.isnotnull("spearman_correlation")

@@ -1,32 +1,42 @@
 """How each page's daily values develop over time. Windows span one page, so the calendar bounds them."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import month_start
 from pagetide.functions.statistics import DECIMALS
-from pagetide.operators.series import daily_views
+from pagetide.operators.series import daily_views, unpack_weeks, weekly_views
+from pagetide.operators.tuning import evaluate_once
 from pagetide.schemas import PAGE_DAY
 
 
-def _calendar_days(first: int, last: int) -> WindowSpec:
-    """A page's values from ``first`` to ``last`` days after the row's own. Missing days do not stretch it."""
-    return Window.partitionBy("page_id").orderBy("day").rangeBetween(first, last)
+def _with_days_before(fact: DataFrame, days: int) -> DataFrame:
+    """Each daily value with ``before``: one slot for each of the preceding calendar ``days``, null where missing.
+
+    The window runs over packed weeks. A sliding frame over days would add up all its rows anew for each day.
+    """
+    weeks_back = -(-days // 7)
+    page = Window.partitionBy("page_id").orderBy("monday")
+    no_views = F.array_repeat(F.lit(None).cast("bigint"), 7)
+    earlier = [F.first("views").over(page.rangeBetween(shift, shift)) for shift in range(-7 * weeks_back, 0, 7)]
+    span = F.concat(*[F.coalesce(week, no_views) for week in earlier], "views")
+    weeks = weekly_views(fact).withColumn("monday", F.unix_date("week_start")).withColumn("span", span)
+    start = F.datediff("view_date", "week_start") + (7 * weeks_back - days + 1)
+    values = unpack_weeks(weeks, ["views"]).dropna(subset="views")
+    return values.select(*PAGE_DAY, "views", F.slice("span", start, days).alias("before"))
 
 
-def _numbered_days(fact: DataFrame) -> DataFrame:
-    return daily_views(fact, by_page=True).withColumn("day", F.unix_date("view_date"))
+def _sum_and_count(values: list[str]) -> tuple[Column, Column]:
+    total = " + ".join(f"coalesce(double({value}), 0)" for value in values)
+    return F.expr(total), F.expr(" + ".join(f"bigint({value} IS NOT NULL)" for value in values))
 
 
 def rolling_views(fact: DataFrame) -> DataFrame:
-    """Each daily value with the trailing means over one week and four weeks."""
-    week, four_weeks = _calendar_days(-6, 0), _calendar_days(-27, 0)
-    return _numbered_days(fact).select(
-        *PAGE_DAY,
-        "views",
-        F.avg("views").over(week).alias("mean_7"),
-        F.avg("views").over(four_weeks).alias("mean_28"),
-        F.count("*").over(four_weeks).alias("days_28"),
+    """Each daily value with the trailing means over one week and four weeks. Missing days are left out."""
+    window = [*(f"before[{slot}]" for slot in range(27)), "views"]
+    (sum_7, days_7), (sum_28, days_28) = _sum_and_count(window[-7:]), _sum_and_count(window)
+    return _with_days_before(fact, 27).select(
+        *PAGE_DAY, "views", (sum_7 / days_7).alias("mean_7"), (sum_28 / days_28).alias("mean_28"), days_28.alias("days_28")
     )
 
 
@@ -59,10 +69,10 @@ def _median(ascending: Column) -> Column:
 
 def view_spikes(fact: DataFrame, days: int = 28, min_values: int = 14, factor: float = 3.0) -> DataFrame:
     """The days on which a page drew more than ``factor`` times the median of the ``days`` before."""
-    windows = _numbered_days(fact).withColumn("before", F.collect_list("views").over(_calendar_days(-days, -1)))
     # No median is below the least value, which rules out most days before their window is sorted.
-    possible = windows.where((F.size("before") >= min_values) & (F.col("views") > factor * F.array_min("before")))
-    judged = possible.select(*PAGE_DAY, "views", _median(F.sort_array("before")).alias("baseline"))
+    possible = _with_days_before(fact, days).where(F.col("views") > factor * F.array_min("before"))
+    windows = evaluate_once(possible, "before", F.sort_array(F.array_compact("before")))
+    judged = windows.where(F.size("before") >= min_values).select(*PAGE_DAY, "views", _median(F.col("before")).alias("baseline"))
     spikes = judged.where((F.col("baseline") > 0) & (F.col("views") > factor * F.col("baseline")))
     return spikes.withColumn("spike_ratio", F.col("views") / F.col("baseline"))
 

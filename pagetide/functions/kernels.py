@@ -18,21 +18,31 @@ ORDERINGS = factorial(7)
 ROUNDING_SLACK = 1e-8
 
 
-def _lowest_ranks(levels: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Per row, how many present entries have a smaller level than each; 0 for absent ones. A counting sort."""
-    width = levels.max() + 1
-    cells = levels + width * np.arange(len(present))[:, None]
-    counts = np.bincount(cells[present], minlength=width * len(present)).reshape(-1, width)
-    return (counts.cumsum(axis=1) - counts).astype(float).ravel()[cells] * present
-
-
-def _correlate_at_lags(days_a, views_a, days_b, views_b, lags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    wanted = days_a + lags[:, None]
-    partner = np.minimum(np.searchsorted(days_b, wanted), len(days_b) - 1)
-    present = days_b[partner] == wanted
-    a = _lowest_ranks(np.unique(views_a, return_inverse=True)[1], present)
-    b = _lowest_ranks(np.unique(views_b, return_inverse=True)[1][partner], present)
-    matches = present.sum(axis=1)
+def _levels_by_day(history: pa.StructScalar) -> tuple[int, np.ndarray]:
+    """A history's first day number, and for every day from there the dense rank of its value; 0 if it has none."""
+    mondays, views = history["mondays"].values.to_numpy(), history["views"].values
+    days = (mondays[:, None] - mondays.min() + np.arange(7)).ravel()
+    levels = np.zeros(days.max() + 1, np.int64)
+    levels[days[np.asarray(views.is_valid())]] = 1 + np.unique(views.drop_null().to_numpy(), return_inverse=True)[1]
+    return mondays.min(), levels
+
+
+def _lowest_ranks(levels: np.ndarray) -> np.ndarray:
+    """Per row, how many entries have a smaller level than each, not counting those of level 0. A counting sort."""
+    width = levels.max(initial=0) + 1
+    cells = levels + width * np.arange(len(levels))[:, None]
+    counts = np.bincount(cells.ravel(), minlength=width * len(levels)).reshape(-1, width)
+    counts[:, 0] = 0
+    return (counts.cumsum(axis=1) - counts).astype(float).take(cells)
+
+
+def _correlate_at_lags(history_a: pa.StructScalar, history_b: pa.StructScalar, lags: np.ndarray):
+    (start_a, levels_a), (start_b, levels_b) = _levels_by_day(history_a), _levels_by_day(history_b)
+    day_in_b = np.arange(len(levels_a)) + start_a - start_b
+    near = (day_in_b + lags.max() >= 0) & (day_in_b + lags.min() < len(levels_b))
+    levels_a, shifted_b = levels_a[near], np.pad(levels_b, 1).take(day_in_b[near] + lags[:, None] + 1, mode="clip")
+    present = (levels_a > 0) & (shifted_b > 0)
+    a, b, matches = _lowest_ranks(levels_a * present), _lowest_ranks(shifted_b * present), present.sum(axis=1)
 
     def scatter(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return matches * np.einsum("ij,ij->i", left, right) - left.sum(axis=1) * right.sum(axis=1)
@@ -41,26 +51,26 @@ def _correlate_at_lags(days_a, views_a, days_b, views_b, lags: np.ndarray) -> tu
         return matches, scatter(a, b) / np.sqrt(scatter(a, a) * scatter(b, b))
 
 
-def correlations_at_lags(days_a: str, views_a: str, days_b: str, views_b: str, max_lag: int) -> Column:
+def correlations_at_lags(history_a: str, history_b: str, max_lag: int) -> Column:
     """For each lag from ``-max_lag`` to ``max_lag``, the matches and rank correlation of A with B that much later.
 
-    The arguments name arrays: ascending day numbers, and the values on those days.
+    A history is a struct of ``mondays``, as day numbers in any order, and ``views``, with seven slots for each.
     """
     lags = np.arange(-max_lag, max_lag + 1)
 
     @F.arrow_udf("array<struct<lag_days: int, paired_days: bigint, correlation: double>>")
-    def correlate(days_a: pa.Array, views_a: pa.Array, days_b: pa.Array, views_b: pa.Array) -> pa.Array:
-        pairs = len(days_a)
+    def correlate(histories_a: pa.Array, histories_b: pa.Array) -> pa.Array:
+        pairs = len(histories_a)
         matches, correlations = np.empty((pairs, len(lags)), np.int64), np.empty((pairs, len(lags)))
-        for row, series in enumerate(zip(days_a, views_a, days_b, views_b)):
-            matches[row], correlations[row] = _correlate_at_lags(*(part.values.to_numpy() for part in series), lags)
+        for row, histories in enumerate(zip(histories_a, histories_b)):
+            matches[row], correlations[row] = _correlate_at_lags(*histories, lags)
         results = pa.StructArray.from_arrays(
             [np.tile(lags, pairs).astype(np.int32), matches.ravel(), pa.array(correlations.ravel(), from_pandas=True)],
             ["lag_days", "paired_days", "correlation"],
         )
         return pa.ListArray.from_arrays(np.arange(pairs + 1) * len(lags), results)
 
-    return correlate(days_a, views_a, days_b, views_b)
+    return correlate(history_a, history_b)
 
 
 def tie_pattern(rank: str) -> Column:

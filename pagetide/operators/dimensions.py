@@ -72,8 +72,8 @@ def new_projects(projects: DataFrame, names: DataFrame, above: int) -> DataFrame
     return assign_surrogate_keys(wanted.join(projects, PROJECT_KEY, "left_anti"), PROJECT_KEY, above)
 
 
-def new_pages(pages: DataFrame, projects: DataFrame, names: DataFrame, above: int) -> DataFrame:
-    """Dimension rows for the distinct ``names`` that are not stored yet. Their projects must be."""
+def new_pages(projects: DataFrame, unknown: DataFrame, above: int) -> DataFrame:
+    """Dimension rows for the distinct, not yet stored pages in ``unknown``, whose projects must be in ``projects``."""
     parents = projects.selectExpr("project_name AS project", "id AS project_id")
-    wanted = names.join(parents, "project").select("project_id", F.col("article").alias("page_name"))
-    return assign_surrogate_keys(wanted.join(pages, PAGE_KEY, "left_anti"), PAGE_KEY, above)
+    numbered = assign_surrogate_keys(unknown, PAGE, above)
+    return numbered.join(parents, "project").select("id", "project_id", F.col("article").alias("page_name"))

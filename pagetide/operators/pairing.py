@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,8 @@ class PagePairs:
         """Join each pair to both pages' rows of ``series`` that agree in the ``shared`` columns."""
         pairs, key = self.rows, ["page_id"]
         if self._shards:
-            shards = F.broadcast(pairs.sparkSession.createDataFrame(self._shards.items(), "page_id long, shards int"))
+            busy = pa.table({"page_id": list(self._shards), "shards": list(self._shards.values())})
+            shards = F.broadcast(pairs.sparkSession.createDataFrame(busy))
             for side in SIDES:
                 shard = F.pmod(F.hash(*self.keys), F.coalesce(f"shards_{side}", F.lit(1)))
                 pairs = pairs.join(as_side(shards, side), f"page_id_{side}", "left").withColumn(f"shard_{side}", shard)

@@ -36,13 +36,16 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], average_ties: bool = False)
     return rows.withColumns({f"rank_{side}": rank_within(keys, f"views_{side}", average_ties) for side in "ab"})
 
 
+def correlate_ranks(ranked: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """Per group, ``spearman_correlation`` (null if a side is constant) and, if named, its number of rows."""
+    count = [F.count("*").alias(count_as)] if count_as else []
+    return ranked.groupBy(*keys).agg(*count, pearson_of_ranks("rank_a", "rank_b").alias("spearman_correlation"))
+
+
 def rank_correlation(
     rows: DataFrame, keys: Sequence[str], count_as: str | None = None, average_ties: bool = False
 ) -> DataFrame:
-    """Per group, ``spearman_correlation`` (null if a side is constant) and, if named, its number of rows."""
-    count = [F.count("*").alias(count_as)] if count_as else []
-    correlation = pearson_of_ranks("rank_a", "rank_b").alias("spearman_correlation")
-    return with_ranks(rows, keys, average_ties).groupBy(*keys).agg(*count, correlation)
+    return correlate_ranks(with_ranks(rows, keys, average_ties), keys, count_as)
 
 
 def weekly_correlation_by_quarter(days: DataFrame, keys: Sequence[str], average_ties: bool = False) -> DataFrame:

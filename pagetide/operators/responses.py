@@ -1,10 +1,13 @@
 """From the view service's JSON answers to one row per slice and day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import parse_compact_timestamp
 from pagetide.functions.numbers import parse_count, total_views
+from pagetide.operators.tuning import evaluate_once
 from pagetide.schemas import CHANNEL_COUNTS, CHANNELS, COUNTS, SLICE
 
 # Both fields are read as text, so that one unreadable value is noticed instead of turning into a null.
@@ -13,8 +16,13 @@ TYPED_ITEMS = "array<struct<ts: timestamp_ntz, views: bigint>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rest"}
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _read_body(items_type: str) -> Column:
-    """The body read against a schema, as a struct of ``whole`` (it is exactly one fitting object) and ``items``.
+    """The body as a struct with ``items`` of the given type; null unless it is exactly one object that fits.
 
     Spark's parser stops after the first JSON value. Nesting the body in an outer document makes it look at what
     follows too, so trailing text and concatenated documents are caught.
@@ -22,21 +30,37 @@ def _read_body(items_type: str) -> Column:
     nested = F.concat(F.lit('{"documents":['), F.col("body"), F.lit('],"closed":true}'))
     schema = f"documents array<struct<items: {items_type}>>, closed boolean, rest string"
 
-    def unwrap(outer: Column) -> Column:
-        document = F.get(outer.documents, 0)
-        whole = outer.rest.isNull() & outer.closed & (F.size(outer.documents) == 1) & document.isNotNull()
-        return F.struct(F.coalesce(whole, F.lit(False)).alias("whole"), document["items"].alias("items"))
+    def only_document(outer: Column) -> Column:
+        return F.when(outer.rest.isNull() & outer.closed & (F.size(outer.documents) == 1), F.get(outer.documents, 0))
 
-    return F.transform(F.array(F.from_json(nested, schema, STRICT_JSON)), unwrap)[0]
+    return _let(F.from_json(nested, schema, STRICT_JSON), only_document)
 
 
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which stops the optimizer from copying it into every filter."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def typed_item(item: Column) -> Column:
+    """An item's text fields as (ts, views), or null if either cannot be read. Views may be absent."""
+    typed = F.struct(parse_compact_timestamp(item.timestamp).alias("ts"), parse_count(item.views).alias("views"))
+    return _let(typed, lambda read: F.when(read.ts.isNotNull() & (read.views.isNotNull() | item.views.isNull()), read))
 
 
-def _typed_item(item: Column) -> Column:
-    return F.struct(parse_compact_timestamp(item.timestamp).alias("ts"), parse_count(item.views).alias("views"))
+def _judge(document: Column) -> Column:
+    # Only a body that did not fit the schema is read again, more loosely, to tell what is wrong with it.
+    misfit = (
+        F.when(_read_body("string").isNull(), "bad_json")
+        .when(_read_body("array<string>").isNull(), "no_items")
+        .otherwise("bad_item")
+    )
+
+    def verdict(items: Column) -> Column:
+        problem = (
+            F.when(F.isnull("http_status"), "no_answer")
+            .when(F.col("http_status") != 200, "http_error")
+            .when(document.isNull(), misfit)
+            .when(items.isNull(), "no_items")
+            .when(F.exists(items, F.isnull), "bad_item")
+        )
+        return F.struct(problem.alias("problem"), items.alias("items"))
+
+    return _let(F.transform(document["items"], typed_item), verdict)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -44,29 +68,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     The problem is the first that applies: ``no_answer`` (no HTTP status), ``http_error`` (not 200), ``bad_json``
     (not one complete JSON object), ``no_items`` (no array of items) or ``bad_item`` (an item without a real
-    timestamp, or with views that are present but no 64-bit integer). A well-formed body is parsed once; only the
-    others are read again to tell what is wrong with them.
+    timestamp, or with views that are present but no 64-bit integer).
     """
-    status, envelope = F.col("http_status"), F.col("envelope")
-    parsed = _evaluate_once(responses, "envelope", F.when(status == 200, _read_body(ITEMS)))
-    parsed = _evaluate_once(parsed, "items", F.transform(envelope["items"], _typed_item))
-    unreadable = F.zip_with(
-        envelope["items"], "items", lambda text, item: item.ts.isNull() | (text.views.isNotNull() & item.views.isNull())
-    )
-    malformed = (
-        F.when(~_read_body("string").whole, "bad_json")
-        .when(~_read_body("array<string>").whole, "no_items")
-        .otherwise("bad_item")
-    )
-    problem = (
-        F.when(status.isNull(), "no_answer")
-        .when(status != 200, "http_error")
-        .when(~envelope.whole, malformed)
-        .when(F.isnull("items"), "no_items")
-        .when(F.array_contains(unreadable, True), "bad_item")
-    )
-    judged = _evaluate_once(parsed, "problem", problem)
-    return judged.withColumn("items", F.when(F.isnull("problem"), F.col("items"))).drop("envelope")
+    judged = evaluate_once(responses, "verdict", _let(_read_body(ITEMS), _judge))
+    items = F.when(F.isnull("verdict.problem"), F.col("verdict.items"))
+    return judged.withColumns({"problem": F.col("verdict.problem"), "items": items}).drop("verdict")
 
 
 def valid_only(parsed: DataFrame) -> DataFrame:

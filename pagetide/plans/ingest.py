@@ -19,7 +19,7 @@ from pagetide.operators.responses import (
 )
 from pagetide.operators.worklists import backfill_slices, build_requests
 from pagetide.schemas import INPUT_TABLES, SLICE
-from pagetide.sources.archives import read_raw_objects
+from pagetide.sources.archives import Archive
 from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.table import TableSpec
 from pagetide.sources.view_service import ViewService
@@ -55,7 +55,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def quarantine_responses(warehouse: Warehouse, judged: DataFrame) -> None:
     rejected = judged.where(F.isnotnull("problem")).drop("items").distinct()
-    warehouse.table(REJECTED_RESPONSES).replace(rejected, ["response_id"])
+    warehouse.table(REJECTED_RESPONSES).replace(rejected, ["interval_start", "response_id"])
 
 
 def land_answers(warehouse: Warehouse, answers: DataFrame) -> None:
@@ -83,7 +83,7 @@ def unpack_documents(warehouse: Warehouse, documents: DataFrame, run_key: str =
     """The typed items of every valid document; the others are quarantined as ``documents``.
 
     ``documents`` has ``response_id``, ``http_status`` and ``body``: a table of responses, or a folder read with
-    ``read_documents``.
+    ``Archive.documents``.
     """
     judged = materialize(judge_responses(documents))
     warehouse.quarantine.write("documents", run_key, judged.where(F.isnotnull("problem")).drop("items").distinct())
@@ -100,6 +100,6 @@ def read_slices(warehouse: Warehouse, slices: DataFrame) -> DataFrame:
     return warehouse.raw.read(warehouse.raw.months_of(slices)).join(slices, SLICE, "left_semi")
 
 
-def import_raw_objects(warehouse: Warehouse, archive: str, escaped: bool = False) -> None:
+def import_raw_objects(warehouse: Warehouse, archive: Archive, escaped: bool = False) -> None:
     """Take over an archive of one Parquet object per page and month, rewriting it as the raw layer's large files."""
-    warehouse.raw.replace(read_raw_objects(warehouse.spark, archive, escaped), SLICE)
+    warehouse.raw.replace(archive.raw_objects(warehouse.spark, escaped), SLICE)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.constraints import missing_parents, require_none
-from pagetide.operators.dimensions import PAGE_KEY, PROJECT_KEY, Star
+from pagetide.operators.constraints import missing_parents
+from pagetide.operators.dimensions import Star
 from pagetide.operators.keyed import drop_matching_keys, union_all
-from pagetide.plans.members import key_rules
+from pagetide.plans.members import require_dimension_keys
 from pagetide.sources.scratch import materialized
 from pagetide.sources.table import Table
 from pagetide.sources.warehouse import FACT, PAGES, PROJECTS, Warehouse
@@ -54,7 +54,7 @@ def restore(warehouse: Warehouse, source: Star) -> DataFrame:
     """
     create_layers(warehouse)
     projects, pages, fact = warehouse.projects, warehouse.pages, warehouse.fact
-    require_none(key_rules(projects.name, source.projects, PROJECT_KEY) | key_rules(pages.name, source.pages, PAGE_KEY))
+    require_dimension_keys(source.projects, source.pages)
     projects.overwrite(source.projects)
     rejected_pages = _restore_children(warehouse, pages, source.pages, "project_id", projects)
     rejected_facts = _restore_children(warehouse, fact, source.fact, "page_id", pages)

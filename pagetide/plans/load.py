@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame
 
 from pagetide.operators.constraints import key_violations, missing_parents, require_none
 from pagetide.operators.dimensions import attach_page_id
-from pagetide.operators.keyed import replace_by_key
 from pagetide.operators.landings import LATEST_LANDED, Intervals, dated, in_intervals, latest_landings, winning_days
 from pagetide.plans.members import ensure_pages
 from pagetide.schemas import PAGE_DAY
+from pagetide.sources.scratch import materialized
 from pagetide.sources.warehouse import Warehouse
 
 
 @contextmanager
 def checked_facts(warehouse: Warehouse, days: DataFrame, one_per_day: bool) -> Iterator[DataFrame]:
     """Register the pages of ``days``, stage them as fact rows, and raise if those rows break a key rule."""
-    with warehouse.fact.staged(attach_page_id(days, ensure_pages(warehouse, days)), "load") as batch:
+    ensure_pages(warehouse, days)
+    with (
+        materialized(warehouse.directory()) as directory,
+        warehouse.fact.staged(attach_page_id(days, directory), "load") as batch,
+    ):
         rules = {
             "every fact has a page": batch.where("page_id IS NULL"),
             "every page is stored": missing_parents(batch, "page_id", warehouse.pages.read()),
@@ -46,7 +50,7 @@ def merge_raw(
 ) -> None:
     """Clip slices to their intervals and let one row per page and day replace all stored rows of that day.
 
-    Only the months that the slices touch are rewritten. Loading twice equals loading once.
+    Only months in which a stored day is replaced are rewritten. Loading twice equals loading once.
     """
     with checked_facts(warehouse, winning_days(in_intervals(raw, intervals), order), one_per_day=True) as batch:
-        warehouse.fact.merge(batch, lambda stored: replace_by_key(stored, batch, PAGE_DAY))
+        warehouse.fact.replace_scope(batch.select(*PAGE_DAY), batch)

@@ -26,7 +26,7 @@ def cascade_delete(warehouse: Warehouse, changes: DataFrame) -> None:
 
     Children go first, so a stopped run leaves no orphans and a rerun still finds the members it has to finish.
     """
-    highest_ids(warehouse)
+    highest_ids(warehouse, remember=True)
     with materialized(doomed_pages(changes, warehouse.pages.read(), warehouse.projects.read())) as pages:
         warehouse.fact.delete(pages.toDF("page_id"))
         warehouse.pages.delete(pages)
@@ -51,7 +51,7 @@ def _apply_accepted(warehouse: Warehouse) -> None:
             f"primary key of {warehouse.pages.name}": key_violations(pages, ["id"], primary=True),
         }
     )
-    highest_ids(warehouse)
+    highest_ids(warehouse, remember=True)
     _move_ids(warehouse.fact, "page_id", page_moves)
     warehouse.pages.overwrite(pages)
     warehouse.projects.overwrite(projects)

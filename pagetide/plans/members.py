@@ -1,66 +1,68 @@
 """Getting or creating the members of the project and page dimensions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.constraints import key_violations, require_none
-from pagetide.operators.dimensions import PAGE_KEY, PROJECT_KEY, distinct_pages, new_pages, new_projects, page_directory
+from pagetide.operators.dimensions import PAGE_KEY, PROJECT_KEY, distinct_pages, new_pages, new_projects
 from pagetide.operators.keyed import union_all
 from pagetide.schemas import PAGE
 from pagetide.sources.scratch import materialized
-from pagetide.sources.table import Table, TableSpec
+from pagetide.sources.table import TableSpec
 from pagetide.sources.warehouse import Warehouse
 
 ID_MARKS = TableSpec("stg", "id_marks", "dimension string, id bigint")
 
 
-def key_rules(table: str, members: DataFrame, natural_key: Sequence[str]) -> dict[str, DataFrame]:
-    return {
-        f"primary key of {table}": key_violations(members, ["id"], primary=True),
-        f"unique key of {table}": key_violations(members, natural_key, primary=False),
-    }
+def require_dimension_keys(projects: DataFrame, pages: DataFrame) -> None:
+    """Raise ``ConstraintError`` if either dimension repeats an id or a name."""
+    require_none(
+        {
+            "primary key of projects": key_violations(projects, ["id"], primary=True),
+            "unique key of projects": key_violations(projects, PROJECT_KEY, primary=False),
+            "primary key of pages": key_violations(pages, ["id"], primary=True),
+            "unique key of pages": key_violations(pages, PAGE_KEY, primary=False),
+        }
+    )
 
 
-def highest_ids(warehouse: Warehouse) -> dict[str, int]:
-    """For ``project`` and ``page``, the highest id that was ever held or referred to; it is remembered as a mark.
+def highest_ids(warehouse: Warehouse, remember: bool = False) -> dict[str, int]:
+    """For ``project`` and ``page``, the highest id that was ever held or referred to.
 
-    Jobs call this before they remove or change ids, so that none is given out twice. The fact is read only until
-    there are marks: from then on its ids all come from the page dimension.
+    Jobs have it remembered as a mark before they remove or change ids, so that none is given out twice. The fact
+    is read only for the first marks: from then on its ids all come from the page dimension.
     """
     marks, pages = warehouse.table(ID_MARKS), warehouse.pages.read()
     in_use = [("project", warehouse.projects.read(), "id"), ("project", pages, "project_id"), ("page", pages, "id")]
     if marks.is_new():
         in_use.append(("page", warehouse.fact.read(), "page_id"))
+        remember = True
     ids = [rows.select(F.lit(name).alias("dimension"), F.col(column).alias("id")) for name, rows, column in in_use]
     found = dict(union_all([marks.read(), *ids]).groupBy("dimension").max("id").collect())
     highest = {name: max(found.get(name) or 0, 0) for name in ("project", "page")}
-    marks.append(warehouse.spark.sql("VALUES ('project', :project), ('page', :page)", highest).toDF("dimension", "id"))
+    if remember:
+        marks.append(warehouse.spark.sql("VALUES ('project', :project), ('page', :page) AS marks(dimension, id)", highest))
     return highest
 
 
-def _add_members(table: Table, members: DataFrame, natural_key: Sequence[str]) -> None:
-    require_none(key_rules(table.name, table.read().unionByName(members), natural_key))
-    table.append(members)
+def _add_members(warehouse: Warehouse, unknown: DataFrame) -> None:
+    highest, stored_projects = highest_ids(warehouse), warehouse.projects.read()
+    with materialized(new_projects(stored_projects, unknown, highest["project"])) as projects:
+        all_projects = stored_projects.unionByName(projects)
+        with materialized(new_pages(all_projects, unknown, highest["page"])) as pages:
+            require_dimension_keys(all_projects, warehouse.pages.read().unionByName(pages))
+            warehouse.projects.append(projects)
+            warehouse.pages.append(pages)
 
 
-def ensure_pages(warehouse: Warehouse, names: DataFrame) -> DataFrame:
-    """Store the projects, then the pages, that ``names`` brings for the first time; return the page directory.
+def ensure_pages(warehouse: Warehouse, names: DataFrame) -> None:
+    """Store the projects, then the pages, that ``names`` brings for the first time.
 
     Stored members keep their ids. If a run stops between the two writes, the next one adds what is missing.
     """
-
-    def directory() -> DataFrame:
-        return page_directory(warehouse.pages.read(), warehouse.projects.read())
-
-    with materialized(distinct_pages(names).join(directory(), PAGE, "left_anti")) as unknown:
+    with materialized(distinct_pages(names).join(warehouse.directory(), PAGE, "left_anti")) as unknown:
         if not unknown.isEmpty():
-            highest = highest_ids(warehouse)
-            projects, pages = warehouse.projects, warehouse.pages
-            _add_members(projects, new_projects(projects.read(), unknown, highest["project"]), PROJECT_KEY)
-            _add_members(pages, new_pages(pages.read(), projects.read(), unknown, highest["page"]), PAGE_KEY)
-    return directory()
+            _add_members(warehouse, unknown)
 
 
 def register_pages(warehouse: Warehouse, names: DataFrame, run_key: str = "latest") -> DataFrame:
@@ -71,6 +73,7 @@ def register_pages(warehouse: Warehouse, names: DataFrame, run_key: str = "lates
     unnamed = names.where(F.isnull("project") | F.isnull("article"))
     warehouse.quarantine.write("names", run_key, unnamed.withColumn("problem", F.lit("null_name")))
     before = highest_ids(warehouse)
-    return distinct_pages(names).join(ensure_pages(warehouse, names), PAGE).withColumns(
+    ensure_pages(warehouse, names)
+    return distinct_pages(names).join(warehouse.directory(), PAGE).withColumns(
         {"new_project": F.col("project_id") > before["project"], "new_page": F.col("page_id") > before["page"]}
     )

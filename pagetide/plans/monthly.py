@@ -26,13 +26,12 @@ def record_success(warehouse: Warehouse, job: str, slices: DataFrame) -> None:
 
 
 def _slices(warehouse: Warehouse, state: str, intervals: Intervals = None) -> DataFrame:
-    months = intervals and {start.replace(day=1) for start in intervals}
-    return slices_in_state(in_intervals(warehouse.table(SLICE_RUNS).read(months), intervals), state)
+    return slices_in_state(in_intervals(warehouse.table(SLICE_RUNS).read(intervals), intervals), state)
 
 
 def _page_states(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
     """For each page that the ``loaded`` slices added rows to: how many, and its rows, last day and views in all."""
-    directory = warehouse.star().directory
+    directory = warehouse.directory()
     origin = ["page_id", "interval_start"]
     parts = warehouse.fact.read().groupBy(*origin).agg(
         F.count("*").alias("rows"), F.max("view_date").alias("last"), F.sum("all_access_views").alias("views")
@@ -64,7 +63,7 @@ def ingest_and_load(warehouse: Warehouse, responses: DataFrame, intervals: Inter
 def _load_summary(warehouse: Warehouse, slices: DataFrame, raw: DataFrame) -> DataFrame:
     days = clipped(raw).select(*SLICE, "view_date").distinct()
     stored = warehouse.fact.read(warehouse.fact.months_of(days)).groupBy(*PAGE_DAY).count()
-    copies = attach_names(stored, warehouse.star().directory)
+    copies = attach_names(stored, warehouse.directory())
     counts = days.join(copies, ["project", "article", "view_date"], "left").groupBy(*SLICE).agg(
         F.count("*").alias("days_loaded"), F.sum("count").alias("rows_replaced")
     )

@@ -1,6 +1,7 @@
 """Serving reports: batches of calls, the SQL table function and the stored dashboard mart."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +29,18 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     project_b STRING, page_b STRING, start_text STRING, end_text STRING)
 RETURNS TABLE (period DATE, spearman_correlation DOUBLE)
 RETURN
-WITH sides AS (
+WITH named AS (
     SELECT page.id, project_name = project_a AND page_name = page_a AS is_a,
            project_name = project_b AND page_name = page_b AS is_b
     FROM {pages} AS page JOIN {projects} AS project ON project.id = page.project_id
+), sides AS (
+    -- Two rows at most, since names are unique keys.
+    SELECT * FROM named WHERE is_a OR is_b
 ), facts AS (
-    SELECT {period} AS period, {subperiod} AS subperiod, view_date, is_a, is_b, all_access_views AS views
+    SELECT /*+ BROADCAST(sides) */ {period} AS period, {subperiod} AS subperiod, view_date, is_a, is_b,
+           all_access_views AS views
     FROM {fact} JOIN sides ON id = page_id
-    WHERE (is_a OR is_b) AND view_date BETWEEN {first} AND {last} AND {month} BETWEEN trunc({first}, 'month') AND {last}
+    WHERE view_date BETWEEN {first} AND {last} AND {month} BETWEEN trunc({first}, 'month') AND {last}
 ), days AS (
     SELECT period, subperiod,
            CAST(sum(views) FILTER (WHERE is_a) AS DECIMAL(19, 0)) * count_if(is_b) AS views_a,
@@ -51,6 +56,19 @@ FROM ranks GROUP BY period ORDER BY period
 """
 
 
+class ReportCall(NamedTuple):
+    """The eight arguments of the report, as typed. Bounds are ``yyyy-MM-dd`` or ``MM.dd.yyyy``, both inclusive."""
+
+    subperiod_unit: str
+    period_unit: str
+    project_a: str
+    page_a: str
+    project_b: str
+    page_b: str
+    start_text: str
+    end_text: str
+
+
 def _truncation_sql(unit: str) -> str:
     starts = {name: "view_date" for name in DAY_UNITS} | {name: f"trunc(view_date, '{name}')" for name in SHORT_UNITS}
     for name, (years, first_year) in LONG_UNITS.items():
@@ -89,6 +107,17 @@ def register_report_function(
     )
 
 
+def correlate_pages(warehouse: Warehouse, call: ReportCall) -> DataFrame:
+    """Answer one call from the stored tables, reading only its months and pages. Periods come in ascending order."""
+    request = warehouse.spark.range(1).toDF("request_id").withColumns({name: F.lit(text) for name, text in call._asdict().items()})
+    checked = materialize(check_requests(request, warehouse.directory()))
+    parsed = checked.first()
+    if parsed.verdict in ERROR_VERDICTS:
+        raise ValueError(f"{parsed.verdict}: {call}")
+    fact = warehouse.star(parsed.start_date, parsed.end_date).fact
+    return answer_requests(fact, checked).drop("request_id")
+
+
 def run_report_requests(warehouse: Warehouse, star: Star, requests: DataFrame, run_key: str = "latest") -> DataFrame:
     """Answer a batch of calls. Those with an unknown unit or an unreadable bound are reported as ``request_errors``."""
     checked = check_requests(requests, star.directory)

@@ -79,6 +79,11 @@ def spearman_average_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_studies.textbook_spearman(*_pairs_and_fact(spark, data_dir))
 
 
+def change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's yearly rank correlation of week-to-week changes, which a shared trend cannot fake."""
+    return pair_studies.change_correlation(*_pairs_and_fact(spark, data_dir))
+
+
 def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's rank correlation over a sliding window of thirteen weeks."""
     return pair_studies.rolling_correlation(*_pairs_and_fact(spark, data_dir))

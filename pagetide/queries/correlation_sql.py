@@ -42,7 +42,8 @@ PAIRED_DAYS = f"""
 ), days AS (
     SELECT a.*, b.views AS views_b FROM left_days a JOIN daily b ON b.page_id = page_id_b AND b.view_date = a.view_date
 ), weekly AS (
-    SELECT {PAIR}, date_trunc('week', view_date)::DATE AS week_start, sum(views_a) AS views_a, sum(views_b) AS views_b
+    SELECT {PAIR}, date_trunc('week', view_date)::DATE AS week_start, count(*) AS paired_days,
+           sum(views_a) AS views_a, sum(views_b) AS views_b
     FROM days GROUP BY ALL
 )"""
 
@@ -53,16 +54,16 @@ def _by_quarter(days: str, keys: str, count_as: str | None = None) -> str:
 
 SPEARMAN_BY_PERIOD = f"WITH {STORED_ROWS} {_by_quarter('report_rows', NAMES)}"
 
-ANSWERED_REQUESTS = f"""
-WITH {STORED_ROWS}, sums AS (
+SUMS_PER_CALL = f"""
+{STORED_ROWS}, sums AS (
     SELECT request_id, {truncated("period_unit")} AS period, {truncated("subperiod_unit")} AS subperiod,
            sum(views_a) AS views_a, sum(views_b) AS views_b
     FROM calls JOIN stored_rows USING ({PAIR})
     WHERE view_date BETWEEN start_date AND end_date AND period IS NOT NULL AND subperiod IS NOT NULL
     GROUP BY request_id, period, subperiod
-)
-{rank_correlation("sums", "request_id, period")}
-"""
+)"""
+
+ANSWERED_REQUESTS = f"WITH {SUMS_PER_CALL} {rank_correlation('sums', 'request_id, period')}"
 
 REQUEST_VERDICTS = f"""
 WITH {CALLS}
@@ -116,6 +117,15 @@ WITH {PAIRED_DAYS}, averaged AS (
 SELECT {PAIR}, period, count(*) AS weeks, {RANK_CORRELATION} AS spearman_correlation FROM averaged GROUP BY ALL
 """
 
+CHANGE_CORRELATION = f"""
+WITH {PAIRED_DAYS}, whole_weeks AS (FROM weekly WHERE paired_days = 7), changes AS (
+    SELECT {PAIR}, date_trunc('year', later.week_start)::DATE AS period,
+           later.views_a - earlier.views_a AS views_a, later.views_b - earlier.views_b AS views_b
+    FROM whole_weeks later JOIN whole_weeks earlier USING ({PAIR}) WHERE later.week_start = earlier.week_start + 7
+)
+{rank_correlation("changes", f"{PAIR}, period", "weeks")}
+"""
+
 ROLLING_CORRELATION = f"""
 WITH {PAIRED_DAYS}, windows AS (
     SELECT {PAIR}, newest.week_start, member.views_a, member.views_b FROM weekly newest JOIN weekly member USING ({PAIR})

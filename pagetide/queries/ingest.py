@@ -31,7 +31,7 @@ def build_requests(spark: SparkSession, data_dir: str, interval: tuple[date, dat
 
 def requests_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that still lack a valid answer, and when each may be tried again."""
-    return worklists.requests_to_retry(parse_responses(Dataset(spark, data_dir).table("api_responses")))
+    return worklists.requests_to_retry(parse_responses(Dataset(spark, data_dir).responses()))
 
 
 def pending_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def pending_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed daily items of every valid response document, superseded ones included."""
-    return unpack_documents(Warehouse.temporary(spark), Dataset(spark, data_dir).table("api_responses"))
+    return unpack_documents(Warehouse.temporary(spark), Dataset(spark, data_dir).responses())
 
 
 def ingest_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer after landing the responses: three channels aligned by day and totalled."""
     warehouse = Warehouse.temporary(spark)
-    ingest_responses(warehouse, Dataset(spark, data_dir).table("api_responses"))
+    ingest_responses(warehouse, Dataset(spark, data_dir).responses())
     return warehouse.raw.read().select(*SLICE, "ts", *COUNTS)
 
 

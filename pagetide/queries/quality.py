@@ -14,12 +14,12 @@ UNIQUE_KEYS = {"tracked_pages": PAGE}
 
 def response_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses counted by what is wrong with them, per project, month and channel."""
-    return quality.response_quality(parse_responses(Dataset(spark, data_dir).table("api_responses")))
+    return quality.response_quality(parse_responses(Dataset(spark, data_dir).responses()))
 
 
 def channel_alignment_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per slice, the views that never reach a total because a channel lacks the day."""
-    return quality.channel_alignment_loss(parse_responses(Dataset(spark, data_dir).table("api_responses")))
+    return quality.channel_alignment_loss(parse_responses(Dataset(spark, data_dir).responses()))
 
 
 def restated_views(spark: SparkSession, data_dir: str) -> DataFrame:

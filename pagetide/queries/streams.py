@@ -9,6 +9,7 @@ from pagetide.schemas import COUNTS, SLICE
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.warehouse import Warehouse
 from pagetide.streaming import events, pageviews
+from pagetide.streaming.runner import await_all
 
 
 def stream_ingest_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(data, *STAR)
     pageviews.follow_landings(warehouse, data.stream("raw_views")).awaitTermination()
     touched = warehouse.fact.read().where("landed_at IS NOT NULL").select("view_date", "page_id", *COUNTS)
-    return attach_names(touched, warehouse.star().directory)
+    return attach_names(touched, warehouse.directory())
 
 
 def stream_correlation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,7 @@ def stream_slice_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both daily marts after following the feed, late events included."""
     warehouse = Warehouse.temporary(spark)
-    for query in events.follow_events(warehouse, Dataset(spark, data_dir).stream("quake_events")):
-        query.awaitTermination()
+    await_all(events.follow_events(warehouse, Dataset(spark, data_dir).stream("quake_events")))
     return read_marts(warehouse)
 
 

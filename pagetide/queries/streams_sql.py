@@ -1,11 +1,6 @@
-"""What the streaming queries end with, in DuckDB SQL. New ids, which SQL cannot foresee, are null here."""
+"""What the streaming queries end with, in DuckDB SQL, where that differs from a batch query's result."""
 
-from pagetide.queries.shared_sql import DIRECTORY, EVENTS, FOUR_COUNTS, SLICE_STATES, WINNING_DAYS, rank_correlation
-
-STREAMED_FACT_DAYS = f"""
-WITH {DIRECTORY}, {WINNING_DAYS}
-SELECT project, article, view_date, page_id, {FOUR_COUNTS} FROM winners LEFT JOIN directory USING (project, article)
-"""
+from pagetide.queries.shared_sql import EVENTS, SLICE_STATES, rank_correlation
 
 MONTHLY_CORRELATIONS = f"""
 WITH newest AS (

@@ -1,15 +1,20 @@
-"""Archives of many small files: JSON documents, and a raw layer with one Parquet object per slice."""
+"""Archives of many small files: JSON documents, and a raw layer with one Parquet object per slice.
+
+Tasks do the listing as well as the reading. Spark's own file sources would hold millions of entries in one
+process, and they silently skip empty files and any name that starts with a period or an underscore.
+"""
 
 import re
-from collections.abc import Iterator
-from datetime import UTC, date
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
+from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,81 +26,79 @@ ship_with_tasks(__name__)
 # Below the archive's root: <project>/<article>/<yyyyMMdd>/<file>.parquet. An article may hold slashes itself.
 OBJECT_PATH = re.compile(r"(?P<project>[^/]+)/(?P<article>.+)/(?P<start>[0-9]{8})/[^/]+\.parquet", re.DOTALL)
 OBJECT_SCHEMA = pa.schema([("timestamp", pa.timestamp("us")), *[(name, pa.int64()) for name in COUNTS]])
-OBJECTS_PER_BATCH = 256
-
-
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file of a folder as one successful response.
-
-    A file called ``<number>.json`` keeps that number as its ``response_id``; any other gets a hash of its path.
-    """
-    path = F.col("_metadata.file_path")
-    number = F.regexp_extract(path, r"/(-?[0-9]+)\.json\z", 1).try_cast("bigint")
-    return spark.read.text(folder, wholetext=True).select(
-        F.coalesce(number, F.xxhash64(path)).alias("response_id"),
-        path.alias("path"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
-    )
-
-
-def _subfolders(store: pa.fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            entries = store.get_file_info(pa.fs.FileSelector(folder))
-            yield pa.record_batch({"folder": pa.array([entry.path for entry in entries if not entry.is_file], pa.string())})
-
-
-def _read_object(store: pa.fs.FileSystem, root: str, escaped: bool, entry: pa.fs.FileInfo) -> pa.Table:
-    parts = OBJECT_PATH.fullmatch(entry.path, len(root) + 1)
-    if not parts:
-        raise ValueError(f"The path of {entry.path} does not name a project, an article and a start date.")
-    with store.open_input_file(entry.path) as source:
-        rows = pa.parquet.ParquetFile(source).read(OBJECT_SCHEMA.names, use_threads=False).cast(OBJECT_SCHEMA)
-    identity = {
-        "project": unquote(parts["project"]) if escaped else parts["project"],
-        "article": unquote(parts["article"]) if escaped else parts["article"],
-        "interval_start": date.fromisoformat(parts["start"]),
-        "landed_at": entry.mtime.astimezone(UTC).replace(tzinfo=None),
-    }
-    for name, value in identity.items():
-        rows = rows.append_column(name, pa.repeat(value, len(rows)))
-    return rows
-
-
-def _read_articles(
-    store: pa.fs.FileSystem, root: str, escaped: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = (
-            entry
-            for folder in batch["folder"].to_pylist()
-            for entry in store.get_file_info(pa.fs.FileSelector(folder, recursive=True))
-            if entry.is_file and entry.extension == "parquet"
-        )
-        for some in batched(entries, OBJECTS_PER_BATCH):
-            tables = [_read_object(store, root, escaped, entry) for entry in some]
-            yield from pa.concat_tables(tables).combine_chunks().to_batches()
-
-
-def read_raw_objects(
-    spark: SparkSession, root: str, escaped: bool = False, store: pa.fs.FileSystem | None = None
-) -> DataFrame:
-    """Raw-layer rows from one object per page and month, identified by its path and dated by its last change.
-
-    ``root`` is a URI, or a path within ``store``. Set ``escaped`` if names are percent-encoded in the paths.
-
-    Tasks do the listing as well as the reading. Spark's file source would hold millions of objects in one
-    process's memory, and would silently skip articles whose name starts with a period or an underscore.
-    """
-    if store is None:
-        store, root = pa.fs.FileSystem.from_uri(root)
-    root, tasks = root.rstrip("/"), spark.sparkContext.defaultParallelism
-    projects = [(entry.path,) for entry in store.get_file_info(pa.fs.FileSelector(root)) if not entry.is_file]
-    articles = spark.createDataFrame(projects, "folder string").mapInArrow(partial(_subfolders, store), "folder string")
-    rows = articles.repartition(tasks, "folder").mapInArrow(
-        partial(_read_articles, store, root, escaped),
-        f"timestamp timestamp_ntz, {COUNT_COLUMNS}, project string, article string, interval_start date, landed_at timestamp_ntz",
-    )
-    interval_end = F.add_months("interval_start", 1).alias("interval_end")
-    return rows.select(*SLICE, interval_end, F.col("timestamp").alias("ts"), *COUNTS, "landed_at")
+ENTRY_SCHEMA = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "changed_at": pa.timestamp("us")})
+FILES_PER_BATCH = 256
+
+
+@dataclass(frozen=True)
+class Archive:
+    """A folder in a PyArrow file system. Build ``store`` yourself if it needs an endpoint or credentials."""
+
+    store: FileSystem
+    root: str
+
+    @classmethod
+    def at(cls, location: str) -> "Archive":
+        """The archive at a URI or an absolute path."""
+        return cls(*FileSystem.from_uri(location))
+
+    def _expand(self, entries: DataFrame, read: Callable[[dict], pa.Table], schema: str) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for some in batched(batch.to_pylist(), FILES_PER_BATCH):
+                    yield from pa.concat_tables(map(read, some)).combine_chunks().to_batches()
+
+        tasks = entries.sparkSession.sparkContext.defaultParallelism
+        return entries.repartition(tasks, "path").mapInArrow(expand, schema)
+
+    def _contents(self, entry: dict, recursive: bool) -> pa.Table:
+        if entry["is_file"]:
+            return pa.Table.from_pylist([entry], ENTRY_SCHEMA)
+        found = self.store.get_file_info(FileSelector(entry["path"], recursive=recursive))
+        rows = [{"path": info.path, "is_file": info.is_file, "changed_at": info.mtime} for info in found]
+        return pa.Table.from_pylist(rows, ENTRY_SCHEMA)
+
+    def files(self, spark: SparkSession, levels: int) -> DataFrame:
+        """Every file's ``path`` and ``changed_at``. The work is spread anew at each of the top ``levels`` of folders."""
+        entries = spark.range(1).select(F.lit(self.root).alias("path"), F.lit(False).alias("is_file"))
+        for level in range(1, levels + 1):
+            contents = partial(self._contents, recursive=level == levels)
+            entries = self._expand(entries, contents, "path string, is_file boolean, changed_at timestamp_ntz")
+        return entries.where("is_file")
+
+    def _read_document(self, entry: dict) -> pa.Table:
+        with self.store.open_input_stream(entry["path"]) as source:
+            return pa.table({"path": [entry["path"]], "body": [source.read().decode(errors="replace")]})
+
+    def documents(self, spark: SparkSession) -> DataFrame:
+        """Each file as one successful response.
+
+        A file called ``<number>.json`` keeps that number as its ``response_id``; any other gets a hash of its path.
+        """
+        documents = self._expand(self.files(spark, levels=2), self._read_document, "path string, body string")
+        number = F.regexp_extract("path", r"/(-?[0-9]+)\.json\z", 1).try_cast("bigint")
+        return documents.withColumns({"response_id": F.coalesce(number, F.xxhash64("path")), "http_status": F.lit(200)})
+
+    def _read_object(self, entry: dict, escaped: bool) -> pa.Table:
+        parts = OBJECT_PATH.fullmatch(entry["path"].removeprefix(self.root).lstrip("/"))
+        if not parts:
+            raise ValueError(f"The path {entry['path']} does not name a project, an article and a start date.")
+        with self.store.open_input_file(entry["path"]) as source:
+            rows = ParquetFile(source).read(OBJECT_SCHEMA.names, use_threads=False).cast(OBJECT_SCHEMA)
+        names = {name: unquote(parts[name]) if escaped else parts[name] for name in ("project", "article")}
+        identity = names | {"interval_start": date.fromisoformat(parts["start"]), "landed_at": entry["changed_at"]}
+        for name, value in identity.items():
+            rows = rows.append_column(name, pa.repeat(value, len(rows)))
+        return rows
+
+    def raw_objects(self, spark: SparkSession, escaped: bool = False) -> DataFrame:
+        """Raw-layer rows from one object per page and month, identified by its path and dated by its last change.
+
+        Set ``escaped`` if names are percent-encoded in the paths.
+        """
+        objects = self.files(spark, levels=3).where(F.col("path").endswith(".parquet"))
+        identity = "project string, article string, interval_start date, landed_at timestamp_ntz"
+        schema = f"timestamp timestamp_ntz, {COUNT_COLUMNS}, {identity}"
+        rows = self._expand(objects, partial(self._read_object, escaped=escaped), schema)
+        interval_end = F.add_months("interval_start", 1).alias("interval_end")
+        return rows.select(*SLICE, interval_end, F.col("timestamp").alias("ts"), *COUNTS, "landed_at")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators.dimensions import Star
+from pagetide.operators.tuning import spread
 from pagetide.schemas import INPUT_TABLES
 
 
@@ -29,5 +30,8 @@ class Dataset:
         # A file stream takes a folder or a pattern but no single file, so the name is given as a pattern.
         return stream_files(self.spark, f"{self.folder}/{{{name}.parquet}}", name)
 
+    def responses(self) -> DataFrame:
+        return spread(self.table("api_responses"), "response_id")
+
     def star(self) -> Star:
         return Star(self.table("fact_views"), self.table("dim_page"), self.table("dim_project"))

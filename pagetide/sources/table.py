@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.functions.dates import month_start, within
-from pagetide.operators.keyed import drop_matching_keys, replace_by_key
+from pagetide.operators.keyed import drop_matching_keys
 from pagetide.sources import files
 
 MONTH = "month_start"
 PENDING_MARKER = "_PENDING"
 
-Months = Collection[date | None]
+Months = set[date | None]
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -50,6 +50,11 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _among(month: Column, months: Collection[date | None]) -> Column:
+    listed = month.isin(sorted({day.replace(day=1) for day in months if day}))
+    return listed | month.isNull() if None in months else listed
+
+
 class Table:
     def __init__(self, spark: SparkSession, spec: TableSpec, layer: Layer, staging: Layer, writer: bool = True):
         """Register the table in the catalog unless it is there, adopting any files already in its folder."""
@@ -70,12 +75,11 @@ class Table:
         if has_files and spec.month_of:
             spark.catalog.recoverPartitions(self.name)
 
-    def read(self, months: Months | None = None) -> DataFrame:
-        """The stored rows, of all months or of the given ones. ``None`` among them means rows without a date."""
+    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
+        """All stored rows, or those of the months that hold the given days; ``None`` among them means no date."""
         if months is None:
             return self._scan().drop(MONTH)
-        wanted = F.col(MONTH).isin([month for month in months if month])
-        return self._scan().where(wanted | F.isnull(MONTH) if None in months else wanted).drop(MONTH)
+        return self._scan().where(_among(F.col(MONTH), months)).drop(MONTH)
 
     def read_days(self, first: date | None, last: date | None) -> DataFrame:
         """The rows dated from ``first`` to ``last``, read from the months in that range only."""
@@ -109,16 +113,29 @@ class Table:
         self.rewrite(self._stored_months() if self.spec.month_of else None, rows)
 
     def replace(self, rows: DataFrame, keys: Sequence[str], run_key: str = "batch") -> None:
-        """Let ``rows`` take the place of all stored rows with their keys. A key must stay within one month."""
+        """Let ``rows`` take the place of all stored rows with their keys. The keys must include its date."""
+        if self.spec.month_of and self.spec.month_of not in keys:
+            raise ValueError(f"A key of {self.name} must include {self.spec.month_of}, or it could span months.")
         if self.is_new():
             self._insert_first(rows)
             return
         with self.staged(rows, run_key) as batch:
-            self.merge(batch, lambda stored: replace_by_key(stored, batch, keys))
+            self.replace_scope(batch.select(*keys), batch)
 
     def replace_scope(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Replace all stored rows that match a row of ``scope``, also where ``rows`` brings no successor."""
-        self.merge(scope, lambda stored: drop_matching_keys(stored, scope).unionByName(self.conform(rows)))
+        """Replace all stored rows that match a row of ``scope``, also where ``rows`` brings no successor.
+
+        A month in which nothing matches is only appended to, so a few late rows do not cost its rewrite.
+        """
+        rows, months = self.conform(rows), self.months_of(scope)
+        stored = self._stored_months() & months if months else set()
+        spared = stored and stored - self.months_of(self._matching(scope, stored))
+        if spared:
+            month, months = month_start(self.spec.month_of), months - spared
+            self.append(rows.where(_among(month, spared)))
+            rows = rows.where(_among(month, months))
+        if months is None or months:
+            self.rewrite(months, drop_matching_keys(self.read(months), scope).unionByName(rows))
 
     def merge(self, batch: DataFrame, change: Change) -> None:
         """Rewrite the months that ``batch`` falls into as ``change(their stored rows)``."""
@@ -132,7 +149,7 @@ class Table:
 
     def update(self, keys: DataFrame, change: Change, months: Months | None = None) -> None:
         """Rewrite the months that hold a row matching ``keys`` as ``change(their stored rows)``."""
-        self.merge(self.read(months).join(keys, keys.columns, "left_semi"), change)
+        self.merge(self._matching(keys, months), change)
 
     def rewrite(self, months: Months | None, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``months`` (of the table, if it is not partitioned)."""
@@ -171,6 +188,9 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def _matching(self, keys: DataFrame, months: Months | None) -> DataFrame:
+        return self.read(months).join(keys, keys.columns, "left_semi")
+
     def _read_folder(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 

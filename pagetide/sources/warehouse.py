@@ -4,10 +4,11 @@ import re
 import uuid
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.operators.dimensions import Star
+from pagetide.operators.dimensions import Star, page_directory
 from pagetide.schemas import INPUT_TABLES, PAGE, PAGE_DAY
 from pagetide.sources import files
 from pagetide.sources.scratch import scratch_folder
@@ -75,7 +76,7 @@ class Warehouse:
             layer = Layer(f"{self.namespace}_{name}" if self.namespace else name, f"{self.root}/{name}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer.name} LOCATION {sql_string(layer.folder)}")
             location = dict(self.spark.sql(f"DESCRIBE SCHEMA {layer.name}").collect())["Location"]
-            if files.qualified(self.spark, location) != layer.folder:
+            if files.qualified(self.spark, unquote(location)) != layer.folder:
                 raise ValueError(f"Schema {layer.name} already lives at {location}; choose another namespace.")
             self._layers[name] = layer
         return self._layers[name]
@@ -102,6 +103,9 @@ class Warehouse:
     def fact(self) -> Table:
         return self.table(FACT)
 
+    def directory(self) -> DataFrame:
+        return page_directory(self.pages.read(), self.projects.read())
+
     def star(self, first: date | None = None, last: date | None = None) -> Star:
         """The fact, within optional date bounds, and its dimensions."""
         return Star(self.fact.read_days(first, last).drop(*FACT_ORIGIN), self.pages.read(), self.projects.read())

@@ -5,18 +5,17 @@ instead of a state store: a batch reads and rewrites only the months that it tou
 per key, which is why order, batch sizes and repeated batches cannot change it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.dates import month_start
-from pagetide.operators.keyed import greatest_per_key, replace_by_key, union_all
+from pagetide.operators.keyed import greatest_per_key, union_all
 from pagetide.operators.landings import LATEST_LANDED, winning_days
 from pagetide.operators.pairing import SIDES, as_side
 from pagetide.operators.ranking import rank_correlation
 from pagetide.operators.responses import TYPED_ITEMS, latest_answers, valid_only
+from pagetide.operators.tuning import spread
 from pagetide.operators.worklists import combine_progress, progress_board, slice_progress
 from pagetide.plans.ingest import judge_responses, land_answers, quarantine_responses
 from pagetide.plans.load import checked_facts
@@ -74,19 +73,16 @@ def follow_responses(warehouse: Warehouse, responses: DataFrame, every: str | No
     remembered = warehouse.table(LATEST_ANSWERS)
     newest = [F.max(name).alias(name) for name in CHANNEL_COUNTS]
 
+    def judge(batch: DataFrame) -> DataFrame:
+        return judge_responses(spread(batch, "response_id"))
+
     def handle(judged: DataFrame) -> None:
         quarantine_responses(warehouse, judged)
         valid = valid_only(judged)
         remembered.merge(valid, lambda stored: stored.unionByName(latest_answers(valid)).groupBy(*SLICE).agg(*newest))
         land_answers(warehouse, _stored_for(remembered, valid).join(valid, SLICE, "left_semi"))
 
-    return for_each_batch(warehouse, "ingest", responses, handle, every, judge_responses)
-
-
-def _keep_newer(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace stored days with the batch's, except where the stored row is the greater in ``order``."""
-    rivals = stored.where(F.isnotnull("landed_at")).join(batch, PAGE_DAY, "left_semi")
-    return replace_by_key(stored, greatest_per_key(rivals.unionByName(batch), PAGE_DAY, order), PAGE_DAY)
+    return for_each_batch(warehouse, "ingest", responses, handle, every, judge)
 
 
 def follow_landings(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -98,7 +94,8 @@ def follow_landings(warehouse: Warehouse, raw: DataFrame, every: str | None = No
 
     def handle(days: DataFrame) -> None:
         with checked_facts(warehouse, days, one_per_day=True) as batch:
-            warehouse.fact.merge(batch, lambda stored: _keep_newer(stored, batch, LATEST_LANDED))
+            rivals = _stored_for(warehouse.fact, batch).where(F.isnotnull("landed_at")).join(batch, PAGE_DAY, "left_semi")
+            warehouse.fact.replace(greatest_per_key(batch.unionByName(rivals), PAGE_DAY, LATEST_LANDED), PAGE_DAY)
 
     return for_each_batch(warehouse, "load", raw, handle, every, winning_days)
 

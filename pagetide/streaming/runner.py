@@ -3,7 +3,7 @@
 After a stop Spark repeats the last batch, so every handler must give the same tables when it runs twice.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,16 @@ def for_each_batch(
     return checkpointed(warehouse, name, stream, every).outputMode("update").foreachBatch(process).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that belong together. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Settings for the streams started inside the block; a stream keeps its own copy of them."""
