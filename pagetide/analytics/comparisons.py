@@ -16,24 +16,41 @@ def _daily_correlation_by_quarter(days: DataFrame) -> DataFrame:
     return rank_correlation(days.withColumn("period", F.trunc("view_date", "quarter")), ["page_id", "period"], "days")
 
 
+def _anchor_weeks(weeks: DataFrame) -> DataFrame:
+    """The weeks of each project's most viewed page; ties go to the smaller id."""
+    anchors = (
+        unpack_weeks(weeks, ["views"])
+        .groupBy("project_id", "page_id")
+        .agg(F.sum("views").alias("views"))
+        .groupBy("project_id")
+        .agg(F.min_by("page_id", F.struct(-F.col("views"), "page_id")).alias("page_id"))
+    )
+    return materialize(weeks.join(materialize(anchors), ["project_id", "page_id"]))
+
+
 def top_correlated_pages(star: Star, top: int = 10, min_weeks: int = 10) -> DataFrame:
-    """Per project and quarter, the pages whose weekly sums best track those of its most viewed page."""
+    """Per project and quarter, the pages whose weekly sums best track those of its most viewed page.
+
+    Joining on the week as well as the project spreads a large project over the whole calendar, and Spark cuts the
+    top list in every task before it brings a project's candidates together.
+    """
     members = star.pages.select(F.col("id").alias("page_id"), "project_id").dropna()
     weeks = materialize(weekly_views(star.fact).join(members, "page_id"))
-    totals = unpack_weeks(weeks, ["views"]).groupBy("project_id", "page_id").agg(F.sum("views").alias("views"))
-    anchors = totals.groupBy("project_id").agg(F.min(F.struct(-F.col("views"), "page_id"))["page_id"].alias("page_id"))
-    # Joining on the week as well as the project spreads a large project over the whole calendar.
     shared = ["project_id", "week_start"]
-    anchor_weeks = materialize(weeks.join(materialize(anchors), ["project_id", "page_id"]))
-    paired = as_side(anchor_weeks, "a", shared).join(as_side(weeks, "b", shared), shared)
-    days = shared_days(paired.where(F.col("page_id_a") != F.col("page_id_b")).repartition("page_id_b"))
-    quarters = weekly_correlation_by_quarter(days, ["page_id_b", "page_id_a", "project_id"])
-    candidates = quarters.where((F.col("weeks") >= min_weeks) & F.isnotnull("spearman_correlation"))
-    # Spark applies the limit on the place in every task before it shuffles a project's candidates together.
-    best_first = Window.partitionBy("project_id", "period").orderBy(F.desc("spearman_correlation"), "page_id_b")
-    placed = candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= top)
-    return placed.selectExpr(
-        "project_id", "period", "place", "page_id_a AS anchor_page_id", "page_id_b AS page_id", "spearman_correlation"
+    paired = (
+        as_side(_anchor_weeks(weeks), "a", shared)
+        .join(as_side(weeks, "b", shared), shared)
+        .where(F.col("page_id_a") != F.col("page_id_b"))
+        .withColumnsRenamed({"page_id_a": "anchor_page_id", "page_id_b": "page_id"})
+        .repartition("page_id")
+    )
+    best_first = Window.partitionBy("project_id", "period").orderBy(F.desc("spearman_correlation"), "page_id")
+    return (
+        weekly_correlation_by_quarter(shared_days(paired), ["page_id", "anchor_page_id", "project_id"])
+        .where((F.col("weeks") >= min_weeks) & F.isnotnull("spearman_correlation"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= top)
+        .select("project_id", "period", "place", "anchor_page_id", "page_id", "spearman_correlation")
     )
 
 
@@ -67,14 +84,15 @@ def project_correlation_matrix(star: Star) -> DataFrame:
 def channel_correlation(fact: DataFrame) -> DataFrame:
     """Whether a page's desktop and mobile readers move together, over each quarter's days with all three counts."""
     mobile = F.max, F.col("mobile_web_views") + F.col("mobile_app_views")
-    days = fold_days(fact.dropna(subset=CHANNEL_COUNTS), by_page=True, views_a=greatest("desktop_views"), views_b=mobile)
+    complete = fact.dropna(subset=CHANNEL_COUNTS)
+    days = fold_days(complete, by_page=True, views_a=greatest("desktop_views"), views_b=mobile)
     return _daily_correlation_by_quarter(days)
 
 
 def views_event_correlation(fact: DataFrame, events: DataFrame) -> DataFrame:
     """How closely each page's daily values follow the daily number of events, over each quarter's days with both."""
-    counts = materialize(daily_summary(dated_events(events)).selectExpr("event_date AS view_date", "event_count AS views_b"))
+    per_day = daily_summary(dated_events(events)).selectExpr("event_date AS view_date", "event_count AS views_b")
     # One row per calendar day, whatever the size of the feed.
-    counts = F.broadcast(counts)
+    counts = F.broadcast(materialize(per_day))
     days = daily_views(fact.join(counts, "view_date", "left_semi"), by_page=True)
     return _daily_correlation_by_quarter(days.withColumnRenamed("views", "views_a").join(counts, "view_date"))

@@ -89,8 +89,8 @@ def double_load_impact(star: Star, name_pairs: DataFrame) -> DataFrame:
         F.sum(F.col("copies_a") * F.col("copies_b") - 1).alias("extra_combinations"),
     )
     quarter = [*PAIR, "period"]
-    ranks = sums.withColumns({name: rank_within(quarter, name) for name in ("views_a", "views_b", "clean_a", "clean_b")})
-    return ranks.groupBy(*quarter).agg(
+    ranks = {name: rank_within(quarter, name) for name in ("views_a", "views_b", "clean_a", "clean_b")}
+    return sums.withColumns(ranks).groupBy(*quarter).agg(
         F.sum("extra_combinations").alias("extra_combinations"),
         pearson_of_ranks("views_a", "views_b").alias("stored_correlation"),
         pearson_of_ranks("clean_a", "clean_b").alias("clean_correlation"),

@@ -7,15 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import within
-from pagetide.operators.series import daily_views, fold_days, weekly_views
+from pagetide.functions.numbers import count_known, mean_of_known
+from pagetide.operators.series import daily_views, fold_days, non_negative, weekly_views
 from pagetide.schemas import CHANNEL_COUNTS, PAGE_DAY
 from pagetide.sources.scratch import materialize
 
 HORIZON_WEEKS = 4
+# The spans, in weeks, whose means a forecast blends with that of the last four weeks.
 SIGNAL_WEEKS = (1, 13, 26)
 MIN_HISTORY_DAYS = 56
 # Rounding keeps the order of floating-point sums from showing in the estimates of a rerun.
 WEIGHT_DECIMALS = 6
+FORECAST_DECIMALS = 3
 
 
 def log_errors(estimates: DataFrame, estimate: str, actual: str) -> DataFrame:
@@ -25,55 +28,65 @@ def log_errors(estimates: DataFrame, estimate: str, actual: str) -> DataFrame:
         return F.avg(F.abs(F.log1p(column) - F.log1p(actual)))
 
     return estimates.agg(
-        F.count(actual).alias("rows_scored"), error(estimate).alias("model_error"), error("baseline").alias("baseline_error")
+        F.count(actual).alias("rows_scored"),
+        error(estimate).alias("model_error"),
+        error("baseline").alias("baseline_error"),
     )
 
 
-def _count_known(values: list[Column]) -> Column:
-    return sum(value.isNotNull().cast("int") for value in values)
-
-
-def _mean_of_known(values: list[Column]) -> Column:
-    return sum(F.coalesce(value, F.lit(0.0)) for value in values) / _count_known(values)
-
-
 def _week_levels(fact: DataFrame, origin: date) -> DataFrame:
-    """Each page's ``level`` in log views per week, net of its ``rhythm``. Weeks count back from the origin as ``age``."""
+    """Each page's ``level`` in log views per week before the origin, net of its weekday ``rhythm``.
+
+    ``age`` is 1 for the seven days right before the origin and grows into the past.
+    """
     # Moving the calendar so that the origin is a Monday makes the packed weeks end right before it.
     shift = timedelta(origin.weekday())
-    history = fact.where(F.col("view_date") < F.lit(origin)).withColumn("view_date", F.date_sub("view_date", shift.days))
-    logs = [F.log1p(F.col("views")[day]) for day in range(7)]
-    age = F.floor(F.datediff(F.lit(origin - shift), "week_start") / 7)
-    weeks = weekly_views(history).withColumns({"age": age, "mean": _mean_of_known(logs), "days": _count_known(logs)})
-    rhythm = [F.coalesce(F.avg(log - F.col("mean")).over(Window.partitionBy("page_id")), F.lit(0.0)) for log in logs]
-    level = _mean_of_known([log - F.col("rhythm")[day] for day, log in enumerate(logs)])
-    return weeks.withColumn("rhythm", F.array(*rhythm)).select("page_id", "age", "days", "rhythm", level.alias("level"))
+    history = fact.where(F.col("view_date") < F.lit(origin))
+    logs = [f"log1p(views[{day}])" for day in range(7)]
+    swings = [F.avg(F.expr(log) - F.col("mean")).over(Window.partitionBy("page_id")) for log in logs]
+    return (
+        weekly_views(history.withColumn("view_date", F.date_sub("view_date", shift.days)))
+        .withColumn("mean", mean_of_known(logs))
+        .withColumn("rhythm", F.array(*[F.coalesce(swing, F.lit(0.0)) for swing in swings]))
+        .select(
+            "page_id",
+            "rhythm",
+            F.floor(F.datediff(F.lit(origin - shift), "week_start") / 7).alias("age"),
+            count_known(logs).alias("days"),
+            mean_of_known([f"{log} - rhythm[{day}]" for day, log in enumerate(logs)]).alias("level"),
+        )
+    )
 
 
 def _examples(weeks: DataFrame) -> DataFrame:
     """What was known of a page at the end of each week, and the ``change`` of level that followed.
 
-    ``level`` is the mean of the last four weeks, and ``signals`` are the distances from it to the other spans' means.
+    ``level`` is the mean of the last four weeks, and ``signals`` are the distances from it to the other spans'
+    means. Only the last week of a page with enough history keeps its ``rhythm``: forecasts start from there.
     """
-    page, level = Window.partitionBy("page_id").orderBy("age"), F.avg("level")
-    recent = level.over(page.rangeBetween(0, HORIZON_WEEKS - 1))
+    page = Window.partitionBy("page_id").orderBy("age")
+
+    def mean_level(youngest: int, oldest: int) -> Column:
+        return F.avg("level").over(page.rangeBetween(youngest, oldest))
+
+    recent = mean_level(0, HORIZON_WEEKS - 1)
+    days = F.sum("days").over(page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return weeks.select(
         "page_id",
-        "rhythm",
         recent.alias("level"),
-        F.array(*[level.over(page.rangeBetween(0, span - 1)) - recent for span in SIGNAL_WEEKS]).alias("signals"),
-        (level.over(page.rangeBetween(-HORIZON_WEEKS, -1)) - recent).alias("change"),
-        (F.row_number().over(page) == 1).alias("is_last"),
-        F.sum("days").over(page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("days"),
+        F.array(*[mean_level(0, span - 1) - recent for span in SIGNAL_WEEKS]).alias("signals"),
+        (mean_level(-HORIZON_WEEKS, -1) - recent).alias("change"),
+        F.when((F.row_number().over(page) == 1) & (days >= MIN_HISTORY_DAYS), F.col("rhythm")).alias("rhythm"),
     )
 
 
 def _fit_weights(examples: DataFrame) -> list[float]:
     """Ridge regression of ``change`` on ``signals``. Spark sums the normal equations; only they are collected."""
     size = len(SIGNAL_WEEKS)
-    terms = [F.col("signals")[index] for index in range(size)] + [F.col("change")]
-    sums = examples.agg(*[F.coalesce(F.sum(row * column), F.lit(0.0)) for row in terms[:size] for column in terms]).first()
-    equations = np.reshape(sums, (size, size + 1))
+    signals = [F.col("signals")[index] for index in range(size)]
+    sums = [F.sum(left * right) for left in signals for right in (*signals, F.col("change"))]
+    totals = examples.dropna(subset="change").agg(*sums).first()
+    equations = np.reshape([total or 0.0 for total in totals], (size, size + 1))
     return np.linalg.solve(equations[:, :size] + np.eye(size), equations[:, size]).round(WEIGHT_DECIMALS).tolist()
 
 
@@ -85,19 +98,20 @@ def forecast_views(fact: DataFrame, origin: date) -> DataFrame:
     Pages need eight weeks of values, one of them in the last month. ``baseline`` is that month's mean, and
     ``actual_views`` is filled where the fact already knows the day.
     """
-    fact = fact.where(F.col("all_access_views") >= 0)
-    last_day = origin + timedelta(7 * HORIZON_WEEKS - 1)
+    fact, last_day = non_negative(fact), origin + timedelta(7 * HORIZON_WEEKS - 1)
     examples = materialize(_examples(_week_levels(fact, origin)))
-    weights = _fit_weights(examples.dropna(subset="change"))
+    change = sum(weight * F.col("signals")[index] for index, weight in enumerate(_fit_weights(examples)))
+    swing = F.col("rhythm")[F.datediff("view_date", F.lit(origin)) % 7]
+    predicted = F.round(F.greatest(F.expm1(F.col("level") + change + swing), F.lit(0.0)), FORECAST_DECIMALS)
+
     last_month = F.col("view_date").between(F.add_months(F.lit(origin), -1), F.date_sub(F.lit(origin), 1))
-    active = daily_views(fact.where(last_month)).groupBy("page_id").agg(F.avg("views").alias("baseline"))
-    pages = examples.where(F.col("is_last") & (F.col("days") >= MIN_HISTORY_DAYS)).join(active, "page_id")
-    days = pages.withColumn("view_date", F.explode(F.sequence(F.lit(origin), F.lit(last_day))))
-    level = F.col("level") + sum(weight * F.col("signals")[index] for index, weight in enumerate(weights))
-    predicted = F.greatest(F.expm1(level + F.col("rhythm")[F.weekday("view_date")]), F.lit(0.0))
-    actual = daily_views(fact.where(within("view_date", origin, last_day)))
-    return days.join(actual, PAGE_DAY, "left").select(
-        *PAGE_DAY, F.round(predicted, 3).alias("predicted_views"), F.col("views").alias("actual_views"), "baseline"
+    baselines = daily_views(fact.where(last_month)).groupBy("page_id").agg(F.avg("views").alias("baseline"))
+    return (
+        examples.dropna(subset="rhythm")
+        .join(baselines, "page_id")
+        .withColumn("view_date", F.explode(F.sequence(F.lit(origin), F.lit(last_day))))
+        .join(daily_views(fact.where(within("view_date", origin, last_day))), PAGE_DAY, "left")
+        .select(*PAGE_DAY, predicted.alias("predicted_views"), F.col("views").alias("actual_views"), "baseline")
     )
 
 

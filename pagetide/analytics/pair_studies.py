@@ -7,7 +7,13 @@ from pagetide.functions.kernels import correlations_at_lags, permutation_p_value
 from pagetide.functions.statistics import DECIMALS, pearson, pearson_of_ranks, slope
 from pagetide.operators.graph import connected_components
 from pagetide.operators.pairing import SIDES, PagePairs
-from pagetide.operators.ranking import bucket_sums, correlate_ranks, rank_correlation, weekly_correlation_by_quarter, with_ranks
+from pagetide.operators.ranking import (
+    bucket_sums,
+    correlate_ranks,
+    rank_correlation,
+    weekly_correlation_by_quarter,
+    with_ranks,
+)
 from pagetide.operators.series import weekly_views
 from pagetide.operators.tuning import evaluate_once
 from pagetide.schemas import PAIR
@@ -60,20 +66,32 @@ def rolling_correlation(pairs: PagePairs, fact: DataFrame, weeks: int = 13) -> D
     return correlate_ranks(members.withColumns(ranks), [*PAIR, "week_start"], "weeks")
 
 
+def _histories(weeks: DataFrame) -> DataFrame:
+    """One row per page with its whole ``history``, which holds one slot per calendar day at most."""
+    return (
+        weeks.repartition("page_id")
+        .groupBy("page_id")
+        .agg(F.collect_list(F.struct(F.unix_date("week_start").alias("monday"), "views")).alias("weeks"))
+        .selectExpr("page_id", "struct(weeks.monday AS mondays, flatten(weeks.views) AS views) AS history")
+    )
+
+
 def lagged_correlation(pairs: PagePairs, fact: DataFrame, max_lag: int = 7) -> DataFrame:
     """The rank correlation of A's days with B's days ``lag_days`` later, and which lag ``is_best``.
 
     A page's history travels as one array, so all lags of a pair cost one joined row instead of one per day and lag.
     """
-    week = F.struct(F.unix_date("week_start").alias("monday"), "views")
-    pages = weekly_views(pairs.restrict(fact)).repartition("page_id").groupBy("page_id").agg(F.collect_list(week).alias("weeks"))
-    history = F.struct(F.col("weeks.monday").alias("mondays"), F.flatten("weeks.views").alias("views"))
-    paired = pairs.attach(materialize(pages.select("page_id", history.alias("history")))).repartition(*PAIR)
-    lags = paired.select(*PAIR, F.inline(correlations_at_lags("history_a", "history_b", max_lag)))
-    lags = lags.where(F.col("paired_days") > 0).withColumn("spearman_correlation", F.round("correlation", DECIMALS))
+    histories = materialize(_histories(pairs.restrict(weekly_views(fact))))
     strongest = Window.partitionBy(*PAIR).orderBy(F.desc("spearman_correlation"), F.abs("lag_days"), "lag_days")
-    is_best = (F.row_number().over(strongest) == 1) & F.isnotnull("spearman_correlation")
-    return lags.withColumn("is_best", is_best).drop("correlation")
+    return (
+        pairs.attach(histories)
+        .repartition(*PAIR)
+        .select(*PAIR, F.inline(correlations_at_lags("history_a", "history_b", max_lag)))
+        .where(F.col("paired_days") > 0)
+        .withColumn("spearman_correlation", F.round("correlation", DECIMALS))
+        .withColumn("is_best", (F.row_number().over(strongest) == 1) & F.isnotnull("spearman_correlation"))
+        .drop("correlation")
+    )
 
 
 def correlation_significance(pairs: PagePairs, fact: DataFrame) -> DataFrame:
@@ -87,7 +105,8 @@ def correlation_significance(pairs: PagePairs, fact: DataFrame) -> DataFrame:
         tie_pattern("rank_b").alias("ties_b"),
     )
     p_value = permutation_p_value("weeks", "ties_a", "ties_b", "spearman_correlation")
-    return quarters.dropna(subset="spearman_correlation").select(*quarter, "spearman_correlation", p_value.alias("p_value"))
+    defined = quarters.dropna(subset="spearman_correlation")
+    return defined.select(*quarter, "spearman_correlation", p_value.alias("p_value"))
 
 
 def correlated_groups(pairs: PagePairs, fact: DataFrame, threshold: float = 0.7, min_weeks: int = 13) -> DataFrame:

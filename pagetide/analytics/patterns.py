@@ -1,11 +1,13 @@
 """Patterns that many pages share: their weekly rhythms and their yearly shapes."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import constant_array
-from pagetide.operators.series import daily_views, weekly_views
+from pagetide.operators.series import daily_views, non_negative, weekly_views
 from pagetide.sources.scratch import materialize
 
 WEEKDAYS, MONTHS = range(7), range(12)
@@ -15,43 +17,53 @@ CENTRE_DECIMALS = 12
 NO_VARIANCE = 1e-24
 
 
-def _usable(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("all_access_views") >= 0)
-
-
 def weekday_profiles(fact: DataFrame, min_values: int = 8) -> DataFrame:
     """Each page's ``profile``: its mean daily value per weekday, Monday first, over the average of the seven."""
     slots = [F.col("views")[day] for day in WEEKDAYS]
-    pages = weekly_views(_usable(fact)).groupBy("page_id")
+    pages = weekly_views(non_negative(fact)).groupBy("page_id")
     means = pages.agg(F.array(*map(F.avg, slots)).alias("means"), F.least(*map(F.count, slots)).alias("values"))
     average = sum(F.col("means")[day] for day in WEEKDAYS) / len(WEEKDAYS)
     steady = means.withColumn("average", average).where((F.col("values") >= min_values) & (F.col("average") > 0))
     return steady.select("page_id", F.transform("means", lambda mean: mean / F.col("average")).alias("profile"))
 
 
-def _profile_sums(profiles: DataFrame, group: Column, *extra: Column) -> np.ndarray:
-    """One row per group in ascending order: the group, its size, its seven sums, then any ``extra`` aggregates."""
-    sums = [F.sum(F.col("profile")[day]) for day in WEEKDAYS]
-    return np.array(sorted(profiles.groupBy(group).agg(F.count("*"), *sums, *extra).collect()), dtype=float)
+class _Groups(NamedTuple):
+    """Groups of profiles in ascending order: their sizes, their sums per weekday and how many are new to each."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
+    moved: np.ndarray
 
 
-def _weekend_split(profiles: DataFrame, clusters: int) -> dict[int, np.ndarray]:
-    """The mean profiles of equal runs of pages in order of weekend reading, from a histogram of 7,001 bins at most."""
-    bins = _profile_sums(profiles, F.floor(1000 * (F.col("profile")[5] + F.col("profile")[6])))
-    running = np.vstack([np.zeros(8), bins[:, 1:].cumsum(axis=0)])
-    size, remainder = divmod(running[-1, 0], clusters)
+def _sum_profiles(grouped: DataFrame) -> _Groups:
+    sums = F.array(*[F.sum(F.col("profile")[day]) for day in WEEKDAYS])
+    rows = grouped.groupBy("group").agg(F.count("*"), sums, F.count_if("moved")).collect()
+    return _Groups(*map(np.array, zip(*sorted(rows))))
+
+
+def _weekend_split(profiles: DataFrame, clusters: int) -> np.ndarray:
+    """The mean profiles of equal runs of pages in order of weekend reading.
+
+    The runs are cut out of a histogram, which has 7,001 bins at most because a profile adds up to seven.
+    """
+    weekend = F.floor(1000 * (F.col("profile")[5] + F.col("profile")[6]))
+    bins = _sum_profiles(profiles.withColumns({"group": weekend, "moved": F.lit(False)}))
+    size, remainder = divmod(bins.sizes.sum(), clusters)
     cuts = np.unique([run * size + min(run, remainder) for run in range(clusters + 1)])
-    runs = np.diff([np.interp(cuts, running[:, 0], column) for column in running.T]).T
-    return {index: (run[1:] / run[0]).round(CENTRE_DECIMALS) for index, run in enumerate(runs)}
+    pages_so_far = np.append(0, bins.sizes.cumsum())
+    sums_at_cuts = [np.interp(cuts, pages_so_far, np.append(0, sums.cumsum())) for sums in bins.sums.T]
+    return (np.diff(sums_at_cuts) / np.diff(cuts)).T.round(CENTRE_DECIMALS)
 
 
-def _squared_distance(centre: np.ndarray) -> str:
-    return " + ".join(f"pow(profile[{day}] - {value!r}D, 2)" for day, value in enumerate(centre.tolist()))
+def _distances(centres: np.ndarray) -> Column:
+    """The squared distance from a row's profile to each centre."""
+    sums = [" + ".join(f"pow(profile[{day}] - {centre[day]}D, 2)" for day in WEEKDAYS) for centre in centres.tolist()]
+    return F.array(*map(F.expr, sums))
 
 
-def _nearest(centres: dict[int, np.ndarray]) -> Column:
-    options = [f"struct({_squared_distance(centre)} AS distance, {index} AS id)" for index, centre in centres.items()]
-    return F.expr(f"array_min(array({', '.join(options)})).id")
+def _nearest(centres: np.ndarray) -> Column:
+    return F.array_position(_distances(centres), F.array_min(_distances(centres))) - 1
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, unsettled_share: float = 0.005) -> DataFrame:
@@ -65,20 +77,20 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, unsettled_share: fl
         return profiles.select("page_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("squared_distance"))
     centres, cluster = _weekend_split(profiles, clusters), F.lit(-1)
     while True:
-        assigned = profiles.withColumn("nearest", _nearest(centres))
-        groups = _profile_sums(assigned, F.col("nearest"), F.count_if(F.col("nearest") != cluster))
-        if groups[:, -1].sum() <= unsettled_share * groups[:, 1].sum():
+        nearest = _nearest(centres)
+        groups = _sum_profiles(profiles.withColumns({"group": nearest, "moved": nearest != cluster}))
+        if groups.moved.sum() <= unsettled_share * groups.sizes.sum():
             break
-        cluster = _nearest(centres)
-        centres = {int(row[0]): (row[2:-1] / row[1]).round(CENTRE_DECIMALS) for row in groups}
-    distances = [F.when(F.col("cluster_id") == index, F.expr(_squared_distance(mean))) for index, mean in centres.items()]
+        # A centre that no page is nearest to drops out, and the others are numbered anew.
+        cluster = F.array_position(F.lit(groups.ids.tolist()), nearest).cast("int") - 1
+        centres = (groups.sums / groups.sizes[:, None]).round(CENTRE_DECIMALS)
     clustered = profiles.withColumn("cluster_id", cluster)
-    return clustered.select("page_id", "cluster_id", F.coalesce(*distances).alias("squared_distance"))
+    return clustered.select("page_id", "cluster_id", _distances(centres)[F.col("cluster_id")].alias("squared_distance"))
 
 
 def yearly_shapes(fact: DataFrame) -> DataFrame:
     """Per page and year with values in every month, its ``shape``: twelve log means, less their average."""
-    months = daily_views(_usable(fact)).withColumn("month", F.month("view_date") - 1)
+    months = daily_views(non_negative(fact)).withColumn("month", F.month("view_date") - 1)
     means = [F.log1p(F.avg(F.when(F.col("month") == month, F.col("views")))) for month in MONTHS]
     years = months.groupBy("page_id", F.year("view_date").alias("year")).agg(F.array(*means).alias("levels"))
     whole = years.withColumn("average", sum(F.col("levels")[month] for month in MONTHS) / len(MONTHS)).dropna()
@@ -87,9 +99,14 @@ def yearly_shapes(fact: DataFrame) -> DataFrame:
 
 def _covariance(shapes: DataFrame) -> tuple[int, np.ndarray]:
     """The number of shapes and their covariance matrix, with one aggregate group per row of the matrix."""
-    entries = shapes.select("shape", F.posexplode("shape").alias("month", "value")).groupBy("month")
-    rows = sorted(entries.agg(F.count("*"), *[F.covar_pop("value", F.col("shape")[month]) for month in MONTHS]).collect())
-    return (rows[0][1], np.array([row[2:] for row in rows])) if rows else (0, np.zeros((12, 12)))
+    covariances = F.array(*[F.covar_pop("value", F.col("shape")[month]) for month in MONTHS])
+    rows = sorted(
+        shapes.select("shape", F.posexplode("shape").alias("month", "value"))
+        .groupBy("month")
+        .agg(F.count("*").alias("shapes"), covariances.alias("covariances"))
+        .collect()
+    )
+    return rows[0].shapes if rows else 0, np.array([row.covariances for row in rows])
 
 
 def seasonal_components(fact: DataFrame, components: int = 3) -> DataFrame:
@@ -98,11 +115,16 @@ def seasonal_components(fact: DataFrame, components: int = 3) -> DataFrame:
     A component is signed so that its strongest month is positive. Too few or identical shapes give no rows.
     """
     observations, covariance = _covariance(yearly_shapes(fact))
-    loadings = []
+    found = []
     if observations > components and covariance.trace() > NO_VARIANCE:
         variances, vectors = np.linalg.eigh(covariance)
-        for component in range(1, components + 1):
-            vector, share = vectors[:, -component], max(variances[-component], 0) / covariance.trace()
-            vector = vector * np.sign(vector[np.abs(vector).round(CENTRE_DECIMALS).argmax()])
-            loadings += [(component, month + 1, float(vector[month]), float(share)) for month in MONTHS]
-    return fact.sparkSession.createDataFrame(loadings, "component int, month_of_year int, loading double, variance_share double")
+        for variance, vector in zip(variances[::-1][:components], vectors.T[::-1]):
+            sign = np.sign(vector[np.abs(vector).round(CENTRE_DECIMALS).argmax()])
+            found.append({"loadings": (sign * vector).tolist(), "share": max(variance, 0.0) / covariance.trace()})
+    table = constant_array(found, "struct<loadings: array<double>, share: double>")
+    return (
+        fact.sparkSession.range(1)
+        .select(F.posexplode(table).alias("index", "component"))
+        .select("index", "component.share", F.posexplode("component.loadings").alias("month", "loading"))
+        .selectExpr("index + 1 AS component", "month + 1 AS month_of_year", "loading", "share AS variance_share")
+    )

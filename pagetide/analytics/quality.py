@@ -11,10 +11,10 @@ from pagetide.operators.constraints import key_violations, missing_parents
 from pagetide.operators.dimensions import Star, attach_page_id
 from pagetide.operators.keyed import union_all
 from pagetide.operators.landings import clipped, dated, inside_interval, latest_landings
-from pagetide.operators.responses import channel_items, latest_answers, valid_only
+from pagetide.operators.responses import channel_items, latest_answers, per_channel, valid_only
 from pagetide.operators.sequences import with_next
 from pagetide.operators.series import fold_days, greatest, keyed, pack_weeks, unpack_weeks
-from pagetide.schemas import CHANNEL_COUNTS, CHANNELS, COUNTS, PAGE_DAY, SLICE
+from pagetide.schemas import CHANNEL_COUNTS, COUNTS, PAGE_DAY, SLICE
 from pagetide.sources.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def response_quality(parsed: DataFrame) -> DataFrame:
 def channel_alignment_loss(parsed: DataFrame) -> DataFrame:
     """Per complete slice, the views that reach a total and those lost for want of desktop or of another channel."""
     items = channel_items(latest_answers(valid_only(parsed)))
-    values = [F.max(F.when(F.col("channel") == channel, F.col("views"))).alias(name) for channel, name in CHANNELS.items()]
+    values = per_channel(F.max, F.col("views"))
     moments = items.groupBy(*SLICE, "ts").agg(*values, F.bool_or(F.col("channel") == "desktop").alias("anchored"))
     known = sum(F.coalesce(name, F.lit(0)) for name in CHANNEL_COUNTS)
     counted, anchored = total_views().isNotNull(), F.col("anchored")
@@ -73,8 +73,11 @@ def restated_views(raw: DataFrame) -> DataFrame:
     days = dated(raw).dropna(subset="view_date")
     earlier = days.join(steps, landing).withColumn("landed_at", F.col("next"))
     later = days.join(steps.select(*SLICE, F.col("next").alias("landed_at")), landing, "left_semi")
-    compared = _compare_days(earlier, later, landing).withColumn("change_kind", _change_kind())
-    return compared.where("change_kind != 'equal'").select(*landing, "view_date", "change_kind", "old_views", "new_views")
+    return (
+        _compare_days(earlier, later, landing)
+        .select(*landing, "view_date", _change_kind().alias("change_kind"), "old_views", "new_views")
+        .where(F.col("change_kind") != "equal")
+    )
 
 
 def reconcile_raw_to_fact(raw: DataFrame, star: Star) -> DataFrame:
@@ -144,5 +147,6 @@ def orphan_report(star: Star) -> DataFrame:
         "fact_views": missing_parents(star.fact, "page_id", star.pages),
     }
     return union_all(
-        rows.toDF("missing_id", "row_count").select(F.lit(child).alias("child_table"), "*") for child, rows in orphans.items()
+        rows.toDF("missing_id", "row_count").select(F.lit(child).alias("child_table"), "*")
+        for child, rows in orphans.items()
     )

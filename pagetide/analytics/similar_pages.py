@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.statistics import DECIMALS
 from pagetide.operators.pairing import as_side
 from pagetide.operators.series import daily_views
+from pagetide.schemas import PAIR
 from pagetide.session import ship_with_tasks
 from pagetide.sources.scratch import materialize
 
@@ -74,10 +75,13 @@ def _qualifying(left: pa.StructArray, right: pa.StructArray, earlier_planes: np.
         for bucket_a, bucket_b in zip(_buckets(a, earlier_planes).T, _buckets(b, earlier_planes).T):
             apart = bucket_a[rows] != bucket_b[columns]
             rows, columns = rows[apart], columns[apart]
-    return left.field("page_id").to_numpy()[rows], right.field("page_id").to_numpy()[columns], correlations[rows, columns]
+    ids_a, ids_b = left.field("page_id").to_numpy(), right.field("page_id").to_numpy()
+    return ids_a[rows], ids_b[columns], correlations[rows, columns]
 
 
 def _tile_pairs(profiles: DataFrame, planes: np.ndarray, pages_per_tile: int) -> DataFrame:
+    """The units of work: each tile of a bucket with itself and with every later tile of that bucket."""
+
     @F.arrow_udf("array<int>")
     def buckets(ranks: pa.Array) -> pa.Array:
         found = _buckets(_centred(ranks), planes)
@@ -118,8 +122,8 @@ def correlated_pairs(
                 a, b, correlation = _qualifying(left.values, right.values, planes[:, : band.as_py()], least)
                 once = a < b if same_tile.as_py() else a != b
                 if once.any():
-                    found = [pa.repeat(year, once.sum()), np.minimum(a, b)[once], np.maximum(a, b)[once], correlation[once]]
-                    yield pa.record_batch(found, ["iso_year", "page_id_a", "page_id_b", "spearman_correlation"])
+                    found = [pa.repeat(year, len(a)), np.minimum(a, b), np.maximum(a, b), correlation]
+                    yield pa.record_batch(found, ["iso_year", *PAIR, "spearman_correlation"]).filter(once)
 
     work = _tile_pairs(profiles, planes, pages_per_tile).selectExpr(
         "iso_year", "band", "tile_a = tile_b AS same_tile", "pages_a", "pages_b"

@@ -10,6 +10,7 @@ from pagetide.operators.series import daily_views, fold_days, greatest, keyed, u
 from pagetide.schemas import CHANNEL_COUNTS
 from pagetide.sources.scratch import materialize
 
+PROJECT_MONTH = ["project", "view_month"]
 # 2^14 registers give a relative standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -48,23 +49,34 @@ def channel_mix(star: Star) -> DataFrame:
     return projects.withColumn("mobile_share", F.try_divide(web + app, desktop + web + app))
 
 
+def _previous_places(months: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each leader's place in the month before, found by counting the pages that stood at or ahead of it then."""
+    before = months.select(
+        "project",
+        F.add_months("view_month", 1).alias("view_month"),
+        "page_id",
+        F.struct((-F.col("total_views")).alias("views"), "page_id").alias("standing"),
+    )
+    returning = materialize(before.join(leaders, [*PROJECT_MONTH, "page_id"], "left_semi"))
+    return (
+        before.select(*PROJECT_MONTH, F.col("standing").alias("rival"))
+        .join(returning, PROJECT_MONTH)
+        .where(F.col("rival") <= F.col("standing"))
+        .groupBy("view_month", "page_id")
+        .agg(F.count("*").cast("int").alias("previous_place"))
+    )
+
+
 def top_pages_by_month(star: Star, top: int = 10) -> DataFrame:
     """Each project's most viewed pages per month, with their place among all its pages in the month before.
 
-    No task ranks a whole project. Spark cuts the top list in every task before shuffling it, and a previous place
-    is found by counting the pages that were ahead of that one leader.
+    No task ranks a whole project: Spark cuts the top list in every task before shuffling it.
     """
-    group = ["project", "view_month"]
     months = materialize(page_months(star).drop("page_days"))
-    standing = F.struct((-F.col("total_views")).alias("views"), "page_id")
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("total_views"), "page_id"))
+    place = F.row_number().over(Window.partitionBy(*PROJECT_MONTH).orderBy(F.desc("total_views"), "page_id"))
     leaders = materialize(months.withColumn("place", place).where(F.col("place") <= top))
-    before = months.select("project", F.add_months("view_month", 1).alias("view_month"), "page_id", standing.alias("stood"))
-    returning = materialize(before.join(leaders, [*group, "page_id"], "left_semi"))
-    rivals = before.select(*group, F.col("stood").alias("rival")).join(returning, group).where("rival <= stood")
-    previous = rivals.groupBy(*group, "page_id").agg(F.count("*").cast("int").alias("previous_place"))
-    return leaders.join(previous, [*group, "page_id"], "left").select(
-        *group, "place", "page_id", "article", "total_views", "previous_place"
+    return leaders.join(_previous_places(months, leaders), ["view_month", "page_id"], "left").select(
+        *PROJECT_MONTH, "place", "page_id", "article", "total_views", "previous_place"
     )
 
 

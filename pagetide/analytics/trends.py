@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import month_start
+from pagetide.functions.numbers import count_known, mean_of_known
 from pagetide.functions.statistics import DECIMALS
-from pagetide.operators.series import daily_views, unpack_weeks, weekly_views
+from pagetide.operators.series import daily_views, non_negative, unpack_weeks, weekly_views
 from pagetide.operators.tuning import evaluate_once
 from pagetide.schemas import PAGE_DAY
 
@@ -26,17 +27,15 @@ def _with_days_before(fact: DataFrame, days: int) -> DataFrame:
     return values.select(*PAGE_DAY, "views", F.slice("span", start, days).alias("before"))
 
 
-def _sum_and_count(values: list[str]) -> tuple[Column, Column]:
-    total = " + ".join(f"coalesce(double({value}), 0)" for value in values)
-    return F.expr(total), F.expr(" + ".join(f"bigint({value} IS NOT NULL)" for value in values))
-
-
 def rolling_views(fact: DataFrame) -> DataFrame:
     """Each daily value with the trailing means over one week and four weeks. Missing days are left out."""
     window = [*(f"before[{slot}]" for slot in range(27)), "views"]
-    (sum_7, days_7), (sum_28, days_28) = _sum_and_count(window[-7:]), _sum_and_count(window)
     return _with_days_before(fact, 27).select(
-        *PAGE_DAY, "views", (sum_7 / days_7).alias("mean_7"), (sum_28 / days_28).alias("mean_28"), days_28.alias("days_28")
+        *PAGE_DAY,
+        "views",
+        mean_of_known(window[-7:]).alias("mean_7"),
+        mean_of_known(window).alias("mean_28"),
+        count_known(window).alias("days_28"),
     )
 
 
@@ -55,11 +54,15 @@ def year_over_year(fact: DataFrame) -> DataFrame:
 def seasonal_profile(fact: DataFrame) -> DataFrame:
     """For pages seen in all twelve months, each month's mean daily value relative to the average month."""
     page = Window.partitionBy("page_id")
-    months = daily_views(fact, by_page=True).groupBy("page_id", F.month("view_date").alias("month_of_year"))
-    indexed = months.agg(F.avg("views").alias("mean_views")).withColumns(
-        {"seasonal_index": F.try_divide("mean_views", F.avg("mean_views").over(page)), "months": F.count("*").over(page)}
+    return (
+        daily_views(fact, by_page=True)
+        .groupBy("page_id", F.month("view_date").alias("month_of_year"))
+        .agg(F.avg("views").alias("mean_views"))
+        .withColumn("seasonal_index", F.try_divide("mean_views", F.avg("mean_views").over(page)))
+        .withColumn("months", F.count("*").over(page))
+        .where(F.col("months") == 12)
+        .drop("months")
     )
-    return indexed.where(F.col("months") == 12).drop("months")
 
 
 def _median(ascending: Column) -> Column:
@@ -71,46 +74,58 @@ def view_spikes(fact: DataFrame, days: int = 28, min_values: int = 14, factor: f
     """The days on which a page drew more than ``factor`` times the median of the ``days`` before."""
     # No median is below the least value, which rules out most days before their window is sorted.
     possible = _with_days_before(fact, days).where(F.col("views") > factor * F.array_min("before"))
-    windows = evaluate_once(possible, "before", F.sort_array(F.array_compact("before")))
-    judged = windows.where(F.size("before") >= min_values).select(*PAGE_DAY, "views", _median(F.col("before")).alias("baseline"))
-    spikes = judged.where((F.col("baseline") > 0) & (F.col("views") > factor * F.col("baseline")))
-    return spikes.withColumn("spike_ratio", F.col("views") / F.col("baseline"))
+    return (
+        evaluate_once(possible, "before", F.sort_array(F.array_compact("before")))
+        .where(F.size("before") >= min_values)
+        .select(*PAGE_DAY, "views", _median(F.col("before")).alias("baseline"))
+        .where((F.col("baseline") > 0) & (F.col("views") > factor * F.col("baseline")))
+        .withColumn("spike_ratio", F.col("views") / F.col("baseline"))
+    )
 
 
-def level_shifts(fact: DataFrame, min_run: int = 28) -> DataFrame:
-    """Each page's most likely lasting change: the split of its log values that two means fit best.
+def _splits(fact: DataFrame) -> DataFrame:
+    """Each day of a page that is not constant, as the first day of a later run.
 
-    With values centred on the page's mean, a split after k of n values whose earlier run sums to s explains
-    s²·n / (k·(n − k)) of the squared distance. One running sum therefore rates every split.
+    ``earlier`` and ``later`` count the values of the two runs. ``excess`` adds up how far the earlier log values
+    lie above the page's ``mean``, and ``scatter`` is the squared distance of all of them to it.
     """
     page = Window.partitionBy("page_id").orderBy("view_date")
     whole = page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = F.log1p("views")
-    centred = daily_views(fact.where(F.col("all_access_views") >= 0), by_page=True).withColumns(
-        {
-            "mean": F.avg(level).over(whole),
-            "values": F.count("*").over(whole),
-            "varies": F.min("views").over(whole) < F.max("views").over(whole),
-        }
-    )
-    offset = level - F.col("mean")
-    splits = centred.where("varies").withColumns(
-        {
-            "earlier": F.row_number().over(page) - 1,
-            "excess": F.sum(offset).over(page.rowsBetween(Window.unboundedPreceding, -1)),
-            "scatter": F.sum(offset * offset).over(whole),
-        }
+    days = daily_views(non_negative(fact), by_page=True).select(
+        "*",
+        F.avg(F.log1p("views")).over(whole).alias("mean"),
+        (F.min("views").over(whole) < F.max("views").over(whole)).alias("varies"),
     )
-    earlier, later, excess = F.col("earlier"), F.col("values") - F.col("earlier"), F.col("excess")
-    explained = F.try_divide(excess * excess * F.col("values") / (earlier * later), F.col("scatter"))
-    fit = F.struct(
-        F.col("view_date").alias("shift_date"),
-        (F.col("mean") + excess / earlier).alias("level_before"),
-        (F.col("mean") - excess / later).alias("level_after"),
-        explained.alias("explained_share"),
+    offset, earlier = F.log1p("views") - F.col("mean"), F.row_number().over(page) - 1
+    return days.where("varies").select(
+        *PAGE_DAY,
+        "mean",
+        earlier.alias("earlier"),
+        (F.count("*").over(whole) - earlier).alias("later"),
+        F.sum(offset).over(page.rowsBetween(Window.unboundedPreceding, -1)).alias("excess"),
+        F.sum(offset * offset).over(whole).alias("scatter"),
     )
+
+
+def level_shifts(fact: DataFrame, min_run: int = 28) -> DataFrame:
+    """Each page's most likely lasting change: the split of its log values that two means fit best.
+
+    A split explains excess² · (1 / earlier + 1 / later) of the scatter, so one running sum rates them all.
+    """
+    earlier, later, excess, mean = map(F.col, ("earlier", "later", "excess", "mean"))
+    explained = F.try_divide(excess * excess * (1 / earlier + 1 / later), F.col("scatter"))
     # Splits that differ only by floating-point noise count as tied, and the earliest of them wins.
-    merit = F.struct(F.rint(explained * 1e12), -earlier)
-    best = splits.where((earlier >= min_run) & (later >= min_run)).groupBy("page_id").agg(F.max_by(fit, merit).alias("fit"))
-    measures = [F.round(f"fit.{name}", DECIMALS).alias(name) for name in ("level_before", "level_after", "explained_share")]
-    return best.select("page_id", "fit.shift_date", *measures)
+    best_first = Window.partitionBy("page_id").orderBy(F.rint(explained * 1e12).desc(), "view_date")
+    return (
+        _splits(fact)
+        .where((earlier >= min_run) & (later >= min_run))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") == 1)
+        .select(
+            "page_id",
+            F.col("view_date").alias("shift_date"),
+            F.round(mean + excess / earlier, DECIMALS).alias("level_before"),
+            F.round(mean - excess / later, DECIMALS).alias("level_after"),
+            F.round(explained, DECIMALS).alias("explained_share"),
+        )
+    )

@@ -30,7 +30,7 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--namespace": {"default": "", "help": "prefix of the warehouse's catalog schemas"},
     "--input": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
-    "--source": {"dest": "input", "help": "folder of input tables to read instead of the warehouse's raw layer"},
+    "--source": {"dest": "input", "help": "folder of input tables to read instead of the warehouse's own"},
     "--output": {"help": f"new folder for the result as Parquet; without it, the first {SHOWN_ROWS} rows are shown"},
     "--interval": {"type": date.fromisoformat, "action": "append", "help": "first day of an interval; default: all"},
     "--run-date": {"type": date.fromisoformat, "required": True, "help": "fetch the months that have ended by then"},
@@ -178,11 +178,15 @@ def _load_events(run: Run) -> None:
     marts.load_events(run.target, run.data.table("quake_events"))
 
 
-@command("refresh-marts", *WAREHOUSE, "--input", "--first", "--last")
+@command("refresh-marts", *WAREHOUSE, "--source", "--first", "--last")
 def _refresh_marts(run: Run) -> None:
     """Recompute a day or a range of days in both daily marts."""
-    for mart in marts.MARTS:
-        marts.refresh_mart(run.target, mart, run.data.table("quake_events"), run.first, run.last or run.first)
+    days = run.first, run.last or run.first
+    if run.input:
+        for mart in marts.MARTS:
+            marts.refresh_mart(run.target, mart, run.data.table("quake_events"), *days)
+    else:
+        marts.refresh_from_stored_events(run.target, *days)
 
 
 @command("rebuild-marts", *WAREHOUSE, "--input")

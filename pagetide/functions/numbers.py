@@ -1,8 +1,8 @@
-"""Strict number parsing, channel totals and constant arrays."""
+"""Strict number parsing, arithmetic within a row and constant arrays."""
 
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,16 @@ def total_views() -> Column:
     return desktop + web + app
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def count_known(values: Sequence[str]) -> Column:
+    """How many of the SQL expressions are not null."""
+    return F.expr(" + ".join(f"bigint(({value}) IS NOT NULL)" for value in values))
+
+
+def mean_of_known(values: Sequence[str]) -> Column:
+    """The mean of the SQL expressions that are not null. Unlike a fold over an array, this is compiled."""
+    return F.try_divide(F.expr(" + ".join(f"coalesce(double({value}), 0)" for value in values)), count_known(values))
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal built in one call to the JVM, where ``lit`` would make one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -29,10 +29,10 @@ def rekey_requests(changes: DataFrame, dimension: str) -> DataFrame:
     return rekeys.selectExpr("change_id", f"{dimension}_id AS old_id", f"new_{dimension}_id AS new_id").dropna()
 
 
-def _shared_values(rows: DataFrame, column: str, flag: str) -> DataFrame:
+def _shared_values(rows: DataFrame, column: str) -> DataFrame:
     """The values that several rows hold. Written out, they join by broadcast or with a hot value split."""
     repeated = rows.groupBy(column).count().where(F.col("count") > 1)
-    return materialize(repeated.select(column, F.lit(True).alias(flag)))
+    return materialize(repeated.select(column, F.lit(True).alias("collides")))
 
 
 def judge_rekeys(requests: DataFrame, members: DataFrame) -> DataFrame:
@@ -42,19 +42,21 @@ def judge_rekeys(requests: DataFrame, members: DataFrame) -> DataFrame:
     ``target_in_use`` by a member, ``target_contested`` by another request, or ``accepted``. Accepted old and new
     ids never overlap, so applying them twice does no harm.
     """
-    latest = requests.groupBy("old_id").agg(F.max("change_id").alias("change_id"))
-    judged = requests.join(latest.select("change_id", F.lit(True).alias("latest")), "change_id", "left")
-    for column, flag in (("old_id", "known"), ("new_id", "in_use")):
-        judged = judged.join(members.select(F.col("id").alias(column), F.lit(True).alias(flag)), column, "left")
-    contested = _shared_values(judged.where("known AND latest"), "new_id", "contested")
+    latest = requests.groupBy("old_id").agg(F.max(F.struct("change_id", "new_id")).alias("last"))
+    winners = materialize(latest.join(members.select(F.col("id").alias("old_id")), "old_id").select("old_id", "last.*"))
+    in_use = winners.join(members.select(F.col("id").alias("new_id")), "new_id", "left_semi")
+    contested = winners.join(_shared_values(winners, "new_id"), "new_id", "left_semi")
+    judged = requests.join(winners.select("old_id", F.col("change_id").alias("winner")), "old_id", "left")
+    for flag, refused in (("in_use", in_use), ("contested", contested)):
+        judged = judged.join(refused.select("change_id", F.lit(True).alias(flag)), "change_id", "left")
     verdict = (
-        F.when(F.isnull("known"), "unknown_id")
-        .when(F.isnull("latest"), "superseded")
+        F.when(F.isnull("winner"), "unknown_id")
+        .when(F.col("winner") != F.col("change_id"), "superseded")
         .when(F.col("in_use"), "target_in_use")
         .when(F.col("contested"), "target_contested")
         .otherwise("accepted")
     )
-    return judged.join(contested, "new_id", "left").select("change_id", "old_id", "new_id", verdict.alias("verdict"))
+    return judged.select("change_id", "old_id", "new_id", verdict.alias("verdict"))
 
 
 def replay_page_rekeys(changes: DataFrame, pages: DataFrame) -> DataFrame:
@@ -65,5 +67,5 @@ def replay_page_rekeys(changes: DataFrame, pages: DataFrame) -> DataFrame:
         .join(ends, "page_id", "left")
         .select("page_id", F.coalesce("new_id", "page_id").alias("final_page_id"), "hops")
     )
-    flagged = final.join(_shared_values(final, "final_page_id", "collides"), "final_page_id", "left")
+    flagged = final.join(_shared_values(final, "final_page_id"), "final_page_id", "left")
     return flagged.fillna({"hops": 0, "collides": False}).select("page_id", "final_page_id", "hops", "collides")

@@ -16,11 +16,6 @@ def drop_matching_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti").select(rows.columns)
 
 
-def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``batch`` and the stored rows whose keys it does not carry."""
-    return drop_matching_keys(stored, batch.select(*keys)).unionByName(batch)
-
-
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """Per key, the greatest combination of the ``order`` columns (nulls lowest), and any ``extra`` aggregates.
 

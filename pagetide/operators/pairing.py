@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +11,10 @@ from pagetide.sources.scratch import materialize
 
 SIDES = ("a", "b")
 PAIRS_PER_SHARD = 1000
-MAX_SHARDS = 4096
-# Only this many of the most requested pages can need shards: any other is named by under 0.02% of the pairs.
-BUSIEST_PAGES = 10_000
-MAX_BROADCAST_PAIRS = 1_000_000
+# With very many pairs the shards grow instead, so that fewer than this many pages are ever split.
+MAX_SPLIT_PAGES = 10_000
+# Up to this many page ids are handed to the scan as a filter.
+MAX_LISTED_PAGES = 10
 
 
 def resolve_pages(requests: DataFrame, directory: DataFrame, how: str = "inner") -> DataFrame:
@@ -46,33 +45,28 @@ class PagePairs:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str] = tuple(PAIR), pairs_per_shard: int = PAIRS_PER_SHARD):
         self.rows, self.keys = materialize(rows), list(keys)
-        self._pages = self.rows.select(F.explode(F.array(*PAIR)).alias("page_id")).groupBy("page_id").count()
-        self._demand = dict(self._pages.orderBy(F.desc("count")).take(BUSIEST_PAGES))
-        self._shards = {
-            page: min(-(-pairs // pairs_per_shard), MAX_SHARDS)
-            for page, pairs in self._demand.items()
-            if pairs > pairs_per_shard
-        }
+        self._named = self.rows.select(F.explode(F.array(*PAIR)).alias("page_id"))
+        demand = self._named.groupBy("page_id").count()
+        self._page_count, mentions, busiest = demand.agg(F.count("*"), F.sum("count"), F.max("count")).fillna(0).first()
+        shard_size = max(pairs_per_shard, mentions / MAX_SPLIT_PAGES)
+        shards = demand.select("page_id", F.ceil(F.col("count") / shard_size).alias("shards")).where("shards > 1")
+        self._shards = F.broadcast(shards) if busiest > shard_size else None
 
     @classmethod
     def requested(cls, requests: DataFrame, directory: DataFrame) -> "PagePairs":
         """The distinct ordered pairs of names in ``requests`` whose two pages exist."""
         return cls(resolve_pages(requests.select(*NAME_PAIR).distinct(), directory))
 
-    def restrict(self, fact: DataFrame) -> DataFrame:
-        """Leave out pages that no pair names, as early as the size of the list allows."""
-        if len(self._demand) < BUSIEST_PAGES:
-            return fact.where(f"page_id IN ({', '.join(f'{page}L' for page in self._demand) or 'NULL'})")
-        if self.rows.count() <= MAX_BROADCAST_PAIRS:
-            return fact.join(F.broadcast(self._pages.select("page_id")), "page_id", "left_semi")
-        return fact
+    def restrict(self, series: DataFrame) -> DataFrame:
+        """Leave out pages that no pair names. Spark moves this below an aggregate if their list is small."""
+        if self._page_count <= MAX_LISTED_PAGES:
+            return series.where(F.col("page_id").isin([page for (page,) in self._named.distinct().collect()]))
+        return series.join(self._named, "page_id", "left_semi")
 
     def attach(self, series: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
         """Join each pair to both pages' rows of ``series`` that agree in the ``shared`` columns."""
-        pairs, key = self.rows, ["page_id"]
-        if self._shards:
-            busy = pa.table({"page_id": list(self._shards), "shards": list(self._shards.values())})
-            shards = F.broadcast(pairs.sparkSession.createDataFrame(busy))
+        pairs, shards, key = self.rows, self._shards, ["page_id"]
+        if shards is not None:
             for side in SIDES:
                 shard = F.pmod(F.hash(*self.keys), F.coalesce(f"shards_{side}", F.lit(1)))
                 pairs = pairs.join(as_side(shards, side), f"page_id_{side}", "left").withColumn(f"shard_{side}", shard)
@@ -91,7 +85,7 @@ class PagePairs:
         Each measure appears as ``<name>_a`` and ``<name>_b``. A pair's days, one per calendar day at most, end up
         in one partition, so sums, ranks and correlations per pair need no further shuffle.
         """
-        weeks = pack_weeks(keyed(self.restrict(fact)), ["page_id"], **measures)
+        weeks = self.restrict(pack_weeks(keyed(fact), ["page_id"], **measures))
         columns = [f"{name}_{side}" for name in measures for side in SIDES]
         paired = self.attach(weeks, ["week_start"]).repartition(*self.keys)
         return unpack_weeks(paired, columns).dropna(subset=columns[:2])

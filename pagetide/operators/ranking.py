@@ -19,9 +19,11 @@ def bucket_sums(days: DataFrame, keys: Sequence[str], subperiod: Unit, period: U
 
     Both units are taken from the day, so a week that straddles two quarters is split between them.
     """
-    buckets = [truncate_date(period, "view_date").alias("period"), truncate_date(subperiod, "view_date").alias("subperiod")]
-    return days.groupBy(*keys, *buckets).agg(
-        F.sum("views_a").alias("views_a"), F.sum("views_b").alias("views_b"), *extra
+    return (
+        days.withColumn("period", truncate_date(period, "view_date"))
+        .withColumn("subperiod", truncate_date(subperiod, "view_date"))
+        .groupBy(*keys, "period", "subperiod")
+        .agg(F.sum("views_a").alias("views_a"), F.sum("views_b").alias("views_b"), *extra)
     )
 
 

@@ -86,6 +86,11 @@ def explode_items(parsed: DataFrame) -> DataFrame:
     return numbered.select("response_id", "item_index", "item.*")
 
 
+def per_channel(fold: Callable[[Column], Column], value: Column) -> list[Column]:
+    """One aggregate of ``value`` for each channel, named after that channel's count."""
+    return [fold(F.when(F.col("channel") == channel, value)).alias(name) for channel, name in CHANNELS.items()]
+
+
 def latest_answers(valid: DataFrame) -> DataFrame:
     """One row per slice, holding for each channel its newest response, or null if it has none.
 
@@ -93,8 +98,7 @@ def latest_answers(valid: DataFrame) -> DataFrame:
     results for two batches can be combined by taking the greater again.
     """
     answer = F.struct("fetched_at", "response_id", "interval_end", "items")
-    newest = [F.max(F.when(F.col("channel") == channel, answer)).alias(name) for channel, name in CHANNELS.items()]
-    return valid.groupBy(*SLICE).agg(*newest)
+    return valid.groupBy(*SLICE).agg(*per_channel(F.max, answer))
 
 
 def complete_slices(answers: DataFrame) -> DataFrame:
@@ -115,13 +119,13 @@ def channel_items(answers: DataFrame) -> DataFrame:
     clock, so landing the same answers again changes nothing.
     """
     bodies = [F.struct(F.lit(channel).alias("channel"), f"{name}.items") for channel, name in CHANNELS.items()]
-    per_channel = complete_slices(answers).select(
+    channels = complete_slices(answers).select(
         *SLICE,
         "desktop_views.interval_end",
         F.greatest(*[f"{name}.fetched_at" for name in CHANNEL_COUNTS]).alias("landed_at"),
         F.inline(F.array(*bodies)),
     )
-    return per_channel.select(*SLICE, "interval_end", "landed_at", "channel", F.inline_outer("items"))
+    return channels.select(*SLICE, "interval_end", "landed_at", "channel", F.inline_outer("items"))
 
 
 def align_channels(items: DataFrame) -> DataFrame:
@@ -132,10 +136,8 @@ def align_channels(items: DataFrame) -> DataFrame:
     shuffle. A group never holds more than the items of three bodies.
     """
     keys = [*SLICE, "interval_end", "landed_at", "ts"]
-    found = [
-        F.collect_list(F.when(F.col("channel") == channel, F.struct("views")))["views"].alias(name)
-        for channel, name in CHANNELS.items()
-    ]
+    # Wrapping a count in a struct keeps a null one in the list.
+    found = per_channel(lambda item: F.collect_list(item)["views"], F.struct("views"))
     return (
         items.where(F.isnotnull("ts"))
         .groupBy(*keys)

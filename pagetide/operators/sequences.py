@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetide.sources.scratch import materialize
 
-CHANGES_PER_BLOCK = 1 << 16
+CHANGES_PER_BLOCK = 4096
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], position: str, block: Column, target: Column) -> DataFrame:

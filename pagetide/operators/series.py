@@ -27,6 +27,11 @@ def keyed(fact: DataFrame) -> DataFrame:
     return fact.where(F.isnotnull("page_id") & F.isnotnull("view_date"))
 
 
+def non_negative(fact: DataFrame) -> DataFrame:
+    """The rows that models on a log scale can use."""
+    return fact.where(F.col("all_access_views") >= 0)
+
+
 def pack_weeks(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
     """One row per key and ``week_start``; each measure becomes an array of seven values, Monday first."""
 

@@ -32,9 +32,12 @@ def backfill_slices(tracked: DataFrame, run_date: date, grain: str = "month") ->
     first = shift(truncate_date(grain, F.date_sub("start_date", 1)), 1)
     end = truncate_date(grain, F.lit(run_date))
     length = F.months_between(end, first).cast("int") if grain == "month" else F.datediff(end, first)
-    steps = watch_list(tracked).withColumn("step", F.explode(F.when(length > 0, F.sequence(F.lit(0), length - 1))))
-    return steps.select(
-        *PAGE, shift(first, F.col("step")).alias("interval_start"), shift(first, F.col("step") + 1).alias("interval_end")
+    return (
+        watch_list(tracked)
+        .where(length > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), length - 1)))
+        .select(*PAGE, shift(first, F.col("step")).alias("interval_start"))
+        .withColumn("interval_end", shift("interval_start", 1))
     )
 
 
@@ -136,7 +139,13 @@ def progress_board(progress: DataFrame) -> DataFrame:
 def loaded_days(runs: DataFrame) -> DataFrame:
     """Each ``day`` of an interval in which every page whose load was attempted has been loaded."""
     interval = ["interval_start", "interval_end"]
-    loads = runs.where((F.col("job") == "load") & (F.col("interval_start") < F.col("interval_end")))
-    pages = loads.groupBy(*interval, *PAGE).agg(F.bool_or(F.col("run_state").eqNullSafe("success")).alias("loaded"))
-    complete = pages.groupBy(*interval).agg(F.bool_and("loaded").alias("loaded")).where("loaded")
-    return complete.select(F.explode(F.sequence("interval_start", F.date_sub("interval_end", 1))).alias("day")).distinct()
+    return (
+        runs.where((F.col("job") == "load") & (F.col("interval_start") < F.col("interval_end")))
+        .groupBy(*interval, *PAGE)
+        .agg(F.bool_or(F.col("run_state").eqNullSafe("success")).alias("loaded"))
+        .groupBy(*interval)
+        .agg(F.bool_and("loaded").alias("complete"))
+        .where("complete")
+        .select(F.explode(F.sequence("interval_start", F.date_sub("interval_end", 1))).alias("day"))
+        .distinct()
+    )

@@ -18,7 +18,7 @@ from pagetide.operators.responses import (
     valid_only,
 )
 from pagetide.operators.worklists import backfill_slices, build_requests
-from pagetide.schemas import INPUT_TABLES, SLICE
+from pagetide.schemas import INPUT_TABLES, PAGE, SLICE
 from pagetide.sources.archives import Archive
 from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.table import TableSpec
@@ -26,8 +26,8 @@ from pagetide.sources.view_service import ViewService
 from pagetide.sources.warehouse import Warehouse
 
 JUDGED_RESPONSES = f"{INPUT_TABLES['api_responses']}, problem string"
-RESPONSES = TableSpec("raw", "responses", JUDGED_RESPONSES, "interval_start", ("project", "article"))
-REJECTED_RESPONSES = TableSpec("stg", "rejected_responses", JUDGED_RESPONSES, "interval_start")
+RESPONSES = TableSpec("raw", "responses", JUDGED_RESPONSES, month_of="interval_start", sorted_by=tuple(PAGE))
+REJECTED_RESPONSES = TableSpec("stg", "rejected_responses", JUDGED_RESPONSES, month_of="interval_start")
 
 
 def fetch_missing(
@@ -64,17 +64,18 @@ def land_answers(warehouse: Warehouse, answers: DataFrame) -> None:
 
 
 def ingest_responses(
-    warehouse: Warehouse, responses: DataFrame, intervals: Intervals = None, run_key: str = "latest"
+    warehouse: Warehouse, responses: DataFrame, intervals: Intervals = None, skip: DataFrame | None = None
 ) -> DataFrame:
-    """Land every slice that has a valid response for all three channels, and return those slices.
+    """Land every slice, except those in ``skip``, that has a valid response for all three channels; return them.
 
     Invalid responses go to ``stg.rejected_responses`` with their problem, and slices that cannot land are reported
     as ``unlanded_slices``. A rerun replaces its own slices and no others.
     """
     with materialized(judge_responses(in_intervals(responses, intervals))) as judged:
         quarantine_responses(warehouse, judged)
-        warehouse.reports.write("unlanded_slices", run_key, incomplete_slices(judged))
-        answers = materialize(complete_slices(latest_answers(valid_only(judged))))
+        warehouse.reports.write("unlanded_slices", "latest", incomplete_slices(judged))
+        answers = complete_slices(latest_answers(valid_only(judged)))
+        answers = materialize(answers if skip is None else answers.join(skip, SLICE, "left_anti"))
     land_answers(warehouse, answers)
     return answers.select(*SLICE, "desktop_views.interval_end")
 

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame
 from pagetide.operators.constraints import key_violations, missing_parents, require_none
 from pagetide.operators.dimensions import attach_page_id
 from pagetide.operators.landings import LATEST_LANDED, Intervals, dated, in_intervals, latest_landings, winning_days
-from pagetide.plans.members import ensure_pages
+from pagetide.plans.members import registered
 from pagetide.schemas import PAGE_DAY
-from pagetide.sources.scratch import materialized
 from pagetide.sources.warehouse import Warehouse
 
 
 @contextmanager
 def checked_facts(warehouse: Warehouse, days: DataFrame, one_per_day: bool) -> Iterator[DataFrame]:
     """Register the pages of ``days``, stage them as fact rows, and raise if those rows break a key rule."""
-    ensure_pages(warehouse, days)
     with (
-        materialized(warehouse.directory()) as directory,
+        registered(warehouse, days) as directory,
         warehouse.fact.staged(attach_page_id(days, directory), "load") as batch,
     ):
         rules = {

@@ -81,7 +81,7 @@ def cascade_update(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 def dedupe_fact(warehouse: Warehouse) -> DataFrame:
     """Leave one fact row per page and day, the one with the greatest counts; return them with their ``copies``.
 
-    Rows with a null key are quarantined under the fact's name.
+    Rows with a null key are quarantined under the fact's name. Months without a flaw are not rewritten.
     """
     fact = warehouse.fact
     keyless = fact.read().where(F.isnull("page_id") | F.isnull("view_date")).drop(*FACT_ORIGIN)
@@ -89,5 +89,6 @@ def dedupe_fact(warehouse: Warehouse) -> DataFrame:
     run_key = f"dedupe_{uuid.uuid4().hex}"
     warehouse.quarantine.write(fact.spec.name, run_key, keyless.withColumn("problem", F.lit("null_key")))
     repaired = materialize(greatest_per_key(keyed(fact.read()), PAGE_DAY, GREATEST_TOTAL, F.count("*").alias("copies")))
-    fact.overwrite(repaired)
+    flawed = fact.months_of(union_all(rows.select("view_date") for rows in (keyless, repaired.where("copies > 1"))))
+    fact.rewrite(flawed, fact.in_months(repaired, flawed))
     return repaired.select(*PAGE_DAY, *COUNTS, "copies")

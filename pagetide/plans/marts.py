@@ -1,10 +1,9 @@
 """The daily earthquake marts: the number of events and their mean magnitude.
 
 A refresh replaces the days for which it finds events. A day without events gets no row and keeps what it had.
-Rows with an unreadable time or magnitude are quarantined as ``events``.
+Rows of the text feed that cannot be read are quarantined as ``events``.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,22 +11,23 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.dates import timestamp_literal, within
 from pagetide.operators.events import daily_summary, dated_events, parse_events, unreadable_events
-from pagetide.operators.keyed import union_all
+from pagetide.operators.keyed import drop_matching_keys, union_all
 from pagetide.operators.worklists import loaded_days
-from pagetide.sources.scratch import materialize
+from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.table import TableSpec
 from pagetide.sources.warehouse import AVG_MART, COUNT_MART, Warehouse
 
 # The marts are kept from this day on.
 MART_START = date(2025, 5, 1)
+# Each mart and the column that holds its value.
 MARTS = {COUNT_MART: "event_count", AVG_MART: "avg_mag"}
 
 EVENTS = TableSpec(
     "ods",
     "fct_events",
     "event_id bigint, loaded_at timestamp_ntz, event_date date, magnitude double, problem string",
-    "event_date",
-    ("event_date",),
+    month_of="event_date",
+    sorted_by=("event_date",),
 )
 MART_RUNS = TableSpec("stg", "mart_runs", "loaded_through timestamp_ntz")
 
@@ -39,47 +39,69 @@ def load_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return warehouse.table(EVENTS).read()
 
 
-def replace_days(warehouse: Warehouse, days: DataFrame, run_key: str, marts: Sequence[TableSpec] = tuple(MARTS)) -> None:
-    for mart in marts:
-        warehouse.table(mart).replace(days, ["event_date"], run_key)
-
-
 def read_marts(warehouse: Warehouse) -> DataFrame:
     """Both marts side by side."""
     counts, means = warehouse.table(COUNT_MART).read(), warehouse.table(AVG_MART).read()
     return counts.join(means, counts.event_date.eqNullSafe(means.event_date)).drop(means.event_date)
 
 
+def replace_days(warehouse: Warehouse, days: DataFrame, run_key: str) -> None:
+    """Let the rows of a daily summary take the place of their days in both marts."""
+    for mart in MARTS:
+        warehouse.table(mart).replace(days, ["event_date"], run_key)
+
+
+def _range_key(first: date, last: date | None) -> str:
+    return f"{first:%Y%m%d}_{last:%Y%m%d}" if last else f"{first:%Y%m%d}_on"
+
+
 def refresh_mart(
     warehouse: Warehouse, mart: TableSpec, events: DataFrame, first: date = MART_START, last: date | None = None
 ) -> DataFrame:
-    """Recompute one mart for the days from ``first`` to ``last``, both inclusive, and return the whole mart."""
-    run_key = f"{first:%Y%m%d}_{last:%Y%m%d}" if last else f"{first:%Y%m%d}_on"
-    warehouse.quarantine.write("events", "refresh", unreadable_events(events))
-    replace_days(warehouse, daily_summary(dated_events(events).where(within("event_date", first, last))), run_key, [mart])
+    """Recompute one mart from the text feed for the days from ``first`` to ``last``; return the whole mart."""
+    unreadable = unreadable_events(events)
+    if mart == COUNT_MART:
+        unreadable = unreadable.where(F.col("problem") == "bad_time")
+    warehouse.quarantine.write("events", mart.name, unreadable)
+    days = daily_summary(dated_events(events).where(within("event_date", first, last)))
+    warehouse.table(mart).replace(days, ["event_date"], _range_key(first, last))
     return warehouse.table(mart).read()
 
 
+def refresh_from_stored_events(warehouse: Warehouse, first: date, last: date | None = None) -> None:
+    """Recompute both marts from the typed event table, of which only the months in the range are read."""
+    with materialized(daily_summary(warehouse.table(EVENTS).read_days(first, last))) as days:
+        replace_days(warehouse, days, _range_key(first, last))
+
+
 def rebuild_marts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Replace both marts with the summary of the whole feed. Events without any time count under a null date."""
     warehouse.quarantine.write("events", "rebuild", unreadable_events(events))
-    days = materialize(daily_summary(parse_events(events).where(F.isnotnull("event_date") | F.isnull("event_time"))))
-    for mart in MARTS:
-        warehouse.table(mart).overwrite(days)
+    counted = parse_events(events).where(F.isnotnull("event_date") | F.isnull("event_time"))
+    with materialized(daily_summary(counted)) as days:
+        for mart in MARTS:
+            warehouse.table(mart).overwrite(days)
     return read_marts(warehouse)
 
 
+def _stored_days(warehouse: Warehouse) -> DataFrame:
+    """(mart, event_date) for every row of both marts."""
+    stored = {mart.name: warehouse.table(mart).read() for mart in MARTS}
+    return union_all(rows.select(F.lit(name).alias("mart"), "event_date") for name, rows in stored.items())
+
+
 def catch_up_marts(warehouse: Warehouse, events: DataFrame, runs: DataFrame, first: date = MART_START) -> DataFrame:
-    """Add the days that a mart misses, where the run log shows their month's load as complete; return what was added.
+    """Add the days that a mart misses, where the run log shows their month's load as complete; return them.
 
     Missing days whose month is not complete yet are reported as ``waiting_days``.
     """
     warehouse.quarantine.write("events", "catch_up", unreadable_events(events))
-    ready = loaded_days(runs).select(F.col("day").alias("event_date"), F.lit(True).alias("ready"))
-    days = daily_summary(dated_events(events).where(within("event_date", first, None))).join(ready, "event_date", "left")
     values = [F.col(value).cast("double").alias(mart.name) for mart, value in MARTS.items()]
-    held = union_all(warehouse.table(mart).read().select(F.lit(mart.name).alias("mart"), "event_date") for mart in MARTS)
-    missing = materialize(days.unpivot(["event_date", "ready"], values, "mart", "mart_value").join(held, held.columns, "left_anti"))
+    days = daily_summary(dated_events(events).where(within("event_date", first, None)))
+    wanted = days.unpivot("event_date", values, "mart", "mart_value")
+    ready = loaded_days(runs).selectExpr("day AS event_date", "true AS ready")
+    missing = materialize(drop_matching_keys(wanted, _stored_days(warehouse)).join(ready, "event_date", "left"))
+
     warehouse.reports.write("waiting_days", "latest", missing.where(F.isnull("ready")).select("mart", "event_date"))
     added = missing.where("ready").select("mart", "event_date", "mart_value")
     for mart, value in MARTS.items():
@@ -95,14 +117,17 @@ def refresh_late_events(warehouse: Warehouse, events: DataFrame, first_run_after
     """
     runs = warehouse.table(MART_RUNS)
     last_run = runs.read().agg(F.max("loaded_through")).first()[0] or first_run_after
-    run_key, is_new = f"after_{last_run:%Y%m%d_%H%M%S_%f}", F.col("loaded_at") > timestamp_literal(last_run)
+    run_key = f"after_{last_run:%Y%m%d_%H%M%S_%f}"
+    is_new = F.col("loaded_at") > timestamp_literal(last_run)
     warehouse.quarantine.write("events", run_key, unreadable_events(events.where(is_new)))
-    held = union_all(warehouse.table(mart).read().select("event_date") for mart in MARTS).groupBy("event_date").count()
-    touched = daily_summary(dated_events(events), F.count_if(is_new).alias("new_rows")).where(F.col("new_rows") > 0)
+
+    held = _stored_days(warehouse).groupBy("event_date").agg(F.count("*").alias("rows_replaced"))
     days = materialize(
-        touched.join(held, "event_date", "left").select(
-            "event_date", "new_rows", "event_count", "avg_mag", F.coalesce("count", F.lit(0)).alias("rows_replaced")
-        )
+        daily_summary(dated_events(events), F.count_if(is_new).alias("new_rows"))
+        .where(F.col("new_rows") > 0)
+        .join(held, "event_date", "left")
+        .fillna({"rows_replaced": 0})
+        .select("event_date", "new_rows", "event_count", "avg_mag", "rows_replaced")
     )
     replace_days(warehouse, days, run_key)
     runs.append(events.where(is_new).agg(F.max("loaded_at").alias("loaded_through")).dropna())

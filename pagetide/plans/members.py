@@ -1,17 +1,25 @@
 """Getting or creating the members of the project and page dimensions."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.constraints import key_violations, require_none
 from pagetide.operators.dimensions import PAGE_KEY, PROJECT_KEY, distinct_pages, new_pages, new_projects
-from pagetide.operators.keyed import union_all
 from pagetide.schemas import PAGE
-from pagetide.sources.scratch import materialized
+from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.table import TableSpec
 from pagetide.sources.warehouse import Warehouse
 
-ID_MARKS = TableSpec("stg", "id_marks", "dimension string, id bigint")
+ID_MARKS = TableSpec("stg", "id_marks", "project_id bigint, page_id bigint")
+
+
+class HighestIds(NamedTuple):
+    project_id: int
+    page_id: int
 
 
 def require_dimension_keys(projects: DataFrame, pages: DataFrame) -> None:
@@ -26,43 +34,51 @@ def require_dimension_keys(projects: DataFrame, pages: DataFrame) -> None:
     )
 
 
-def highest_ids(warehouse: Warehouse, remember: bool = False) -> dict[str, int]:
-    """For ``project`` and ``page``, the highest id that was ever held or referred to.
+def highest_ids(warehouse: Warehouse, remember: bool = False) -> HighestIds:
+    """The highest project id and page id that were ever held or referred to, and at least 0.
 
-    Jobs have it remembered as a mark before they remove or change ids, so that none is given out twice. The fact
+    Jobs have them remembered as marks before they remove or change ids, so that none is given out twice. The fact
     is read only for the first marks: from then on its ids all come from the page dimension.
     """
-    marks, pages = warehouse.table(ID_MARKS), warehouse.pages.read()
-    in_use = [("project", warehouse.projects.read(), "id"), ("project", pages, "project_id"), ("page", pages, "id")]
-    if marks.is_new():
-        in_use.append(("page", warehouse.fact.read(), "page_id"))
-        remember = True
-    ids = [rows.select(F.lit(name).alias("dimension"), F.col(column).alias("id")) for name, rows, column in in_use]
-    found = dict(union_all([marks.read(), *ids]).groupBy("dimension").max("id").collect())
-    highest = {name: max(found.get(name) or 0, 0) for name in ("project", "page")}
-    if remember:
-        marks.append(warehouse.spark.sql("VALUES ('project', :project), ('page', :page) AS marks(dimension, id)", highest))
+    marks = warehouse.table(ID_MARKS)
+    first_marks = marks.is_new()
+    ids = marks.read().unionByName(warehouse.pages.read().selectExpr("project_id", "id AS page_id"))
+    ids = ids.unionByName(warehouse.projects.read().selectExpr("id AS project_id"), allowMissingColumns=True)
+    if first_marks:
+        ids = ids.unionByName(warehouse.fact.read().select("page_id"), allowMissingColumns=True)
+    highest = HighestIds(*ids.agg(*[F.greatest(F.max(name), F.lit(0)) for name in HighestIds._fields]).first())
+    if remember or first_marks:
+        marks.append(warehouse.spark.sql("SELECT :project_id AS project_id, :page_id AS page_id", highest._asdict()))
     return highest
 
 
 def _add_members(warehouse: Warehouse, unknown: DataFrame) -> None:
     highest, stored_projects = highest_ids(warehouse), warehouse.projects.read()
-    with materialized(new_projects(stored_projects, unknown, highest["project"])) as projects:
+    with materialized(new_projects(stored_projects, unknown, highest.project_id)) as projects:
         all_projects = stored_projects.unionByName(projects)
-        with materialized(new_pages(all_projects, unknown, highest["page"])) as pages:
+        with materialized(new_pages(all_projects, unknown, highest.page_id)) as pages:
             require_dimension_keys(all_projects, warehouse.pages.read().unionByName(pages))
             warehouse.projects.append(projects)
             warehouse.pages.append(pages)
 
 
-def ensure_pages(warehouse: Warehouse, names: DataFrame) -> None:
-    """Store the projects, then the pages, that ``names`` brings for the first time.
+@contextmanager
+def registered(warehouse: Warehouse, rows: DataFrame) -> Iterator[DataFrame]:
+    """Store the projects, then the pages, that ``rows`` names for the first time; give its pages' ids.
 
-    Stored members keep their ids. If a run stops between the two writes, the next one adds what is missing.
+    Stored members keep their ids. If a run stops between the two writes, the next one adds what is missing. The
+    directory is cut down to the named pages first, so a small batch never shuffles a large dimension.
     """
-    with materialized(distinct_pages(names).join(warehouse.directory(), PAGE, "left_anti")) as unknown:
-        if not unknown.isEmpty():
-            _add_members(warehouse, unknown)
+    with materialized(distinct_pages(rows)) as names:
+
+        def known() -> DataFrame:
+            return warehouse.directory().join(names, PAGE, "left_semi")
+
+        with materialized(names.join(known(), PAGE, "left_anti")) as unknown:
+            if not unknown.isEmpty():
+                _add_members(warehouse, unknown)
+        with materialized(known()) as directory:
+            yield directory
 
 
 def register_pages(warehouse: Warehouse, names: DataFrame, run_key: str = "latest") -> DataFrame:
@@ -73,7 +89,6 @@ def register_pages(warehouse: Warehouse, names: DataFrame, run_key: str = "lates
     unnamed = names.where(F.isnull("project") | F.isnull("article"))
     warehouse.quarantine.write("names", run_key, unnamed.withColumn("problem", F.lit("null_name")))
     before = highest_ids(warehouse)
-    ensure_pages(warehouse, names)
-    return distinct_pages(names).join(warehouse.directory(), PAGE).withColumns(
-        {"new_project": F.col("project_id") > before["project"], "new_page": F.col("page_id") > before["page"]}
-    )
+    is_new = {"new_project": F.col("project_id") > before.project_id, "new_page": F.col("page_id") > before.page_id}
+    with registered(warehouse, names) as directory:
+        return materialize(directory.withColumns(is_new))

@@ -11,7 +11,7 @@ from pagetide.operators.landings import Intervals, clipped, in_intervals, latest
 from pagetide.operators.worklists import slices_in_state
 from pagetide.plans.ingest import ingest_responses, read_slices
 from pagetide.plans.load import append_raw, merge_raw
-from pagetide.schemas import PAGE_DAY, SLICE
+from pagetide.schemas import PAGE, PAGE_DAY, SLICE
 from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.warehouse import SLICE_RUNS, Warehouse
 
@@ -21,8 +21,8 @@ def record_success(warehouse: Warehouse, job: str, slices: DataFrame) -> None:
     log = warehouse.table(SLICE_RUNS)
     now = F.greatest(F.max("logged_at"), timestamp_literal(datetime.now(UTC)))
     last_id, logged_at = log.read().agg(F.coalesce(F.max("run_id"), F.lit(0)), now).first()
-    attempts = assign_surrogate_keys(slices, SLICE, last_id, "run_id")
-    log.append(attempts.withColumns({"job": F.lit(job), "run_state": F.lit("success"), "logged_at": timestamp_literal(logged_at)}))
+    outcome = {"job": F.lit(job), "run_state": F.lit("success"), "logged_at": timestamp_literal(logged_at)}
+    log.append(assign_surrogate_keys(slices, SLICE, last_id, "run_id").withColumns(outcome))
 
 
 def _slices(warehouse: Warehouse, state: str, intervals: Intervals = None) -> DataFrame:
@@ -31,17 +31,20 @@ def _slices(warehouse: Warehouse, state: str, intervals: Intervals = None) -> Da
 
 def _page_states(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:
     """For each page that the ``loaded`` slices added rows to: how many, and its rows, last day and views in all."""
-    directory = warehouse.directory()
-    origin = ["page_id", "interval_start"]
-    parts = warehouse.fact.read().groupBy(*origin).agg(
-        F.count("*").alias("rows"), F.max("view_date").alias("last"), F.sum("all_access_views").alias("views")
-    )
+    directory, origin = warehouse.directory(), ["page_id", "interval_start"]
     added = attach_page_id(loaded, directory).select(*origin, F.lit(True).alias("added"))
-    pages = parts.join(added, origin, "left").groupBy("page_id").agg(
-        F.sum(F.when(F.col("added"), F.col("rows"))).alias("rows_added"),
-        F.sum("rows").alias("fact_rows"),
-        F.max("last").alias("last_date"),
-        F.sum("views").alias("total_views"),
+    pages = (
+        warehouse.fact.read()
+        .groupBy(*origin)
+        .agg(F.count("*").alias("rows"), F.max("view_date").alias("last"), F.sum("all_access_views").alias("views"))
+        .join(added, origin, "left")
+        .groupBy("page_id")
+        .agg(
+            F.sum(F.when(F.col("added"), F.col("rows"))).alias("rows_added"),
+            F.sum("rows").alias("fact_rows"),
+            F.max("last").alias("last_date"),
+            F.sum("views").alias("total_views"),
+        )
     )
     return attach_names(pages.dropna(subset="rows_added"), directory).drop("page_id")
 
@@ -52,8 +55,8 @@ def ingest_and_load(warehouse: Warehouse, responses: DataFrame, intervals: Inter
     A slice is loaded only after its landing is logged, and skipped for good once its load is. A restart at any
     point therefore appends no slice twice. Revised counts of a finished slice are the business of ``merge_raw``.
     """
-    unfinished = responses.join(_slices(warehouse, "loaded", intervals), SLICE, "left_anti")
-    record_success(warehouse, "ingest", ingest_responses(warehouse, unfinished, intervals))
+    landed = ingest_responses(warehouse, responses, intervals, skip=_slices(warehouse, "loaded", intervals))
+    record_success(warehouse, "ingest", landed)
     ready = materialize(_slices(warehouse, "ready", intervals))
     append_raw(warehouse, read_slices(warehouse, ready), once=True)
     record_success(warehouse, "load", ready)
@@ -61,11 +64,13 @@ def ingest_and_load(warehouse: Warehouse, responses: DataFrame, intervals: Inter
 
 
 def _load_summary(warehouse: Warehouse, slices: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per slice, the days that ``raw`` is about to load and the stored rows that they are about to replace."""
     days = clipped(raw).select(*SLICE, "view_date").distinct()
-    stored = warehouse.fact.read(warehouse.fact.months_of(days)).groupBy(*PAGE_DAY).count()
-    copies = attach_names(stored, warehouse.directory())
-    counts = days.join(copies, ["project", "article", "view_date"], "left").groupBy(*SLICE).agg(
-        F.count("*").alias("days_loaded"), F.sum("count").alias("rows_replaced")
+    copies = warehouse.fact.read(warehouse.fact.months_of(days)).groupBy(*PAGE_DAY).count()
+    counts = (
+        days.join(attach_names(copies, warehouse.directory()), [*PAGE, "view_date"], "left")
+        .groupBy(*SLICE)
+        .agg(F.count("*").alias("days_loaded"), F.sum("count").alias("rows_replaced"))
     )
     return slices.select(*SLICE).join(counts, SLICE, "left").fillna(0)
 
@@ -77,12 +82,9 @@ def resume_load(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame
     after its rows are stored, and merging is repeatable, so the job itself can be stopped at any point.
     """
     with materialized(_slices(warehouse, "ready")) as pending:
-        if raw is None:
-            rows = read_slices(warehouse, pending)
-        else:
-            starts = [start for (start,) in pending.select("interval_start").distinct().collect()]
-            rows = in_intervals(raw, starts).join(pending, SLICE, "left_semi")
-        with materialized(latest_landings(rows)) as landings:
+        starts = [start for (start,) in pending.select("interval_start").distinct().collect()]
+        raw = in_intervals(warehouse.raw.read(starts) if raw is None else raw, starts)
+        with materialized(latest_landings(raw).join(pending, SLICE, "left_semi")) as landings:
             summary = materialize(_load_summary(warehouse, pending, landings))
             merge_raw(warehouse, landings)
         record_success(warehouse, "load", pending)

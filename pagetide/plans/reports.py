@@ -19,7 +19,8 @@ from pagetide.sources.warehouse import Warehouse
 VIEWS_ROLLUP = TableSpec(
     "dm",
     "views_rollup",
-    "grain string, project string, view_year int, view_month int, total_views bigint, page_days bigint, page_count bigint",
+    "grain string, project string, view_year int, view_month int, "
+    "total_views bigint, page_days bigint, page_count bigint",
     sorted_by=("grain", "project", "view_year", "view_month"),
 )
 
@@ -109,7 +110,8 @@ def register_report_function(
 
 def correlate_pages(warehouse: Warehouse, call: ReportCall) -> DataFrame:
     """Answer one call from the stored tables, reading only its months and pages. Periods come in ascending order."""
-    request = warehouse.spark.range(1).toDF("request_id").withColumns({name: F.lit(text) for name, text in call._asdict().items()})
+    arguments = {name: F.lit(text) for name, text in call._asdict().items()}
+    request = warehouse.spark.range(1).toDF("request_id").withColumns(arguments)
     checked = materialize(check_requests(request, warehouse.directory()))
     parsed = checked.first()
     if parsed.verdict in ERROR_VERDICTS:

@@ -29,7 +29,8 @@ def spearman_by_period(
 ) -> DataFrame:
     """How closely two pages' weekly views tracked each other in each quarter, for every requested pair."""
     data = Dataset(spark, data_dir)
-    return correlation_report.spearman_by_period(data.star(), data.table("report_requests"), subperiod, period, first, last)
+    pairs = data.table("report_requests")
+    return correlation_report.spearman_by_period(data.star(), pairs, subperiod, period, first, last)
 
 
 def spearman_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:

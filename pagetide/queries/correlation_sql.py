@@ -78,7 +78,8 @@ FROM calls
 
 PAIR_SERIES = f"""
 WITH {PAIRED_DAYS}
-SELECT request_id, view_date, views_a, views_b FROM calls JOIN days USING ({PAIR}) WHERE view_date BETWEEN start_date AND end_date
+SELECT request_id, view_date, views_a, views_b FROM calls JOIN days USING ({PAIR})
+WHERE view_date BETWEEN start_date AND end_date
 """
 
 PAIRED_BUCKET_RANKS = f"""
@@ -91,7 +92,8 @@ DOUBLE_LOAD_IMPACT = f"""
 WITH {STORED_ROWS}, clean_days AS (
     SELECT {PAIR}, view_date, max(views_a) AS views_a, max(views_b) AS views_b FROM stored_rows GROUP BY ALL
 ), extra AS (
-    SELECT {PAIR}, date_trunc('quarter', view_date)::DATE AS period, count(*) - count(DISTINCT view_date) AS extra_combinations
+    SELECT {PAIR}, date_trunc('quarter', view_date)::DATE AS period,
+           count(*) - count(DISTINCT view_date) AS extra_combinations
     FROM stored_rows GROUP BY ALL
 )
 SELECT extra.*, s.spearman_correlation AS stored_correlation, c.spearman_correlation AS clean_correlation
@@ -128,7 +130,8 @@ WITH {PAIRED_DAYS}, whole_weeks AS (FROM weekly WHERE paired_days = 7), changes
 
 ROLLING_CORRELATION = f"""
 WITH {PAIRED_DAYS}, windows AS (
-    SELECT {PAIR}, newest.week_start, member.views_a, member.views_b FROM weekly newest JOIN weekly member USING ({PAIR})
+    SELECT {PAIR}, newest.week_start, member.views_a, member.views_b
+    FROM weekly newest JOIN weekly member USING ({PAIR})
     WHERE member.week_start BETWEEN newest.week_start - 84 AND newest.week_start
 )
 {rank_correlation("windows", f"{PAIR}, week_start", "weeks")}
@@ -136,7 +139,8 @@ WITH {PAIRED_DAYS}, windows AS (
 
 LAGGED_CORRELATION = f"""
 WITH {PAIRED_DAYS}, shifted AS MATERIALIZED (
-    SELECT {PAIR}, shift::INT AS lag_days, view_date + shift::INT AS later, views_a FROM left_days, range(-7, 8) shifts(shift)
+    SELECT {PAIR}, shift::INT AS lag_days, view_date + shift::INT AS later, views_a
+    FROM left_days, range(-7, 8) shifts(shift)
 ), matches AS (
     SELECT shifted.*, views AS views_b FROM shifted JOIN daily ON page_id = page_id_b AND view_date = later
 )
@@ -185,7 +189,8 @@ WHERE weeks >= 10 AND spearman_correlation IS NOT NULL QUALIFY place <= 10
 
 CROSS_PROJECT_CORRELATION = f"""
 WITH {DAILY}, {DIRECTORY}, named AS (FROM daily JOIN directory USING (page_id)), days AS (
-    SELECT article AS page_name, a.project AS project_a, b.project AS project_b, view_date, a.views AS views_a, b.views AS views_b
+    SELECT article AS page_name, a.project AS project_a, b.project AS project_b, view_date, a.views AS views_a,
+           b.views AS views_b
     FROM named a JOIN named b USING (article, view_date) WHERE a.project < b.project
 )
 {_by_quarter("days", "page_name, project_a, project_b", "weeks")}
@@ -206,7 +211,8 @@ WITH days AS (
     SELECT page_id, view_date, date_trunc('quarter', view_date)::DATE AS period,
            max(desktop_views) AS views_a, max(mobile_web_views + mobile_app_views) AS views_b
     FROM fact_views
-    WHERE page_id IS NOT NULL AND view_date IS NOT NULL AND desktop_views + mobile_web_views + mobile_app_views IS NOT NULL
+    WHERE page_id IS NOT NULL AND view_date IS NOT NULL
+      AND desktop_views + mobile_web_views + mobile_app_views IS NOT NULL
     GROUP BY ALL
 )
 {rank_correlation("days", "page_id, period", "days")}
@@ -224,11 +230,14 @@ WITH {DAILY}, {EVENTS}, days AS (
 ALL_CORRELATED_PAIRS = f"""
 WITH {DAILY}, profiles AS (
     SELECT page_id, iso_year, week, rank() OVER (PARTITION BY page_id, iso_year ORDER BY views) AS place
-    FROM (SELECT page_id, isoyear(view_date) AS iso_year, week(view_date) AS week, avg(views) AS views FROM daily GROUP BY ALL)
+    FROM (SELECT page_id, isoyear(view_date) AS iso_year, week(view_date) AS week, avg(views) AS views
+          FROM daily GROUP BY ALL)
     QUALIFY count(*) OVER (PARTITION BY page_id, iso_year) = week(make_date(iso_year, 12, 28))
 ), compared AS (
-    SELECT iso_year::INT AS iso_year, a.page_id AS page_id_a, b.page_id AS page_id_b, a.place AS rank_a, b.place AS rank_b
+    SELECT iso_year::INT AS iso_year, a.page_id AS page_id_a, b.page_id AS page_id_b, a.place AS rank_a,
+           b.place AS rank_b
     FROM profiles a JOIN profiles b USING (iso_year, week) WHERE a.page_id < b.page_id
 )
-SELECT iso_year, {PAIR}, {RANK_CORRELATION} AS spearman_correlation FROM compared GROUP BY ALL HAVING spearman_correlation >= 0.9
+SELECT iso_year, {PAIR}, {RANK_CORRELATION} AS spearman_correlation FROM compared
+GROUP BY ALL HAVING spearman_correlation >= 0.9
 """

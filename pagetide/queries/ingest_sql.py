@@ -3,7 +3,8 @@
 from pagetide.queries.shared_sql import LATEST_LANDINGS, RESPONSES, SLICE_STATES
 
 BACKFILL_SLICES = """
-SELECT DISTINCT project, article, first_day::DATE AS interval_start, (first_day + INTERVAL 1 MONTH)::DATE AS interval_end
+SELECT DISTINCT project, article, first_day::DATE AS interval_start,
+       (first_day + INTERVAL 1 MONTH)::DATE AS interval_end
 FROM (SELECT project, article, coalesce(start_date, DATE '2020-01-01') AS start FROM tracked_pages),
      unnest(generate_series(date_trunc('month', start), DATE '2026-07-15', INTERVAL 1 MONTH)) months(first_day)
 WHERE project IS NOT NULL AND article IS NOT NULL AND first_day >= start AND interval_end <= DATE '2026-07-15'
@@ -11,8 +12,10 @@ WHERE project IS NOT NULL AND article IS NOT NULL AND first_day >= start AND int
 
 REQUEST_URLS = """
 SELECT DISTINCT project, article, channel,
-       'https://metrics.example.org/api/rest_v1/metrics/pageviews/per-article/' || url_encode(replace(project, ' ', '_'))
-       || '/' || channel || '/all-agents/' || url_encode(replace(article, ' ', '_')) || '/daily/20260601/20260701' AS url
+       'https://metrics.example.org/api/rest_v1/metrics/pageviews/per-article/'
+       || url_encode(replace(project, ' ', '_'))
+       || '/' || channel || '/all-agents/' || url_encode(replace(article, ' ', '_'))
+       || '/daily/20260601/20260701' AS url
 FROM tracked_pages, unnest(['desktop', 'mobile-web', 'mobile-app']) channels(channel)
 WHERE project IS NOT NULL AND article IS NOT NULL AND (start_date IS NULL OR start_date <= DATE '2026-06-01')
 """
@@ -24,7 +27,8 @@ WITH {RESPONSES}, needed AS (
 )
 SELECT project, article, interval_start, channel, count(response_id) AS attempts,
        last(http_status ORDER BY fetched_at, response_id) AS last_status,
-       CASE WHEN attempts BETWEEN 1 AND 3 THEN max(fetched_at) + INTERVAL 1 HOUR END AS retry_at, attempts >= 4 AS exhausted
+       CASE WHEN attempts BETWEEN 1 AND 3 THEN max(fetched_at) + INTERVAL 1 HOUR END AS retry_at,
+       attempts >= 4 AS exhausted
 FROM needed LEFT JOIN responses USING (project, article, interval_start, channel)
 GROUP BY project, article, interval_start, channel HAVING count(*) FILTER (outcome IN ('ok', 'empty')) = 0
 """
@@ -36,12 +40,14 @@ WITH {SLICE_STATES}, unfinished AS (
 SELECT project, article, interval_start, next_job,
        count(*) FILTER (job = next_job AND run_state = 'failed' AND turn > landing) AS failed_attempts,
        failed_attempts >= 4 AS exhausted
-FROM unfinished JOIN attempts USING (project, article, interval_start) GROUP BY project, article, interval_start, next_job
+FROM unfinished JOIN attempts USING (project, article, interval_start)
+GROUP BY project, article, interval_start, next_job
 """
 
 DOCUMENT_ITEMS = f"""
 WITH {RESPONSES}
-SELECT response_id, item_index::INT AS item_index, ts, views FROM items JOIN responses USING (response_id) WHERE outcome = 'ok'
+SELECT response_id, item_index::INT AS item_index, ts, views
+FROM items JOIN responses USING (response_id) WHERE outcome = 'ok'
 """
 
 LANDED_RESPONSES = f"WITH {RESPONSES} SELECT * EXCLUDE (interval_end) FROM landed"

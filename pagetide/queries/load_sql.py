@@ -22,7 +22,8 @@ UNION ALL SELECT 'ods.fct_views', count(*) FILTER (passes), count(*) FILTER (NOT
 """
 
 REGISTERED_PAGES = """
-SELECT DISTINCT project, article, j.id AS project_id, p.id AS page_id, j.id IS NULL AS new_project, p.id IS NULL AS new_page
+SELECT DISTINCT project, article, j.id AS project_id, p.id AS page_id, j.id IS NULL AS new_project,
+       p.id IS NULL AS new_page
 FROM tracked_pages LEFT JOIN dim_project j ON j.project_name = project
 LEFT JOIN dim_page p ON p.project_id = j.id AND p.page_name = article
 WHERE project IS NOT NULL AND article IS NOT NULL
@@ -37,7 +38,8 @@ UNION ALL SELECT {NAMED_FACT} FROM latest LEFT JOIN directory USING (project, ar
 """
 
 MERGED_FACT = f"""
-WITH {DIRECTORY}, {WINNING_DAYS}, incoming AS (SELECT {NAMED_FACT} FROM winners LEFT JOIN directory USING (project, article))
+WITH {DIRECTORY}, {WINNING_DAYS},
+incoming AS (SELECT {NAMED_FACT} FROM winners LEFT JOIN directory USING (project, article))
 SELECT {NAMED_FACT} FROM fact_views ANTI JOIN incoming USING (page_id, view_date) LEFT JOIN directory USING (page_id)
 UNION ALL FROM incoming
 """

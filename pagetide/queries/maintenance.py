@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.dimensions import attach_page_id
 from pagetide.operators.key_changes import replay_page_rekeys
-from pagetide.operators.keyed import remap, union_all
+from pagetide.operators.keyed import union_all
 from pagetide.plans import maintenance
 from pagetide.plans.members import register_pages
 from pagetide.queries.trial import DIMENSIONS, STAR, trial_warehouse
@@ -19,8 +19,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(data, *STAR)
     maintenance.cascade_delete(warehouse, data.table("key_changes"))
     fact, pages, projects = warehouse.star()
-    remaining = {"dim_project": projects.select("id"), "dim_page": pages.select("id"), "fact_views": fact.select("page_id")}
-    members = union_all(ids.toDF("member_id").withColumn("table_name", F.lit(name)) for name, ids in remaining.items())
+    members = union_all(
+        [
+            projects.selectExpr("'dim_project' AS table_name", "id AS member_id"),
+            pages.selectExpr("'dim_page' AS table_name", "id AS member_id"),
+            fact.selectExpr("'fact_views' AS table_name", "page_id AS member_id"),
+        ]
+    )
     return members.groupBy("table_name", "member_id").agg(F.count("*").alias("row_count"))
 
 
@@ -29,10 +34,15 @@ def cascade_update(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = trial_warehouse(data, *STAR)
     verdicts = maintenance.cascade_update(warehouse, data.table("key_changes"))
-    way_back = verdicts.where("dimension = 'page' AND verdict = 'applied'").selectExpr("new_id AS old_id", "old_id AS new_id")
-    pages = remap(warehouse.pages.read().selectExpr("id AS old_page_id", "id AS page_id", "project_id"), "old_page_id", way_back)
-    counted = pages.join(warehouse.fact.read().groupBy("page_id").count(), "page_id", "left")
-    return counted.select(*pages.columns, F.coalesce("count", F.lit(0)).alias("fact_rows"))
+    moves = verdicts.where("dimension = 'page' AND verdict = 'applied'").selectExpr("old_id", "new_id AS id")
+    facts = warehouse.fact.read().groupBy(F.col("page_id").alias("id")).agg(F.count("*").alias("fact_rows"))
+    return (
+        warehouse.pages.read()
+        .join(moves, "id", "left")
+        .join(facts, "id", "left")
+        .fillna({"fact_rows": 0})
+        .selectExpr("coalesce(old_id, id) AS old_page_id", "id AS page_id", "project_id", "fact_rows")
+    )
 
 
 def register_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:

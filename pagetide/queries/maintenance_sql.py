@@ -12,9 +12,11 @@ deleted_projects AS (
 
 MEMBERS_AFTER_DELETE = f"""
 WITH {DELETIONS}
-SELECT 'dim_project' AS table_name, id AS member_id, 1::BIGINT AS row_count FROM dim_project ANTI JOIN deleted_projects USING (id)
+SELECT 'dim_project' AS table_name, id AS member_id, 1::BIGINT AS row_count
+FROM dim_project ANTI JOIN deleted_projects USING (id)
 UNION ALL SELECT 'dim_page', id, 1 FROM dim_page ANTI JOIN deleted_pages USING (id)
-UNION ALL SELECT 'fact_views', page_id, count(*) FROM fact_views ANTI JOIN deleted_pages ON page_id = id GROUP BY page_id
+UNION ALL SELECT 'fact_views', page_id, count(*) FROM fact_views ANTI JOIN deleted_pages ON page_id = id
+GROUP BY page_id
 """
 
 

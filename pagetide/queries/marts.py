@@ -19,13 +19,17 @@ def load_quake_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.load_events(Warehouse.temporary(spark), Dataset(spark, data_dir).table("quake_events"))
 
 
-def refresh_count_mart(spark: SparkSession, data_dir: str, first: date = MART_START, last: date | None = None) -> DataFrame:
+def refresh_count_mart(
+    spark: SparkSession, data_dir: str, first: date = MART_START, last: date | None = None
+) -> DataFrame:
     """The mart of daily event counts after recomputing a range of days."""
     data = Dataset(spark, data_dir)
     return marts.refresh_mart(trial_warehouse(data, "count_mart"), COUNT_MART, data.table("quake_events"), first, last)
 
 
-def refresh_avg_mart(spark: SparkSession, data_dir: str, first: date = MART_START, last: date | None = None) -> DataFrame:
+def refresh_avg_mart(
+    spark: SparkSession, data_dir: str, first: date = MART_START, last: date | None = None
+) -> DataFrame:
     """The mart of daily mean magnitudes after recomputing a range of days."""
     data = Dataset(spark, data_dir)
     return marts.refresh_mart(trial_warehouse(data, "avg_mart"), AVG_MART, data.table("quake_events"), first, last)

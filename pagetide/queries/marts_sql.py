@@ -37,7 +37,8 @@ WITH {EVENTS}, complete AS (
       AND EXISTS (FROM complete WHERE event_date >= interval_start AND event_date < interval_end)
     GROUP BY ALL
 )
-SELECT 'count_mart' AS mart, event_date, event_count::DOUBLE AS mart_value FROM ready ANTI JOIN count_mart USING (event_date)
+SELECT 'count_mart' AS mart, event_date, event_count::DOUBLE AS mart_value
+FROM ready ANTI JOIN count_mart USING (event_date)
 UNION ALL SELECT 'avg_mart', event_date, avg_mag FROM ready ANTI JOIN avg_mart USING (event_date)
 """
 
@@ -52,7 +53,8 @@ MART_DRIFT = f"""
 WITH {EVENTS}
 SELECT event_date, count(*) FILTER (seen) AS scheduled_count, count(*) AS final_count,
        avg(magnitude) FILTER (seen) AS scheduled_avg, avg(magnitude) AS final_avg, max(loaded_at) AS last_loaded_at
-FROM (SELECT *, loaded_at <= event_date + 1 + TIME '02:00:00' AS seen FROM events WHERE event_date IS NOT NULL) GROUP BY ALL
+FROM (SELECT *, loaded_at <= event_date + 1 + TIME '02:00:00' AS seen FROM events WHERE event_date IS NOT NULL)
+GROUP BY ALL
 """
 
 EVENT_PERIOD_ROLLUP = f"""

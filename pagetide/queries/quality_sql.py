@@ -4,7 +4,8 @@ from pagetide.queries.shared_sql import DIRECTORY, FOUR_COUNTS, RESPONSES
 
 RESPONSE_QUALITY = f"""
 WITH {RESPONSES}
-SELECT project, interval_start, channel, outcome, count(DISTINCT response_id) AS responses, count(DISTINCT article) AS articles
+SELECT project, interval_start, channel, outcome, count(DISTINCT response_id) AS responses,
+       count(DISTINCT article) AS articles
 FROM responses GROUP BY ALL
 """
 
@@ -18,15 +19,18 @@ WITH {RESPONSES}, moments AS (
 SELECT project, article, interval_start, coalesce(sum(views) FILTER (counted), 0)::BIGINT AS counted_views,
        coalesce(sum(views) FILTER (NOT anchored), 0)::BIGINT AS unanchored_views,
        coalesce(sum(views) FILTER (anchored AND NOT counted), 0)::BIGINT AS incomplete_views
-FROM (SELECT DISTINCT project, article, interval_start FROM chosen) LEFT JOIN moments USING (project, article, interval_start)
+FROM (SELECT DISTINCT project, article, interval_start FROM chosen)
+LEFT JOIN moments USING (project, article, interval_start)
 GROUP BY ALL
 """
 
 RESTATED_VIEWS = """
 WITH numbered AS (
-    SELECT *, dense_rank() OVER (PARTITION BY project, article, interval_start ORDER BY landed_at) AS turn FROM raw_views
+    SELECT *, dense_rank() OVER (PARTITION BY project, article, interval_start ORDER BY landed_at) AS turn
+    FROM raw_views
 ), days AS (
-    SELECT project, article, interval_start, turn, ts::DATE AS view_date, max(all_access_views) AS views, true AS present
+    SELECT project, article, interval_start, turn, ts::DATE AS view_date, max(all_access_views) AS views,
+           true AS present
     FROM numbered WHERE ts IS NOT NULL GROUP BY ALL
 )
 SELECT project, article, interval_start, landed_at, view_date,
@@ -44,7 +48,8 @@ RAW_TO_FACT_RECONCILIATION = f"""
 WITH {DIRECTORY}, slices AS (
     SELECT project, article, interval_start, interval_end, max(landed_at) AS landed_at FROM raw_views GROUP BY ALL
 ), landed AS (
-    SELECT project, article, interval_start, interval_end, ts::DATE AS view_date, max(all_access_views) AS views, true AS present
+    SELECT project, article, interval_start, interval_end, ts::DATE AS view_date, max(all_access_views) AS views,
+           true AS present
     FROM slices NATURAL JOIN raw_views WHERE ts::DATE >= interval_start AND ts::DATE < interval_end GROUP BY ALL
 ), loaded AS (
     SELECT project, article, interval_start, interval_end, view_date, max(all_access_views) AS views, true AS present
@@ -70,7 +75,8 @@ WITH marked AS (
 )
 SELECT date_trunc('month', view_date)::DATE AS view_month, count(*) AS row_count,
        count(*) FILTER (page_id IS NULL) AS null_pages, count(*) FILTER (all_access_views IS NULL) AS null_totals,
-       count(*) FILTER (all_access_views IS DISTINCT FROM desktop_views + mobile_web_views + mobile_app_views) AS wrong_totals,
+       count(*) FILTER (all_access_views IS DISTINCT FROM desktop_views + mobile_web_views + mobile_app_views)
+           AS wrong_totals,
        count(*) FILTER (has_key AND copy_number > 1) AS surplus_rows,
        count(*) FILTER (has_key AND copy_number = 1 AND versions > 1) AS conflicting_days
 FROM marked GROUP BY ALL
@@ -90,9 +96,11 @@ WITH key_values AS (
            page_id IS NULL OR view_date IS NULL AS holds_null FROM fact_views
     UNION ALL SELECT 'count_mart', event_date::VARCHAR, NULL, event_date IS NULL FROM count_mart
     UNION ALL SELECT 'avg_mart', event_date::VARCHAR, NULL, event_date IS NULL FROM avg_mart
-    UNION ALL SELECT 'tracked_pages', project, article, false FROM tracked_pages WHERE project IS NOT NULL AND article IS NOT NULL
+    UNION ALL SELECT 'tracked_pages', project, article, false FROM tracked_pages
+    WHERE project IS NOT NULL AND article IS NOT NULL
 )
-SELECT table_name, key_1, key_2, CASE WHEN holds_null THEN 'null_key' ELSE 'repeated' END AS problem, count(*) AS row_count
+SELECT table_name, key_1, key_2, CASE WHEN holds_null THEN 'null_key' ELSE 'repeated' END AS problem,
+       count(*) AS row_count
 FROM key_values GROUP BY table_name, key_1, key_2, holds_null HAVING holds_null OR count(*) > 1
 """
 

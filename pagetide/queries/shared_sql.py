@@ -91,7 +91,8 @@ attempts AS (
     FROM attempts GROUP BY project, article, interval_start
 )"""
 
-RANK_CORRELATION = "CASE WHEN min(rank_a) < max(rank_a) AND min(rank_b) < max(rank_b) THEN round(corr(rank_a, rank_b), 9) END"
+RANK_CORRELATION = """
+CASE WHEN min(rank_a) < max(rank_a) AND min(rank_b) < max(rank_b) THEN round(corr(rank_a, rank_b), 9) END"""
 
 
 def date_bound(text: str) -> str:
@@ -114,7 +115,8 @@ def truncated(unit: str, day: str = "view_date") -> str:
 
 def weeks_in_quarters(days: str, keys: str) -> str:
     return f"""(
-        SELECT {keys}, date_trunc('quarter', view_date)::DATE AS period, date_trunc('week', view_date)::DATE AS subperiod,
+        SELECT {keys}, date_trunc('quarter', view_date)::DATE AS period,
+               date_trunc('week', view_date)::DATE AS subperiod,
                count(DISTINCT view_date) AS paired_days, sum(views_a) AS views_a, sum(views_b) AS views_b
         FROM {days} GROUP BY ALL)"""
 

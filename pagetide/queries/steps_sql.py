@@ -22,7 +22,8 @@ FROM responses LEFT JOIN items USING (response_id) GROUP BY response_id, outcome
 
 ALIGNED_CHANNELS = f"""
 WITH {RESPONSES}
-FROM landed NATURAL JOIN (SELECT project, article, interval_start, max(fetched_at) AS landed_at FROM chosen GROUP BY ALL)
+FROM landed
+NATURAL JOIN (SELECT project, article, interval_start, max(fetched_at) AS landed_at FROM chosen GROUP BY ALL)
 """
 
 CHANNEL_TOTALS = "SELECT *, desktop_views + mobile_web_views + mobile_app_views AS channel_total FROM fact_views"
@@ -49,7 +50,9 @@ FROM fact_views, unnest(['day', 'week', 'month', 'quarter', 'year', 'decade', 'c
 WHERE view_date IS NOT NULL GROUP BY grain, period
 """
 
-REQUEST_SUMS = f"WITH {SUMS_PER_CALL} SELECT * REPLACE (views_a::BIGINT AS views_a, views_b::BIGINT AS views_b) FROM sums"
+REQUEST_SUMS = f"""
+WITH {SUMS_PER_CALL} SELECT * REPLACE (views_a::BIGINT AS views_a, views_b::BIGINT AS views_b) FROM sums
+"""
 
 REQUEST_RANKS = f"WITH {SUMS_PER_CALL} SELECT * EXCLUDE (views_a, views_b) FROM {ranked('sums', 'request_id, period')}"
 

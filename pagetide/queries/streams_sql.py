@@ -19,20 +19,23 @@ WITH newest AS (
 
 PROGRESS_BOARD = f"""
 WITH {SLICE_STATES}
-SELECT interval_start, count(*) FILTER (state = 'waiting') AS waiting_slices, count(*) FILTER (state = 'ready') AS ready_slices,
+SELECT interval_start, count(*) FILTER (state = 'waiting') AS waiting_slices,
+       count(*) FILTER (state = 'ready') AS ready_slices,
        count(*) FILTER (state = 'loaded') AS loaded_slices, max(last_logged_at) AS last_logged_at
 FROM states GROUP BY ALL
 """
 
 DAILY_MARTS = f"""
 WITH {EVENTS}
-SELECT event_date, count(*) AS event_count, avg(magnitude) AS avg_mag FROM events WHERE event_date IS NOT NULL GROUP BY ALL
+SELECT event_date, count(*) AS event_count, avg(magnitude) AS avg_mag FROM events
+WHERE event_date IS NOT NULL GROUP BY ALL
 """
 
 REVISED_MART = f"""
 WITH {EVENTS}
 SELECT event_date, count(*) AS event_count, avg(magnitude) AS avg_mag FROM (
     FROM events WHERE event_date IS NOT NULL AND event_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC, event_date DESC, magnitude DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id ORDER BY loaded_at DESC, event_date DESC, magnitude DESC NULLS LAST) = 1
 ) GROUP BY ALL
 """

@@ -76,7 +76,8 @@ QUALIFY count(*) OVER earlier >= 14 AND baseline > 0 AND views > 3 * baseline
 
 LEVEL_SHIFTS = f"""
 WITH {DAILY}, splits AS (
-    SELECT page_id, view_date AS shift_date, avg(level) OVER earlier AS level_before, avg(level) OVER later AS level_after,
+    SELECT page_id, view_date AS shift_date, avg(level) OVER earlier AS level_before,
+           avg(level) OVER later AS level_after,
            1 - (regr_sxx(level, level) OVER earlier + regr_sxx(level, level) OVER later)
                / regr_sxx(level, level) OVER page AS explained_share
     FROM (SELECT *, ln(1 + views) AS level FROM daily WHERE views >= 0)
@@ -87,15 +88,19 @@ WITH {DAILY}, splits AS (
 )
 SELECT page_id, shift_date, round(level_before, 9) AS level_before, round(level_after, 9) AS level_after,
        round(explained_share, 9) AS explained_share
-FROM splits QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY round(splits.explained_share, 12) DESC, shift_date) = 1
+FROM splits
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY round(splits.explained_share, 12) DESC, shift_date) = 1
 """
 
-SORTED_DAILY_VALUES = f"WITH {NAMED_DAYS} SELECT project, view_month, list(views ORDER BY views) FROM named GROUP BY ALL"
+SORTED_DAILY_VALUES = f"""
+WITH {NAMED_DAYS} SELECT project, view_month, list(views ORDER BY views) FROM named GROUP BY ALL
+"""
 
 EXACT_ACTIVE_PAGES = """
 SELECT grain, date_trunc(grain, view_date)::DATE AS period, count(DISTINCT page_id) AS active_pages
 FROM fact_views, unnest(['week', 'month', 'quarter', 'year']) grains(grain)
-WHERE page_id IS NOT NULL AND view_date IS NOT NULL AND (desktop_views > 0 OR mobile_web_views > 0 OR mobile_app_views > 0)
+WHERE page_id IS NOT NULL AND view_date IS NOT NULL
+  AND (desktop_views > 0 OR mobile_web_views > 0 OR mobile_app_views > 0)
 GROUP BY ALL
 """
 
@@ -112,9 +117,11 @@ LEFT JOIN usable USING (page_id, view_date)
 IMPUTATION_BASELINE = """
 WITH days AS (
     SELECT page_id, view_date, max(mobile_app_views) FILTER (mobile_app_views >= 0) AS app,
-           max(desktop_views) FILTER (desktop_views >= 0) + max(mobile_web_views) FILTER (mobile_web_views >= 0) AS known,
+           max(desktop_views) FILTER (desktop_views >= 0)
+               + max(mobile_web_views) FILTER (mobile_web_views >= 0) AS known,
            app IS NOT NULL AND day(view_date) NOT IN (10, 20) AS teaches
-    FROM fact_views WHERE page_id IS NOT NULL AND view_date IS NOT NULL GROUP BY page_id, view_date HAVING known IS NOT NULL
+    FROM fact_views WHERE page_id IS NOT NULL AND view_date IS NOT NULL
+    GROUP BY page_id, view_date HAVING known IS NOT NULL
 )
 SELECT page_id, view_date, known * (SELECT sum(app) / sum(known) FROM days WHERE teaches) AS baseline, app AS actual
 FROM days WHERE NOT teaches

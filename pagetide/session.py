@@ -1,6 +1,8 @@
 """Session settings for running the jobs."""
 
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -23,13 +25,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def object_store_settings(endpoint: str, path_style: bool = True, tls: bool = True) -> dict[str, str]:
-    """Settings that point ``s3a://`` paths at an S3-compatible store. Keys come from Hadoop's usual providers."""
-    return {
-        "spark.hadoop.fs.s3a.endpoint": endpoint,
-        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
-        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(tls).lower(),
-    }
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings that hold inside the block. A stream started there keeps its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def ship_with_tasks(module_name: str) -> None:

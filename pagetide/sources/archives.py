@@ -59,7 +59,7 @@ class Archive:
         return pa.Table.from_pylist(rows, ENTRY_SCHEMA)
 
     def files(self, spark: SparkSession, levels: int) -> DataFrame:
-        """Every file's ``path`` and ``changed_at``. The work is spread anew at each of the top ``levels`` of folders."""
+        """Every file's ``path`` and ``changed_at``. Work is spread anew at each of the top ``levels`` of folders."""
         entries = spark.range(1).select(F.lit(self.root).alias("path"), F.lit(False).alias("is_file"))
         for level in range(1, levels + 1):
             contents = partial(self._contents, recursive=level == levels)

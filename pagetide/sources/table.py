@@ -92,6 +92,9 @@ class Table:
             return None
         return {month for (month,) in rows.select(month_start(self.spec.month_of)).distinct().collect()}
 
+    def in_months(self, rows: DataFrame, months: Months) -> DataFrame:
+        return rows.where(_among(month_start(self.spec.month_of), months))
+
     def is_new(self) -> bool:
         """Whether nothing was ever written to the table."""
         return not (self._stored_months() if self.spec.month_of else self._scan().inputFiles())
@@ -131,9 +134,9 @@ class Table:
         stored = self._stored_months() & months if months else set()
         spared = stored and stored - self.months_of(self._matching(scope, stored))
         if spared:
-            month, months = month_start(self.spec.month_of), months - spared
-            self.append(rows.where(_among(month, spared)))
-            rows = rows.where(_among(month, months))
+            self.append(self.in_months(rows, spared))
+            months -= spared
+            rows = self.in_months(rows, months)
         if months is None or months:
             self.rewrite(months, drop_matching_keys(self.read(months), scope).unionByName(rows))
 
@@ -189,7 +192,10 @@ class Table:
         return self.spark.table(self.name)
 
     def _matching(self, keys: DataFrame, months: Months | None) -> DataFrame:
-        return self.read(months).join(keys, keys.columns, "left_semi")
+        """The stored keys that match, once per month. Copies of a key are folded before anything is shuffled."""
+        stored, day = self.read(months), self.spec.month_of
+        month = [month_start(day).alias(day)] if day and day not in keys.columns else []
+        return stored.select(*keys.columns, *month).distinct().join(keys, keys.columns, "left_semi")
 
     def _read_folder(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)

@@ -17,17 +17,17 @@ from pagetide.sources.table import Layer, Table, TableSpec, sql_string
 # Which slice and landing a fact row came from; null for rows that were restored from elsewhere.
 FACT_ORIGIN = ("interval_start", "landed_at")
 
-RAW_VIEWS = TableSpec("raw", "views", INPUT_TABLES["raw_views"], "interval_start", (*PAGE, "ts"))
-SLICE_RUNS = TableSpec("stg", "slice_runs", INPUT_TABLES["slice_runs"], "interval_start", (*PAGE,))
+RAW_VIEWS = TableSpec("raw", "views", INPUT_TABLES["raw_views"], month_of="interval_start", sorted_by=(*PAGE, "ts"))
+SLICE_RUNS = TableSpec("stg", "slice_runs", INPUT_TABLES["slice_runs"], month_of="interval_start")
 PROJECTS = TableSpec("ods", "projects", INPUT_TABLES["dim_project"])
 PAGES = TableSpec("ods", "pages", INPUT_TABLES["dim_page"], sorted_by=("project_id", "page_name"))
 FACT = TableSpec(
     "ods",
     "fct_views",
     f"{INPUT_TABLES['fact_views']}, interval_start date, landed_at timestamp_ntz",
-    "view_date",
-    (*PAGE_DAY,),
-    FACT_ORIGIN,
+    month_of="view_date",
+    sorted_by=tuple(PAGE_DAY),
+    optional=FACT_ORIGIN,
 )
 COUNT_MART = TableSpec("dm", "count_mart", INPUT_TABLES["count_mart"], sorted_by=("event_date",))
 AVG_MART = TableSpec("dm", "avg_mart", INPUT_TABLES["avg_mart"], sorted_by=("event_date",))

@@ -1,14 +1,17 @@
 """Daily earthquake marts that follow the feed. There is no watermark: a row counts however late it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.operators.events import daily_summary, dated_events, unreadable_events
 from pagetide.plans.marts import replace_days
+from pagetide.session import temporary_settings
 from pagetide.sources.table import TableSpec
 from pagetide.sources.warehouse import Warehouse
-from pagetide.streaming.runner import checkpointed, for_each_batch, stream_settings
+from pagetide.streaming.runner import checkpointed, for_each_batch
 
 # State with one row per day needs few partitions at any scale, since tasks sum up their rows before the shuffle.
 DAILY_STATE = {"spark.sql.shuffle.partitions": "2"}
@@ -30,10 +33,11 @@ REVISED_MART = TableSpec(
 
 def follow_events(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Keep both daily marts current. A second stream quarantines unreadable rows as ``streamed_events``."""
+    replace_changed_days = partial(replace_days, warehouse, run_key="stream")
+    days = daily_summary(dated_events(events))
+    with temporary_settings(warehouse.spark, DAILY_STATE):
+        marts = for_each_batch(warehouse, "daily_marts", days, replace_changed_days, every)
     quarantine = checkpointed(warehouse, "unreadable_events", unreadable_events(events), every)
-    with stream_settings(warehouse.spark, DAILY_STATE):
-        days = daily_summary(dated_events(events))
-        marts = for_each_batch(warehouse, "daily_marts", days, lambda changed: replace_days(warehouse, changed, "stream"), every)
     return [marts, quarantine.start(f"{warehouse.quarantine.folder}/streamed_events", format="parquet")]
 
 
@@ -51,9 +55,12 @@ def follow_revisions(warehouse: Warehouse, events: DataFrame, every: str | None
         days = places.select("event_date").distinct()
         mart.replace_scope(days, daily_summary(current.read(current.months_of(days))).join(days, "event_date"))
 
-    versions = dated_events(events).where(F.isnotnull("event_id")).groupBy("event_id")
-    newest = versions.agg(
-        F.max(F.struct("loaded_at", "event_date", "magnitude")).alias("newest"), F.collect_set("event_date").alias("days")
+    version = F.struct("loaded_at", "event_date", "magnitude")
+    newest = (
+        dated_events(events)
+        .where(F.isnotnull("event_id"))
+        .groupBy("event_id")
+        .agg(F.max(version).alias("newest"), F.collect_set("event_date").alias("days"))
     )
-    with stream_settings(warehouse.spark, EVENT_STATE):
+    with temporary_settings(warehouse.spark, EVENT_STATE):
         return for_each_batch(warehouse, "revised_mart", newest, handle, every)

@@ -33,33 +33,35 @@ LATEST_ANSWERS = TableSpec(
     "stg",
     "latest_answers",
     "project string, article string, interval_start date, " + ", ".join(f"{name} {ANSWER}" for name in CHANNEL_COUNTS),
-    "interval_start",
+    month_of="interval_start",
 )
 DAY_VALUES = TableSpec(
     "stg",
     "day_values",
     "project string, article string, view_date date, landed_at timestamp_ntz, all_access_views bigint",
-    "view_date",
-    (*PAGE, "view_date"),
+    month_of="view_date",
+    sorted_by=(*PAGE, "view_date"),
 )
 MONTHLY_CORRELATIONS = TableSpec(
     "dm",
     "monthly_correlations",
     "project_a string, page_a string, project_b string, page_b string, "
     "period date, paired_days bigint, spearman_correlation double",
-    "period",
-    (*NAME_PAIR,),
+    month_of="period",
+    sorted_by=tuple(NAME_PAIR),
 )
 SLICE_PROGRESS = TableSpec(
     "stg",
     "slice_progress",
-    f"{SLICE_COLUMNS}, last_ingest {ATTEMPT}, last_landing {ATTEMPT}, last_load {ATTEMPT}, last_logged_at timestamp_ntz",
-    "interval_start",
+    f"{SLICE_COLUMNS}, last_ingest {ATTEMPT}, last_landing {ATTEMPT}, last_load {ATTEMPT}, "
+    "last_logged_at timestamp_ntz",
+    month_of="interval_start",
 )
 PROGRESS_BOARD = TableSpec(
     "dm",
     "progress_board",
-    "interval_start date, waiting_slices bigint, ready_slices bigint, loaded_slices bigint, last_logged_at timestamp_ntz",
+    "interval_start date, waiting_slices bigint, ready_slices bigint, loaded_slices bigint, "
+    "last_logged_at timestamp_ntz",
     sorted_by=("interval_start",),
 )
 
@@ -94,15 +96,16 @@ def follow_landings(warehouse: Warehouse, raw: DataFrame, every: str | None = No
 
     def handle(days: DataFrame) -> None:
         with checked_facts(warehouse, days, one_per_day=True) as batch:
-            rivals = _stored_for(warehouse.fact, batch).where(F.isnotnull("landed_at")).join(batch, PAGE_DAY, "left_semi")
-            warehouse.fact.replace(greatest_per_key(batch.unionByName(rivals), PAGE_DAY, LATEST_LANDED), PAGE_DAY)
+            loaded = _stored_for(warehouse.fact, batch).where(F.isnotnull("landed_at"))
+            candidates = batch.unionByName(loaded.join(batch, PAGE_DAY, "left_semi"))
+            warehouse.fact.replace(greatest_per_key(candidates, PAGE_DAY, LATEST_LANDED), PAGE_DAY)
 
     return for_each_batch(warehouse, "load", raw, handle, every, winning_days)
 
 
 def _affected_months(name_pairs: DataFrame, days: DataFrame) -> DataFrame:
     """Each (pair, period) in which one of the two pages has a day in the batch."""
-    touched = days.select("project", F.col("article").alias("page"), month_start("view_date").alias("period")).distinct()
+    touched = days.select(*PAGE, month_start("view_date")).distinct().toDF("project", "page", "period")
     sides = [name_pairs.join(as_side(touched, side, ["period"]), [f"project_{side}", f"page_{side}"]) for side in SIDES]
     return union_all(sides).distinct()
 

@@ -39,7 +39,8 @@ def rough_dir(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def duck(rough_dir):
-    return connect(rough_dir)
+    with connect(rough_dir) as connection:
+        yield connection
 
 
 @pytest.fixture

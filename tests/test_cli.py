@@ -3,7 +3,7 @@ import inspect
 import pytest
 
 from pagetide import cli
-from pagetide.queries import catalog, quality_sql
+from pagetide.queries import catalog, quality_sql, steps_sql
 from pagetide.sources.warehouse import COUNT_MART
 from tests.support import assert_same, connect
 
@@ -48,9 +48,10 @@ def test_from_responses_to_a_report(warehouse, job, small, capsys):
     assert "2026-05-01" in shown and "2026-06-01" not in shown
 
 
-def test_a_refresh_covers_one_day_by_default(warehouse, job, small):
-    job("refresh-marts", "--input", small, "--first", "2025-05-01", "--last", "2025-05-31")
-    days = [row.event_date for row in warehouse.table(COUNT_MART).read().collect()]
-    warehouse.table(COUNT_MART).overwrite(warehouse.table(COUNT_MART).read().limit(0))
-    job("refresh-marts", "--input", small, "--first", str(min(days)))
-    assert [row.event_date for row in warehouse.table(COUNT_MART).read().collect()] == [min(days)] != days
+@pytest.mark.parametrize("from_feed", [True, False])
+def test_a_refresh_covers_one_day_by_default(warehouse, job, small, from_feed):
+    expected = connect(small).sql(f"{steps_sql.DAILY_COUNTS} ORDER BY event_date LIMIT 1").fetchall()
+    if not from_feed:
+        job("load-events", "--input", small)
+    job("refresh-marts", "--first", str(expected[0][0]), *(["--source", small] if from_feed else []))
+    assert warehouse.table(COUNT_MART).read().collect() == expected

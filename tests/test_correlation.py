@@ -89,7 +89,8 @@ def stored(spark):
 
 
 def call(**changes) -> ReportCall:
-    return ReportCall("Hour", "MONTH", "en", AWKWARD[0], "en", AWKWARD[1], "01.01.2024", "2024-03-03")._replace(**changes)
+    usual = ReportCall("Hour", "MONTH", "en", AWKWARD[0], "en", AWKWARD[1], "01.01.2024", "2024-03-03")
+    return usual._replace(**changes)
 
 
 def through_sql(warehouse, arguments: ReportCall):

@@ -106,6 +106,14 @@ def test_a_model_beats_its_baseline_on_held_out_days(spark, sample, query, sql,
     assert error(found) < allowed_share * error(baseline)
 
 
+@pytest.mark.parametrize("origin", [date(2024, 4, 1), date(2024, 4, 4), date(2024, 4, 7)])
+def test_a_steady_weekly_rhythm_is_forecast_on_the_right_weekdays(spark, origin):
+    fact = frame(spark, "fact_views", series(1, [100, 200, 300, 400, 500, 10, 20] * 20))
+    forecasts = estimates.forecast_views(fact, origin).collect()
+    assert [row.predicted_views for row in forecasts] == pytest.approx([row.actual_views for row in forecasts], rel=0.1)
+    assert len(forecasts) == 28
+
+
 def test_later_days_and_partitioning_do_not_affect_a_forecast(small_fact):
     origin = date(2025, 10, 1)
     views = F.when(F.col("view_date") < origin, F.col("all_access_views")).otherwise(7)

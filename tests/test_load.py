@@ -9,7 +9,7 @@ from pagetide.plans.load import append_raw, merge_raw
 from pagetide.plans.members import register_pages
 from pagetide.plans.monthly import ingest_and_load, resume_load
 from pagetide.sources.warehouse import SLICE_RUNS
-from tests.support import FEB, JAN, MAR, NOON, answers, bag, body, frame, landing, series, star_of, stopped_at, store
+from tests.support import FEB, JAN, MAR, answers, bag, body, frame, landing, series, star_of, stopped_at, store
 
 NAMES = "project string, article string"
 
@@ -66,7 +66,9 @@ def test_a_stopped_merge_can_be_rerun(spark, warehouse, two_months, moment):
     assert bag(warehouse.star().fact) == bag(others + series(1, [1] * 60))
 
 
-@pytest.mark.parametrize(("table", "moment"), [("slice_runs", "before"), ("fct_views", "during"), ("fct_views", "after")])
+@pytest.mark.parametrize(
+    ("table", "moment"), [("slice_runs", "before"), ("fct_views", "during"), ("fct_views", "after")]
+)
 def test_a_restarted_monthly_chain_appends_no_slice_twice(spark, warehouse, table, moment):
     store(warehouse, star_of(spark, series(1, [100])))
     responses = answers(1, "A", body(("2024010100", 1), ("2024020100", 2)))
@@ -99,8 +101,9 @@ def test_a_resumed_load_takes_only_landed_slices_and_then_finds_nothing(spark, w
 def test_a_restore_rejects_orphans_transitively_and_is_repeatable(spark, warehouse):
     pages = frame(spark, "dim_page", [(1, 1, "A"), (2, 99, "B"), (3, None, None), (4, None, None)])
     star = star_of(spark, [row for page in (1, 1, 2, 3, 98, None) for row in series(page, [1])])._replace(pages=pages)
+    counts = [("ods.projects", 1, 0), ("ods.pages", 3, 1), ("ods.fct_views", 4, 2)]
     for _ in range(2):
-        assert bag(restore(warehouse, star)) == bag([("ods.projects", 1, 0), ("ods.pages", 3, 1), ("ods.fct_views", 4, 2)])
+        assert bag(restore(warehouse, star)) == bag(counts)
     rejected = warehouse.quarantine.read("fct_views").select("page_id", "problem")
     assert bag(rejected) == bag([(2, "unknown_page_id"), (98, "unknown_page_id")])
     assert all(spark.catalog.databaseExists(f"{warehouse.namespace}_{layer}") for layer in ("stg", "ods", "dm"))

@@ -32,7 +32,9 @@ def test_deleting_a_project_takes_its_pages_and_facts_even_if_stopped(spark, fil
     assert bag(filled.fact.read().select("page_id")) == bag([(3,), (9,)])
     for _ in range(2):
         cascade_delete(filled, requests)
-        assert list(map(bag, filled.star())) == [bag(series(3, [3]) + series(9, [9])), bag([(3, 2, "A")]), bag([(2, "de")])]
+        assert bag(filled.star().fact) == bag(series(3, [3]) + series(9, [9]))
+        assert bag(filled.pages.read()) == bag([(3, 2, "A")])
+        assert bag(filled.projects.read()) == bag([(2, "de")])
 
 
 def test_a_deleted_id_is_never_given_out_again(spark, warehouse):

@@ -34,8 +34,8 @@ def filled(spark, warehouse):
     return warehouse
 
 
-def quarantined(warehouse):
-    return bag(warehouse.quarantine.read("events").select("event_id", "problem"))
+def quarantined(warehouse, run_key=None):
+    return bag(warehouse.quarantine.read("events", run_key).select("event_id", "problem"))
 
 
 def test_a_refresh_replaces_only_days_in_range_that_have_events(filled, feed):
@@ -43,7 +43,8 @@ def test_a_refresh_replaces_only_days_in_range_that_have_events(filled, feed):
         marts.refresh_mart(filled, COUNT_MART, feed, MAY_1, MAY_3)
     assert bag(marts.refresh_mart(filled, COUNT_MART, feed, MAY_1, MAY_3)) == bag([(MAY_1, 3), (MAY_2, 1), *STORED[2:]])
     assert bag(marts.refresh_mart(filled, AVG_MART, feed, MAY_1, MAY_3)) == bag([(MAY_1, 1.5), (MAY_2, None)])
-    assert quarantined(filled) == bag([(3, "bad_mag"), (5, "bad_time")])
+    assert quarantined(filled, "count_mart") == bag([(5, "bad_time")])
+    assert quarantined(filled, "avg_mart") == bag([(3, "bad_mag"), (5, "bad_time")])
 
 
 def test_a_rebuild_forgets_earlier_content(filled, feed):

@@ -56,7 +56,8 @@ def on_days(*views: tuple[int, int | None]) -> str:
 
 
 def three_channels(desktop: str, web: str, app: str) -> list[tuple]:
-    return [response(1, "A", "desktop", desktop), response(2, "A", "mobile-web", web), response(3, "A", "mobile-app", app)]
+    bodies = {"desktop": desktop, "mobile-web": web, "mobile-app": app}
+    return [response(index, "A", channel, bodies[channel]) for index, channel in enumerate(bodies)]
 
 
 def test_every_flaw_of_a_body_is_named(spark):

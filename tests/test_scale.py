@@ -6,14 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide.analytics.correlation_report import spearman_by_period
 from pagetide.operators import pairing
 from pagetide.operators.graph import connected_components
 from pagetide.operators.pairing import PagePairs
 from pagetide.operators.sequences import with_next
 from pagetide.queries import correlation, quality, traffic
+from pagetide.session import temporary_settings
 from pagetide.sources import files
+from pagetide.sources.dataset import Dataset
 from pagetide.sources.scratch import materialized, scratch_root
-from pagetide.streaming.runner import stream_settings
 from tests.support import bag, final_plan, frame, series
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -37,29 +39,36 @@ def test_plans_have_no_product_no_python_and_no_single_partition(spark, data_roo
         assert unwanted not in plan
 
 
+def fact_scan(report) -> str:
+    """The plan's one scan of the fact."""
+    [scan] = [line for line in final_plan(report).splitlines() if "FileScan" in line and "fact_views" in line]
+    return scan
+
+
 def test_the_report_scans_three_columns_of_the_fact_once_with_its_filters_pushed(spark, data_root):
-    with stream_settings(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "10000"}):
-        plan = final_plan(correlation.spearman_by_period(spark, str(data_root / "sf0.001")))
-    [scan] = [line for line in plan.splitlines() if "FileScan" in line and "fact_views" in line]
-    assert "struct<view_date:date,page_id:bigint,all_access_views:bigint>" in scan
-    assert "GreaterThanOrEqual(view_date" in scan and "In(page_id" in scan
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    requests = data.table("report_requests")
+    one_pair = frame(spark, "report_requests", [requests.first()])
+    with temporary_settings(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "10000"}):
+        for_all, for_one = (fact_scan(spearman_by_period(data.star(), pairs)) for pairs in (requests, one_pair))
+    assert "struct<view_date:date,page_id:bigint,all_access_views:bigint>" in for_all
+    assert "GreaterThanOrEqual(view_date" in for_all and "In(page_id" in for_one
 
 
 def test_a_page_in_every_pair_is_spread_over_the_partitions(spark):
     others = range(2, 802)
     rows = frame(spark, "page_id_a bigint, page_id_b bigint", [(page, 1) for page in others])
     values = spark.range(1, 802).selectExpr("id AS page_id", "-id AS value")
-    with stream_settings(spark, NO_BROADCASTS):
+    with temporary_settings(spark, NO_BROADCASTS):
         paired = PagePairs(rows, pairs_per_shard=10).attach(values)
         joined = paired.select("value_a", "value_b", F.spark_partition_id()).collect()
     assert bag(row[:2] for row in joined) == bag((-page, -1) for page in others)
     assert max(bag(row[2:] for row in joined).values()) < len(others) / 3
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_pairs_beyond_the_tracked_pages_give_the_same_days(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(pairing, "BUSIEST_PAGES", 2)
-    monkeypatch.setattr(pairing, "MAX_BROADCAST_PAIRS", broadcast_limit)
+@pytest.mark.parametrize("listed_pages", [0, 10])
+def test_sharding_and_either_way_of_pruning_keep_every_day(spark, monkeypatch, listed_pages):
+    monkeypatch.setattr(pairing, "MAX_LISTED_PAGES", listed_pages)
     wanted = [(1, 1), (1, 2), (3, 1), (4, 5)]
     pairs = PagePairs(frame(spark, "page_id_a bigint, page_id_b bigint", wanted), pairs_per_shard=1)
     fact = frame(spark, "fact_views", [row for page in range(7) for row in series(page, [page] * 9)])
@@ -69,7 +78,8 @@ def test_pairs_beyond_the_tracked_pages_give_the_same_days(spark, monkeypatch, b
 def test_looking_ahead_crosses_empty_and_targetless_blocks(spark):
     draw = random.Random(3)
     rows = {(draw.randrange(2), draw.randrange(-200, 200), draw.random() < 0.2) for _ in range(200)}
-    found = with_next(frame(spark, "key int, at int, hit boolean", rows), ["key"], "at", F.floor(F.col("at") / 7), F.col("hit"))
+    table = frame(spark, "key int, at int, hit boolean", rows)
+    found = with_next(table, ["key"], "at", F.floor(F.col("at") / 7), F.col("hit"))
 
     def expected(key, position):
         return min((at for other, at, hit in rows if hit and other == key and at > position), default=None)
