@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.statistics import DECIMALS
-from pagetide.operators.pairing import as_side
 from pagetide.operators.series import daily_views
 from pagetide.schemas import PAIR
 from pagetide.session import ship_with_tasks
@@ -23,8 +22,9 @@ from pagetide.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+BUCKET = ["iso_year", "band", "bucket"]
 MAX_WEEKS = 53
-PAGES_PER_BUCKET = 64
+PAGES_PER_BUCKET = 256
 PAGES_PER_TILE = 1024
 MIN_BITS, MAX_BITS = 4, 22
 
@@ -79,26 +79,31 @@ def _qualifying(left: pa.StructArray, right: pa.StructArray, earlier_planes: np.
     return ids_a[rows], ids_b[columns], correlations[rows, columns]
 
 
-def _tile_pairs(profiles: DataFrame, planes: np.ndarray, pages_per_tile: int) -> DataFrame:
-    """The units of work: each tile of a bucket with itself and with every later tile of that bucket."""
+def _bucket_members(profiles: DataFrame, planes: np.ndarray) -> DataFrame:
+    """Each profile once per ``band``, with its ``bucket`` there."""
 
     @F.arrow_udf("array<int>")
     def buckets(ranks: pa.Array) -> pa.Array:
         found = _buckets(_centred(ranks), planes)
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
 
-    bucket = ["iso_year", "band", "bucket"]
     hashed = materialize(profiles.withColumn("buckets", buckets("ranks")))
-    members = hashed.select("iso_year", "page_id", "ranks", F.posexplode("buckets").alias("band", "bucket"))
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / pages_per_tile).alias("tiles"))
-    crowded = materialize(sizes.where(F.col("tiles") > 1))
-    tile = F.pmod(F.xxhash64("page_id"), F.coalesce("tiles", F.lit(1))).alias("tile")
-    tiles = (
-        members.join(crowded, bucket, "left")
-        .groupBy(*bucket, tile)
-        .agg(F.collect_list(F.struct("page_id", "ranks")).alias("pages"))
+    return hashed.select("iso_year", "page_id", "ranks", F.posexplode("buckets").alias("band", "bucket"))
+
+
+def _tile_pairs(members: DataFrame, pages_per_tile: int) -> DataFrame:
+    """The units of work: one for each tile of a bucket with itself, and one for every two of its tiles."""
+    sizes = members.groupBy(*BUCKET).agg(F.ceil(F.count("*") / pages_per_tile).alias("tiles"))
+    tile, page = F.pmod(F.xxhash64("page_id"), F.col("tiles")), F.struct("page_id", "ranks")
+    return (
+        members.join(materialize(sizes.where(F.col("tiles") > 1)), BUCKET, "left")
+        .fillna({"tiles": 1})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"tile_a": F.least(tile, "other"), "tile_b": F.greatest(tile, "other")})
+        .groupBy(*BUCKET, "tile_a", "tile_b")
+        .agg(*[F.collect_list(F.when(tile == F.col(f"tile_{side}"), page)).alias(f"pages_{side}") for side in "ab"])
+        .selectExpr("iso_year", "band", "tile_a = tile_b AS same_tile", "pages_a", "pages_b")
     )
-    return as_side(tiles, "a", bucket).join(as_side(tiles, "b", bucket), bucket).where("tile_a <= tile_b")
 
 
 def correlated_pairs(
@@ -125,11 +130,7 @@ def correlated_pairs(
                     found = [pa.repeat(year, len(a)), np.minimum(a, b), np.maximum(a, b), correlation]
                     yield pa.record_batch(found, ["iso_year", *PAIR, "spearman_correlation"]).filter(once)
 
-    work = _tile_pairs(profiles, planes, pages_per_tile).selectExpr(
-        "iso_year", "band", "tile_a = tile_b AS same_tile", "pages_a", "pages_b"
-    )
-    pairs = work.hint("rebalance").mapInArrow(
-        compare, "iso_year int, page_id_a bigint, page_id_b bigint, spearman_correlation double"
-    )
+    work = _tile_pairs(_bucket_members(profiles, planes), pages_per_tile)
+    pairs = work.mapInArrow(compare, "iso_year int, page_id_a bigint, page_id_b bigint, spearman_correlation double")
     rounded = pairs.withColumn("spearman_correlation", F.round("spearman_correlation", DECIMALS))
     return rounded.where(F.col("spearman_correlation") >= threshold)

@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.functions.urls import DEFAULT_SERVICE_URL
 from pagetide.plans import export, ingest, layers, load, maintenance, marts, members, monthly, reports
 from pagetide.queries import catalog
+from pagetide.schemas import INPUT_TABLES
 from pagetide.session import build_session
 from pagetide.sources.archives import Archive
-from pagetide.sources.dataset import Dataset, stream_files
+from pagetide.sources.dataset import Dataset
+from pagetide.sources.files import stream_files
 from pagetide.sources.jdbc import Database
 from pagetide.sources.view_service import ViewService
-from pagetide.sources.warehouse import SLICE_RUNS, Warehouse
+from pagetide.sources.warehouse import RAW_VIEWS, SLICE_RUNS, Warehouse
 from pagetide.streaming import events, pageviews
 from pagetide.streaming.runner import await_all
 
 REPORT_ARGUMENTS = reports.ReportCall._fields
+STORED_INPUTS = {"api_responses": ingest.RESPONSES, "raw_views": RAW_VIEWS, "slice_runs": SLICE_RUNS}
 SHOWN_ROWS = 50
 
 OPTIONS = {
@@ -46,13 +49,14 @@ OPTIONS = {
     "--user": {},
     "--password-file": {"type": Path, "help": "file that holds the database password"},
     "--table": {"required": True},
-    "--path": {"required": True, "help": "folder in which the Parquet files arrive"},
+    "--path": {"help": "folder in which Parquet files arrive; default: the warehouse's own table"},
+    "--feed": {"dest": "path", "required": True, "help": "folder in which Parquet files of events arrive"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; default: catch up and stop"},
     "--files-per-batch": {"type": int},
 } | dict.fromkeys(REPORT_ARGUMENTS, {})
 
 WAREHOUSE = ("--warehouse", "--namespace")
-STREAM = (*WAREHOUSE, "--path", "--every", "--files-per-batch")
+STREAM = (*WAREHOUSE, "--every", "--files-per-batch")
 
 
 class Run(argparse.Namespace):
@@ -70,8 +74,15 @@ class Run(argparse.Namespace):
     def target(self) -> Warehouse:
         return Warehouse(self.spark, self.warehouse, self.namespace)
 
+    @cached_property
+    def upstream(self) -> Warehouse:
+        """The same warehouse, for the tables that other jobs write."""
+        return Warehouse(self.spark, self.warehouse, self.namespace, read_only=True)
+
     def stream(self, table: str) -> DataFrame:
-        return stream_files(self.spark, self.path, table, self.files_per_batch)
+        if self.path:
+            return stream_files(self.spark, self.path, INPUT_TABLES[table], self.files_per_batch)
+        return self.upstream.table(STORED_INPUTS[table]).stream(self.files_per_batch)
 
 
 Command = Callable[[Run], DataFrame | None]
@@ -125,7 +136,7 @@ def _fetch(run: Run) -> None:
 
 
 def _responses(run: Run) -> DataFrame:
-    return run.data.responses() if run.input else run.target.table(ingest.RESPONSES).read(run.interval)
+    return run.data.responses() if run.input else run.upstream.table(ingest.RESPONSES).read(run.interval)
 
 
 @command("ingest", *WAREHOUSE, "--source", "--interval")
@@ -143,7 +154,7 @@ def _import_archive(run: Run) -> None:
 @command("load", *WAREHOUSE, "--source", "--interval", "--mode")
 def _load(run: Run) -> None:
     """Load raw slices into the fact."""
-    raw = run.data.table("raw_views") if run.input else run.target.raw.read(run.interval)
+    raw = run.data.table("raw_views") if run.input else run.upstream.raw.read(run.interval)
     (load.merge_raw if run.mode == "merge" else load.append_raw)(run.target, raw, run.interval)
 
 
@@ -162,14 +173,14 @@ def _monthly(run: Run) -> DataFrame:
 @command("correlate", *WAREHOUSE, *REPORT_ARGUMENTS, "--output")
 def _correlate(run: Run) -> DataFrame:
     """The rank correlation of two pages in each period."""
-    warehouse = Warehouse(run.spark, run.warehouse, run.namespace, read_only=True)
-    return reports.correlate_pages(warehouse, reports.ReportCall(*(getattr(run, name) for name in REPORT_ARGUMENTS)))
+    call = reports.ReportCall(*(getattr(run, name) for name in REPORT_ARGUMENTS))
+    return reports.correlate_pages(run.upstream, call)
 
 
 @command("rollup", *WAREHOUSE)
 def _rollup(run: Run) -> None:
     """Rebuild the dashboard mart of views."""
-    reports.publish_views_rollup(run.target, run.target.star())
+    reports.publish_views_rollup(run.target, run.upstream.star())
 
 
 @command("load-events", *WAREHOUSE, "--input")
@@ -198,7 +209,7 @@ def _rebuild_marts(run: Run) -> None:
 @command("catch-up-marts", *WAREHOUSE, "--input", "--output")
 def _catch_up_marts(run: Run) -> DataFrame:
     """Add the days that the marts miss, where the monthly load is complete."""
-    return marts.catch_up_marts(run.target, run.data.table("quake_events"), run.target.table(SLICE_RUNS).read())
+    return marts.catch_up_marts(run.target, run.data.table("quake_events"), run.upstream.table(SLICE_RUNS).read())
 
 
 @command("late-events", *WAREHOUSE, "--input", "--after", "--output")
@@ -229,42 +240,42 @@ def _dedupe(run: Run) -> None:
 def _export(run: Run) -> DataFrame:
     """Append the fact to a table in a relational database."""
     password = run.password_file and run.password_file.read_text().rstrip("\n")
-    fact = Warehouse(run.spark, run.warehouse, run.namespace, read_only=True).fact.read()
-    return export.export_fact(fact, Database(run.url, run.user, password, run.connections), run.table)
+    database = Database(run.url, run.user, password, run.connections)
+    return export.export_fact(run.upstream.fact.read(), database, run.table)
 
 
-@command("follow-responses", *STREAM)
+@command("follow-responses", *STREAM, "--path")
 def _follow_responses(run: Run) -> None:
     """Land slices as their responses arrive."""
     pageviews.follow_responses(run.target, run.stream("api_responses"), run.every).awaitTermination()
 
 
-@command("follow-landings", *STREAM)
+@command("follow-landings", *STREAM, "--path")
 def _follow_landings(run: Run) -> None:
     """Merge raw rows into the fact as they arrive."""
     pageviews.follow_landings(run.target, run.stream("raw_views"), run.every).awaitTermination()
 
 
-@command("follow-correlations", *STREAM, "--input")
+@command("follow-correlations", *STREAM, "--path", "--input")
 def _follow_correlations(run: Run) -> None:
     """Keep the monthly correlations of report_requests current as raw rows arrive."""
     requests = run.data.table("report_requests")
     pageviews.follow_correlations(run.target, run.stream("raw_views"), requests, run.every).awaitTermination()
 
 
-@command("follow-run-log", *STREAM)
+@command("follow-run-log", *STREAM, "--path")
 def _follow_run_log(run: Run) -> None:
     """Keep the progress board current as attempts are logged."""
     pageviews.follow_run_log(run.target, run.stream("slice_runs"), run.every).awaitTermination()
 
 
-@command("follow-events", *STREAM)
+@command("follow-events", *STREAM, "--feed")
 def _follow_events(run: Run) -> None:
     """Keep both daily marts current as events arrive."""
     await_all(events.follow_events(run.target, run.stream("quake_events"), run.every))
 
 
-@command("follow-revisions", *STREAM)
+@command("follow-revisions", *STREAM, "--feed")
 def _follow_revisions(run: Run) -> None:
     """Keep the mart that counts each event once current as revisions arrive."""
     events.follow_revisions(run.target, run.stream("quake_events"), run.every).awaitTermination()

@@ -28,7 +28,7 @@ def parse_measure(text: Column) -> Column:
 def total_views() -> Column:
     """The sum of the three channel counts. It is null if one is missing, so a partial total is never stored."""
     desktop, web, app = map(F.col, CHANNEL_COUNTS)
-    return desktop + web + app
+    return F.try_add(F.try_add(desktop, web), app)
 
 
 def count_known(values: Sequence[str]) -> Column:

@@ -72,8 +72,7 @@ def new_projects(projects: DataFrame, names: DataFrame, above: int) -> DataFrame
     return assign_surrogate_keys(wanted.join(projects, PROJECT_KEY, "left_anti"), PROJECT_KEY, above)
 
 
-def new_pages(projects: DataFrame, unknown: DataFrame, above: int) -> DataFrame:
-    """Dimension rows for the distinct, not yet stored pages in ``unknown``, whose projects must be in ``projects``."""
+def page_rows(numbered: DataFrame, projects: DataFrame) -> DataFrame:
+    """Dimension rows for (project, article, page_id), whose projects must be in ``projects``."""
     parents = projects.selectExpr("project_name AS project", "id AS project_id")
-    numbered = assign_surrogate_keys(unknown, PAGE, above)
-    return numbered.join(parents, "project").select("id", "project_id", F.col("article").alias("page_name"))
+    return numbered.join(parents, "project").selectExpr("page_id AS id", "project_id", "article AS page_name")

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.constraints import key_violations, require_none
-from pagetide.operators.dimensions import PAGE_KEY, PROJECT_KEY, distinct_pages, new_pages, new_projects
+from pagetide.operators.dimensions import (
+    PAGE_KEY,
+    PROJECT_KEY,
+    assign_surrogate_keys,
+    attach_page_id,
+    distinct_pages,
+    new_projects,
+    page_rows,
+)
 from pagetide.schemas import PAGE
-from pagetide.sources.scratch import materialize, materialized
+from pagetide.sources.scratch import materialized
 from pagetide.sources.table import TableSpec
 from pagetide.sources.warehouse import Warehouse
 
@@ -52,33 +60,31 @@ def highest_ids(warehouse: Warehouse, remember: bool = False) -> HighestIds:
     return highest
 
 
-def _add_members(warehouse: Warehouse, unknown: DataFrame) -> None:
-    highest, stored_projects = highest_ids(warehouse), warehouse.projects.read()
+def _add_members(warehouse: Warehouse, unknown: DataFrame, highest: HighestIds) -> DataFrame:
+    """Store the distinct ``unknown`` pages, after any new projects among them, and return them with their ids."""
+    stored_projects = warehouse.projects.read()
+    numbered = assign_surrogate_keys(unknown, PAGE, highest.page_id, "page_id")
     with materialized(new_projects(stored_projects, unknown, highest.project_id)) as projects:
         all_projects = stored_projects.unionByName(projects)
-        with materialized(new_pages(all_projects, unknown, highest.page_id)) as pages:
-            require_dimension_keys(all_projects, warehouse.pages.read().unionByName(pages))
-            warehouse.projects.append(projects)
-            warehouse.pages.append(pages)
+        require_dimension_keys(all_projects, warehouse.pages.read().unionByName(page_rows(numbered, all_projects)))
+        warehouse.projects.append(projects)
+    warehouse.pages.append(page_rows(numbered, warehouse.projects.read()))
+    return numbered
 
 
 @contextmanager
 def registered(warehouse: Warehouse, rows: DataFrame) -> Iterator[DataFrame]:
-    """Store the projects, then the pages, that ``rows`` names for the first time; give its pages' ids.
+    """Give (project, article, page_id) for each page that ``rows`` names, creating the members that are missing.
 
-    Stored members keep their ids. If a run stops between the two writes, the next one adds what is missing. The
-    directory is cut down to the named pages first, so a small batch never shuffles a large dimension.
+    Stored members keep their ids. If a run stops between the two dimensions, the next one adds what is missing.
+    The directory is cut down to the named pages first, so a small batch of known pages never shuffles it.
     """
     with materialized(distinct_pages(rows)) as names:
-
-        def known() -> DataFrame:
-            return warehouse.directory().join(names, PAGE, "left_semi")
-
-        with materialized(names.join(known(), PAGE, "left_anti")) as unknown:
+        with materialized(attach_page_id(names, warehouse.directory().join(names, PAGE, "left_semi"))) as pages:
+            unknown = pages.where(F.isnull("page_id")).select(*PAGE)
             if not unknown.isEmpty():
-                _add_members(warehouse, unknown)
-        with materialized(known()) as directory:
-            yield directory
+                pages = pages.dropna().unionByName(_add_members(warehouse, unknown, highest_ids(warehouse)))
+            yield pages
 
 
 def register_pages(warehouse: Warehouse, names: DataFrame, run_key: str = "latest") -> DataFrame:
@@ -90,5 +96,8 @@ def register_pages(warehouse: Warehouse, names: DataFrame, run_key: str = "lates
     warehouse.quarantine.write("names", run_key, unnamed.withColumn("problem", F.lit("null_name")))
     before = highest_ids(warehouse)
     is_new = {"new_project": F.col("project_id") > before.project_id, "new_page": F.col("page_id") > before.page_id}
-    with registered(warehouse, names) as directory:
-        return materialize(directory.withColumns(is_new))
+    wanted = distinct_pages(names)
+    with materialized(wanted.join(warehouse.directory(), PAGE, "left_anti")) as unknown:
+        if not unknown.isEmpty():
+            _add_members(warehouse, unknown, before)
+    return wanted.join(warehouse.directory(), PAGE).withColumns(is_new)

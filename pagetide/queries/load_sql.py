@@ -8,6 +8,7 @@ from pagetide.queries.shared_sql import (
     SLICE_STATES,
     WINNING_DAYS,
     rank_correlation,
+    requested_days,
 )
 
 RESTORED_ROW_COUNTS = """
@@ -69,12 +70,7 @@ CORRELATION_OF_RESPONSES = f"""
 WITH {RESPONSES}, totals AS (
     SELECT project, article, ts::DATE AS view_date, max(all_access_views) AS views FROM landed
     WHERE ts::DATE >= interval_start AND ts::DATE < interval_end GROUP BY ALL
-), days AS (
-    SELECT r.*, date_trunc('month', a.view_date)::DATE AS period, a.views AS views_a, b.views AS views_b
-    FROM (SELECT DISTINCT project_a, page_a, project_b, page_b FROM report_requests) r
-    JOIN totals a ON a.project = project_a AND a.article = page_a
-    JOIN totals b ON b.project = project_b AND b.article = page_b AND b.view_date = a.view_date
-)
+), {requested_days("totals")}
 {rank_correlation("days", "project_a, page_a, project_b, page_b, period")}
 """
 

@@ -113,6 +113,17 @@ def truncated(unit: str, day: str = "view_date") -> str:
         WHEN lower({unit}) = 'millennium' THEN make_date((year({day}) - 1) // 1000 * 1000 + 1, 1, 1) END"""
 
 
+def requested_days(values: str) -> str:
+    """The shared days of each requested pair of names, from a table of (project, article, view_date, views)."""
+    return f"""left_days AS MATERIALIZED (
+        SELECT DISTINCT project_a, page_a, project_b, page_b, view_date, views AS views_a
+        FROM report_requests JOIN {values} ON project = project_a AND article = page_a
+    ), days AS (
+        SELECT a.*, date_trunc('month', a.view_date)::DATE AS period, views AS views_b
+        FROM left_days a JOIN {values} b ON project = project_b AND article = page_b AND b.view_date = a.view_date
+    )"""
+
+
 def weeks_in_quarters(days: str, keys: str) -> str:
     return f"""(
         SELECT {keys}, date_trunc('quarter', view_date)::DATE AS period,

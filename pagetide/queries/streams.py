@@ -51,6 +51,6 @@ def stream_daily_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revised_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart that counts each earthquake once, in its newest version."""
-    warehouse = Warehouse.temporary(spark)
-    events.follow_revisions(warehouse, Dataset(spark, data_dir).stream("quake_events")).awaitTermination()
+    warehouse, feed = Warehouse.temporary(spark), Dataset(spark, data_dir).stream("quake_events")
+    events.follow_revisions(warehouse, feed, state_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return warehouse.table(events.REVISED_MART).read()

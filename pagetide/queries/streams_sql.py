@@ -1,6 +1,6 @@
 """What the streaming queries end with, in DuckDB SQL, where that differs from a batch query's result."""
 
-from pagetide.queries.shared_sql import EVENTS, SLICE_STATES, rank_correlation
+from pagetide.queries.shared_sql import EVENTS, SLICE_STATES, rank_correlation, requested_days
 
 MONTHLY_CORRELATIONS = f"""
 WITH newest AS (
@@ -8,12 +8,7 @@ WITH newest AS (
     WHERE ts::DATE >= interval_start AND ts::DATE < interval_end
     QUALIFY row_number() OVER (
         PARTITION BY project, article, ts::DATE ORDER BY landed_at DESC, all_access_views DESC NULLS LAST) = 1
-), days AS (
-    SELECT r.*, date_trunc('month', a.view_date)::DATE AS period, a.views AS views_a, b.views AS views_b
-    FROM (SELECT DISTINCT project_a, page_a, project_b, page_b FROM report_requests) r
-    JOIN newest a ON a.project = project_a AND a.article = page_a
-    JOIN newest b ON b.project = project_b AND b.article = page_b AND b.view_date = a.view_date
-)
+), {requested_days("newest")}
 {rank_correlation("days", "project_a, page_a, project_b, page_b, period", "paired_days")}
 """
 

@@ -1,6 +1,7 @@
 """Session settings for running the jobs."""
 
 import sys
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -28,17 +30,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Settings that hold inside the block. A stream started there keeps its own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def ship_with_tasks(module_name: str) -> None:

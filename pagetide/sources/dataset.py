@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.operators.dimensions import Star
 from pagetide.operators.tuning import spread
 from pagetide.schemas import INPUT_TABLES
-
-
-def stream_files(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files at ``path`` as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores files that are a week older than the newest one, but no row is too late here.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+from pagetide.sources.files import stream_files
 
 
 @dataclass(frozen=True)
@@ -28,7 +20,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         # A file stream takes a folder or a pattern but no single file, so the name is given as a pattern.
-        return stream_files(self.spark, f"{self.folder}/{{{name}.parquet}}", name)
+        return stream_files(self.spark, f"{self.folder}/{{{name}.parquet}}", INPUT_TABLES[name])
 
     def responses(self) -> DataFrame:
         return spread(self.table("api_responses"), "response_id")

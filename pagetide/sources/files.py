@@ -2,7 +2,15 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+STREAM_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # By default Spark ignores files that are a week older than the newest one, but no row is too late here.
+    "maxFileAge": "36500d",
+}
+# A long catch-up is cut into batches of this size, so that a stop does not lose all its progress.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,6 +54,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def stream_files(
+    spark: SparkSession, path: str, columns: str, files_per_batch: int | None = None, **options: str
+) -> DataFrame:
+    """Follow the Parquet files below ``path`` as a stream with the declared ``columns``."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(columns).options(**STREAM_OPTIONS, **limit, **options).parquet(path)
+
+
 class OwnFolder:
     """A folder under a random name that belongs to this run. Nothing else is ever removed from storage."""
 

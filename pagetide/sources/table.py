@@ -6,6 +6,7 @@ finishes the overwrite from that copy. A table must have one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -46,6 +47,13 @@ class Layer:
     folder: str
 
 
+def plain_name(name: str) -> str:
+    """Pass a name that is safe both in a path and in SQL; refuse any other."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"A namespace or run key holds only letters, digits and underscores: {name!r}")
+    return name
+
+
 def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -59,18 +67,17 @@ class Table:
     def __init__(self, spark: SparkSession, spec: TableSpec, layer: Layer, staging: Layer, writer: bool = True):
         """Register the table in the catalog unless it is there, adopting any files already in its folder."""
         self.spark, self.spec = spark, spec
-        self.name = f"{layer.name}.{spec.name}"
+        self.name, self.folder = f"{layer.name}.{spec.name}", f"{layer.folder}/{spec.name}"
         self.schema = StructType.fromDDL(spec.columns)
         self._staging, self._writer = staging, writer
         self._copies = f"{staging.folder}/pending/{spec.layer}.{spec.name}"
         if spark.catalog.tableExists(self.name):
             return
-        folder = f"{layer.folder}/{spec.name}"
-        has_files = files.exists(spark, folder)
+        has_files = files.exists(spark, self.folder)
         partitioning = f"PARTITIONED BY ({MONTH} date)" if spec.month_of else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {sql_string(folder)}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {sql_string(self.folder)}"
         )
         if has_files and spec.month_of:
             spark.catalog.recoverPartitions(self.name)
@@ -86,6 +93,11 @@ class Table:
         months = within(MONTH, first and first.replace(day=1), last)
         return self._scan().where(months & within(self.spec.month_of, first, last)).drop(MONTH)
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Follow the table's files. Rewriting a month removes its files and delivers all its rows again."""
+        columns = self.spec.columns
+        return files.stream_files(self.spark, self.folder, columns, files_per_batch, ignoreMissingFiles="true")
+
     def months_of(self, rows: DataFrame) -> Months | None:
         """The months that ``rows`` fall into, or ``None`` if the table is not partitioned."""
         if not self.spec.month_of:
@@ -167,15 +179,15 @@ class Table:
         except Exception:
             copy.remove()
             raise
-        marker = json.dumps([month and month.isoformat() for month in emptied])
-        files.write_text(self.spark, f"{copy.path}/{PENDING_MARKER}", marker)
-        self._publish(copy.path)
+        to_clear = [month and month.isoformat() for month in emptied]
+        files.write_text(self.spark, f"{copy.path}/{PENDING_MARKER}", json.dumps(to_clear))
+        self._publish(copy.path, to_clear)
         copy.remove()
 
     @contextmanager
     def staged(self, rows: DataFrame, run_key: str) -> Iterator[DataFrame]:
         """Hold ``rows`` in the staging layer under a name scoped to the run, dropped before and after use."""
-        label = f"tmp_{self.spec.name}_{run_key}"
+        label = f"tmp_{self.spec.name}_{plain_name(run_key)}"
         name = f"{self._staging.name}.{label}"
         folder = files.OwnFolder(self.spark, self._staging.folder, label)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -221,20 +233,20 @@ class Table:
         """Write where nothing is stored. Months are overwritten, in case a stopped run left files uncatalogued."""
         self._insert(rows, overwrite=bool(self.spec.month_of))
 
-    def _publish(self, copy: str) -> None:
-        """Overwrite from a saved copy. Its marker lists the months that end up empty, and is blank once done."""
-        marker = f"{copy}/{PENDING_MARKER}"
-        emptied = files.exists(self.spark, marker) and files.read_text(self.spark, marker)
-        if not emptied:
-            return
+    def _publish(self, copy: str, to_clear: list[str | None]) -> None:
+        """Overwrite from a saved copy, clear the months that it leaves empty, and blank its marker."""
         self._insert(self._read_folder(copy), overwrite=True)
-        nothing = ", ".join(["NULL"] * len(self.schema))
-        for month in json.loads(emptied):
+        no_rows = f"SELECT {', '.join(['NULL'] * len(self.schema))} WHERE false"
+        for month in to_clear:
             value = sql_string(month) if month else "NULL"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({MONTH} = {value}) SELECT {nothing} WHERE false")
-        files.write_text(self.spark, marker, "")
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({MONTH} = {value}) {no_rows}")
+        files.write_text(self.spark, f"{copy}/{PENDING_MARKER}", "")
 
     def _finish_stopped_overwrite(self) -> None:
-        if self._writer:
-            for copy in files.children(self.spark, self._copies):
-                self._publish(copy)
+        """A copy with text in its marker is complete, but was not published to the end."""
+        for copy in files.children(self.spark, self._copies):
+            marker = f"{copy}/{PENDING_MARKER}"
+            if files.exists(self.spark, marker) and (to_clear := files.read_text(self.spark, marker)):
+                if not self._writer:
+                    raise RuntimeError(f"{self.name} is half overwritten; wait for its job, or run that job again.")
+                self._publish(copy, json.loads(to_clear))

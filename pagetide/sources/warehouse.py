@@ -1,6 +1,5 @@
 """The warehouse: its layers, its core tables and the places for rejected rows and run reports."""
 
-import re
 import uuid
 from dataclasses import dataclass
 from datetime import date
@@ -12,7 +11,7 @@ from pagetide.operators.dimensions import Star, page_directory
 from pagetide.schemas import INPUT_TABLES, PAGE, PAGE_DAY
 from pagetide.sources import files
 from pagetide.sources.scratch import scratch_folder
-from pagetide.sources.table import Layer, Table, TableSpec, sql_string
+from pagetide.sources.table import Layer, Table, TableSpec, plain_name, sql_string
 
 # Which slice and landing a fact row came from; null for rows that were restored from elsewhere.
 FACT_ORIGIN = ("interval_start", "landed_at")
@@ -41,7 +40,8 @@ class RunOutputs:
     folder: str
 
     def write(self, kind: str, run_key: str, rows: DataFrame) -> None:
-        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.folder}/{kind}/run_key={run_key}")
+        path = f"{self.folder}/{plain_name(kind)}/run_key={plain_name(run_key)}"
+        rows.hint("rebalance").write.mode("overwrite").parquet(path)
 
     def read(self, kind: str, run_key: str | None = None) -> DataFrame:
         """The rows of one run, or those of all runs with a ``run_key`` column."""
@@ -57,9 +57,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "", read_only: bool = False):
-        if not re.fullmatch(r"\w*", namespace, re.ASCII):
-            raise ValueError(f"A namespace holds only letters, digits and underscores: {namespace!r}")
-        self.spark, self.namespace, self.read_only = spark, namespace, read_only
+        self.spark, self.namespace, self.read_only = spark, namespace and plain_name(namespace), read_only
         self.root = files.qualified(spark, root)
         self.quarantine = RunOutputs(spark, f"{self.root}/quarantine")
         self.reports = RunOutputs(spark, f"{self.root}/reports")

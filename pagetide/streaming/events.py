@@ -41,11 +41,14 @@ def follow_events(warehouse: Warehouse, events: DataFrame, every: str | None = N
     return [marts, quarantine.start(f"{warehouse.quarantine.folder}/streamed_events", format="parquet")]
 
 
-def follow_revisions(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_revisions(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``dm.revised_mart`` current, which counts each event once, in its newest version.
 
     The state remembers every day that an event has been on. A revision therefore names the days to recompute
-    itself, and the stored events never have to be searched for its earlier version.
+    itself, and the stored events never have to be searched for its earlier version. ``state_partitions`` is
+    fixed at the first start, and defaults to the session's number of shuffle partitions.
     """
     current, mart = warehouse.table(CURRENT_EVENTS), warehouse.table(REVISED_MART)
 
@@ -62,5 +65,6 @@ def follow_revisions(warehouse: Warehouse, events: DataFrame, every: str | None
         .groupBy("event_id")
         .agg(F.max(version).alias("newest"), F.collect_set("event_date").alias("days"))
     )
-    with temporary_settings(warehouse.spark, EVENT_STATE):
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with temporary_settings(warehouse.spark, EVENT_STATE | partitions):
         return for_each_batch(warehouse, "revised_mart", newest, handle, every)

@@ -7,22 +7,23 @@ from pathlib import Path
 import pytest
 
 from pagetide.operators.dimensions import attach_names
-from pagetide.plans.ingest import REJECTED_RESPONSES
+from pagetide.plans.ingest import REJECTED_RESPONSES, publish_landings
 from pagetide.plans.marts import read_marts
 from pagetide.queries import ingest_sql, load_sql, marts_sql, steps_sql, streams_sql
 from pagetide.queries.trial import STAR, trial_warehouse
-from pagetide.schemas import COUNTS, PAGE, SLICE
-from pagetide.sources.dataset import Dataset, stream_files
+from pagetide.schemas import COUNTS, INPUT_TABLES, PAGE, SLICE
+from pagetide.sources.dataset import Dataset
+from pagetide.sources.files import stream_files
 from pagetide.streaming import events, pageviews
 from pagetide.streaming.runner import await_all
-from tests.support import assert_same, bag, frame, stopped_at
+from tests.support import JAN, assert_same, bag, frame, landing, stopped_at
 
 
 @pytest.fixture
 def replay(spark, rough_dir, tmp_path):
     def run(table: str, start, crash_at: tuple[str, str]):
         def catch_up():
-            started = start(stream_files(spark, str(tmp_path), table, files_per_batch=1))
+            started = start(stream_files(spark, str(tmp_path), INPUT_TABLES[table], files_per_batch=1))
             await_all(started if isinstance(started, list) else [started])
 
         first, second, third = sorted(Path(rough_dir, f"{table}.parquet").iterdir())
@@ -51,6 +52,13 @@ def test_a_streamed_load_equals_the_batch_merge(spark, rough_dir, duck, replay):
     assert_same(named, duck.sql(f"SELECT * EXCLUDE (page_id) FROM ({load_sql.MERGED_FACT})"))
 
 
+def test_the_load_follows_the_warehouses_own_raw_layer(spark, warehouse):
+    for rows in (landing("A", JAN) + landing("B", JAN, 2), landing("A", JAN, 3, datetime(2024, 4, 1))):
+        publish_landings(warehouse, frame(spark, "raw_views", rows))
+        pageviews.follow_landings(warehouse, warehouse.raw.stream()).awaitTermination()
+    assert bag(warehouse.fact.read().select("all_access_views")) == {(2,): 31, (3,): 31}
+
+
 def test_correlations_stay_current(spark, rough_dir, warehouse, duck, replay):
     requests = Dataset(spark, rough_dir).table("report_requests")
     crash_at = "monthly_correlations", "before"
@@ -80,6 +88,7 @@ def test_a_revision_empties_its_old_day_and_an_older_version_does_not_undo_it(sp
     for day, mag, loaded in (("2025-05-31", "1", 2), ("2025-06-01", "2", 3), ("2025-04-01", "3", 1)):
         version = frame(spark, "quake_events", [(1, day, mag, datetime(2025, 6, loaded))])
         version.write.mode("append").parquet(str(tmp_path))
-        events.follow_revisions(warehouse, stream_files(spark, str(tmp_path), "quake_events")).awaitTermination()
+        feed = stream_files(spark, str(tmp_path), INPUT_TABLES["quake_events"])
+        events.follow_revisions(warehouse, feed).awaitTermination()
     assert bag(warehouse.table(events.REVISED_MART).read()) == bag([(date(2025, 6, 1), 1, 2.0)])
     assert spark.conf.getAll == settings

@@ -50,7 +50,8 @@ def test_overwrite_may_read_the_table_itself(table):
 def test_an_overwrite_that_was_stopped_is_finished_once_by_the_next_writer(spark, warehouse, table):
     with stopped_at(table.spec.name, "during"):
         table.overwrite(table.read().where("value < 3"))
-    assert bag(reopened(warehouse, read_only=True).table(table.spec).read()) != bag(ROWS[:3])
+    with pytest.raises(RuntimeError, match="half overwritten"):
+        reopened(warehouse, read_only=True).table(table.spec).read()
     again = reopened(warehouse).table(table.spec)
     assert bag(again.read()) == bag(ROWS[:3])
     again.append(frame(spark, COLUMNS, [(JAN, "c", 5)]))
@@ -100,6 +101,11 @@ def test_a_namespace_belongs_to_one_folder(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path), "a; DROP SCHEMA b")
 
 
+def test_a_run_key_cannot_point_outside_its_folder(spark, warehouse):
+    with pytest.raises(ValueError, match="run key"):
+        warehouse.quarantine.write("events", "x/../..", spark.range(1))
+
+
 def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "team's data"), "spaced").table(MONTHLY)
     table.append(frame(spark, COLUMNS, ROWS))
