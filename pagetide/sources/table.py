@@ -74,6 +74,8 @@ class Table:
         if spark.catalog.tableExists(self.name):
             return
         has_files = files.exists(spark, self.folder)
+        if not has_files:
+            files.make_folder(spark, self.folder)
         partitioning = f"PARTITIONED BY ({MONTH} date)" if spec.month_of else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}) USING parquet "

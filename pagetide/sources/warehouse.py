@@ -59,6 +59,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, namespace: str = "", read_only: bool = False):
         self.spark, self.namespace, self.read_only = spark, namespace and plain_name(namespace), read_only
         self.root = files.qualified(spark, root)
+        if read_only and not files.exists(spark, self.root):
+            raise FileNotFoundError(f"There is no warehouse at {self.root}.")
         self.quarantine = RunOutputs(spark, f"{self.root}/quarantine")
         self.reports = RunOutputs(spark, f"{self.root}/reports")
         self._layers: dict[str, Layer] = {}

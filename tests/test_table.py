@@ -88,7 +88,9 @@ class TestMonths:
         assert bag(table.read([date(2024, 2, 9), None])) == bag(ROWS[3:])
 
 
-def test_a_reader_cannot_write(spark, warehouse):
+def test_a_reader_neither_writes_nor_creates_a_warehouse(spark, warehouse):
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, f"{warehouse.root}/misspelt", read_only=True)
     with pytest.raises(PermissionError):
         reopened(warehouse, read_only=True).table(FLAT).append(frame(spark, COLUMNS, ROWS))
 
