@@ -115,12 +115,13 @@ def level_shifts(fact: DataFrame, min_run: int = 28) -> DataFrame:
     earlier, later, excess, mean = map(F.col, ("earlier", "later", "excess", "mean"))
     explained = F.try_divide(excess * excess * (1 / earlier + 1 / later), F.col("scatter"))
     # Splits that differ only by floating-point noise count as tied, and the earliest of them wins.
-    best_first = Window.partitionBy("page_id").orderBy(F.rint(explained * 1e12).desc(), "view_date")
+    merit = F.struct(F.rint(explained * 1e12), -earlier)
     return (
         _splits(fact)
         .where((earlier >= min_run) & (later >= min_run))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
+        .groupBy("page_id")
+        .agg(F.max_by(F.struct("*"), merit).alias("best"))
+        .select("best.*")
         .select(
             "page_id",
             F.col("view_date").alias("shift_date"),

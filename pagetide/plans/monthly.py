@@ -11,7 +11,7 @@ from pagetide.operators.landings import Intervals, clipped, in_intervals, latest
 from pagetide.operators.worklists import slices_in_state
 from pagetide.plans.ingest import ingest_responses, read_slices
 from pagetide.plans.load import append_raw, merge_raw
-from pagetide.schemas import PAGE, PAGE_DAY, SLICE
+from pagetide.schemas import PAGE_DAY, SLICE
 from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.warehouse import SLICE_RUNS, Warehouse
 
@@ -65,14 +65,16 @@ def ingest_and_load(warehouse: Warehouse, responses: DataFrame, intervals: Inter
 
 def _load_summary(warehouse: Warehouse, slices: DataFrame, raw: DataFrame) -> DataFrame:
     """Per slice, the days that ``raw`` is about to load and the stored rows that they are about to replace."""
-    days = clipped(raw).select(*SLICE, "view_date").distinct()
-    copies = warehouse.fact.read(warehouse.fact.months_of(days)).groupBy(*PAGE_DAY).count()
-    counts = (
-        days.join(attach_names(copies, warehouse.directory()), [*PAGE, "view_date"], "left")
-        .groupBy(*SLICE)
-        .agg(F.count("*").alias("days_loaded"), F.sum("count").alias("rows_replaced"))
-    )
-    return slices.select(*SLICE).join(counts, SLICE, "left").fillna(0)
+    wanted = attach_page_id(clipped(raw).select(*SLICE, "view_date").distinct(), warehouse.directory())
+    with materialized(wanted) as days:
+        stored = warehouse.fact.read(warehouse.fact.months_of(days))
+        copies = stored.groupBy(*PAGE_DAY).count().join(days, PAGE_DAY, "left_semi")
+        counts = (
+            days.join(copies, PAGE_DAY, "left")
+            .groupBy(*SLICE)
+            .agg(F.count("*").alias("days_loaded"), F.sum("count").alias("rows_replaced"))
+        )
+        return materialize(slices.select(*SLICE).join(counts, SLICE, "left").fillna(0))
 
 
 def resume_load(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:
@@ -85,7 +87,7 @@ def resume_load(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame
         starts = [start for (start,) in pending.select("interval_start").distinct().collect()]
         raw = in_intervals(warehouse.raw.read(starts) if raw is None else raw, starts)
         with materialized(latest_landings(raw).join(pending, SLICE, "left_semi")) as landings:
-            summary = materialize(_load_summary(warehouse, pending, landings))
+            summary = _load_summary(warehouse, pending, landings)
             merge_raw(warehouse, landings)
         record_success(warehouse, "load", pending)
     return summary

@@ -14,7 +14,7 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -41,6 +41,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.listStatus(location))
 
 
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of a folder have a name that matches the glob pattern."""
+    system, location = _locate(spark, folder)
+    return len(system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

@@ -64,6 +64,8 @@ def _among(month: Column, months: Collection[date | None]) -> Column:
 
 
 class Table:
+    """One table of a warehouse. Without ``writer`` it can only be read."""
+
     def __init__(self, spark: SparkSession, spec: TableSpec, layer: Layer, staging: Layer, writer: bool = True):
         """Register the table in the catalog unless it is there, adopting any files already in its folder."""
         self.spark, self.spec = spark, spec
@@ -73,16 +75,12 @@ class Table:
         self._copies = f"{staging.folder}/pending/{spec.layer}.{spec.name}"
         if spark.catalog.tableExists(self.name):
             return
-        has_files = files.exists(spark, self.folder)
-        if not has_files:
-            files.make_folder(spark, self.folder)
+        files.make_folder(spark, self.folder)
         partitioning = f"PARTITIONED BY ({MONTH} date)" if spec.month_of else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {sql_string(self.folder)}"
         )
-        if has_files and spec.month_of:
-            spark.catalog.recoverPartitions(self.name)
 
     def read(self, months: Collection[date | None] | None = None) -> DataFrame:
         """All stored rows, or those of the months that hold the given days; ``None`` among them means no date."""
@@ -122,7 +120,7 @@ class Table:
         return rows.select([source(field.name).cast(field.dataType).alias(field.name) for field in self.schema])
 
     def append(self, rows: DataFrame) -> None:
-        self._finish_stopped_overwrite()
+        self._catch_up_with_storage()
         self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -134,7 +132,7 @@ class Table:
         if self.spec.month_of and self.spec.month_of not in keys:
             raise ValueError(f"A key of {self.name} must include {self.spec.month_of}, or it could span months.")
         if self.is_new():
-            self._insert_first(rows)
+            self._insert(rows, overwrite=False)
             return
         with self.staged(rows, run_key) as batch:
             self.replace_scope(batch.select(*keys), batch)
@@ -172,7 +170,7 @@ class Table:
         """Make ``rows`` the whole content of ``months`` (of the table, if it is not partitioned)."""
         at_risk = self._stored_months().intersection(months) if self.spec.month_of else not self.is_new()
         if not at_risk:
-            self._insert_first(rows)
+            self._insert(rows, overwrite=False)
             return
         copy = files.OwnFolder(self.spark, self._copies, "copy")
         try:
@@ -200,8 +198,14 @@ class Table:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             folder.remove()
 
-    def _scan(self) -> DataFrame:
+    def _catch_up_with_storage(self) -> None:
+        """Take in what other processes left: months that the catalog lacks, and overwrites that were stopped."""
+        if self.spec.month_of and files.count(self.spark, self.folder, f"{MONTH}=*") > len(self._partitions()):
+            self.spark.catalog.recoverPartitions(self.name)
         self._finish_stopped_overwrite()
+
+    def _scan(self) -> DataFrame:
+        self._catch_up_with_storage()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -214,10 +218,12 @@ class Table:
     def _read_folder(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def _stored_months(self) -> set[date | None]:
-        self._finish_stopped_overwrite()
-        values = [row[0].split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        return {date.fromisoformat(value) if value[0].isdigit() else None for value in values}
+    def _partitions(self) -> list[str]:
+        return [row[0].split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def _stored_months(self) -> Months:
+        self._catch_up_with_storage()
+        return {date.fromisoformat(value) if value[0].isdigit() else None for value in self._partitions()}
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if not self._writer:
@@ -231,10 +237,6 @@ class Table:
             rows = rows.sortWithinPartitions(*partition, *self.spec.sorted_by)
         rows.write.insertInto(self.name, overwrite)
 
-    def _insert_first(self, rows: DataFrame) -> None:
-        """Write where nothing is stored. Months are overwritten, in case a stopped run left files uncatalogued."""
-        self._insert(rows, overwrite=bool(self.spec.month_of))
-
     def _publish(self, copy: str, to_clear: list[str | None]) -> None:
         """Overwrite from a saved copy, clear the months that it leaves empty, and blank its marker."""
         self._insert(self._read_folder(copy), overwrite=True)

@@ -58,6 +58,13 @@ def test_an_overwrite_that_was_stopped_is_finished_once_by_the_next_writer(spark
     assert again.read().count() == 4
 
 
+def test_a_month_written_under_another_catalog_is_neither_missed_nor_lost(spark, warehouse, table):
+    theirs, ours = [(MAR, "theirs", 1)], [(MAR, "ours", 2)]
+    reopened(warehouse).table(table.spec).append(frame(spark, COLUMNS, theirs))
+    table.replace(frame(spark, COLUMNS, ours), ["day", "name"])
+    assert bag(table.read()) == bag(ROWS + theirs + ours)
+
+
 def test_a_failed_computation_leaves_the_table_alone(table):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.overwrite(table.read().selectExpr("day", "name", "value DIV (value - 3) AS value"))
