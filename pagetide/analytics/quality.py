@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.dates import month_start
+from pagetide.functions.dates import month_start, within
 from pagetide.functions.numbers import total_views
 from pagetide.operators.constraints import key_violations, missing_parents
 from pagetide.operators.dimensions import Star, attach_page_id
@@ -13,7 +13,7 @@ from pagetide.operators.keyed import union_all
 from pagetide.operators.landings import clipped, dated, inside_interval, latest_landings
 from pagetide.operators.responses import channel_items, latest_answers, per_channel, valid_only
 from pagetide.operators.sequences import with_next
-from pagetide.operators.series import fold_days, greatest, keyed, pack_weeks, unpack_weeks
+from pagetide.operators.series import fold_days, greatest, keyed, pack_weeks, present, unpack_weeks
 from pagetide.schemas import CHANNEL_COUNTS, COUNTS, PAGE_DAY, SLICE
 from pagetide.sources.scratch import materialize
 
@@ -47,7 +47,8 @@ def channel_alignment_loss(parsed: DataFrame) -> DataFrame:
 def _compare_days(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and day, each side's greatest total (``old_views``, ``new_views``) and whether it has the day."""
     columns = [*keys, "view_date", "all_access_views"]
-    both = union_all(rows.select(*columns, F.lit(rows is new).alias("is_new")) for rows in (old, new))
+    sides = ((old, False), (new, True))
+    both = union_all(rows.select(*columns, F.lit(is_new).alias("is_new")) for rows, is_new in sides)
     return both.groupBy(*keys, "view_date").agg(
         F.bool_or(~F.col("is_new")).alias("in_old"),
         F.bool_or("is_new").alias("in_new"),
@@ -80,15 +81,22 @@ def restated_views(raw: DataFrame) -> DataFrame:
     )
 
 
+def _stored_days(slices: DataFrame, fact: DataFrame) -> DataFrame:
+    """The days that the fact holds inside each slice, with their greatest total. Only the slices' span is read."""
+    first, last = slices.agg(F.min("interval_start"), F.max("interval_end")).first()
+    in_span = keyed(fact).where(within("view_date", first, last))
+    weeks = pack_weeks(in_span, ["page_id"], stored=present(), all_access_views=greatest())
+    mondays = F.sequence(F.trunc("interval_start", "week"), F.col("interval_end"), F.expr("INTERVAL 7 DAYS"))
+    wanted = slices.where("interval_start < interval_end").withColumn("week_start", F.explode(mondays))
+    days = unpack_weeks(wanted.join(weeks, ["page_id", "week_start"]), ["stored", "all_access_views"])
+    return days.where(F.col("stored") & inside_interval())
+
+
 def reconcile_raw_to_fact(raw: DataFrame, star: Star) -> DataFrame:
     """Per landed slice, on how many days its latest landing and the fact agree, differ or stand alone."""
     keys = [*SLICE, "interval_end"]
     slices = materialize(attach_page_id(raw.select(*keys).distinct(), star.directory))
-    mondays = F.sequence(F.trunc("interval_start", "week"), F.col("interval_end"), F.expr("INTERVAL 7 DAYS"))
-    wanted = slices.where("interval_start < interval_end").withColumn("week_start", F.explode(mondays))
-    weeks = pack_weeks(keyed(star.fact), ["page_id"], stored=(F.max, F.lit(True)), all_access_views=greatest())
-    stored = unpack_weeks(wanted.join(weeks, ["page_id", "week_start"]), ["stored", "all_access_views"])
-    days = _compare_days(stored.where(F.col("stored") & inside_interval()), clipped(latest_landings(raw, keys)), keys)
+    days = _compare_days(_stored_days(slices, star.fact), clipped(latest_landings(raw, keys)), keys)
     names = {"equal": "days_equal", "changed": "days_different", "added": "days_raw_only", "removed": "days_fact_only"}
     counts = days.groupBy(*keys).agg(*[F.count_if(_change_kind() == kind).alias(name) for kind, name in names.items()])
     return slices.select(*keys).join(counts, keys, "left").fillna(0)
@@ -118,7 +126,7 @@ def fact_quality(fact: DataFrame) -> DataFrame:
 def series_gaps(fact: DataFrame) -> DataFrame:
     """Each run of days that a page lacks between its first and its last stored day."""
     previous = F.lag("view_date").over(Window.partitionBy("page_id").orderBy("view_date"))
-    days = fold_days(fact, by_page=True, stored=(F.max, F.lit(True))).withColumn("previous", previous)
+    days = fold_days(fact, by_page=True, stored=present()).withColumn("previous", previous)
     gaps = days.select(
         "page_id",
         F.date_add("previous", 1).alias("gap_start"),

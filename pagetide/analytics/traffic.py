@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.dates import month_start, periods_of
 from pagetide.functions.statistics import quantile_estimates
 from pagetide.operators.dimensions import Star, in_named_projects
-from pagetide.operators.series import daily_views, fold_days, greatest, keyed, unpack_weeks, weekly_views
+from pagetide.operators.series import daily_views, fold_days, greatest, keyed, present, unpack_weeks, weekly_views
 from pagetide.schemas import CHANNEL_COUNTS
 from pagetide.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def views_rollup(star: Star) -> DataFrame:
 
 def channel_mix(star: Star) -> DataFrame:
     """Per project and month, the views on each channel and the share of the two mobile ones."""
-    days = fold_days(star.fact, stored=(F.max, F.lit(True)), **{name: greatest(name) for name in CHANNEL_COUNTS})
+    days = fold_days(star.fact, stored=present(), **{name: greatest(name) for name in CHANNEL_COUNTS})
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CHANNEL_COUNTS]
     pages = days.groupBy("page_id", _view_month()).agg(*sums)
     desktop, web, app = map(F.col, CHANNEL_COUNTS)

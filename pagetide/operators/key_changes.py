@@ -35,8 +35,8 @@ def _shared_values(rows: DataFrame, column: str) -> DataFrame:
     return materialize(repeated.select(column, F.lit(True).alias("collides")))
 
 
-def judge_rekeys(requests: DataFrame, members: DataFrame) -> DataFrame:
-    """Give each request of a batch a ``verdict``. Nothing chains: all are judged against the members as they are.
+def vet_rekeys(requests: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each request of a batch a ``verdict``. Nothing chains: all are vetted against the members as they are.
 
     The verdict is the first that applies: ``unknown_id``, ``superseded`` by a later request for the same id,
     ``target_in_use`` by a member, ``target_contested`` by another request, or ``accepted``. Accepted old and new
@@ -46,9 +46,9 @@ def judge_rekeys(requests: DataFrame, members: DataFrame) -> DataFrame:
     winners = materialize(latest.join(members.select(F.col("id").alias("old_id")), "old_id").select("old_id", "last.*"))
     in_use = winners.join(members.select(F.col("id").alias("new_id")), "new_id", "left_semi")
     contested = winners.join(_shared_values(winners, "new_id"), "new_id", "left_semi")
-    judged = requests.join(winners.select("old_id", F.col("change_id").alias("winner")), "old_id", "left")
+    vetted = requests.join(winners.select("old_id", F.col("change_id").alias("winner")), "old_id", "left")
     for flag, refused in (("in_use", in_use), ("contested", contested)):
-        judged = judged.join(refused.select("change_id", F.lit(True).alias(flag)), "change_id", "left")
+        vetted = vetted.join(refused.select("change_id", F.lit(True).alias(flag)), "change_id", "left")
     verdict = (
         F.when(F.isnull("winner"), "unknown_id")
         .when(F.col("winner") != F.col("change_id"), "superseded")
@@ -56,7 +56,7 @@ def judge_rekeys(requests: DataFrame, members: DataFrame) -> DataFrame:
         .when(F.col("contested"), "target_contested")
         .otherwise("accepted")
     )
-    return judged.select("change_id", "old_id", "new_id", verdict.alias("verdict"))
+    return vetted.select("change_id", "old_id", "new_id", verdict.alias("verdict"))
 
 
 def replay_page_rekeys(changes: DataFrame, pages: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ class PagePairs:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str] = tuple(PAIR), pairs_per_shard: int = PAIRS_PER_SHARD):
         self.rows, self.keys = materialize(rows), list(keys)
-        self._named = self.rows.select(F.explode(F.array(*PAIR)).alias("page_id"))
-        demand = self._named.groupBy("page_id").count()
+        demand = self.rows.select(F.explode(F.array(*PAIR)).alias("page_id")).groupBy("page_id").count()
+        self._pages = demand.select("page_id")
         self._page_count, mentions, busiest = demand.agg(F.count("*"), F.sum("count"), F.max("count")).fillna(0).first()
         shard_size = max(pairs_per_shard, mentions / MAX_SPLIT_PAGES)
         shards = demand.select("page_id", F.ceil(F.col("count") / shard_size).alias("shards")).where("shards > 1")
@@ -60,8 +60,8 @@ class PagePairs:
     def restrict(self, series: DataFrame) -> DataFrame:
         """Leave out pages that no pair names. Spark moves this below an aggregate if their list is small."""
         if self._page_count <= MAX_LISTED_PAGES:
-            return series.where(F.col("page_id").isin([page for (page,) in self._named.distinct().collect()]))
-        return series.join(self._named, "page_id", "left_semi")
+            return series.where(F.col("page_id").isin([page for (page,) in self._pages.collect()]))
+        return series.join(self._pages, "page_id", "left_semi")
 
     def attach(self, series: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
         """Join each pair to both pages' rows of ``series`` that agree in the ``shared`` columns."""

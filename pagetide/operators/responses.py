@@ -42,7 +42,7 @@ def typed_item(item: Column) -> Column:
     return _let(typed, lambda read: F.when(read.ts.isNotNull() & (read.views.isNotNull() | item.views.isNull()), read))
 
 
-def _judge(document: Column) -> Column:
+def _vet(document: Column) -> Column:
     # Only a body that did not fit the schema is read again, more loosely, to tell what is wrong with it.
     misfit = (
         F.when(_read_body("string").isNull(), "bad_json")
@@ -70,9 +70,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     (not one complete JSON object), ``no_items`` (no array of items) or ``bad_item`` (an item without a real
     timestamp, or with views that are present but no 64-bit integer).
     """
-    judged = evaluate_once(responses, "verdict", _let(_read_body(ITEMS), _judge))
+    vetted = evaluate_once(responses, "verdict", _let(_read_body(ITEMS), _vet))
     items = F.when(F.isnull("verdict.problem"), F.col("verdict.items"))
-    return judged.withColumns({"problem": F.col("verdict.problem"), "items": items}).drop("verdict")
+    return vetted.withColumns({"problem": F.col("verdict.problem"), "items": items}).drop("verdict")
 
 
 def valid_only(parsed: DataFrame) -> DataFrame:

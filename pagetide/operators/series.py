@@ -23,6 +23,11 @@ def greatest(column: str = "all_access_views") -> Measure:
     return F.max, F.col(column)
 
 
+def present() -> Measure:
+    """True for a day that has any row, whatever its counts."""
+    return F.max, F.lit(True)
+
+
 def keyed(fact: DataFrame) -> DataFrame:
     return fact.where(F.isnotnull("page_id") & F.isnotnull("view_date"))
 

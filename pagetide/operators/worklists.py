@@ -58,25 +58,29 @@ def requests_to_retry(parsed: DataFrame) -> DataFrame:
 
     ``retry_at`` is null for a channel that was never asked and for one whose attempts are ``exhausted``.
     """
-    answers = parsed.select(*SLICE, "channel", "response_id", "fetched_at", "http_status", "problem").distinct()
-    asked = answers.groupBy(*SLICE, "channel").agg(
+    history = F.struct(
         F.count("*").alias("attempts"),
         F.bool_or(F.isnull("problem")).alias("answered"),
         F.max(F.struct("fetched_at", "response_id", "http_status")).alias("last"),
     )
-    history = F.struct("attempts", "answered", "last.fetched_at", "last.http_status")
-    needed = [
-        F.struct(F.lit(channel).alias("channel"), F.max(F.when(F.col("channel") == channel, history)).alias("history"))
-        for channel in CHANNELS
-    ]
-    channels = asked.groupBy(*SLICE).agg(F.array(*needed).alias("needed")).select(*SLICE, F.inline("needed"))
+    # Turning the channels into columns and back gives a row also to a channel that was never asked.
+    channels = (
+        parsed.select(*SLICE, "channel", "response_id", "fetched_at", "http_status", "problem")
+        .distinct()
+        .groupBy(*SLICE, "channel")
+        .agg(history.alias("history"))
+        .groupBy(*SLICE)
+        .pivot("channel", list(CHANNELS))
+        .agg(F.max("history"))
+        .unpivot(SLICE, None, "channel", "history")
+    )
     attempts = F.coalesce("history.attempts", F.lit(0))
     return channels.where(~F.coalesce("history.answered", F.lit(False))).select(
         *SLICE,
         "channel",
         attempts.alias("attempts"),
-        F.col("history.http_status").alias("last_status"),
-        F.when(attempts < MAX_ATTEMPTS, F.col("history.fetched_at") + F.expr(RETRY_DELAY)).alias("retry_at"),
+        F.col("history.last.http_status").alias("last_status"),
+        F.when(attempts < MAX_ATTEMPTS, F.col("history.last.fetched_at") + F.expr(RETRY_DELAY)).alias("retry_at"),
         (attempts >= MAX_ATTEMPTS).alias("exhausted"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.urls import DEFAULT_SERVICE_URL
+from pagetide.operators.keyed import drop_matching_keys
 from pagetide.operators.landings import Intervals, in_intervals, latest_landings
 from pagetide.operators.responses import (
     align_channels,
@@ -25,9 +26,9 @@ from pagetide.sources.table import TableSpec
 from pagetide.sources.view_service import ViewService
 from pagetide.sources.warehouse import Warehouse
 
-JUDGED_RESPONSES = f"{INPUT_TABLES['api_responses']}, problem string"
-RESPONSES = TableSpec("raw", "responses", JUDGED_RESPONSES, month_of="interval_start", sorted_by=tuple(PAGE))
-REJECTED_RESPONSES = TableSpec("stg", "rejected_responses", JUDGED_RESPONSES, month_of="interval_start")
+VETTED_RESPONSES = f"{INPUT_TABLES['api_responses']}, problem string"
+RESPONSES = TableSpec("raw", "responses", VETTED_RESPONSES, month_of="interval_start", sorted_by=tuple(PAGE))
+REJECTED_RESPONSES = TableSpec("stg", "rejected_responses", VETTED_RESPONSES, month_of="interval_start")
 
 
 def fetch_missing(
@@ -43,18 +44,18 @@ def fetch_missing(
     """
     responses = warehouse.table(RESPONSES)
     requests = build_requests(backfill_slices(tracked, run_date), service_url)
-    missing = requests.join(valid_only(responses.read()), [*SLICE, "channel"], "left_anti")
-    with materialized(service.fetch(missing)) as answers:
+    answered = valid_only(responses.read()).select(*SLICE, "channel").distinct()
+    with materialized(service.fetch(drop_matching_keys(requests, answered))) as answers:
         responses.append(parse_responses(answers))
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def vet_responses(responses: DataFrame) -> DataFrame:
     """Parsed responses in the form worth writing out: the items of valid ones and the bodies of the others."""
     return parse_responses(responses).withColumn("body", F.when(F.isnotnull("problem"), F.col("body")))
 
 
-def quarantine_responses(warehouse: Warehouse, judged: DataFrame) -> None:
-    rejected = judged.where(F.isnotnull("problem")).drop("items").distinct()
+def quarantine_responses(warehouse: Warehouse, vetted: DataFrame) -> None:
+    rejected = vetted.where(F.isnotnull("problem")).drop("items").distinct()
     warehouse.table(REJECTED_RESPONSES).replace(rejected, ["interval_start", "response_id"])
 
 
@@ -71,10 +72,10 @@ def ingest_responses(
     Invalid responses go to ``stg.rejected_responses`` with their problem, and slices that cannot land are reported
     as ``unlanded_slices``. A rerun replaces its own slices and no others.
     """
-    with materialized(judge_responses(in_intervals(responses, intervals))) as judged:
-        quarantine_responses(warehouse, judged)
-        warehouse.reports.write("unlanded_slices", "latest", incomplete_slices(judged))
-        answers = complete_slices(latest_answers(valid_only(judged)))
+    with materialized(vet_responses(in_intervals(responses, intervals))) as vetted:
+        quarantine_responses(warehouse, vetted)
+        warehouse.reports.write("unlanded_slices", "latest", incomplete_slices(vetted))
+        answers = complete_slices(latest_answers(valid_only(vetted)))
         answers = materialize(answers if skip is None else answers.join(skip, SLICE, "left_anti"))
     land_answers(warehouse, answers)
     return answers.select(*SLICE, "desktop_views.interval_end")
@@ -86,9 +87,9 @@ def unpack_documents(warehouse: Warehouse, documents: DataFrame, run_key: str =
     ``documents`` has ``response_id``, ``http_status`` and ``body``: a table of responses, or a folder read with
     ``Archive.documents``.
     """
-    judged = materialize(judge_responses(documents))
-    warehouse.quarantine.write("documents", run_key, judged.where(F.isnotnull("problem")).drop("items").distinct())
-    return explode_items(judged)
+    vetted = materialize(vet_responses(documents))
+    warehouse.quarantine.write("documents", run_key, vetted.where(F.isnotnull("problem")).drop("items").distinct())
+    return explode_items(vetted)
 
 
 def publish_landings(warehouse: Warehouse, raw: DataFrame) -> None:

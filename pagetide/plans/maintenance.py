@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.constraints import key_violations, require_none
-from pagetide.operators.key_changes import doomed_pages, doomed_projects, judge_rekeys, rekey_requests
+from pagetide.operators.key_changes import doomed_pages, doomed_projects, vet_rekeys, rekey_requests
 from pagetide.operators.keyed import greatest_per_key, remap, union_all
 from pagetide.operators.landings import GREATEST_TOTAL
 from pagetide.operators.series import keyed
@@ -61,18 +61,18 @@ def _apply_accepted(warehouse: Warehouse) -> None:
 def cascade_update(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Change project and page ids in one batch, along with every row that refers to them; return the log of verdicts.
 
-    Verdicts are logged before any table changes, so a stopped run is finished from the log instead of being judged
+    Verdicts are logged before any table changes, so a stopped run is finished from the log instead of being vetted
     again against half-changed dimensions. Requests that are already in the log are skipped.
     """
     log = warehouse.table(REKEY_LOG)
     _apply_accepted(warehouse)
 
-    def judge(dimension: str, members: Table) -> DataFrame:
+    def vet(dimension: str, members: Table) -> DataFrame:
         logged = log.read().where(F.col("dimension") == dimension)
         requests = rekey_requests(changes, dimension).join(logged, "change_id", "left_anti")
-        return judge_rekeys(requests, members.read()).withColumn("dimension", F.lit(dimension))
+        return vet_rekeys(requests, members.read()).withColumn("dimension", F.lit(dimension))
 
-    verdicts = union_all([judge("project", warehouse.projects), judge("page", warehouse.pages)])
+    verdicts = union_all([vet("project", warehouse.projects), vet("page", warehouse.pages)])
     log.overwrite(log.read().unionByName(verdicts))
     _apply_accepted(warehouse)
     return log.read()

@@ -63,7 +63,7 @@ def filter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored series of the pages on the watch list."""
     data = Dataset(spark, data_dir)
     star = data.star()
-    tracked = materialize(star.directory.join(data.table("tracked_pages"), PAGE, "left_semi"))
+    tracked = materialize(star.directory.join(dimensions.distinct_pages(data.table("tracked_pages")), PAGE))
     return dimensions.in_named_projects(star.fact, tracked).select(*PAGE, *star.fact.columns)
 
 

@@ -17,7 +17,7 @@ from pagetide.operators.ranking import rank_correlation
 from pagetide.operators.responses import TYPED_ITEMS, latest_answers, valid_only
 from pagetide.operators.tuning import spread
 from pagetide.operators.worklists import combine_progress, progress_board, slice_progress
-from pagetide.plans.ingest import judge_responses, land_answers, quarantine_responses
+from pagetide.plans.ingest import vet_responses, land_answers, quarantine_responses
 from pagetide.plans.load import checked_facts
 from pagetide.schemas import CHANNEL_COUNTS, NAME_PAIR, PAGE, PAGE_DAY, SLICE, SLICE_COLUMNS
 from pagetide.sources.scratch import materialized
@@ -75,16 +75,17 @@ def follow_responses(warehouse: Warehouse, responses: DataFrame, every: str | No
     remembered = warehouse.table(LATEST_ANSWERS)
     newest = [F.max(name).alias(name) for name in CHANNEL_COUNTS]
 
-    def judge(batch: DataFrame) -> DataFrame:
-        return judge_responses(spread(batch, "response_id"))
+    def vet(batch: DataFrame) -> DataFrame:
+        return vet_responses(spread(batch, "response_id"))
 
-    def handle(judged: DataFrame) -> None:
-        quarantine_responses(warehouse, judged)
-        valid = valid_only(judged)
+    def handle(vetted: DataFrame) -> None:
+        quarantine_responses(warehouse, vetted)
+        valid = valid_only(vetted)
         remembered.merge(valid, lambda stored: stored.unionByName(latest_answers(valid)).groupBy(*SLICE).agg(*newest))
-        land_answers(warehouse, _stored_for(remembered, valid).join(valid, SLICE, "left_semi"))
+        touched = valid.select(*SLICE).distinct()
+        land_answers(warehouse, _stored_for(remembered, valid).join(touched, SLICE, "left_semi"))
 
-    return for_each_batch(warehouse, "ingest", responses, handle, every, judge)
+    return for_each_batch(warehouse, "ingest", responses, handle, every, vet)
 
 
 def follow_landings(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from pagetide.operators import sequences
-from pagetide.operators.key_changes import judge_rekeys, replay_page_rekeys
+from pagetide.operators.key_changes import vet_rekeys, replay_page_rekeys
 from pagetide.plans.maintenance import cascade_delete, cascade_update, dedupe_fact
 from pagetide.plans.members import register_pages
 from tests.support import FEB, JAN, bag, frame, series, star_of, stopped_at, store
@@ -55,7 +55,7 @@ def test_each_rekey_gets_the_first_verdict_that_applies(spark):
         (5, 10): "accepted",
     }
     requests = frame(spark, "change_id long, old_id long, new_id long", [(n, *move) for n, move in enumerate(verdicts)])
-    assert {row[1:3]: row.verdict for row in judge_rekeys(requests, spark.range(1, 6)).collect()} == verdicts
+    assert {row[1:3]: row.verdict for row in vet_rekeys(requests, spark.range(1, 6)).collect()} == verdicts
 
 
 @pytest.mark.parametrize(("table", "moment"), [("fct_views", "during"), ("pages", "after")])

@@ -66,7 +66,7 @@ def test_every_flaw_of_a_body_is_named(spark):
     assert all((row.problem is None) == (row["items"] is not None) for row in rows)
 
 
-def test_the_status_is_judged_before_the_body(spark):
+def test_the_status_is_vetted_before_the_body(spark):
     rows = parsed(spark, [response(1, "A", "desktop", body(), status=status) for status in (None, 503)])
     assert dict(rows.select("http_status", "problem").collect()) == {None: "no_answer", 503: "http_error"}
 
