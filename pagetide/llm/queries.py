@@ -12,6 +12,7 @@ from pagetide.llm.corpus import Corpus, held_out_from_labels, held_out_from_lang
 from pagetide.llm.embedding_dedup import link_embeddings
 from pagetide.llm.jaccard_join import jaccard_join
 from pagetide.llm.language import identify_language, learn_prototypes
+from pagetide.llm.line_dedup import remove_similar_lines
 from pagetide.llm.nearest import build_index, search
 from pagetide.llm.packing import cut_texts, pack
 from pagetide.llm.quality import KEEP_FROM, score_quality, train_classifier
@@ -67,6 +68,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose words are at least 0.8 similar to those of an earlier line."""
+    return remove_similar_lines(Corpus(spark, data_dir).documents()).select("doc_id", "text", "n_lines", "n_removed")
+
+
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, cut into sequences of at most 4,096 words, in batches of at most 65,536 words with padding."""
     return pack(cut_texts(Corpus(spark, data_dir).documents().select("doc_id", "text")))
