@@ -12,13 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import CharacterMap, text_slices
 from pagetide.llm.columns import with_fields
 
 UNDETERMINED = "und"
+# A text that shares no trigram with a language still scores up to about this by chance, at 2,048 dimensions.
+CHANCE_SCORE = 0.05
 # A trigram is held as one integer of three code points.
 LETTER_BITS = 21
 # These bound a task's working arrays and change no result.
@@ -121,19 +123,13 @@ def learn_prototypes(docs: DataFrame, dimensions: int = 2048, text: str = "text"
     known = docs.select(language, text).toDF("language", "text").dropna()
     parts = known.mapInArrow(bundle, "language string, total array<double>")
     sums = parts.select("language", F.posexplode("total")).groupBy("language", "pos").agg(F.sum("col").alias("value"))
-    rows = sorted(sums.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]).collect())
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
+    rows = sorted(sums.groupBy("language").agg(in_order).collect())
     vectors = np.array([vector for _, vector in rows]).reshape(-1, dimensions)
     return Prototypes([name for name, _ in rows], _unit_rows(vectors).astype(np.float32))
 
 
-def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the cosine with that language's prototype (0 if negative). Nothing is shuffled.
-
-    The whole text is read, however long. A text that is null or has no letter is ``und`` with score 0, as is every
-    text if no language was learned. Ties go to the first language by name. Each row is judged on its own, so repeated
-    rows stay. No rows give no rows.
-    """
-
+def _nearest_language(text: str, prototypes: Prototypes) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(prototypes.vectors.shape[1])
@@ -147,4 +143,21 @@ def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text
                 scores = np.minimum(cosines.max(axis=1, initial=0), 1).astype(float)
                 yield pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
 
-    return with_fields(docs, nearest(text), "lang_pred", "score")
+    return nearest(text)
+
+
+def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score``, the cosine with that language's prototype (0 if negative). Nothing is shuffled.
+
+    The whole text is read, however long. A text that is null or has no letter is ``und`` with score 0, as is every
+    text if no language was learned. Ties go to the first language by name. Each row is judged on its own, so repeated
+    rows stay. No rows give no rows.
+    """
+    return with_fields(docs, _nearest_language(text, prototypes), "lang_pred", "score")
+
+
+def drop_unknown_languages(
+    docs: DataFrame, prototypes: Prototypes, above: float = CHANCE_SCORE, text: str = "text"
+) -> DataFrame:
+    """The rows that ``identify_language`` gives a score above the given one, unchanged."""
+    return docs.where(_nearest_language(text, prototypes)["score"] > above)

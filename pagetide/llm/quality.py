@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import offsets_of, ranges, text_slices
@@ -148,17 +148,25 @@ def train_classifier(
     return fit_network(examples, np.array([row.label for row in rows]), steps, seed)
 
 
+def _probability(text: str, network: ByteNetwork) -> Column:
+    @F.arrow_udf("double")
+    def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in text_slices(batch):
+                yield pa.array(network.probabilities(*cut_chunks(texts)))
+
+    return probability(text)
+
+
 def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
     """Add ``score``, the probability that the document is of good quality. Nothing is shuffled.
 
     Every byte is read, however long the text. A null text counts as empty, and an empty one is scored as a chunk of
     padding. Each row is scored on its own, so repeated rows stay. No rows give no rows.
     """
+    return docs.withColumn("score", _probability(text, network))
 
-    @F.arrow_udf("double")
-    def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slices(batch):
-                yield pa.array(network.probabilities(*cut_chunks(texts)))
 
-    return docs.withColumn("score", probability(text))
+def drop_low_quality(docs: DataFrame, network: ByteNetwork, least: float = KEEP_FROM, text: str = "text") -> DataFrame:
+    """The rows that ``score_quality`` gives ``least`` or more, unchanged."""
+    return docs.where(_probability(text, network) >= least)
