@@ -20,9 +20,11 @@ from pagetide.llm.training import Adam, labelled_sample, sigmoid
 # The score from which a document is kept. It lies below a half because losing a good text is the worse mistake.
 KEEP_FROM = 0.3
 CHUNK, OVERLAP = 256, 32
-# UTF-8 never uses this byte, so it can fill the chunk of a short text.
-PADDING = 0xFF
+# UTF-8 never uses these bytes. One fills the chunk of a short text, the other hides bytes during training.
+PADDING, HIDDEN_BYTE = 0xFF, 0xFE
 EMBEDDING, WIDTH, STRIDE, FILTERS, HIDDEN = 8, 6, 2, 32, 16
+# Four bytes count as an echo if they also stand at most this far before.
+ECHO_RANGE = 20
 CHUNKS_PER_BLOCK = 32
 TEXTS_PER_STEP, CHUNKS_PER_TEXT_AND_STEP = 32, 6
 
@@ -37,6 +39,17 @@ def cut_chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return sliding_window_view(np.frombuffer(b"".join(encoded), np.uint8), CHUNK)[starts], counts
 
 
+def _shares(chunks: np.ndarray) -> np.ndarray:
+    """Per chunk, the shares of padding and of echoes: two things that narrow, max-pooled filters cannot measure."""
+    pairs = chunks[:, :-1].astype(np.uint32) << 8 | chunks[:, 1:]
+    fours = pairs[:, :-2] << 16 | pairs[:, 2:]
+    echoes, filled = np.zeros(fours.shape, bool), chunks != PADDING
+    for distance in range(1, ECHO_RANGE + 1):
+        echoes[:, distance:] |= fours[:, distance:] == fours[:, :-distance]
+    sizes = filled.sum(axis=1)
+    return np.column_stack([1 - sizes / CHUNK, (echoes & filled[:, 3:]).sum(axis=1) / np.maximum(sizes, 1)])
+
+
 @dataclass(frozen=True)
 class ByteNetwork:
     weights: dict[str, np.ndarray]
@@ -47,7 +60,7 @@ class ByteNetwork:
         weights = {
             "embedding": random.normal(0, 0.3, (256, EMBEDDING)),
             "filters": random.normal(0, (WIDTH * EMBEDDING) ** -0.5, (FILTERS, WIDTH * EMBEDDING)),
-            "hidden": random.normal(0, FILTERS**-0.5, (FILTERS + 1, HIDDEN)),
+            "hidden": random.normal(0, FILTERS**-0.5, (FILTERS + 2, HIDDEN)),
             "hidden_bias": np.zeros(HIDDEN),
             "output": np.zeros(2 * HIDDEN),
             "bias": np.zeros(1),
@@ -61,25 +74,30 @@ class ByteNetwork:
         flat = np.ascontiguousarray(windows).reshape(-1, WIDTH * EMBEDDING)
         return (self.weights["filters"] @ flat.T).reshape(FILTERS, len(chunks), -1)
 
-    def _combine(self, pooled: np.ndarray, chunks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The layers above the filters: per chunk its features and description, per text its summary and logit."""
-        features = np.column_stack([pooled.T, (chunks == PADDING).mean(axis=1, dtype=pooled.dtype)])
+    def _combine(self, features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The layers above the filters: each chunk's description, and each text's summary and logit."""
         hidden = np.tanh(features @ self.weights["hidden"] + self.weights["hidden_bias"])
         starts = offsets_of(counts)[:-1]
         summary = np.hstack([np.add.reduceat(hidden, starts) / counts[:, None], np.maximum.reduceat(hidden, starts)])
-        return features, hidden, summary, summary @ self.weights["output"] + self.weights["bias"]
+        return hidden, summary, summary @ self.weights["output"] + self.weights["bias"]
 
     def probabilities(self, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
         blocks = np.split(chunks, range(CHUNKS_PER_BLOCK, len(chunks), CHUNKS_PER_BLOCK))
-        pooled = np.hstack([self._convolve(block).max(axis=2) for block in blocks])
-        return sigmoid(self._combine(pooled.astype(float), chunks, counts)[-1])
+        features = [np.hstack([self._convolve(block).max(axis=2).T, _shares(block)]) for block in blocks]
+        return sigmoid(self._combine(np.vstack(features), counts)[-1])
+
+    def gradients(
+        self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, concealed: np.ndarray | bool = False
+    ) -> dict[str, np.ndarray]:
+        """Of the mean cross-entropy, with the ``concealed`` bytes kept from the filters.
 
-    def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean cross-entropy. Only the window that won a filter's pooling passes a gradient down."""
+        Only the window that won a filter's pooling passes a gradient down.
+        """
+        shares, chunks = _shares(chunks), np.where(concealed, HIDDEN_BYTE, chunks)
         responses = self._convolve(chunks)
         winners = responses.argmax(axis=2)[:, :, None]
-        pooled = np.take_along_axis(responses, winners, axis=2)[:, :, 0]
-        features, hidden, summary, logits = self._combine(pooled, chunks, counts)
+        features = np.hstack([np.take_along_axis(responses, winners, axis=2)[:, :, 0].T, shares])
+        hidden, summary, logits = self._combine(features, counts)
         at_logits = (sigmoid(logits) - labels) / len(labels)
         owner = np.repeat(np.arange(len(counts)), counts)
         highest = hidden == summary[owner, HIDDEN:]
@@ -102,7 +120,11 @@ class ByteNetwork:
 
 
 def fit_network(examples: list[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Train on each example's chunks. Steps see both labels equally often; the bias then restores their true odds."""
+    """Train on each example's chunks. Steps see both labels equally often; the bias then restores their true odds.
+
+    Every other text has a random set of byte values concealed, so that the filters learn every sign of junk and not
+    only the first that does the job.
+    """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
     bad, good = (np.flatnonzero(labels == label) for label in (0, 1))
@@ -110,7 +132,10 @@ def fit_network(examples: list[np.ndarray], labels: np.ndarray, steps: int, seed
     for step in range(steps if len(bad) and len(good) else 0):
         chosen = np.concatenate([random.choice(side, TEXTS_PER_STEP // 2) for side in (bad, good)])
         drawn = [random.permutation(examples[row])[:CHUNKS_PER_TEXT_AND_STEP] for row in chosen]
-        gradients = network.gradients(np.vstack(drawn), np.fromiter(map(len, drawn), int), labels[chosen])
+        chunks, counts = np.vstack(drawn), np.fromiter(map(len, drawn), int)
+        values = random.random((len(drawn), 256)) < random.uniform(-0.8, 0.8, (len(drawn), 1))
+        concealed = np.take_along_axis(np.repeat(values, counts, axis=0), chunks, axis=1) & (chunks != PADDING)
+        gradients = network.gradients(chunks, counts, labels[chosen], concealed)
         decayed = {name: gradient + 3e-4 * network.weights[name] for name, gradient in gradients.items()}
         optimiser.step(decayed, 0.02 * (1 - step / steps))
     network.weights["bias"] += np.log((len(good) + 1) / (len(bad) + 1))
