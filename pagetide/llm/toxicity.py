@@ -79,7 +79,8 @@ def _read_substitutes(match: re.Match) -> str:
     if text[match.end() : match.end() + 1].isalpha() and "!!" not in run:
         return run.translate(SUBSTITUTES)
     if text[match.start() - 1 : match.start()].isalpha():
-        return CLOSING_SIGNS.split(run, maxsplit=1)[0].translate(SUBSTITUTES) + " "
+        ending = CLOSING_SIGNS.split(run, maxsplit=1)[0]
+        return ending.translate(SUBSTITUTES) + run[len(ending) :]
     return run
 
 
@@ -94,24 +95,33 @@ class Matcher:
                 self.automaton.add_word(pattern, (index, len(pattern)))
         self.automaton.make_automaton()
 
-    def fold(self, text: str) -> list[str]:
-        """A text's words in lower case, with lookalikes as plain letters and without invisible characters."""
-        spelt = POSSIBLE_SUBSTITUTES.sub(_read_substitutes, unicodedata.normalize("NFKC", text))
-        return spelt.translate(self.characters).split()
+    def readings(self, text: str) -> list[list[str]]:
+        """A text's words in lower case, with lookalikes as plain letters and without invisible characters.
+
+        The first reading takes digits and signs for letters. If that changes anything, a second takes them as written.
+        """
+        written = unicodedata.normalize("NFKC", text)
+        spelt = POSSIBLE_SUBSTITUTES.sub(_read_substitutes, written)
+        return [reading.translate(self.characters).split() for reading in dict.fromkeys([spelt, written])]
 
     def pattern(self, entry: str) -> str:
-        return " " + " ".join(self.fold(entry)) + ("" if entry.endswith("*") else " ")
+        return " " + " ".join(self.readings(entry)[0]) + ("" if entry.endswith("*") else " ")
 
-    def find(self, text: str) -> tuple[list[int], int]:
-        """The lexicon position of each hit that no exception covers, and the number of words."""
-        words, hits = self.fold(text), []
+    def _hits(self, words: list[str]) -> Iterator[int]:
         found = self.automaton.iter(f" {' '.join(words)} ") if len(self.automaton) else ()
         excused_until = -1
         for _, is_term, end, index in sorted((end - size, i is not None, end, i) for end, (i, size) in found):
             if not is_term:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
-                hits.append(index)
+                yield index
+
+    def find(self, text: str) -> tuple[list[int], int]:
+        """The lexicon position of each hit that no exception covers, in either reading, and the number of words."""
+        words, *other_readings = self.readings(text)
+        hits = list(self._hits(words))
+        for reading in other_readings:
+            hits += (Counter(self._hits(reading)) - Counter(hits)).elements()
         return hits, len(words)
 
 
@@ -120,7 +130,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen = {0: Counter(), 1: Counter()}
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            seen[label].update(set(matcher.fold(text.as_py() or "")))
+            seen[label].update(set(matcher.readings(text.as_py() or "")[0]))
         for label, counter in seen.items():
             counts = np.fromiter(counter.values(), np.int64)
             yield pa.record_batch([pa.array(counter, pa.string()), counts * label, counts], ["word", "toxic", "seen"])
