@@ -155,11 +155,12 @@ def build_index(
 
 def _probes(queries: DataFrame, graph: CentroidGraph, tiling: Tiling, ratio: float) -> DataFrame:
     """Each query once per ``tile`` that it must scan, with the ``lists`` to scan there."""
+    width = graph.centres.shape[1]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(len(batch), len(graph.neighbours)):
-                rows, lists = graph.search(as_matrix(batch["vector"][block], graph.centres.shape[1]), ratio)
+                rows, lists = graph.search(as_matrix(batch["vector"][block], width)[:, :width], ratio)
                 first, counts = tiling.span(lists, lists)
                 visits = np.column_stack([np.repeat(rows, counts), ranges(first, counts)])
                 visits, sizes = np.unique(visits, axis=0, return_counts=True)
@@ -180,8 +181,8 @@ def _scan_lists(index: Index, probes: DataFrame) -> DataFrame:
 
     def scan_tile(queries: pa.Table, postings: pa.Table) -> pa.Table:
         scan = Scan(queries["id"].to_numpy(), as_matrix(queries["vector"], width), count)
-        ids, vectors, lists = postings["id"].to_numpy(), as_matrix(postings["vector"], width), postings["list"].to_numpy()
-        wanted = queries["lists"].combine_chunks()
+        ids, lists = postings["id"].to_numpy(), postings["list"].to_numpy()
+        vectors, wanted = as_matrix(postings["vector"], scan.queries.shape[1]), queries["lists"].combine_chunks()
         askers, asked = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
         for number in np.intersect1d(lists, asked):
             scan.meet(askers[asked == number], ids[lists == number], vectors[lists == number])
@@ -201,8 +202,7 @@ def search(index: Index, queries: DataFrame, key: str = "vec_id", vector: str =
     """(``query_id``, ``rank`` from 1, key, ``score``): each query's nearest indexed rows, other than its own key's.
 
     ``score`` is the Euclidean distance in double precision, and ties go to the smaller key. Queries are read like the
-    rows of ``build_index``; one with more components than the index has is an error. No queries or an empty index
-    give no rows.
+    rows of ``build_index``. No queries or an empty index give no rows.
     """
     queries = _usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
     finds = _scan_lists(index, _probes(queries, index.graph, index.tiling, index.ratio))

@@ -17,11 +17,13 @@ def is_usable(vector: str) -> Column:
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Usable vectors as rows of doubles. Those with fewer components than ``width`` are filled up with zeros."""
+    """Usable vectors as rows of doubles, filled up with zeros to ``width`` or to the longest of them."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    lengths = vectors.value_lengths().to_numpy()
+    filled = np.arange(lengths.max(initial=width)) < lengths[:, None]
+    matrix = np.zeros(filled.shape)
+    matrix[filled] = vectors.flatten().to_numpy()
     return matrix
 
 
