@@ -8,8 +8,9 @@ match, thin the candidates, and the Jaccard similarity of the whole sets decides
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from pagetide.llm.columns import identity, let, unused_name
 from pagetide.llm.staging import Stage, staging
@@ -21,18 +22,21 @@ from pagetide.sources.scratch import materialize
 # Words are counted in cells, by the leading bits of their hash. That bounds the table of ranks at 4 MiB.
 CELL_BITS = 20
 CELLS, TIE_BITS = 2**CELL_BITS, 32 - CELL_BITS
-# Sets of more words than a bitmap has bits get a second one.
-BITMAP_BITS = 64
-ENTRY = ["line", "size", "bitmap", "half_bitmap", "position"]
+# With more words than this, 64 bits no longer tell unrelated lines apart, so such lines get a second bitmap.
+LONG_LINE = 88
+LINE = ["line", "size", "bitmap", "half_bitmap"]
+ENTRY = [*LINE, "position"]
 SETTINGS = {
     # As a subquery the ranks reach each task once, where a join would copy them into every row. Spark forbids
     # subqueries in lambdas for the sake of those that refer to the lambda's variable, which this one does not.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
-    # Lets all cells fit the quicker of the aggregate's two hash tables.
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(CELL_BITS),
-    # The filters cannot overflow, and checking that they do not takes a fifth of the join's time.
+    # The intermediate tables hold hashes, for which trying a dictionary is wasted work.
+    "parquet.enable.dictionary": "false",
+    # Hashes are cut to 32 bits on purpose, and checking the filters for overflow takes a fifth of the join's time.
     "spark.sql.ansi.enabled": "false",
 }
+# Lets all cells fit the quicker of an aggregate's two hash tables.
+COUNTING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(CELL_BITS)}
 
 
 def _share_of(share: Fraction, size: Column) -> Column:
@@ -60,31 +64,34 @@ class Bounds:
         return unshared.cast("long") * share.denominator <= sizes.cast("long") * share.numerator
 
 
-def _words(text: Column, separators: str = "\t\r") -> Column:
-    """With an empty word between neighbouring separators. A split at one character needs no regular expression."""
-    for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.split(text, " ")
+def _lines(text: str) -> Column:
+    """A text's lines with spaces between all words, so that splitting them needs no regular expression."""
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    has_others = F.col(text).contains("\t") | F.col(text).contains("\r")
+    return F.split(F.when(has_others, spaced).otherwise(F.col(text)), "\n")
 
 
-def _word_set(line: Column) -> Column:
+def _word_set(line: str) -> Column:
     """The 64-bit hashes of the distinct words."""
-    return F.array_except(F.transform(_words(line), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
 
 
-def _cell(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - CELL_BITS)
+def _rarity_keys(texts: DataFrame) -> DataFrame:
+    """One row with one array: for each cell the bits to flip in its hashes so that they start with its rank.
 
-
-def _rarity_ranks(texts: DataFrame) -> DataFrame:
-    """One row with one array: each cell's rank by its count over all texts, in the leading bits of an integer."""
-    words = texts.select(F.explode(_words(F.col("text"), "\t\r\n")).alias("word"))
-    counts = words.groupBy(_cell(F.xxhash64("word")).alias("id")).count()
-    every_cell = texts.sparkSession.range(CELLS).join(counts, "id", "left").fillna(0)
-    by_rarity = F.sort_array(F.collect_list(F.col("count") * CELLS + F.col("id")))
+    Cells are ranked by their count over all texts, rarest first.
+    """
+    words = texts.select(F.explode(_lines("text")).alias("line")).select(F.explode(F.split("line", " ")).alias("word"))
+    counts = words.groupBy(F.shiftrightunsigned(F.xxhash64("word").cast("int"), TIE_BITS).alias("cell")).count()
+    cells = texts.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"))
+    by_rarity = F.sort_array(F.collect_list(F.coalesce("count", F.lit(0)) * CELLS + F.col("cell")))
     by_cell = F.sort_array(F.transform(by_rarity, lambda entry, rank: entry.bitwiseAND(CELLS - 1) * CELLS + rank))
-    ranks = F.transform(by_cell, lambda entry: (F.shiftleft(entry % CELLS, TIE_BITS) - 2**31).cast("int"))
-    return every_cell.agg(ranks.alias("ranks"))
+
+    def flips(entry: Column, cell: Column) -> Column:
+        return F.shiftleft((entry % CELLS - CELLS // 2).cast("int").bitwiseXOR(cell), TIE_BITS)
+
+    return cells.join(counts, "cell", "left").agg(F.transform(by_cell, flips).alias("keys"))
 
 
 def _bitmap(tokens: Column, half: bool) -> Column:
@@ -97,34 +104,33 @@ def _bitmap(tokens: Column, half: bool) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def _distinct_lines(texts: DataFrame, ranks: DataFrame, bounds: Bounds) -> DataFrame:
+def _distinct_lines(texts: DataFrame, keys: DataFrame, bounds: Bounds) -> DataFrame:
     """The first ``place`` of each line that has words, with a new ``line`` id and what the filters need.
 
-    A *token* is the rank of a word's cell followed by a few more bits of its hash, so tokens sort by rarity. Words
-    that share a token only make for more candidates.
+    A *token* is 32 bits of a word's hash, with the cell replaced by its rank, so tokens sort by rarity. Words that
+    share a token only make for more candidates.
     """
 
     def token(word: Column) -> Column:
-        rank = F.coalesce(F.get(ranks.scalar(), _cell(word).cast("int")), F.lit(0))
-        return rank.bitwiseOR(word.bitwiseAND(2**TIE_BITS - 1).cast("int"))
+        # Ruling out null lets Spark sort the tokens as plain integers.
+        return F.coalesce(F.get(keys.scalar(), F.shiftrightunsigned(word, TIE_BITS)).bitwiseXOR(word), F.lit(0))
 
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text")).select(
+    lines = texts.select("document", F.posexplode(_lines("text")).alias("number", "text")).select(
         F.xxhash64("text").alias("digest"),
         F.xxhash64(F.lit(1), "text").alias("second_digest"),
         F.struct("document", "number").alias("place"),
-        _word_set(F.col("text")).alias("words"),
-    )
-    ordered = lines.withColumn("tokens", F.sort_array(F.transform("words", token)))
-    size, tokens = F.size("words"), F.col("tokens")
-    summary = F.struct(
-        "place",
-        size.alias("size"),
-        _bitmap(tokens, half=False).alias("bitmap"),
-        F.when(size > BITMAP_BITS, _bitmap(tokens, half=True)).alias("half_bitmap"),
-        F.slice(tokens, 1, bounds.prefix(size)).alias("prefix"),
+        _word_set("text").cast(ArrayType(IntegerType(), containsNull=False)).alias("words"),
     )
-    firsts = ordered.withColumn("first", summary).groupBy("digest", "second_digest").agg(F.min("first").alias("first"))
-    return firsts.select(F.monotonically_increasing_id().alias("line"), "first.*").where("size > 0")
+    size, tokens = F.size("words"), F.sort_array(F.transform("words", token))
+    summaries = lines.withColumns({
+        "size": size,
+        "bitmap": _bitmap(F.col("words"), half=False),
+        "half_bitmap": F.when(size > LONG_LINE, _bitmap(F.col("words"), half=True)),
+        "prefix": F.slice(tokens, 1, bounds.prefix(size)),
+    })
+    copy = F.row_number().over(Window.partitionBy("digest", "second_digest").orderBy("place"))
+    firsts = summaries.drop("words").withColumn("copy", copy).where("copy = 1 AND size > 0")
+    return firsts.withColumn("line", F.monotonically_increasing_id()).select(*LINE, "prefix", "place")
 
 
 def _may_match(bounds: Bounds) -> Column:
@@ -163,14 +169,15 @@ def _contested_entries(lines: DataFrame, bounds: Bounds) -> DataFrame:
 
 
 def _word_sets(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    """(line, words) for the lines of the entries."""
+    """(line, words, place) for the lines of the entries."""
 
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one.line.alias("line"), lines[one.number].alias("text")))
+        return F.transform("wanted", lambda line: line.withField("text", lines[line.number]))
 
-    wanted = entries.groupBy("place.document").agg(F.collect_set(F.struct("line", "place.number")).alias("wanted"))
-    picked = texts.join(wanted.hint("shuffle_hash"), "document").select(F.inline(let(F.split("text", "\n"), pick)))
-    return picked.select("line", _word_set(F.col("text")).alias("words"))
+    wanted = entries.select("place.*", "line").distinct().groupBy("document")
+    wanted = wanted.agg(F.collect_list(F.struct("line", "number")).alias("wanted")).hint("shuffle_hash")
+    picked = texts.join(wanted, "document").select("document", F.inline(let(_lines("text"), pick)))
+    return picked.select("line", _word_set("text").alias("words"), F.struct("document", "number").alias("place"))
 
 
 def _later_matches(entries: DataFrame, sets: DataFrame, bounds: Bounds, stage: Stage) -> DataFrame:
@@ -193,39 +200,48 @@ def _later_matches(entries: DataFrame, sets: DataFrame, bounds: Bounds, stage: S
 
 
 def _surviving_lines(texts: DataFrame, threshold: float) -> DataFrame:
-    """Per ``document``, the numbers of its lines that have words and match no earlier line."""
+    """Per ``document``, a bit for each line that has words and matches no earlier one, in ``blocks`` of 64."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     bounds = Bounds(Fraction(threshold).limit_denominator(10**6))
     with temporary_settings(texts.sparkSession, SETTINGS), staging(texts.sparkSession) as stage:
-        lines = stage(_distinct_lines(texts, stage(_rarity_ranks(texts)), bounds))
+        with temporary_settings(texts.sparkSession, COUNTING_SETTINGS):
+            keys = stage(_rarity_keys(texts))
+        lines = stage(_distinct_lines(texts, keys, bounds))
         entries = stage(_contested_entries(lines, bounds))
-        matches = _later_matches(entries, stage(_word_sets(texts, entries)), bounds, stage)
-        survivors = lines.join(matches, "line", "left_anti").select("place.*")
-        return materialize(survivors.groupBy("document").agg(F.collect_list("number").alias("numbers")))
+        sets = stage(_word_sets(texts, entries))
+        removed = sets.join(_later_matches(entries, sets.drop("place"), bounds, stage), "line", "left_semi")
+        # A removed line is listed twice, which flips its bit back.
+        places = lines.select("place.*").union(removed.select("place.*"))
+        blocks = places.groupBy("document", F.shiftright("number", 6).alias("block"))
+        blocks = blocks.agg(F.expr("bit_xor(shiftleft(1L, number))").alias("bits")).where("bits != 0")
+        by_number = F.map_from_entries(F.collect_list(F.struct("block", "bits")))
+        numbers = F.sequence(F.lit(0), F.max("block"))
+        in_order = let(by_number, lambda bits: F.transform(numbers, lambda number: bits[number]))
+        return materialize(blocks.groupBy("document").agg(in_order.alias("blocks")))
 
 
 def _with_cleaned(docs: DataFrame, name: str, threshold: float, key: str, text: str) -> DataFrame:
     """Add a struct of the cleaned ``text``, ``n_lines``, ``n_removed`` and whether any ``words_left``."""
-    document, numbers = unused_name(docs, "document"), unused_name(docs, "numbers")
+    document, blocks = unused_name(docs, "document"), unused_name(docs, "blocks")
     survivors = _surviving_lines(docs.select(identity(key, text), text).toDF("document", "text"), threshold)
-    survivors = survivors.toDF(document, numbers).hint("shuffle_hash")
-
-    def clean(lines: Column) -> Column:
-        blank = F.transform(lines, lambda line, number: F.when(F.btrim(line, F.lit(" \t\r")) == "", number))
-        staying = F.concat(F.array_compact(blank), F.coalesce(numbers, F.array()))
-        return let(
-            F.transform(F.sort_array(staying), lambda number: lines[number]),
-            lambda kept: F.struct(
-                F.array_join(kept, "\n").alias(text),
-                F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
-                F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).alias("n_removed"),
-                F.isnotnull(numbers).alias("words_left"),
-            ),
+    survivors = survivors.toDF(document, blocks).hint("shuffle_hash")
+
+    def stays(line: Column, number: Column) -> Column:
+        bits = F.coalesce(F.get(blocks, F.shiftright(number, 6)), F.lit(0))
+        return (F.getbit(bits, number % 64) == 1) | (F.btrim(line, F.lit(" \t\r")) == "")
+
+    def describe(lines: Column, kept: Column) -> Column:
+        return F.struct(
+            F.when(lines.isNotNull(), F.concat_ws("\n", kept)).alias(text),
+            F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
+            F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).alias("n_removed"),
+            F.isnotnull(blocks).alias("words_left"),
         )
 
+    cleaned = let(F.split(text, "\n"), lambda lines: let(F.filter(lines, stays), lambda kept: describe(lines, kept)))
     joined = docs.withColumn(document, identity(key, text)).join(survivors, document, "left")
-    return evaluate_once(joined, name, let(F.split(text, "\n"), clean)).drop(document, numbers)
+    return evaluate_once(joined, name, cleaned).drop(document, blocks)
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:

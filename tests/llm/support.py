@@ -11,7 +11,7 @@ EMBEDDINGS = "vec_id bigint, embedding array<double>"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "score", "lang_pred", "terms", "shard", "slot", "cell", "before", "lane", "group", "identity", "document",
-    "numbers", "cleaned", "fields", "position", "content", "piece", "bucket", "n_tokens", "n_lines", "ids", "copy",
+    "blocks", "cleaned", "fields", "position", "content", "piece", "bucket", "n_tokens", "n_lines", "ids", "copy",
     "node", "vector", "id", "label", "Language", "count", "a.b",
 )
 UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
