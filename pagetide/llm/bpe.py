@@ -5,6 +5,7 @@ scans for the lowest rank, deletes that boundary and looks up the two next to it
 All distinct words of a slice of texts take these steps together.
 """
 
+import hashlib
 import heapq
 import json
 import unicodedata
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import as_lists, offsets_of, ranges, text_slices
+from pagetide.llm.columns import with_fields
 
 # How a byte-level vocabulary splits text into words if it names no pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -240,3 +242,22 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str
                 yield vocabulary.decode(batch[start:stop])
 
     return docs.withColumn(text, to_text(ids))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, for auditing a vocabulary on a corpus.
+
+    It adds ``decoded``, and in place of the ids ``n_tokens`` and ``ids_sha256``, their digest as little-endian
+    unsigned 32-bit integers.
+    """
+    fields = ["n_tokens", "ids_sha256", "decoded"]
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for sequences in map(vocabulary.encode, text_slices(batch)):
+                digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in sequences]
+                columns = [sequences.value_lengths().cast(pa.int64()), pa.array(digests), vocabulary.decode(sequences)]
+                yield pa.StructArray.from_arrays(columns, fields)
+
+    return with_fields(docs, there_and_back(text), *fields)

@@ -1,10 +1,8 @@
 """Each corpus operator with its production settings, as a function of (spark, data_dir)."""
 
-import hashlib
 import os
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm import bpe
@@ -83,28 +81,14 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(Corpus(spark, data_dir).table("embeddings"))
 
 
-def _sha256_of_ids(ids: str) -> Column:
-    @F.arrow_udf("string")
-    def digest(sequences: pa.Array) -> pa.Array:
-        packed = (sequence.values.to_numpy().astype("<u4") for sequence in sequences)
-        return pa.array([hashlib.sha256(values).hexdigest() for values in packed], pa.string())
-
-    return digest(ids)
-
-
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text decoded from them.
 
     The vocabulary lies in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names.
     """
     vocabulary = bpe.load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
-    decoded = bpe.decode(bpe.encode(Corpus(spark, data_dir).documents(), vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256_of_ids("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    decoded = bpe.round_trip(Corpus(spark, data_dir).documents(), vocabulary)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,5 +88,5 @@ def test_the_query_matches_the_library_and_encodes_once(spark, corpus_dir):
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
         expected.append((key, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     result = token_round_trips(spark, corpus_dir)
-    assert final_plan(result).count("to_ids(") == 1
+    assert final_plan(result).count("there_and_back(") == 1
     assert bag(result) == bag(expected)
