@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.keyed import union_all
@@ -14,13 +15,23 @@ class ConstraintError(ValueError):
     """Rows that were about to be published break a key rule."""
 
 
+class Key(NamedTuple):
+    rows: DataFrame
+    columns: Sequence[str]
+    primary: bool
+
+
+def _holds_null(keys: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, keys))
+
+
 def key_violations(rows: DataFrame, keys: Sequence[str], primary: bool) -> DataFrame:
     """The key values that break the rule, with their ``problem`` and ``row_count``.
 
     A null breaks a primary key (``null_key``) but never a unique key. Any other value breaks either kind by
     being ``repeated``.
     """
-    holds_null = reduce(or_, map(F.isnull, keys))
+    holds_null = _holds_null(keys)
     problem = F.when(holds_null, "null_key").when(F.col("row_count") > 1, "repeated")
     groups = (rows if primary else rows.where(~holds_null)).groupBy(*keys).agg(F.count("*").alias("row_count"))
     return groups.select(*keys, problem.alias("problem"), "row_count").where(F.isnotnull("problem"))
@@ -32,12 +43,27 @@ def missing_parents(children: DataFrame, column: str, parents: DataFrame) -> Dat
     return used.join(parents.select(F.col("id").alias(column)), column, "left_anti")
 
 
-def require_none(violations: dict[str, DataFrame]) -> None:
-    """Run the named checks in one job and raise ``ConstraintError`` with an example for each that finds rows."""
-    found = union_all(
-        rows.select(F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("example"))
-        for rule, rows in violations.items()
-    )
-    broken = found.groupBy("rule").agg(F.count("*"), F.min("example")).collect()
+def _raise_for(violations: DataFrame) -> None:
+    broken = violations.groupBy("rule").agg(F.count("*"), F.min("example")).collect()
     if broken:
         raise ConstraintError("; ".join(f"{rule}: {count} violations, such as {row}" for rule, count, row in broken))
+
+
+def _as_examples(rule: str, rows: DataFrame, *extra: Column) -> DataFrame:
+    return rows.select(F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("example"), *extra)
+
+
+def require_none(violations: dict[str, DataFrame]) -> None:
+    """Run the named checks in one query and raise ``ConstraintError`` with an example for each that finds rows."""
+    _raise_for(union_all(_as_examples(rule, rows) for rule, rows in violations.items()))
+
+
+def require_keys(keys: dict[str, Key]) -> None:
+    """Like ``require_none`` on the ``key_violations`` of each named key, but all keys share one shuffle."""
+    values = union_all(
+        _as_examples(rule, rows.select(*columns), _holds_null(columns).alias("holds_null")).where(
+            F.lit(primary) | ~F.col("holds_null")
+        )
+        for rule, (rows, columns, primary) in keys.items()
+    )
+    _raise_for(values.groupBy(*values.columns).count().where("holds_null OR count > 1"))

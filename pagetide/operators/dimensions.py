@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import constant_array
+from pagetide.operators.skew import join_spread
 from pagetide.schemas import PAGE
 
 PROJECT_KEY = ["project_name"]
@@ -47,11 +48,28 @@ def in_named_projects(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return rows.join(directory.where(F.isnotnull("project")).select(*PAGE, "page_id"), "page_id")
 
 
+def name_facts(fact: DataFrame, directory: DataFrame, how: str = "left") -> DataFrame:
+    """Like ``attach_names``, for rows as stored, of which one page may hold any share."""
+    return join_spread(fact, directory.select(*PAGE, "page_id"), "page_id", how).select(*PAGE, *fact.columns)
+
+
 def distinct_pages(rows: DataFrame) -> DataFrame:
     """The distinct (project, article) that have both names."""
     return rows.select(*PAGE).dropna().distinct()
 
 
+def with_stored_ids(names: DataFrame, pages: DataFrame, projects: DataFrame) -> DataFrame:
+    """Add ``project_id`` and ``page_id`` to (project, article); each is null if that member is not stored.
+
+    The pages are cut down to the wanted titles first, so a small batch of names never shuffles them all.
+    """
+    parents = projects.selectExpr("project_name AS project", "id AS project_id")
+    titled = pages.selectExpr("project_id", "page_name AS article", "id AS page_id")
+    titled = titled.join(names.select("article"), "article", "left_semi")
+    found = names.join(parents, "project", "left").join(titled, ["project_id", "article"], "left")
+    return found.select(*PAGE, "project_id", "page_id")
+
+
 def assign_surrogate_keys(members: DataFrame, key: Sequence[str], above: int, name: str = "id") -> DataFrame:
     """Number members, which are distinct in ``key``, from ``above + 1`` without gaps.
 
@@ -64,15 +82,3 @@ def assign_surrogate_keys(members: DataFrame, key: Sequence[str], above: int, na
     position = F.row_number().over(Window.partitionBy("bucket").orderBy(*key))
     member_id = constant_array(offsets, "bigint")[F.col("bucket")] + position
     return bucketed.select(member_id.alias(name), *members.columns)
-
-
-def new_projects(projects: DataFrame, names: DataFrame, above: int) -> DataFrame:
-    """Dimension rows for the projects in ``names`` that are not stored yet."""
-    wanted = names.select(F.col("project").alias("project_name")).dropna().distinct()
-    return assign_surrogate_keys(wanted.join(projects, PROJECT_KEY, "left_anti"), PROJECT_KEY, above)
-
-
-def page_rows(numbered: DataFrame, projects: DataFrame) -> DataFrame:
-    """Dimension rows for (project, article, page_id), whose projects must be in ``projects``."""
-    parents = projects.selectExpr("project_name AS project", "id AS project_id")
-    return numbered.join(parents, "project").selectExpr("page_id AS id", "project_id", "article AS page_name")

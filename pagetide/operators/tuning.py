@@ -1,8 +1,23 @@
-"""Two nudges to the planner for costly per-row work. Neither changes any result."""
+"""Nudges to the planner for costly per-row work. None changes any result."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark cuts no file into splits smaller than this.
+SMALLEST_SPLIT = 4 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner assumes. For a scan it follows from the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator, which stops the optimizer from copying its expression into every filter."""
@@ -15,4 +30,4 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     Splits are cut by compressed size, which says little about the work in well-compressed JSON.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * estimated_bytes(scan) <= cores * SMALLEST_SPLIT else scan

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.constraints import missing_parents
 from pagetide.operators.dimensions import Star
-from pagetide.operators.keyed import drop_matching_keys, union_all
+from pagetide.operators.keyed import union_all
+from pagetide.operators.skew import join_spread
 from pagetide.plans.members import require_dimension_keys
 from pagetide.sources.scratch import materialized
 from pagetide.sources.table import Table
@@ -20,7 +21,7 @@ def create_layers(warehouse: Warehouse) -> None:
     for layer in LAYERS:
         warehouse.layer(layer)
     for spec in (PROJECTS, PAGES, FACT):
-        warehouse.table(spec)
+        warehouse.table(spec).refresh()
 
 
 def _restore_children(warehouse: Warehouse, table: Table, rows: DataFrame, column: str, parent: Table) -> DataFrame:
@@ -29,9 +30,9 @@ def _restore_children(warehouse: Warehouse, table: Table, rows: DataFrame, colum
     The rows are split by the missing ids, which as a rule are few, so a large table is not shuffled to find them.
     """
     with materialized(missing_parents(rows, column, parent.read()).select(column)) as missing:
-        orphans = rows.join(missing, column, "left_semi").withColumn("problem", F.lit(f"unknown_{column}"))
+        orphans = join_spread(rows, missing, column, "left_semi").withColumn("problem", F.lit(f"unknown_{column}"))
         warehouse.quarantine.write(table.spec.name, RESTORE_RUN, orphans)
-        table.overwrite(drop_matching_keys(rows, missing))
+        table.overwrite(join_spread(rows, missing, column, "left_anti"))
     return warehouse.quarantine.read(table.spec.name, RESTORE_RUN)
 
 

@@ -4,8 +4,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pagetide.operators.constraints import key_violations, missing_parents, require_none
+from pagetide.operators.constraints import require_none
 from pagetide.operators.dimensions import attach_page_id
 from pagetide.operators.landings import LATEST_LANDED, Intervals, dated, in_intervals, latest_landings, winning_days
 from pagetide.plans.members import registered
@@ -13,6 +14,15 @@ from pagetide.schemas import PAGE_DAY
 from pagetide.sources.warehouse import Warehouse
 
 
+def _require_sound(facts: DataFrame, pages: DataFrame, one_per_day: bool) -> None:
+    keys = facts.groupBy(*(PAGE_DAY if one_per_day else ["page_id"])).count()
+    keys = keys.join(pages.selectExpr("id AS page_id", "true AS page_is_stored"), "page_id", "left")
+    broken = F.isnull("page_is_stored")
+    if one_per_day:
+        broken |= F.isnull("view_date") | (F.col("count") > 1)
+    require_none({"keys and references of the facts": keys.where(broken)})
+
+
 @contextmanager
 def checked_facts(warehouse: Warehouse, days: DataFrame, one_per_day: bool) -> Iterator[DataFrame]:
     """Register the pages of ``days``, stage them as fact rows, and raise if those rows break a key rule."""
@@ -20,13 +30,7 @@ def checked_facts(warehouse: Warehouse, days: DataFrame, one_per_day: bool) -> I
         registered(warehouse, days) as directory,
         warehouse.fact.staged(attach_page_id(days, directory), "load") as batch,
     ):
-        rules = {
-            "every fact has a page": batch.where("page_id IS NULL"),
-            "every page is stored": missing_parents(batch, "page_id", warehouse.pages.read()),
-        }
-        if one_per_day:
-            rules["one fact per page and day"] = key_violations(batch, PAGE_DAY, primary=True)
-        require_none(rules)
+        _require_sound(batch, warehouse.pages.read(), one_per_day)
         yield batch
 
 
@@ -39,7 +43,7 @@ def append_raw(warehouse: Warehouse, raw: DataFrame, intervals: Intervals = None
     days = dated(latest_landings(in_intervals(raw, intervals)))
     with checked_facts(warehouse, days, one_per_day=False) as batch:
         if once:
-            warehouse.fact.delete(batch.select("page_id", "interval_start"), warehouse.fact.months_of(batch))
+            warehouse.fact.delete(batch.select("page_id", "interval_start"), warehouse.fact.parts_of(batch))
         warehouse.fact.append(batch)
 
 
@@ -48,7 +52,7 @@ def merge_raw(
 ) -> None:
     """Clip slices to their intervals and let one row per page and day replace all stored rows of that day.
 
-    Only months in which a stored day is replaced are rewritten. Loading twice equals loading once.
+    Only the parts in which a stored day is replaced are rewritten. Loading twice equals loading once.
     """
     with checked_facts(warehouse, winning_days(in_intervals(raw, intervals), order), one_per_day=True) as batch:
         warehouse.fact.replace_scope(batch.select(*PAGE_DAY), batch)

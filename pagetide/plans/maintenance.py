@@ -5,11 +5,13 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.dates import month_start
 from pagetide.operators.constraints import key_violations, require_none
-from pagetide.operators.key_changes import doomed_pages, doomed_projects, vet_rekeys, rekey_requests
+from pagetide.operators.key_changes import doomed_pages, doomed_projects, rekey_requests, vet_rekeys
 from pagetide.operators.keyed import greatest_per_key, remap, union_all
 from pagetide.operators.landings import GREATEST_TOTAL
 from pagetide.operators.series import keyed
+from pagetide.operators.skew import join_spread
 from pagetide.plans.members import highest_ids
 from pagetide.schemas import COUNTS, PAGE_DAY
 from pagetide.sources.scratch import materialize, materialized
@@ -28,13 +30,19 @@ def cascade_delete(warehouse: Warehouse, changes: DataFrame) -> None:
     """
     highest_ids(warehouse, remember=True)
     with materialized(doomed_pages(changes, warehouse.pages.read(), warehouse.projects.read())) as pages:
-        warehouse.fact.delete(pages.toDF("page_id"))
+        ids = pages.toDF("page_id")
+        warehouse.fact.update(ids, lambda stored: join_spread(stored, ids, "page_id", "left_anti"))
         warehouse.pages.delete(pages)
     warehouse.projects.delete(doomed_projects(changes, warehouse.projects.read()))
 
 
-def _move_ids(table: Table, column: str, moves: DataFrame) -> None:
-    table.update(moves.select(F.col("old_id").alias(column)), lambda rows: remap(rows, column, moves))
+def _move_facts(fact: Table, moves: DataFrame) -> None:
+    """A new id may belong in another bucket, so the parts that rows leave and those they enter change together."""
+    moves = moves.select(F.col("old_id").alias("page_id"), "new_id")
+    held = fact.read().select("page_id", month_start("view_date").alias("view_date")).distinct()
+    touched = held.join(moves, "page_id").select("view_date", F.explode(F.array("page_id", "new_id")).alias("page_id"))
+    moved_id = F.coalesce("new_id", "page_id")
+    fact.merge(touched, lambda stored: join_spread(stored, moves, "page_id", "left").withColumn("page_id", moved_id))
 
 
 def _apply_accepted(warehouse: Warehouse) -> None:
@@ -52,7 +60,7 @@ def _apply_accepted(warehouse: Warehouse) -> None:
         }
     )
     highest_ids(warehouse, remember=True)
-    _move_ids(warehouse.fact, "page_id", page_moves)
+    _move_facts(warehouse.fact, page_moves)
     warehouse.pages.overwrite(pages)
     warehouse.projects.overwrite(projects)
     log.overwrite(log.read().replace("accepted", "applied", "verdict"))
@@ -81,7 +89,7 @@ def cascade_update(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 def dedupe_fact(warehouse: Warehouse) -> DataFrame:
     """Leave one fact row per page and day, the one with the greatest counts; return them with their ``copies``.
 
-    Rows with a null key are quarantined under the fact's name. Months without a flaw are not rewritten.
+    Rows with a null key are quarantined under the fact's name. Parts without a flaw are not rewritten.
     """
     fact = warehouse.fact
     keyless = fact.read().where(F.isnull("page_id") | F.isnull("view_date")).drop(*FACT_ORIGIN)
@@ -89,6 +97,6 @@ def dedupe_fact(warehouse: Warehouse) -> DataFrame:
     run_key = f"dedupe_{uuid.uuid4().hex}"
     warehouse.quarantine.write(fact.spec.name, run_key, keyless.withColumn("problem", F.lit("null_key")))
     repaired = materialize(greatest_per_key(keyed(fact.read()), PAGE_DAY, GREATEST_TOTAL, F.count("*").alias("copies")))
-    flawed = fact.months_of(union_all(rows.select("view_date") for rows in (keyless, repaired.where("copies > 1"))))
-    fact.rewrite(flawed, fact.in_months(repaired, flawed))
+    flawed = fact.parts_of(union_all(rows.select(*PAGE_DAY) for rows in (keyless, repaired.where("copies > 1"))))
+    fact.rewrite(flawed, fact.in_parts(repaired, flawed))
     return repaired.select(*PAGE_DAY, *COUNTS, "copies")

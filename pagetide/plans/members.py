@@ -1,24 +1,16 @@
 """Getting or creating the members of the project and page dimensions."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.constraints import key_violations, require_none
-from pagetide.operators.dimensions import (
-    PAGE_KEY,
-    PROJECT_KEY,
-    assign_surrogate_keys,
-    attach_page_id,
-    distinct_pages,
-    new_projects,
-    page_rows,
-)
+from pagetide.operators.constraints import Key, require_keys
+from pagetide.operators.dimensions import PAGE_KEY, PROJECT_KEY, assign_surrogate_keys, distinct_pages, with_stored_ids
 from pagetide.schemas import PAGE
-from pagetide.sources.scratch import materialized
+from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.table import TableSpec
 from pagetide.sources.warehouse import Warehouse
 
@@ -32,12 +24,12 @@ class HighestIds(NamedTuple):
 
 def require_dimension_keys(projects: DataFrame, pages: DataFrame) -> None:
     """Raise ``ConstraintError`` if either dimension repeats an id or a name."""
-    require_none(
+    require_keys(
         {
-            "primary key of projects": key_violations(projects, ["id"], primary=True),
-            "unique key of projects": key_violations(projects, PROJECT_KEY, primary=False),
-            "primary key of pages": key_violations(pages, ["id"], primary=True),
-            "unique key of pages": key_violations(pages, PAGE_KEY, primary=False),
+            "primary key of projects": Key(projects, ["id"], primary=True),
+            "unique key of projects": Key(projects, PROJECT_KEY, primary=False),
+            "primary key of pages": Key(pages, ["id"], primary=True),
+            "unique key of pages": Key(pages, PAGE_KEY, primary=False),
         }
     )
 
@@ -60,31 +52,42 @@ def highest_ids(warehouse: Warehouse, remember: bool = False) -> HighestIds:
     return highest
 
 
-def _add_members(warehouse: Warehouse, unknown: DataFrame, highest: HighestIds) -> DataFrame:
-    """Store the distinct ``unknown`` pages, after any new projects among them, and return them with their ids."""
-    stored_projects = warehouse.projects.read()
-    numbered = assign_surrogate_keys(unknown, PAGE, highest.page_id, "page_id")
-    with materialized(new_projects(stored_projects, unknown, highest.project_id)) as projects:
-        all_projects = stored_projects.unionByName(projects)
-        require_dimension_keys(all_projects, warehouse.pages.read().unionByName(page_rows(numbered, all_projects)))
+def _with_new_ids(unknown: DataFrame, highest: HighestIds, any_project: bool) -> DataFrame:
+    numbered = assign_surrogate_keys(unknown.drop("page_id"), PAGE, highest.page_id, "page_id")
+    if not any_project:
+        return numbered
+    projects = unknown.where("new_project").select("project").distinct()
+    numbered = numbered.join(assign_surrogate_keys(projects, ["project"], highest.project_id), "project", "left")
+    return numbered.withColumn("project_id", F.coalesce("project_id", "id")).drop("id")
+
+
+def _store_members(warehouse: Warehouse, added: DataFrame, any_project: bool) -> None:
+    """Only the new members are checked: their names are not stored, and their ids lie above all that ever were."""
+    projects = added.where("new_project").selectExpr("project_id AS id", "project AS project_name").distinct()
+    pages = added.selectExpr("page_id AS id", "project_id", "article AS page_name")
+    require_dimension_keys(projects, pages)
+    if any_project:
         warehouse.projects.append(projects)
-    warehouse.pages.append(page_rows(numbered, warehouse.projects.read()))
-    return numbered
+    warehouse.pages.append(pages)
 
 
 @contextmanager
 def registered(warehouse: Warehouse, rows: DataFrame) -> Iterator[DataFrame]:
-    """Give (project, article, page_id) for each page that ``rows`` names, creating the members that are missing.
+    """For each page that ``rows`` names, its ids and whether this run created the project and the page.
 
     Stored members keep their ids. If a run stops between the two dimensions, the next one adds what is missing.
-    The directory is cut down to the named pages first, so a small batch of known pages never shuffles it.
     """
-    with materialized(distinct_pages(rows)) as names:
-        with materialized(attach_page_id(names, warehouse.directory().join(names, PAGE, "left_semi"))) as pages:
-            unknown = pages.where(F.isnull("page_id")).select(*PAGE)
-            if not unknown.isEmpty():
-                pages = pages.dropna().unionByName(_add_members(warehouse, unknown, highest_ids(warehouse)))
-            yield pages
+    with ExitStack() as held:
+        names = held.enter_context(materialized(distinct_pages(rows)))
+        found = with_stored_ids(names, warehouse.pages.read(), warehouse.projects.read())
+        found = held.enter_context(materialized(found))
+        members = found.withColumns({"new_project": F.isnull("project_id"), "new_page": F.isnull("page_id")})
+        if newest := members.where("new_page").orderBy(F.desc("new_project")).first():
+            added = _with_new_ids(members.where("new_page"), highest_ids(warehouse), newest.new_project)
+            added = held.enter_context(materialized(added))
+            _store_members(warehouse, added, newest.new_project)
+            members = members.where(~F.col("new_page")).unionByName(added)
+        yield members
 
 
 def register_pages(warehouse: Warehouse, names: DataFrame, run_key: str = "latest") -> DataFrame:
@@ -94,10 +97,12 @@ def register_pages(warehouse: Warehouse, names: DataFrame, run_key: str = "lates
     """
     unnamed = names.where(F.isnull("project") | F.isnull("article"))
     warehouse.quarantine.write("names", run_key, unnamed.withColumn("problem", F.lit("null_name")))
-    before = highest_ids(warehouse)
-    is_new = {"new_project": F.col("project_id") > before.project_id, "new_page": F.col("page_id") > before.page_id}
-    wanted = distinct_pages(names)
-    with materialized(wanted.join(warehouse.directory(), PAGE, "left_anti")) as unknown:
-        if not unknown.isEmpty():
-            _add_members(warehouse, unknown, before)
-    return wanted.join(warehouse.directory(), PAGE).withColumns(is_new)
+    with registered(warehouse, names) as members:
+        return materialize(members)
+
+
+def register_page(warehouse: Warehouse, project: str, article: str) -> int:
+    """The id of one page, which is created, after its project, if it is new."""
+    name = warehouse.spark.range(1).select(F.lit(project), F.lit(article)).toDF(*PAGE)
+    with registered(warehouse, name) as members:
+        return members.first().page_id

@@ -67,7 +67,7 @@ def _load_summary(warehouse: Warehouse, slices: DataFrame, raw: DataFrame) -> Da
     """Per slice, the days that ``raw`` is about to load and the stored rows that they are about to replace."""
     wanted = attach_page_id(clipped(raw).select(*SLICE, "view_date").distinct(), warehouse.directory())
     with materialized(wanted) as days:
-        stored = warehouse.fact.read(warehouse.fact.months_of(days))
+        stored = warehouse.fact.read_parts(warehouse.fact.parts_of(days))
         copies = stored.groupBy(*PAGE_DAY).count().join(days, PAGE_DAY, "left_semi")
         counts = (
             days.join(copies, PAGE_DAY, "left")

@@ -56,7 +56,7 @@ def attach_page_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that lead to a named project, with their project and article."""
     star = Dataset(spark, data_dir).star()
-    return dimensions.in_named_projects(star.fact, materialize(star.directory)).select(*PAGE, *star.fact.columns)
+    return dimensions.name_facts(star.fact, materialize(star.directory.dropna(subset="project")), "inner")
 
 
 def filter_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def filter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     star = data.star()
     tracked = materialize(star.directory.join(dimensions.distinct_pages(data.table("tracked_pages")), PAGE))
-    return dimensions.in_named_projects(star.fact, tracked).select(*PAGE, *star.fact.columns)
+    return dimensions.name_facts(star.fact, tracked, "inner")
 
 
 def filter_date_range(

@@ -1,5 +1,6 @@
 """The few file operations the jobs need, on whichever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def count(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many entries of a folder have a name that matches the glob pattern."""
-    system, location = _locate(spark, folder)
-    return len(system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+    """How many paths below a folder match the glob pattern."""
+    system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return len(system.globStatus(location))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -5,12 +5,20 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.sources.files import OwnFolder
 
 
+@cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="pagetide-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -19,10 +27,7 @@ def scratch_root(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    folder = tempfile.mkdtemp(prefix="pagetide-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

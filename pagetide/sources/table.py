@@ -1,13 +1,14 @@
 """Catalog tables on Parquet that can be changed by key, repeatably.
 
-Parquet has no DELETE or MERGE, so a change rewrites the months that it touches and no others. Spark's overwrite
-is not atomic: the new content is therefore saved first, and if a run stops while overwriting, the next run
-finishes the overwrite from that copy. A table must have one writer at a time.
+Parquet has no DELETE or MERGE, so a change rewrites the *parts* that it touches and no others. A part is a month, or
+in a bucketed table the rows of a month whose key falls into one hash bucket. Spark's overwrite is not atomic: the new
+content is therefore saved first, and if a run stops while overwriting, the next run finishes the overwrite from that
+copy. A table must have one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -16,20 +17,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.functions.dates import month_start, within
+from pagetide.functions.dates import within
 from pagetide.operators.keyed import drop_matching_keys
 from pagetide.sources import files
 
-MONTH = "month_start"
-PENDING_MARKER = "_PENDING"
+MONTH, BUCKET = "month_start", "bucket"
+PENDING_MARKER, BUCKETS_MARKER = "_PENDING", "_BUCKETS"
+COPIES_PROPERTY = "pagetide.copies"
 
-Months = set[date | None]
+# A part is named by its partition values, such as "2024-01-01/3". The month of rows without a date is left empty.
+Parts = set[str]
 Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """``month_of`` is the date column whose month partitions the table; ``optional`` columns default to null."""
+    """``month_of`` is the date column whose month partitions the table, and ``bucket_by`` splits each month further.
+
+    ``optional`` columns default to null.
+    """
 
     layer: str
     name: str
@@ -37,6 +43,7 @@ class TableSpec:
     month_of: str | None = None
     sorted_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -58,66 +65,115 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _among(month: Column, months: Collection[date | None]) -> Column:
-    listed = month.isin(sorted({day.replace(day=1) for day in months if day}))
-    return listed | month.isNull() if None in months else listed
+def _stopped_overwrites(spark: SparkSession, copies: str) -> Iterator[tuple[str, list[str]]]:
+    """Each saved copy that is complete but was not published to the end, with the parts that it leaves empty."""
+    for copy in files.children(spark, copies):
+        marker = f"{copy}/{PENDING_MARKER}"
+        if files.exists(spark, marker) and (emptied := files.read_text(spark, marker)):
+            yield copy, json.loads(emptied)
+
+
+def require_whole(spark: SparkSession, name: str) -> None:
+    """Raise if the named table is half overwritten. Views and tables from elsewhere always pass."""
+    copies = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(COPIES_PROPERTY)
+    if copies and any(_stopped_overwrites(spark, copies)):
+        raise _half_overwritten(name)
+
+
+def _half_overwritten(name: str) -> RuntimeError:
+    return RuntimeError(f"{name} is half overwritten; wait for its job, or run that job again.")
+
+
+def _part_name(values: Iterable[str]) -> str:
+    """SQL for the name of the part whose partition values the expressions give."""
+    return f"array_join(array({', '.join(f'string({value})' for value in values)}), '/', '')"
+
+
+def _among(values: Iterable[str], parts: Parts) -> Column:
+    return F.expr(f"{_part_name(values)} IN ({', '.join(map(sql_string, sorted(parts)))})" if parts else "false")
+
+
+def _distinct_parts(rows: DataFrame, values: Iterable[str]) -> Parts:
+    return {part for (part,) in rows.selectExpr(_part_name(values)).distinct().collect()}
 
 
 class Table:
-    """One table of a warehouse. Without ``writer`` it can only be read."""
+    """One table of a warehouse. Without ``writer`` it can only be read.
+
+    ``buckets`` applies only to a table that is being created. It is kept with the files and never changes.
+    """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, layer: Layer, staging: Layer, writer: bool = True):
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, layer: Layer, staging: Layer, writer: bool = True, buckets: int = 1
+    ):
         """Register the table in the catalog unless it is there, adopting any files already in its folder."""
         self.spark, self.spec = spark, spec
         self.name, self.folder = f"{layer.name}.{spec.name}", f"{layer.folder}/{spec.name}"
         self.schema = StructType.fromDDL(spec.columns)
         self._staging, self._writer = staging, writer
         self._copies = f"{staging.folder}/pending/{spec.layer}.{spec.name}"
-        if spark.catalog.tableExists(self.name):
-            return
-        files.make_folder(spark, self.folder)
-        partitioning = f"PARTITIONED BY ({MONTH} date)" if spec.month_of else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {sql_string(self.folder)}"
-        )
+        self.buckets = self._settle_buckets(buckets) if spec.bucket_by else 1
+        self._partitioning = {MONTH: f"trunc({spec.month_of}, 'month')"} if spec.month_of else {}
+        if self.buckets > 1:
+            key = ", ".join(f"CAST({name} AS {self.schema[name].dataType.simpleString()})" for name in spec.bucket_by)
+            self._partitioning[BUCKET] = f"int(pmod(xxhash64({key}), {self.buckets}))"
+        if not spark.catalog.tableExists(self.name):
+            files.make_folder(spark, self.folder)
+            typed = ", ".join(f"{name} {'date' if name == MONTH else 'int'}" for name in self._partitioning)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.columns}) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') {typed and f'PARTITIONED BY ({typed})'} "
+                f"LOCATION {sql_string(self.folder)} TBLPROPERTIES ('{COPIES_PROPERTY}' = {sql_string(self._copies)})"
+            )
+        self._catch_up_with_storage()
+
+    def refresh(self) -> None:
+        """Make the catalog table show what is stored now, also to SQL that reads it by name."""
+        self._catch_up_with_storage()
+        self.spark.catalog.refreshTable(self.name)
 
     def read(self, months: Collection[date | None] | None = None) -> DataFrame:
         """All stored rows, or those of the months that hold the given days; ``None`` among them means no date."""
         if months is None:
-            return self._scan().drop(MONTH)
-        return self._scan().where(_among(F.col(MONTH), months)).drop(MONTH)
+            return self._scan(F.lit(True))
+        listed = F.col(MONTH).isin(sorted({day.replace(day=1) for day in months if day}))
+        return self._scan(listed | F.isnull(MONTH) if None in months else listed)
 
     def read_days(self, first: date | None, last: date | None) -> DataFrame:
         """The rows dated from ``first`` to ``last``, read from the months in that range only."""
-        months = within(MONTH, first and first.replace(day=1), last)
-        return self._scan().where(months & within(self.spec.month_of, first, last)).drop(MONTH)
+        return self._scan(within(MONTH, first and first.replace(day=1), last) & within(self.spec.month_of, first, last))
+
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the months that ``rows`` fall into."""
+        return self.read([month for (month,) in rows.selectExpr(self._partitioning[MONTH]).distinct().collect()])
+
+    def read_parts(self, parts: Parts | None) -> DataFrame:
+        """The rows of the given parts, or all rows for ``None``."""
+        return self.read() if parts is None else self._scan(_among(self._partitioning, parts))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the table's files. Rewriting a month removes its files and delivers all its rows again."""
+        """Follow the table's files. Rewriting a part removes its files and delivers all its rows again."""
         columns = self.spec.columns
         return files.stream_files(self.spark, self.folder, columns, files_per_batch, ignoreMissingFiles="true")
 
-    def months_of(self, rows: DataFrame) -> Months | None:
-        """The months that ``rows`` fall into, or ``None`` if the table is not partitioned."""
-        if not self.spec.month_of:
-            return None
-        return {month for (month,) in rows.select(month_start(self.spec.month_of)).distinct().collect()}
+    def parts_of(self, rows: DataFrame) -> Parts | None:
+        """The parts that ``rows`` fall into, or ``None`` if the table is not partitioned."""
+        return _distinct_parts(rows, self._partitioning.values()) if self._partitioning else None
 
-    def in_months(self, rows: DataFrame, months: Months) -> DataFrame:
-        return rows.where(_among(month_start(self.spec.month_of), months))
+    def in_parts(self, rows: DataFrame, parts: Parts) -> DataFrame:
+        return rows.where(_among(self._partitioning.values(), parts))
 
     def is_new(self) -> bool:
         """Whether nothing was ever written to the table."""
-        return not (self._stored_months() if self.spec.month_of else self._scan().inputFiles())
+        return not (self._stored_parts() if self._partitioning else self.read().inputFiles())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns by name and give them its types."""
-
-        def source(name: str) -> Column:
-            return F.lit(None) if name in self.spec.optional and name not in rows.columns else F.col(name)
-
-        return rows.select([source(field.name).cast(field.dataType).alias(field.name) for field in self.schema])
+        missing = set(self.spec.optional).difference(rows.columns)
+        return rows.selectExpr(*[
+            f"CAST({'NULL' if field.name in missing else field.name} AS {field.dataType.simpleString()}) {field.name}"
+            for field in self.schema
+        ])
 
     def append(self, rows: DataFrame) -> None:
         self._catch_up_with_storage()
@@ -125,12 +181,13 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all content. ``rows`` may be derived from the table itself."""
-        self.rewrite(self._stored_months() if self.spec.month_of else None, rows)
+        self.rewrite(self._stored_parts() if self._partitioning else None, rows)
 
     def replace(self, rows: DataFrame, keys: Sequence[str], run_key: str = "batch") -> None:
-        """Let ``rows`` take the place of all stored rows with their keys. The keys must include its date."""
-        if self.spec.month_of and self.spec.month_of not in keys:
-            raise ValueError(f"A key of {self.name} must include {self.spec.month_of}, or it could span months.")
+        """Let ``rows`` take the place of all stored rows with their keys. The keys must decide a row's part."""
+        if self._partitioning and not {self.spec.month_of, *self.spec.bucket_by} <= set(keys):
+            needed = ", ".join([self.spec.month_of, *self.spec.bucket_by])
+            raise ValueError(f"A key of {self.name} must include {needed}, or it could span parts.")
         if self.is_new():
             self._insert(rows, overwrite=False)
             return
@@ -140,48 +197,50 @@ class Table:
     def replace_scope(self, scope: DataFrame, rows: DataFrame) -> None:
         """Replace all stored rows that match a row of ``scope``, also where ``rows`` brings no successor.
 
-        A month in which nothing matches is only appended to, so a few late rows do not cost its rewrite.
+        A part in which nothing matches is only appended to, so a few late rows do not cost its rewrite.
         """
-        rows, months = self.conform(rows), self.months_of(scope)
-        stored = self._stored_months() & months if months else set()
-        spared = stored and stored - self.months_of(self._matching(scope, stored))
-        if spared:
-            self.append(self.in_months(rows, spared))
-            months -= spared
-            rows = self.in_months(rows, months)
-        if months is None or months:
-            self.rewrite(months, drop_matching_keys(self.read(months), scope).unionByName(rows))
+        rows, matched = self.conform(rows), None
+        if self._partitioning:
+            stored = self._stored_parts()
+            stored = stored and stored & self.parts_of(scope)
+            matched = stored and self._parts_matching(scope, stored)
+            self.append(rows.where(~_among(self._partitioning.values(), matched)))
+            rows = self.in_parts(rows, matched)
+        self._change(matched, lambda stored: drop_matching_keys(stored, scope).unionByName(rows))
 
     def merge(self, batch: DataFrame, change: Change) -> None:
-        """Rewrite the months that ``batch`` falls into as ``change(their stored rows)``."""
-        months = self.months_of(batch)
-        if months is None or months:
-            self.rewrite(months, change(self.read(months)))
-
-    def delete(self, keys: DataFrame, months: Months | None = None) -> None:
-        """Remove the rows that match a row of ``keys``, looking only in ``months`` if they are given."""
-        self.update(keys, lambda stored: drop_matching_keys(stored, keys), months)
-
-    def update(self, keys: DataFrame, change: Change, months: Months | None = None) -> None:
-        """Rewrite the months that hold a row matching ``keys`` as ``change(their stored rows)``."""
-        self.merge(self._matching(keys, months), change)
-
-    def rewrite(self, months: Months | None, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``months`` (of the table, if it is not partitioned)."""
-        at_risk = self._stored_months().intersection(months) if self.spec.month_of else not self.is_new()
-        if not at_risk:
+        """Rewrite the parts that ``batch`` falls into as ``change(their stored rows)``."""
+        self._change(self.parts_of(batch), change)
+
+    def delete(self, keys: DataFrame, parts: Parts | None = None) -> None:
+        """Remove the rows that match a row of ``keys``, looking only in ``parts`` if they are given."""
+        self.update(keys, lambda stored: drop_matching_keys(stored, keys), parts)
+
+    def update(self, keys: DataFrame, change: Change, parts: Parts | None = None) -> None:
+        """Rewrite the parts that hold a row matching ``keys`` as ``change(their stored rows)``."""
+        self._change(self._parts_matching(keys, parts) if self._partitioning else None, change)
+
+    def rewrite(self, parts: Parts | None, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``parts`` (of the table, if it is not partitioned).
+
+        Rows that fall into any other stored part are an error, because they would displace what it holds.
+        """
+        stored = self._stored_parts() if self._partitioning else set()
+        if not (stored & parts if self._partitioning else not self.is_new()):
             self._insert(rows, overwrite=False)
             return
         copy = files.OwnFolder(self.spark, self._copies, "copy")
         try:
             self.conform(rows).write.parquet(copy.path)
-            emptied = at_risk - self.months_of(self._read_folder(copy.path)) if self.spec.month_of else ()
+            filled = self.parts_of(self._read_folder(copy.path)) or set()
+            if strayed := (filled & stored).difference(parts or ()):
+                raise ValueError(f"Rows for {self.name} fall outside the parts being rewritten: {sorted(strayed)}")
         except Exception:
             copy.remove()
             raise
-        to_clear = [month and month.isoformat() for month in emptied]
-        files.write_text(self.spark, f"{copy.path}/{PENDING_MARKER}", json.dumps(to_clear))
-        self._publish(copy.path, to_clear)
+        emptied = sorted(stored.intersection(parts or ()) - filled)
+        files.write_text(self.spark, f"{copy.path}/{PENDING_MARKER}", json.dumps(emptied))
+        self._publish(copy.path, emptied)
         copy.remove()
 
     @contextmanager
@@ -198,59 +257,67 @@ class Table:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             folder.remove()
 
-    def _catch_up_with_storage(self) -> None:
-        """Take in what other processes left: months that the catalog lacks, and overwrites that were stopped."""
-        if self.spec.month_of and files.count(self.spark, self.folder, f"{MONTH}=*") > len(self._partitions()):
-            self.spark.catalog.recoverPartitions(self.name)
-        self._finish_stopped_overwrite()
-
-    def _scan(self) -> DataFrame:
-        self._catch_up_with_storage()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+    def _settle_buckets(self, wanted: int) -> int:
+        """The stored number of buckets. A folder that has months but names no number is not bucketed."""
+        marker = f"{self.folder}/{BUCKETS_MARKER}"
+        if files.exists(self.spark, marker):
+            return int(files.read_text(self.spark, marker))
+        if files.count(self.spark, self.folder, f"{MONTH}=*"):
+            return 1
+        files.write_text(self.spark, marker, str(wanted))
+        return wanted
 
-    def _matching(self, keys: DataFrame, months: Months | None) -> DataFrame:
-        """The stored keys that match, once per month. Copies of a key are folded before anything is shuffled."""
-        stored, day = self.read(months), self.spec.month_of
-        month = [month_start(day).alias(day)] if day and day not in keys.columns else []
-        return stored.select(*keys.columns, *month).distinct().join(keys, keys.columns, "left_semi")
+    def _catch_up_with_storage(self) -> None:
+        """Take in what other processes left: parts that the catalog lacks, and overwrites that were stopped."""
+        if self._partitioning:
+            folders = files.count(self.spark, self.folder, "/".join(f"{name}=*" for name in self._partitioning))
+            if folders and folders > len(self._partitions()):
+                self.spark.catalog.recoverPartitions(self.name)
+        for copy, emptied in _stopped_overwrites(self.spark, self._copies):
+            if not self._writer:
+                raise _half_overwritten(self.name)
+            self._publish(copy, emptied)
+
+    def _scan(self, condition: Column) -> DataFrame:
+        self.refresh()
+        return self.spark.table(self.name).where(condition).drop(MONTH, BUCKET)
+
+    def _change(self, parts: Parts | None, change: Change) -> None:
+        if parts is None or parts:
+            self.rewrite(parts, change(self.read_parts(parts)))
+
+    def _parts_matching(self, keys: DataFrame, parts: Parts | None) -> Parts:
+        """The parts that hold one of the keys. Copies of a key are folded before anything is shuffled."""
+        places = [f"{value} AS {name}" for name, value in self._partitioning.items()]
+        held = self.read_parts(parts).selectExpr(*keys.columns, *places).distinct()
+        return _distinct_parts(held.join(keys, keys.columns, "left_semi"), self._partitioning)
 
     def _read_folder(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 
     def _partitions(self) -> list[str]:
-        return [row[0].split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return [path for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
-    def _stored_months(self) -> Months:
+    def _stored_parts(self) -> Parts:
         self._catch_up_with_storage()
-        return {date.fromisoformat(value) if value[0].isdigit() else None for value in self._partitions()}
+        return {"/".join(re.findall(r"=([-0-9]*)", path)) for path in self._partitions()}
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if not self._writer:
             raise PermissionError(f"{self.name} was opened for reading only.")
-        rows, partition = self.conform(rows), []
-        if self.spec.month_of:
-            rows, partition = rows.withColumn(MONTH, month_start(self.spec.month_of)), [MONTH]
-        # Rebalancing merges small months into one task and splits a large one over many, so files have a sound size.
-        rows = rows.hint("rebalance", *partition)
+        rows = self.conform(rows).withColumns({name: F.expr(value) for name, value in self._partitioning.items()})
+        # Rebalancing merges small parts into one task and splits a large one over many, so files have a sound size.
+        rows = rows.hint("rebalance", *self._partitioning)
         if self.spec.sorted_by:
-            rows = rows.sortWithinPartitions(*partition, *self.spec.sorted_by)
+            rows = rows.sortWithinPartitions(*self._partitioning, *self.spec.sorted_by)
         rows.write.insertInto(self.name, overwrite)
 
-    def _publish(self, copy: str, to_clear: list[str | None]) -> None:
-        """Overwrite from a saved copy, clear the months that it leaves empty, and blank its marker."""
+    def _publish(self, copy: str, emptied: list[str]) -> None:
+        """Overwrite from a saved copy, clear the parts that it leaves empty, and blank its marker."""
         self._insert(self._read_folder(copy), overwrite=True)
         no_rows = f"SELECT {', '.join(['NULL'] * len(self.schema))} WHERE false"
-        for month in to_clear:
-            value = sql_string(month) if month else "NULL"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({MONTH} = {value}) {no_rows}")
+        for part in emptied:
+            values = [sql_string(value) if value else "NULL" for value in part.split("/")]
+            partition = ", ".join(f"{name} = {value}" for name, value in zip(self._partitioning, values))
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) {no_rows}")
         files.write_text(self.spark, f"{copy}/{PENDING_MARKER}", "")
-
-    def _finish_stopped_overwrite(self) -> None:
-        """A copy with text in its marker is complete, but was not published to the end."""
-        for copy in files.children(self.spark, self._copies):
-            marker = f"{copy}/{PENDING_MARKER}"
-            if files.exists(self.spark, marker) and (to_clear := files.read_text(self.spark, marker)):
-                if not self._writer:
-                    raise RuntimeError(f"{self.name} is half overwritten; wait for its job, or run that job again.")
-                self._publish(copy, json.loads(to_clear))

@@ -13,10 +13,14 @@ from pagetide.sources import files
 from pagetide.sources.scratch import scratch_folder
 from pagetide.sources.table import Layer, Table, TableSpec, plain_name, sql_string
 
+# Hash buckets per month of the tables that are changed by page: in a lasting warehouse, and in a trial run.
+BUCKETS, TRIAL_BUCKETS = 16, 4
 # Which slice and landing a fact row came from; null for rows that were restored from elsewhere.
 FACT_ORIGIN = ("interval_start", "landed_at")
 
-RAW_VIEWS = TableSpec("raw", "views", INPUT_TABLES["raw_views"], month_of="interval_start", sorted_by=(*PAGE, "ts"))
+RAW_VIEWS = TableSpec(
+    "raw", "views", INPUT_TABLES["raw_views"], month_of="interval_start", sorted_by=(*PAGE, "ts"), bucket_by=tuple(PAGE)
+)
 SLICE_RUNS = TableSpec("stg", "slice_runs", INPUT_TABLES["slice_runs"], month_of="interval_start")
 PROJECTS = TableSpec("ods", "projects", INPUT_TABLES["dim_project"])
 PAGES = TableSpec("ods", "pages", INPUT_TABLES["dim_page"], sorted_by=("project_id", "page_name"))
@@ -27,6 +31,7 @@ FACT = TableSpec(
     month_of="view_date",
     sorted_by=tuple(PAGE_DAY),
     optional=FACT_ORIGIN,
+    bucket_by=("page_id",),
 )
 COUNT_MART = TableSpec("dm", "count_mart", INPUT_TABLES["count_mart"], sorted_by=("event_date",))
 AVG_MART = TableSpec("dm", "avg_mart", INPUT_TABLES["avg_mart"], sorted_by=("event_date",))
@@ -54,11 +59,16 @@ class Warehouse:
     Each layer is a catalog schema, called ``<namespace>_<layer>`` if a namespace is given. Schemas and tables are
     registered on first use, so the root folder alone is enough to reopen a warehouse in a new session. Open it
     with ``read_only`` for reports that may run beside a job.
+
+    A change to one page rewrites one of a month's ``buckets``. Choose them so that a month of the fact fills each with
+    a few hundred megabytes; a table keeps the number that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "", read_only: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str = "", read_only: bool = False, buckets: int = BUCKETS
+    ):
         self.spark, self.namespace, self.read_only = spark, namespace and plain_name(namespace), read_only
-        self.root = files.qualified(spark, root)
+        self.root, self.buckets = files.qualified(spark, root), buckets
         if read_only and not files.exists(spark, self.root):
             raise FileNotFoundError(f"There is no warehouse at {self.root}.")
         self.quarantine = RunOutputs(spark, f"{self.root}/quarantine")
@@ -69,7 +79,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in shared scratch space that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid.uuid4().hex[:12]}", buckets=TRIAL_BUCKETS)
 
     def layer(self, name: str) -> Layer:
         if name not in self._layers:
@@ -84,7 +94,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         if spec not in self._tables:
             layer, staging = self.layer(spec.layer), self.layer("stg")
-            self._tables[spec] = Table(self.spark, spec, layer, staging, writer=not self.read_only)
+            self._tables[spec] = Table(self.spark, spec, layer, staging, not self.read_only, self.buckets)
         return self._tables[spec]
 
     @property

@@ -24,7 +24,12 @@ EVENT_STATE = {
 }
 
 CURRENT_EVENTS = TableSpec(
-    "stg", "current_events", "event_id bigint, event_date date, magnitude double", "event_date", ("event_date",)
+    "stg",
+    "current_events",
+    "event_id bigint, event_date date, magnitude double",
+    month_of="event_date",
+    sorted_by=("event_date",),
+    bucket_by=("event_date",),
 )
 REVISED_MART = TableSpec(
     "dm", "revised_mart", "event_date date, event_count bigint, avg_mag double", sorted_by=("event_date",)
@@ -56,7 +61,7 @@ def follow_revisions(
         places = changed.select("event_id", F.explode("days").alias("event_date"))
         current.replace_scope(places, changed.select("event_id", "newest.*"))
         days = places.select("event_date").distinct()
-        mart.replace_scope(days, daily_summary(current.read(current.months_of(days))).join(days, "event_date"))
+        mart.replace_scope(days, daily_summary(current.read_parts(current.parts_of(days))).join(days, "event_date"))
 
     version = F.struct("loaded_at", "event_date", "magnitude")
     newest = (

@@ -1,7 +1,7 @@
 """Page-view jobs that follow their input as it arrives.
 
-No row is ever too late, so what these jobs remember grows with history. It is kept in month-partitioned tables
-instead of a state store: a batch reads and rewrites only the months that it touches. Each table holds a maximum
+No row is ever too late, so what these jobs remember grows with history. It is kept in tables instead of a state
+store: a batch reads and rewrites only the months and page buckets that it touches. Each table holds a maximum
 per key, which is why order, batch sizes and repeated batches cannot change it.
 """
 
@@ -17,7 +17,7 @@ from pagetide.operators.ranking import rank_correlation
 from pagetide.operators.responses import TYPED_ITEMS, latest_answers, valid_only
 from pagetide.operators.tuning import spread
 from pagetide.operators.worklists import combine_progress, progress_board, slice_progress
-from pagetide.plans.ingest import vet_responses, land_answers, quarantine_responses
+from pagetide.plans.ingest import land_answers, quarantine_responses, vet_responses
 from pagetide.plans.load import checked_facts
 from pagetide.schemas import CHANNEL_COUNTS, NAME_PAIR, PAGE, PAGE_DAY, SLICE, SLICE_COLUMNS
 from pagetide.sources.scratch import materialized
@@ -34,6 +34,7 @@ LATEST_ANSWERS = TableSpec(
     "latest_answers",
     "project string, article string, interval_start date, " + ", ".join(f"{name} {ANSWER}" for name in CHANNEL_COUNTS),
     month_of="interval_start",
+    bucket_by=tuple(PAGE),
 )
 DAY_VALUES = TableSpec(
     "stg",
@@ -41,6 +42,7 @@ DAY_VALUES = TableSpec(
     "project string, article string, view_date date, landed_at timestamp_ntz, all_access_views bigint",
     month_of="view_date",
     sorted_by=(*PAGE, "view_date"),
+    bucket_by=tuple(PAGE),
 )
 MONTHLY_CORRELATIONS = TableSpec(
     "dm",
@@ -49,6 +51,7 @@ MONTHLY_CORRELATIONS = TableSpec(
     "period date, paired_days bigint, spearman_correlation double",
     month_of="period",
     sorted_by=tuple(NAME_PAIR),
+    bucket_by=("project_a", "page_a"),
 )
 SLICE_PROGRESS = TableSpec(
     "stg",
@@ -56,6 +59,7 @@ SLICE_PROGRESS = TableSpec(
     f"{SLICE_COLUMNS}, last_ingest {ATTEMPT}, last_landing {ATTEMPT}, last_load {ATTEMPT}, "
     "last_logged_at timestamp_ntz",
     month_of="interval_start",
+    bucket_by=tuple(PAGE),
 )
 PROGRESS_BOARD = TableSpec(
     "dm",
@@ -67,7 +71,7 @@ PROGRESS_BOARD = TableSpec(
 
 
 def _stored_for(table: Table, batch: DataFrame) -> DataFrame:
-    return table.read(table.months_of(batch))
+    return table.read_parts(table.parts_of(batch))
 
 
 def follow_responses(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -129,7 +133,7 @@ def follow_correlations(
     def handle(days: DataFrame) -> None:
         values.merge(days, lambda stored: greatest_per_key(stored.unionByName(days), [*PAGE, "view_date"], VALUE_ORDER))
         with materialized(_affected_months(requests.select(*NAME_PAIR), days)) as affected:
-            report.replace(_monthly_correlations(affected, _stored_for(values, days)), [*NAME_PAIR, "period"])
+            report.replace(_monthly_correlations(affected, values.read_months_of(days)), [*NAME_PAIR, "period"])
 
     return for_each_batch(warehouse, "correlations", raw, handle, every, lambda batch: winning_days(batch, VALUE_ORDER))
 
@@ -140,6 +144,6 @@ def follow_run_log(warehouse: Warehouse, runs: DataFrame, every: str | None = No
 
     def handle(slices: DataFrame) -> None:
         progress.merge(slices, lambda stored: combine_progress(stored.unionByName(slices)))
-        board.replace(progress_board(_stored_for(progress, slices)), ["interval_start"])
+        board.replace(progress_board(progress.read_months_of(slices)), ["interval_start"])
 
     return for_each_batch(warehouse, "progress", runs, handle, every, slice_progress)

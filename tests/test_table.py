@@ -1,30 +1,27 @@
-import uuid
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagetide.sources import files
 from pagetide.sources.table import TableSpec
 from pagetide.sources.warehouse import Warehouse
-from tests.support import FEB, JAN, MAR, bag, final_plan, frame, stopped_at
+from tests.support import FEB, JAN, MAR, bag, final_plan, frame, reopened, stopped_at
 
 COLUMNS = "day date, name string, value bigint"
 MONTHLY, FLAT = TableSpec("ods", "monthly", COLUMNS, "day", ("name",)), TableSpec("ods", "flat", COLUMNS)
+BUCKETED = TableSpec("ods", "bucketed", COLUMNS, "day", ("name",), bucket_by=("name",))
 ROWS = [(JAN, "007", 1), (JAN, "007", 1), (JAN, "b", 2), (FEB, "007", 3), (None, "007", 4)]
 
 
-@pytest.fixture(params=[MONTHLY, FLAT], ids=lambda spec: spec.name)
+@pytest.fixture(params=[MONTHLY, FLAT, BUCKETED], ids=lambda spec: spec.name)
 def table(request, spark, warehouse):
     stored = warehouse.table(request.param)
     stored.append(frame(spark, COLUMNS, ROWS).select("value", "name", "day"))
     return stored
 
 
-def reopened(warehouse, **options) -> Warehouse:
-    """The same folder under new catalog names, as a session with an empty catalog would see it."""
-    return Warehouse(warehouse.spark, warehouse.root, f"again_{uuid.uuid4().hex}", **options)
-
-
 def test_replace_swaps_all_copies_of_a_key_and_is_repeatable(spark, table):
     batch = [(JAN, "007", 10), (FEB, "b", 20), (MAR, "c", 30)]
     for _ in range(2):
@@ -33,7 +30,7 @@ def test_replace_swaps_all_copies_of_a_key_and_is_repeatable(spark, table):
 
 
 def test_an_empty_batch_changes_nothing(spark, table):
-    table.replace(frame(spark, COLUMNS, []), ["day"])
+    table.replace(frame(spark, COLUMNS, []), ["day", "name"])
     assert bag(table.read()) == bag(ROWS)
 
 
@@ -95,6 +92,30 @@ class TestMonths:
         assert bag(table.read([date(2024, 2, 9), None])) == bag(ROWS[3:])
 
 
+@pytest.mark.parametrize("table", [BUCKETED], indirect=True)
+class TestBuckets:
+    def test_a_table_keeps_the_buckets_it_was_created_with(self, spark, warehouse, table):
+        again = reopened(warehouse, buckets=7).table(BUCKETED)
+        again.replace(frame(spark, COLUMNS, ROWS[:1]), ["day", "name"])
+        assert again.buckets == table.buckets and bag(again.read()) == bag(ROWS[1:])
+
+    def test_a_key_must_decide_the_bucket(self, spark, table):
+        with pytest.raises(ValueError, match="must include day, name"):
+            table.replace(frame(spark, COLUMNS, ROWS), ["day"])
+
+    def test_a_change_cannot_spill_into_a_part_that_it_did_not_read(self, spark, table):
+        with pytest.raises(ValueError, match="outside the parts"):
+            table.merge(frame(spark, COLUMNS, ROWS[:1]), lambda rows: rows.withColumn("day", F.lit(FEB)))
+        assert bag(table.read()) == bag(ROWS)
+
+
+def test_months_that_were_written_without_buckets_stay_usable(spark, warehouse):
+    warehouse.table(MONTHLY).append(frame(spark, COLUMNS, ROWS))
+    table = reopened(warehouse).table(replace(MONTHLY, bucket_by=("name",)))
+    table.replace(frame(spark, COLUMNS, ROWS[:1]), ["day", "name"])
+    assert bag(table.read()) == bag(ROWS[1:])
+
+
 def test_a_reader_neither_writes_nor_creates_a_warehouse(spark, warehouse):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, f"{warehouse.root}/misspelt", read_only=True)
@@ -116,7 +137,7 @@ def test_a_run_key_cannot_point_outside_its_folder(spark, warehouse):
 
 
 def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path):
-    table = Warehouse(spark, str(tmp_path / "team's data"), "spaced").table(MONTHLY)
+    table = Warehouse(spark, str(tmp_path / "team's data"), "spaced").table(BUCKETED)
     table.append(frame(spark, COLUMNS, ROWS))
     table.replace(frame(spark, COLUMNS, ROWS[:1]), ["day", "name"])
     assert bag(table.read()) == bag(ROWS[1:])
