@@ -28,3 +28,8 @@ def pageviews_url(service_url: str = DEFAULT_SERVICE_URL) -> Column:
         format_interval_key("interval_start"),
         format_interval_key("interval_end"),
     )
+
+
+def url_path(url: Column | str) -> Column:
+    """What follows ``per-article/`` in such a URL: its last seven segments."""
+    return F.substring_index(url, "/", -7)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.dates import parse_compact_timestamp
 from pagetide.functions.numbers import parse_count, total_views
-from pagetide.operators.tuning import evaluate_once
+from pagetide.operators.tuning import evaluate_once, let
 from pagetide.schemas import CHANNEL_COUNTS, CHANNELS, COUNTS, SLICE
 
 # Both fields are read as text, so that one unreadable value is noticed instead of turning into a null.
@@ -16,30 +16,27 @@ TYPED_ITEMS = "array<struct<ts: timestamp_ntz, views: bigint>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rest"}
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _read_body(items_type: str) -> Column:
     """The body as a struct with ``items`` of the given type; null unless it is exactly one object that fits.
 
-    Spark's parser stops after the first JSON value. Nesting the body in an outer document makes it look at what
-    follows too, so trailing text and concatenated documents are caught.
+    Spark's parser stops after the first JSON value. Making the body the first element of a list has it look at what
+    follows too. The second element holds a hash of the body, so no body can end the list itself and pass.
     """
-    nested = F.concat(F.lit('{"documents":['), F.col("body"), F.lit('],"closed":true}'))
-    schema = f"documents array<struct<items: {items_type}>>, closed boolean, rest string"
+    seal = F.xxhash64("body").cast("string")
+    nested = F.concat(F.lit('{"documents":['), F.col("body"), F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    schema = f"documents array<struct<items: {items_type}, seal: string>>, rest string"
 
     def only_document(outer: Column) -> Column:
-        return F.when(outer.rest.isNull() & outer.closed & (F.size(outer.documents) == 1), F.get(outer.documents, 0))
+        sealed = (F.size(outer.documents) == 2) & (F.get(outer.documents, 1).seal == seal)
+        return F.when(outer.rest.isNull() & sealed, F.get(outer.documents, 0))
 
-    return _let(F.from_json(nested, schema, STRICT_JSON), only_document)
+    return let(F.from_json(nested, schema, STRICT_JSON), only_document)
 
 
 def typed_item(item: Column) -> Column:
     """An item's text fields as (ts, views), or null if either cannot be read. Views may be absent."""
     typed = F.struct(parse_compact_timestamp(item.timestamp).alias("ts"), parse_count(item.views).alias("views"))
-    return _let(typed, lambda read: F.when(read.ts.isNotNull() & (read.views.isNotNull() | item.views.isNull()), read))
+    return let(typed, lambda read: F.when(read.ts.isNotNull() & (read.views.isNotNull() | item.views.isNull()), read))
 
 
 def _vet(document: Column) -> Column:
@@ -60,7 +57,7 @@ def _vet(document: Column) -> Column:
         )
         return F.struct(problem.alias("problem"), items.alias("items"))
 
-    return _let(F.transform(document["items"], typed_item), verdict)
+    return let(F.transform(document["items"], typed_item), verdict)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -70,7 +67,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     (not one complete JSON object), ``no_items`` (no array of items) or ``bad_item`` (an item without a real
     timestamp, or with views that are present but no 64-bit integer).
     """
-    vetted = evaluate_once(responses, "verdict", _let(_read_body(ITEMS), _vet))
+    vetted = evaluate_once(responses, "verdict", let(_read_body(ITEMS), _vet))
     items = F.when(F.isnull("verdict.problem"), F.col("verdict.items"))
     return vetted.withColumns({"problem": F.col("verdict.problem"), "items": items}).drop("verdict")
 

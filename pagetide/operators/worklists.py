@@ -53,6 +53,15 @@ def build_requests(slices: DataFrame, service_url: str = DEFAULT_SERVICE_URL) ->
     return per_channel.withColumn("url", pageviews_url(service_url))
 
 
+def open_requests(requests: DataFrame, vetted: DataFrame) -> DataFrame:
+    """The requests that have no valid response and attempts left, with the ``attempts`` made so far."""
+    history = vetted.groupBy(*SLICE, "channel").agg(
+        F.count_distinct("response_id").alias("attempts"), F.bool_or(F.isnull("problem")).alias("answered")
+    )
+    known = requests.join(history, [*SLICE, "channel"], "left").fillna({"attempts": 0, "answered": False})
+    return known.where(~F.col("answered") & (F.col("attempts") < MAX_ATTEMPTS)).drop("answered")
+
+
 def requests_to_retry(parsed: DataFrame) -> DataFrame:
     """The channels of known slices that have no valid response, and when each may be asked again.
 

@@ -1,13 +1,16 @@
 """From the view service to the raw layer."""
 
-from datetime import date
+import math
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.dates import timestamp_literal
 from pagetide.functions.urls import DEFAULT_SERVICE_URL
-from pagetide.operators.keyed import drop_matching_keys
 from pagetide.operators.landings import Intervals, in_intervals, latest_landings
+from pagetide.operators.objects import newest_objects, object_rows, vet_objects
 from pagetide.operators.responses import (
     align_channels,
     channel_items,
@@ -18,14 +21,15 @@ from pagetide.operators.responses import (
     parse_responses,
     valid_only,
 )
-from pagetide.operators.worklists import backfill_slices, build_requests
+from pagetide.operators.tuning import spread
+from pagetide.operators.worklists import backfill_slices, build_requests, open_requests
 from pagetide.schemas import INPUT_TABLES, PAGE, SLICE
-from pagetide.sources.archives import Archive
 from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.table import TableSpec
-from pagetide.sources.view_service import ViewService
+from pagetide.sources.view_service import RecordedService, ViewService
 from pagetide.sources.warehouse import Warehouse
 
+REQUESTS_PER_WAVE, TURNS = 50_000, 2**40
 VETTED_RESPONSES = f"{INPUT_TABLES['api_responses']}, problem string"
 RESPONSES = TableSpec("raw", "responses", VETTED_RESPONSES, month_of="interval_start", sorted_by=tuple(PAGE))
 REJECTED_RESPONSES = TableSpec("stg", "rejected_responses", VETTED_RESPONSES, month_of="interval_start")
@@ -35,18 +39,32 @@ def fetch_missing(
     warehouse: Warehouse,
     tracked: DataFrame,
     run_date: date,
-    service: ViewService,
+    service: ViewService | RecordedService,
     service_url: str = DEFAULT_SERVICE_URL,
+    refetch: Collection[date] = (),
+    stale_before: datetime | None = None,
+    wave_size: int = REQUESTS_PER_WAVE,
 ) -> None:
     """Ask for every completed month, page and channel that has no valid stored response, and store each answer.
 
-    Answers are written out before anything else reads them, so a lost executor repeats only its running requests.
+    A request gets four attempts over all runs. Requests go out in waves of about ``wave_size``, each stored before
+    the next starts, so a stopped run or a lost executor repeats one wave at most.
+
+    To pick up revised counts or try exhausted requests again, name their intervals in ``refetch``. What was fetched for
+    them before ``stale_before``, by default now, then no longer counts. Pass the same time to resume such a run.
     """
     responses = warehouse.table(RESPONSES)
-    requests = build_requests(backfill_slices(tracked, run_date), service_url)
-    answered = valid_only(responses.read()).select(*SLICE, "channel").distinct()
-    with materialized(service.fetch(drop_matching_keys(requests, answered))) as answers:
-        responses.append(parse_responses(answers))
+    stale = F.col("fetched_at") < timestamp_literal(stale_before or datetime.now(UTC))
+    current = responses.read().where(~(stale & F.col("interval_start").isin(list(refetch))))
+    requests = open_requests(build_requests(backfill_slices(tracked, run_date), service_url), current)
+    # Sorting by a hash lets each wave skip the files and row groups of the others.
+    turn = F.pmod(F.xxhash64("url"), F.lit(TURNS)).alias("turn")
+    with materialized(requests.select("*", turn).sortWithinPartitions("turn")) as due:
+        waves = math.ceil(due.count() / wave_size)
+        for wave in range(waves):
+            in_wave = F.col("turn").between(TURNS * wave // waves, TURNS * (wave + 1) // waves - 1)
+            with materialized(service.fetch(due.where(in_wave))) as answers:
+                responses.append(parse_responses(spread(answers, "response_id")))
 
 
 def vet_responses(responses: DataFrame) -> DataFrame:
@@ -92,16 +110,35 @@ def unpack_documents(warehouse: Warehouse, documents: DataFrame, run_key: str =
     return explode_items(vetted)
 
 
+def _land_unless_older(warehouse: Warehouse, landings: DataFrame, rows: DataFrame) -> None:
+    """Let ``rows`` replace the slices of ``landings``, except those of which a newer landing is stored."""
+    stored = warehouse.raw.read_parts(warehouse.raw.parts_of(landings))
+    stored = stored.groupBy(*SLICE).agg(F.max("landed_at").alias("stored_at"))
+    fresh = landings.join(stored, SLICE, "left").where("stored_at IS NULL OR stored_at <= landed_at")
+    with materialized(fresh.select(*SLICE)) as slices:
+        warehouse.raw.replace_scope(slices, rows.join(slices, SLICE, "left_semi"))
+
+
 def publish_landings(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Store the latest landing of each slice in ``raw`` in place of whatever the raw layer held for that slice."""
-    warehouse.raw.replace(latest_landings(raw), SLICE)
+    """Store the latest landing of each slice in ``raw``, unless the raw layer holds a newer one."""
+    with materialized(latest_landings(raw)) as rows:
+        _land_unless_older(warehouse, rows.select(*SLICE, "landed_at").distinct(), rows)
 
 
 def read_slices(warehouse: Warehouse, slices: DataFrame) -> DataFrame:
-    """The raw layer's rows of the given slices, read from their months only."""
-    return warehouse.raw.read(warehouse.raw.months_of(slices)).join(slices, SLICE, "left_semi")
+    """The raw layer's rows of the given slices, read from their parts only."""
+    return warehouse.raw.read_parts(warehouse.raw.parts_of(slices)).join(slices, SLICE, "left_semi")
 
 
-def import_raw_objects(warehouse: Warehouse, archive: Archive, escaped: bool = False) -> None:
-    """Take over an archive of one Parquet object per page and month, rewriting it as the raw layer's large files."""
-    warehouse.raw.replace(archive.raw_objects(warehouse.spark, escaped), SLICE)
+def import_raw_objects(warehouse: Warehouse, objects: DataFrame, prefix: str = "", escaped: bool = False) -> None:
+    """Take over the objects below ``prefix``, one per page and month, rewriting them as the raw layer's large files.
+
+    ``objects`` is a table of objects or a folder read with ``Archive.objects``. A slice gets its newest readable
+    version, even an empty one, unless the raw layer holds a newer landing. Versions with a problem are quarantined as
+    ``objects``.
+    """
+    with materialized(vet_objects(objects, prefix, escaped)) as vetted:
+        rejected = vetted.where(F.isnotnull("problem")).select("object_id", "object_key", "modified_at", "problem")
+        warehouse.quarantine.write("objects", "latest", rejected)
+        with materialized(newest_objects(vetted)) as newest:
+            _land_unless_older(warehouse, newest, object_rows(newest))

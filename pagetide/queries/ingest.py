@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from pagetide.functions.dates import timestamp_literal
 from pagetide.operators import worklists
 from pagetide.operators.responses import parse_responses
-from pagetide.plans.ingest import ingest_responses, publish_landings, read_slices, unpack_documents
+from pagetide.plans import ingest
 from pagetide.schemas import COUNTS, PAGE, SLICE
 from pagetide.sources.dataset import Dataset
+from pagetide.sources.view_service import RecordedService
 from pagetide.sources.warehouse import Warehouse
 
 RUN_DATE = date(2026, 7, 15)
 RUN_INTERVAL = (date(2026, 6, 1), date(2026, 7, 1))
 SECOND_PUBLICATION = datetime(2026, 4, 2)
+OBJECT_PREFIX = "raw/metrics.example.org/"
 
 
 def backfill_slices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, grain: str = "month") -> DataFrame:
@@ -29,6 +31,15 @@ def build_requests(spark: SparkSession, data_dir: str, interval: tuple[date, dat
     return worklists.build_requests(slices).select(*PAGE, "channel", "url")
 
 
+def fetch_pageviews(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Per request that a backfill got answers to from the recorded service, their number and whether one is valid."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    service = RecordedService(data.table("service_answers"))
+    ingest.fetch_missing(warehouse, data.table("tracked_pages"), run_date, service)
+    stored = warehouse.table(ingest.RESPONSES).read().groupBy(*SLICE, "interval_end", "channel")
+    return stored.agg(F.count("*").alias("attempts"), F.bool_or(F.isnull("problem")).alias("answered"))
+
+
 def requests_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that still lack a valid answer, and when each may be tried again."""
     return worklists.requests_to_retry(parse_responses(Dataset(spark, data_dir).responses()))
@@ -41,13 +52,13 @@ def pending_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed daily items of every valid response document, superseded ones included."""
-    return unpack_documents(Warehouse.temporary(spark), Dataset(spark, data_dir).responses())
+    return ingest.unpack_documents(Warehouse.temporary(spark), Dataset(spark, data_dir).responses())
 
 
 def ingest_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer after landing the responses: three channels aligned by day and totalled."""
     warehouse = Warehouse.temporary(spark)
-    ingest_responses(warehouse, Dataset(spark, data_dir).responses())
+    ingest.ingest_responses(warehouse, Dataset(spark, data_dir).responses())
     return warehouse.raw.read().select(*SLICE, "ts", *COUNTS)
 
 
@@ -55,6 +66,13 @@ def raw_slice_overwrite(spark: SparkSession, data_dir: str, second_run: datetime
     """The raw layer after publishing the landings in two runs, of which the second replaces only its own slices."""
     warehouse, raw = Warehouse.temporary(spark), Dataset(spark, data_dir).table("raw_views")
     early = F.col("landed_at") < timestamp_literal(second_run)
-    publish_landings(warehouse, raw.where(early))
-    publish_landings(warehouse, raw.where(~early))
-    return read_slices(warehouse, raw.select(*SLICE).distinct())
+    ingest.publish_landings(warehouse, raw.where(early))
+    ingest.publish_landings(warehouse, raw.where(~early))
+    return ingest.read_slices(warehouse, raw.select(*SLICE).distinct())
+
+
+def import_raw_objects(spark: SparkSession, data_dir: str, prefix: str = OBJECT_PREFIX) -> DataFrame:
+    """The raw layer after taking over one source's objects from the bucket of an older raw layer."""
+    warehouse = Warehouse.temporary(spark)
+    ingest.import_raw_objects(warehouse, Dataset(spark, data_dir).table("raw_objects"), prefix)
+    return warehouse.raw.read()

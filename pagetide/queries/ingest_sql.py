@@ -53,3 +53,37 @@ FROM items JOIN responses USING (response_id) WHERE outcome = 'ok'
 LANDED_RESPONSES = f"WITH {RESPONSES} SELECT * EXCLUDE (interval_end) FROM landed"
 
 PUBLISHED_LANDINGS = f"WITH {LATEST_LANDINGS} SELECT * EXCLUDE (view_date) FROM latest"
+
+REPLAYED_REQUESTS = f"""
+WITH requests AS (
+    SELECT *, concat_ws('/', url_encode(replace(project, ' ', '_')), channel, 'all-agents',
+                        url_encode(replace(article, ' ', '_')), 'daily',
+                        strftime(interval_start, '%Y%m%d'), strftime(interval_end, '%Y%m%d')) AS url_path
+    FROM ({BACKFILL_SLICES}), unnest(['desktop', 'mobile-web', 'mobile-app']) channels(channel)
+), given AS (
+    FROM service_answers
+    WINDOW earlier AS (PARTITION BY url_path ORDER BY answer_id ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+    QUALIFY count(*) OVER earlier < 4
+        AND count(*) FILTER (http_status < 500 AND http_status NOT IN (408, 429)) OVER earlier = 0
+), api_responses AS (
+    SELECT *, answer_id AS response_id, answer_id AS fetched_at FROM requests JOIN given USING (url_path)
+), {RESPONSES}
+SELECT project, article, interval_start, interval_end, channel, count(*) AS attempts,
+       bool_or(outcome IN ('ok', 'empty')) AS answered
+FROM responses GROUP BY ALL
+"""
+
+IMPORTED_OBJECTS = """
+WITH named AS (
+    SELECT *, string_split(object_key, '/') AS parts, parts[3] AS project, array_to_string(parts[4:-3], '/') AS article,
+           try_strptime(parts[-2], '%Y%m%d')::DATE AS interval_start
+    FROM raw_objects WHERE starts_with(object_key, 'raw/metrics.example.org/') AND records IS NOT NULL
+), newest AS (
+    FROM named WHERE article != '' AND day(interval_start) = 1 AND parts[-1] LIKE parts[-2] || '%.parquet'
+    QUALIFY row_number() OVER (
+        PARTITION BY project, article, interval_start ORDER BY modified_at DESC, object_id DESC) = 1
+)
+SELECT project, article, interval_start, (interval_start + INTERVAL 1 MONTH)::DATE AS interval_end,
+       unnest(records, recursive := true), modified_at AS landed_at
+FROM newest
+"""

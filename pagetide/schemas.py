@@ -17,6 +17,7 @@ COUNTS = [*CHANNEL_COUNTS, "all_access_views"]
 
 COUNT_COLUMNS = ", ".join(f"{name} bigint" for name in COUNTS)
 SLICE_COLUMNS = "project string, article string, interval_start date, interval_end date"
+OBJECT_RECORDS = f"array<struct<ts timestamp_ntz, {COUNT_COLUMNS}>>"
 
 INPUT_TABLES = {
     "tracked_pages": "project string, article string, start_date date",
@@ -40,4 +41,6 @@ INPUT_TABLES = {
     "quake_events": "event_id bigint, event_time string, mag string, loaded_at timestamp_ntz",
     "count_mart": "event_date date, event_count bigint",
     "avg_mart": "event_date date, avg_mag double",
+    "service_answers": "answer_id bigint, url_path string, http_status int, body string",
+    "raw_objects": f"object_id bigint, object_key string, modified_at timestamp_ntz, records {OBJECT_RECORDS}",
 }

@@ -4,13 +4,10 @@ Tasks do the listing as well as the reading. Spark's own file sources would hold
 process, and they silently skip empty files and any name that starts with a period or an underscore.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 from itertools import batched
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -18,87 +15,82 @@ from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.schemas import COUNT_COLUMNS, COUNTS, SLICE
+from pagetide.schemas import COUNTS, OBJECT_RECORDS
 from pagetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Below the archive's root: <project>/<article>/<yyyyMMdd>/<file>.parquet. An article may hold slashes itself.
-OBJECT_PATH = re.compile(r"(?P<project>[^/]+)/(?P<article>.+)/(?P<start>[0-9]{8})/[^/]+\.parquet", re.DOTALL)
 OBJECT_SCHEMA = pa.schema([("timestamp", pa.timestamp("us")), *[(name, pa.int64()) for name in COUNTS]])
-ENTRY_SCHEMA = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "changed_at": pa.timestamp("us")})
+RECORDS = pa.list_(pa.struct(zip(["ts", *COUNTS], OBJECT_SCHEMA.types)))
 FILES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder in a PyArrow file system. Build ``store`` yourself if it needs an endpoint or credentials."""
+    """A folder in a PyArrow file system. Build ``store`` yourself if it needs an endpoint or credentials.
+
+    One task lists one folder. Where a single folder holds too many files for that, pass a *manifest* such as the
+    store's inventory: a table whose ``path`` names files, or with a final slash folders, relative to the root.
+    """
 
     store: FileSystem
     root: str
 
     @classmethod
     def at(cls, location: str) -> "Archive":
-        """The archive at a URI or an absolute path."""
-        return cls(*FileSystem.from_uri(location))
+        """The archive at a URI or an absolute path that every executor can reach."""
+        store, root = FileSystem.from_uri(location)
+        return cls(store, root.rstrip("/"))
 
-    def _expand(self, entries: DataFrame, read: Callable[[dict], pa.Table], schema: str) -> DataFrame:
+    def _expand(self, entries: DataFrame, read: Callable[[str], pa.Table], schema: str) -> DataFrame:
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for some in batched(batch.to_pylist(), FILES_PER_BATCH):
-                    yield from pa.concat_tables(map(read, some)).combine_chunks().to_batches()
+                for paths in batched(batch["path"].to_pylist(), FILES_PER_BATCH):
+                    yield from pa.concat_tables(map(read, paths)).combine_chunks().to_batches()
 
         tasks = entries.sparkSession.sparkContext.defaultParallelism
         return entries.repartition(tasks, "path").mapInArrow(expand, schema)
 
-    def _contents(self, entry: dict, recursive: bool) -> pa.Table:
-        if entry["is_file"]:
-            return pa.Table.from_pylist([entry], ENTRY_SCHEMA)
-        found = self.store.get_file_info(FileSelector(entry["path"], recursive=recursive))
-        rows = [{"path": info.path, "is_file": info.is_file, "changed_at": info.mtime} for info in found]
-        return pa.Table.from_pylist(rows, ENTRY_SCHEMA)
+    def _contents(self, path: str, recursive: bool) -> pa.Table:
+        if not path.endswith("/"):
+            return pa.table({"path": [path]})
+        found = self.store.get_file_info(FileSelector(path[:-1], recursive=recursive))
+        return pa.table({"path": pa.array([info.path + "/" * (not info.is_file) for info in found], pa.string())})
 
-    def files(self, spark: SparkSession, levels: int) -> DataFrame:
-        """Every file's ``path`` and ``changed_at``. Work is spread anew at each of the top ``levels`` of folders."""
-        entries = spark.range(1).select(F.lit(self.root).alias("path"), F.lit(False).alias("is_file"))
+    def files(self, spark: SparkSession, levels: int, manifest: DataFrame | None = None) -> DataFrame:
+        """Every file's ``path``. Work is spread anew at each of the top ``levels`` of folders."""
+        entries = manifest or spark.range(1).select(F.lit("").alias("path"))
+        entries = entries.select(F.concat(F.lit(f"{self.root}/"), "path").alias("path")).dropna()
         for level in range(1, levels + 1):
-            contents = partial(self._contents, recursive=level == levels)
-            entries = self._expand(entries, contents, "path string, is_file boolean, changed_at timestamp_ntz")
-        return entries.where("is_file")
+            entries = self._expand(entries, partial(self._contents, recursive=level == levels), "path string")
+        return entries.where(~F.col("path").endswith("/"))
 
-    def _read_document(self, entry: dict) -> pa.Table:
-        with self.store.open_input_stream(entry["path"]) as source:
-            return pa.table({"path": [entry["path"]], "body": [source.read().decode(errors="replace")]})
+    def _read_document(self, path: str) -> pa.Table:
+        with self.store.open_input_stream(path) as source:
+            return pa.table({"path": [path], "body": [source.read().decode(errors="replace")]})
 
-    def documents(self, spark: SparkSession) -> DataFrame:
+    def documents(self, spark: SparkSession, manifest: DataFrame | None = None) -> DataFrame:
         """Each file as one successful response.
 
         A file called ``<number>.json`` keeps that number as its ``response_id``; any other gets a hash of its path.
         """
-        documents = self._expand(self.files(spark, levels=2), self._read_document, "path string, body string")
+        documents = self._expand(self.files(spark, 2, manifest), self._read_document, "path string, body string")
         number = F.regexp_extract("path", r"/(-?[0-9]+)\.json\z", 1).try_cast("bigint")
         return documents.withColumns({"response_id": F.coalesce(number, F.xxhash64("path")), "http_status": F.lit(200)})
 
-    def _read_object(self, entry: dict, escaped: bool) -> pa.Table:
-        parts = OBJECT_PATH.fullmatch(entry["path"].removeprefix(self.root).lstrip("/"))
-        if not parts:
-            raise ValueError(f"The path {entry['path']} does not name a project, an article and a start date.")
-        with self.store.open_input_file(entry["path"]) as source:
-            rows = ParquetFile(source).read(OBJECT_SCHEMA.names, use_threads=False).cast(OBJECT_SCHEMA)
-        names = {name: unquote(parts[name]) if escaped else parts[name] for name in ("project", "article")}
-        identity = names | {"interval_start": date.fromisoformat(parts["start"]), "landed_at": entry["changed_at"]}
-        for name, value in identity.items():
-            rows = rows.append_column(name, pa.repeat(value, len(rows)))
-        return rows
-
-    def raw_objects(self, spark: SparkSession, escaped: bool = False) -> DataFrame:
-        """Raw-layer rows from one object per page and month, identified by its path and dated by its last change.
-
-        Set ``escaped`` if names are percent-encoded in the paths.
-        """
-        objects = self.files(spark, levels=3).where(F.col("path").endswith(".parquet"))
-        identity = "project string, article string, interval_start date, landed_at timestamp_ntz"
-        schema = f"timestamp timestamp_ntz, {COUNT_COLUMNS}, {identity}"
-        rows = self._expand(objects, partial(self._read_object, escaped=escaped), schema)
-        interval_end = F.add_months("interval_start", 1).alias("interval_end")
-        return rows.select(*SLICE, interval_end, F.col("timestamp").alias("ts"), *COUNTS, "landed_at")
+    def _read_object(self, path: str) -> pa.Table:
+        with self.store.open_input_file(path) as source:
+            try:
+                rows = ParquetFile(source).read(use_threads=False).select(OBJECT_SCHEMA.names).cast(OBJECT_SCHEMA)
+                days = rows.rename_columns({"timestamp": "ts"}).to_pylist()
+            except (pa.ArrowInvalid, KeyError):
+                days = None
+        key, modified_at = path.removeprefix(f"{self.root}/"), self.store.get_file_info(path).mtime
+        columns = [[key], pa.array([modified_at], pa.timestamp("us")), pa.array([days], RECORDS)]
+        return pa.table(columns, ["object_key", "modified_at", "records"])
+
+    def objects(self, spark: SparkSession, manifest: DataFrame | None = None) -> DataFrame:
+        """Each file as a row of a table of objects, with its path below the root as the key."""
+        schema = f"object_key string, modified_at timestamp_ntz, records {OBJECT_RECORDS}"
+        objects = self._expand(self.files(spark, 3, manifest), self._read_object, schema)
+        return objects.select(F.xxhash64("object_key").alias("object_id"), "*")

@@ -1,4 +1,7 @@
-"""Fetching from the view service on the executors."""
+"""Fetching from the view service on the executors, live or from a recording.
+
+Either takes requests with a ``url`` and the ``attempts`` already made, and gives one response row per new attempt.
+"""
 
 import http.client
 import time
@@ -10,9 +13,11 @@ from datetime import UTC, datetime
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.functions.dates import timestamp_literal
+from pagetide.functions.urls import url_path
 from pagetide.operators.worklists import MAX_ATTEMPTS
 from pagetide.schemas import SLICE
 from pagetide.session import ship_with_tasks
@@ -21,11 +26,18 @@ ship_with_tasks(__name__)
 
 REQUEST = [*SLICE, "interval_end", "channel"]
 REQUESTS_PER_BATCH = 500
+# Besides timeouts, the statuses worth another attempt: request timeout, too many requests and all server errors.
+TRANSIENT_STATUSES = (408, 429, *range(500, 600))
 
 # Takes a URL and gives the HTTP status and the body. It raises OSError if there is no answer.
 Transport = Callable[[str], tuple[int, str]]
 
 
+def _as_responses(attempts: DataFrame) -> DataFrame:
+    response_id = F.xxhash64(*REQUEST, "fetched_at", "attempt").alias("response_id")
+    return attempts.select(response_id, *REQUEST, "fetched_at", "http_status", "body")
+
+
 def http_get(url: str, timeout_seconds: float = 30.0) -> tuple[int, str]:
     request = urllib.request.Request(url, headers={"User-Agent": "pagetide", "Accept": "application/json"})
     try:
@@ -41,12 +53,11 @@ class ViewService:
 
     transport: Transport = http_get
     connections: int = 8
-    attempts: int = MAX_ATTEMPTS
     first_pause_seconds: float = 1.0
 
-    def ask(self, url: str) -> Iterator[tuple[int, datetime, int | None, str | None]]:
+    def ask(self, url: str, attempts: int = MAX_ATTEMPTS) -> Iterator[tuple[int, datetime, int | None, str | None]]:
         """Each (attempt, time, status, body). Timeouts, throttling and server errors are retried, ever more slowly."""
-        for attempt in range(self.attempts):
+        for attempt in range(attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
@@ -54,16 +65,17 @@ class ViewService:
             except (OSError, http.client.HTTPException):
                 status, body = None, None
             yield attempt, datetime.now(UTC).replace(tzinfo=None), status, body
-            if status is not None and status < 500 and status not in (408, 429):
+            if status is not None and status not in TRANSIENT_STATUSES:
                 return
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """One response row per attempt. Every action on the result fetches again, so store it first."""
+        """Every action on the result fetches again, so store it first."""
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for urls in batched(enumerate(batch["url"].to_pylist()), REQUESTS_PER_BATCH):
-                    tries = [(row, *outcome) for row, url in urls for outcome in self.ask(url)]
+                wanted = zip(batch["url"].to_pylist(), MAX_ATTEMPTS - batch["attempts"].to_numpy())
+                for some in batched(enumerate(wanted), REQUESTS_PER_BATCH):
+                    tries = [(row, *outcome) for row, request in some for outcome in self.ask(*request)]
                     rows, attempts, times, statuses, bodies = zip(*tries)
                     yield (
                         batch.take(pa.array(rows))
@@ -73,7 +85,29 @@ class ViewService:
                         .append_column("body", pa.array(bodies, pa.string()))
                     )
 
-        requests = requests.select(*REQUEST, "url").repartition(self.connections, "url")
+        requests = requests.select(*REQUEST, "url", "attempts").repartition(self.connections, "url")
         schema = f"{requests.schema.toDDL()}, attempt int, fetched_at timestamp_ntz, http_status int, body string"
-        response_id = F.xxhash64(*REQUEST, "fetched_at", "attempt").alias("response_id")
-        return requests.mapInArrow(answer, schema).select(response_id, *REQUEST, "fetched_at", "http_status", "body")
+        return _as_responses(requests.mapInArrow(answer, schema))
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Replays ``answers`` (answer_id, url_path, http_status, body), to rehearse a backfill or rebuild from a capture.
+
+    A request's n-th attempt gets the n-th answer recorded for its path, and no row if the recording has none.
+    """
+
+    answers: DataFrame
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        requests = requests.select(*REQUEST, "attempts", url_path("url").alias("url_path"))
+        in_order = Window.partitionBy("url_path").orderBy("answer_id")
+        answers = self.answers.join(requests, "url_path", "left_semi")
+        answers = answers.withColumn("attempt", F.row_number().over(in_order)).where(F.col("attempt") <= MAX_ATTEMPTS)
+        # An attempt is made only if none before it in the same run was final.
+        final = F.when(~F.col("http_status").isin(*TRANSIENT_STATUSES), F.col("attempt"))
+        last_final = F.max(final).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        answered = requests.join(answers.withColumn("last_final", F.coalesce(last_final, F.lit(0))), "url_path")
+        made = answered.where("attempt > attempts AND last_final <= attempts")
+        moment = F.timestamp_add("microsecond", "attempt", timestamp_literal(datetime.now(UTC)))
+        return _as_responses(made.withColumn("fetched_at", moment))

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -19,7 +20,10 @@ from pyspark.sql.types import StructType
 
 from pagetide.operators.dimensions import Star
 from pagetide.schemas import COUNTS, INPUT_TABLES
+from pagetide.session import temporary_settings
+from pagetide.sources import scratch
 from pagetide.sources.table import Table
+from pagetide.sources.warehouse import Warehouse
 
 JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
 NOON = datetime(2024, 3, 1, 12)
@@ -37,6 +41,8 @@ NULLABLE = {
     "quake_events": ["event_id", "event_time", "mag"],
     "count_mart": ["event_date"],
     "avg_mart": ["event_date", "avg_mag"],
+    "service_answers": ["http_status", "body"],
+    "raw_objects": ["object_key", "records"],
 }
 REPEATABLE = ("tracked_pages", "api_responses", "raw_views", "fact_views", "quake_events", "count_mart", "avg_mart")
 
@@ -110,6 +116,11 @@ def store(warehouse, star: Star) -> None:
         table.append(rows)
 
 
+def reopened(warehouse, **options) -> Warehouse:
+    """The same folder under new catalog names, as a session with an empty catalog would see it."""
+    return Warehouse(warehouse.spark, warehouse.root, f"again_{uuid.uuid4().hex}", **options)
+
+
 def next_month(start: date) -> date:
     return (start + timedelta(31)).replace(day=1)
 
@@ -144,14 +155,14 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at(table_name: str, moment: str):
-    """Expect the block to be stopped ``before``, ``during`` or ``after`` its first write to a table.
+    """Expect the block to be stopped ``before``, ``during`` or ``after`` its first write of any rows to a table.
 
     A write that is stopped ``during`` leaves one of its rows behind; an overwrite has lost the old rows by then.
     """
     write = Table._insert
 
     def failing_write(table, rows, overwrite):
-        if table.spec.name != table_name:
+        if table.spec.name != table_name or not overwrite and rows.isEmpty():
             return write(table, rows, overwrite)
         if moment != "before":
             write(table, rows.limit(1) if moment == "during" else rows, overwrite)
@@ -166,3 +177,18 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and give the physical plan that it ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def written_plans(spark):
+    """Collect the final plan of each intermediate result that the block writes, with no part of it cut short."""
+    plans, write = [], scratch._write_and_read
+
+    def recording_write(rows, *arguments):
+        plans.append(final_plan(rows))
+        return write(rows, *arguments)
+
+    in_full = {"spark.sql.maxMetadataStringLength": "10000"}
+    with pytest.MonkeyPatch.context() as patch, temporary_settings(spark, in_full):
+        patch.setattr(scratch, "_write_and_read", recording_write)
+        yield plans

@@ -2,7 +2,8 @@
 
 import io
 import urllib.error
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet
@@ -13,8 +14,8 @@ from pagetide.plans import ingest
 from pagetide.schemas import COUNTS
 from pagetide.sources import view_service
 from pagetide.sources.archives import Archive
-from pagetide.sources.view_service import ViewService
-from tests.support import FEB, JAN, MAR, NOON, answers, bag, body, frame, landing, response
+from pagetide.sources.view_service import RecordedService, ViewService
+from tests.support import FEB, JAN, MAR, NOON, Stopped, answers, bag, body, frame, landing, response
 
 LATER = NOON + timedelta(days=1)
 AWKWARD = ["O'Brien", "AC/DC", "007", "Дед_Мороз", "100% + more?", "Talk:x=y", "case", "Case", "space ", ".NET", "_x"]
@@ -52,13 +53,46 @@ def test_fetching_stores_each_attempt_and_a_rerun_asks_only_for_what_is_missing(
     ingest.fetch_missing(warehouse, tracked, FEB, ViewService(unreliable, connections=2, first_pause_seconds=0))
     first = {("Busy", 429): 3, ("Busy", 200): 3, ("Down", None): 12, ("Gone", 404): 3}
     assert stored() == first
-    ingest.fetch_missing(warehouse, tracked, FEB, ViewService(lambda url: (200, '{"items": []}')))
-    assert stored() == first | {("Down", 200): 3, ("Gone", 200): 3}
+    reliable = ViewService(lambda url: (200, '{"items": []}'))
+    ingest.fetch_missing(warehouse, tracked, FEB, reliable)
+    assert stored() == first | {("Gone", 200): 3}
+    revised = datetime.now(UTC)
+    for _ in range(2):
+        ingest.fetch_missing(warehouse, tracked, FEB, reliable, refetch=[JAN], stale_before=revised)
+        assert stored() == first | {("Busy", 200): 6, ("Down", 200): 3, ("Gone", 200): 6}
+
+
+def test_a_stopped_fetch_keeps_its_finished_waves(spark, warehouse):
+    tracked = frame(spark, "tracked_pages", [("en", f"Page {number}", JAN) for number in range(20)])
+    service, waves = ViewService(lambda url: (200, '{"items": []}'), connections=2), []
+
+    def stop_in_the_third_wave(requests):
+        if len(waves) == 2:
+            raise Stopped
+        waves.append(requests.count())
+        return service.fetch(requests)
+
+    with pytest.raises(Stopped):
+        ingest.fetch_missing(warehouse, tracked, FEB, SimpleNamespace(fetch=stop_in_the_third_wave), wave_size=20)
+    assert 0 < warehouse.table(ingest.RESPONSES).read().count() == sum(waves) < 60
+    ingest.fetch_missing(warehouse, tracked, FEB, service)
+    assert sorted(bag(warehouse.table(ingest.RESPONSES).read().select("article", "channel")).values()) == [1] * 60
+
+
+def test_a_recording_is_replayed_attempt_by_attempt_over_several_runs(spark, warehouse):
+    statuses = {"desktop": [429, 404, None, 200, 200], "mobile-web": [503] * 4 + [200]}
+    paths = {channel: f"en/{channel}/all-agents/A_B/daily/20240101/20240201" for channel in statuses}
+    rows = [(n, paths[channel], status, body()) for channel in paths for n, status in enumerate(statuses[channel])]
+    tracked = frame(spark, "tracked_pages", [("en", "A B", JAN)])
+    for desktop in ([429, 404], [429, 404, None, 200]):
+        ingest.fetch_missing(warehouse, tracked, FEB, RecordedService(frame(spark, "service_answers", rows)))
+        stored = warehouse.table(ingest.RESPONSES).read().orderBy("channel", "fetched_at")
+        assert [row.http_status for row in stored.collect()] == desktop + [503] * 4
 
 
 def test_connections_bound_the_number_of_fetching_tasks(spark):
     requests = frame(spark, "api_responses", answers(1, "A", "")).withColumnRenamed("body", "url").repartition(8)
-    assert ViewService(connections=3).fetch(requests).rdd.getNumPartitions() == 3
+    assert ViewService(connections=3).fetch(requests.selectExpr("*", "0 AS attempts")).rdd.getNumPartitions() == 3
 
 
 def test_pauses_between_retries_double(monkeypatch):
@@ -109,6 +143,21 @@ def test_names_survive_the_raw_layer_and_a_landing_replaces_its_slice_whole(spar
     assert bag(ingest.read_slices(warehouse, wanted)) == bag(again)
 
 
+def test_an_older_landing_never_replaces_a_newer_one(spark, warehouse):
+    newer, other = landing("A", JAN, 5, LATER, days=1), landing("B", JAN, days=1)
+    for rows in (newer, landing("A", JAN) + other):
+        ingest.publish_landings(warehouse, frame(spark, "raw_views", rows))
+    assert bag(warehouse.raw.read()) == bag(newer + other)
+
+
+def test_a_manifest_stands_in_for_listing_a_folder(spark, tmp_path):
+    (tmp_path / "more").mkdir()
+    for name in ("1.json", "2.json", "more/3.json"):
+        (tmp_path / name).write_text("{}")
+    manifest = frame(spark, "path string", [("1.json",), ("more/",)])
+    assert bag(Archive.at(tmp_path.as_uri()).documents(spark, manifest).select("response_id")) == bag([(1,), (3,)])
+
+
 def test_a_folder_of_documents_loses_none_silently(spark, warehouse, tmp_path):
     texts = {"7.json": body(("2024010100", 3)).replace(", ", ",\n"), "8.json": '{"items": [', "9.json": "", "x": "{}"}
     for name, text in texts.items():
@@ -126,19 +175,50 @@ def write_object(folder, name="20240101_00-00-00.gz.parquet"):
         pa.parquet.write_table(pa.table({"timestamp": [datetime(2024, 1, 5)], **counts}), target)
 
 
-def test_an_archive_is_imported_under_the_names_in_its_paths(warehouse, tmp_path):
+def test_an_archive_is_imported_under_the_names_in_its_paths(spark, warehouse, tmp_path):
     for name in AWKWARD:
         write_object(tmp_path / "en" / name / "20240101")
     for _ in range(2):
-        ingest.import_raw_objects(warehouse, Archive.at(str(tmp_path)))
+        ingest.import_raw_objects(warehouse, Archive.at(tmp_path.as_uri()).objects(spark))
     expected = [("en", name, JAN, FEB, datetime(2024, 1, 5), 2, 2, 2, 2) for name in AWKWARD]
-    assert bag(warehouse.raw.read().drop("landed_at")) == bag(expected)
-    assert len(warehouse.raw.read().inputFiles()) == 1
+    stored = warehouse.raw.read()
+    assert bag(stored.drop("landed_at")) == bag(expected)
+    assert len(stored.inputFiles()) == len(warehouse.raw.parts_of(stored))
 
 
-def test_escaped_archive_names_are_decoded_and_a_stray_object_is_an_error(spark, tmp_path):
+def test_escaped_archive_names_are_decoded_and_stray_files_are_quarantined(spark, warehouse, tmp_path):
     write_object(tmp_path / "en" / "AC%2FDC+100%25" / "20240101")
-    assert Archive.at(str(tmp_path)).raw_objects(spark, escaped=True).first().article == "AC/DC+100%"
     write_object(tmp_path / "en" / "stray")
-    with pytest.raises(Exception, match="does not name"):
-        Archive.at(str(tmp_path)).raw_objects(spark).collect()
+    (tmp_path / "en" / "AC%2FDC+100%25" / "20240101" / "20240101.parquet").write_text("cut off")
+    ingest.import_raw_objects(warehouse, Archive.at(str(tmp_path)).objects(spark), escaped=True)
+    assert bag(warehouse.raw.read().select("article")) == bag([("AC/DC+100%",)])
+    assert bag(warehouse.quarantine.read("objects").select("problem")) == bag([("bad_key",), ("unreadable",)])
+
+
+def test_each_slice_gets_its_newest_readable_object_unless_a_newer_landing_is_stored(spark, warehouse):
+    def key(article, start="20240101", name="20240101_00-00-00.gz.parquet"):
+        return f"raw/main/en/{article}/{start}/{name}"
+
+    def days(views):
+        return [(datetime(2024, 1, 1), views, 0, 0, views)]
+
+    kept = landing("Fresh", JAN, 9, LATER, days=1)
+    warehouse.raw.append(frame(spark, "raw_views", kept + landing("Emptied", JAN)))
+    versions = [
+        (key("A"), NOON, days(1), None),
+        (key("A"), NOON, days(2), None),
+        (key("A"), LATER, None, "unreadable"),
+        (key("Fresh"), NOON, days(3), None),
+        (key("Emptied"), LATER, [], None),
+        (key("A").replace("main", "mirror"), LATER, days(4), "outside_prefix"),
+        (key("A", name="_SUCCESS"), LATER, [], "bad_key"),
+        (key("A", "20240201"), LATER, days(5), "bad_key"),
+        (None, LATER, days(6), "bad_key"),
+        (key("A", "20240115", "20240115.parquet"), LATER, days(7), "bad_start"),
+        (key("A", "20241301", "20241301.parquet"), LATER, days(8), "bad_start"),
+    ]
+    objects = frame(spark, "raw_objects", [(number, *version[:3]) for number, version in enumerate(versions)])
+    ingest.import_raw_objects(warehouse, objects, "raw/main/")
+    assert bag(warehouse.raw.read()) == bag(kept + landing("A", JAN, 2, days=1))
+    problems = dict(warehouse.quarantine.read("objects").select("object_id", "problem").collect())
+    assert problems == {number: version[3] for number, version in enumerate(versions) if version[3]}

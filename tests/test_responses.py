@@ -24,6 +24,11 @@ PROBLEMS = {
     '{"items": []}{"items": []}': "bad_json",
     '{"items": []},{"items": []}': "bad_json",
     '{"items": []}]}': "bad_json",
+    '{"items": []}],"x":[1': "bad_json",
+    '{"items": []}],"closed":true} <html>': "bad_json",
+    '{"items": []},{"seal":"0"}]} <html>': "bad_json",
+    '{"items": [], "more": [1': "bad_json",
+    '{"items": [], "seal": {"of": "its own"}}': None,
     body((DAY, 1))[:-1]: "bad_json",
     body((DAY, float("nan"))): "bad_json",
     "{}": "no_items",
