@@ -1,5 +1,7 @@
 """Typing the text feed of events and summing it up by day."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +34,37 @@ def daily_summary(parsed: DataFrame, *extra: Column) -> DataFrame:
     return parsed.groupBy("event_date").agg(
         F.count("*").alias("event_count"), F.avg("magnitude").alias("avg_mag"), *extra
     )
+
+
+class FeedDigest(NamedTuple):
+    """A text feed after one pass: its sums per day, and whole only the rows that have a problem.
+
+    Rows are told apart by ``is_new``, which ``digest`` takes from a condition on the feed.
+    """
+
+    rows: DataFrame
+
+    @staticmethod
+    def digest(events: DataFrame, is_new: Column) -> DataFrame:
+        original = F.when(F.isnotnull("problem"), F.struct(*events.columns, "problem")).alias("original")
+        groups = parse_events(events).groupBy("event_date", is_new.alias("is_new"), original)
+        return groups.agg(
+            F.count("*").alias("events"),
+            F.count("magnitude").alias("magnitudes"),
+            F.sum("magnitude").alias("magnitude_sum"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+
+    def unreadable(self) -> DataFrame:
+        """Like ``unreadable_events`` on the new rows."""
+        flawed = self.rows.where("is_new AND original IS NOT NULL")
+        return flawed.select("original", F.explode(F.sequence(F.lit(1), "events"))).select("original.*")
+
+    def days(self) -> DataFrame:
+        """Like ``daily_summary``, with each day's ``new_rows``. Events without any time count under a null date."""
+        timed = self.rows.where(~F.col("original.problem").eqNullSafe("bad_time"))
+        return timed.groupBy("event_date").agg(
+            F.sum("events").alias("event_count"),
+            F.try_divide(F.sum("magnitude_sum"), F.sum("magnitudes")).alias("avg_mag"),
+            F.sum(F.when(F.col("is_new"), F.col("events")).otherwise(0)).alias("new_rows"),
+        )

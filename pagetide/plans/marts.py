@@ -2,19 +2,24 @@
 
 A refresh replaces the days for which it finds events. A day without events gets no row and keeps what it had.
 Rows of the text feed that cannot be read are quarantined as ``events``.
+
+The daily path is ``run_day``, which parses only new arrivals and reads one month of the typed event table. The jobs
+that take the text feed itself parse all of it, once.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import timestamp_literal, within
-from pagetide.operators.events import daily_summary, dated_events, parse_events, unreadable_events
+from pagetide.operators.events import FeedDigest, daily_summary, parse_events
 from pagetide.operators.keyed import drop_matching_keys, union_all
 from pagetide.operators.worklists import loaded_days
 from pagetide.sources.scratch import materialize, materialized
-from pagetide.sources.table import TableSpec
+from pagetide.sources.table import Table, TableSpec
 from pagetide.sources.warehouse import AVG_MART, COUNT_MART, Warehouse
 
 # The marts are kept from this day on.
@@ -30,15 +35,56 @@ EVENTS = TableSpec(
     sorted_by=("event_date",),
 )
 MART_RUNS = TableSpec("stg", "mart_runs", "loaded_through timestamp_ntz")
+EVENT_LOADS = TableSpec("stg", "event_loads", "loaded_through timestamp_ntz")
+
+
+def _loaded_through(log: Table) -> datetime | None:
+    return log.read().agg(F.max("loaded_through")).first()[0]
+
+
+def _after_key(moment: datetime | None) -> str:
+    return f"after_{moment:%Y%m%d_%H%M%S_%f}" if moment else "load"
+
+
+@contextmanager
+def _parsed(warehouse: Warehouse, events: DataFrame, run_key: str) -> Iterator[DataFrame]:
+    """The typed rows, after those with a problem have been quarantined."""
+    original = F.when(F.isnotnull("problem"), F.struct(*events.columns, "problem")).alias("original")
+    with materialized(parse_events(events).select(*warehouse.table(EVENTS).schema.names, original)) as typed:
+        warehouse.quarantine.write("events", run_key, typed.where(F.isnotnull("problem")).select("original.*"))
+        yield typed
+
+
+@contextmanager
+def _digested(events: DataFrame, is_new: Column | bool = True) -> Iterator[FeedDigest]:
+    with materialized(FeedDigest.digest(events, F.lit(is_new))) as rows:
+        yield FeedDigest(rows)
 
 
 def load_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Replace the typed event table with the whole feed and return it. ``Table.read_days`` reads it by day."""
-    warehouse.quarantine.write("events", "load", unreadable_events(events))
-    warehouse.table(EVENTS).overwrite(parse_events(events))
+    with _parsed(warehouse, events, _after_key(None)) as typed:
+        warehouse.table(EVENTS).overwrite(typed)
+        warehouse.table(EVENT_LOADS).overwrite(typed.agg(F.max("loaded_at").alias("loaded_through")))
     return warehouse.table(EVENTS).read()
 
 
+def append_events(warehouse: Warehouse, events: DataFrame, through: datetime | None = None) -> None:
+    """Add the feed's rows that were loaded since the last append, up to ``through``, to the typed event table.
+
+    The time of the last append moves on only once the rows are stored. Any later rows that a stopped run left behind
+    are removed first, so a run can be repeated without losing or doubling an event.
+    """
+    stored, log = warehouse.table(EVENTS), warehouse.table(EVENT_LOADS)
+    last = _loaded_through(log)
+    is_new = F.col("loaded_at") > timestamp_literal(last) if last else F.lit(True)
+    arrived = is_new & (F.col("loaded_at") <= timestamp_literal(through)) if through else is_new
+    stored.merge(stored.read().where(is_new), lambda rows: rows.where(~is_new))
+    with _parsed(warehouse, events.where(arrived), _after_key(last)) as typed:
+        stored.append(typed)
+        log.append(typed.agg(F.max("loaded_at").alias("loaded_through")).dropna())
+
+
 def read_marts(warehouse: Warehouse) -> DataFrame:
     """Both marts side by side."""
     counts, means = warehouse.table(COUNT_MART).read(), warehouse.table(AVG_MART).read()
@@ -59,12 +105,13 @@ def refresh_mart(
     warehouse: Warehouse, mart: TableSpec, events: DataFrame, first: date = MART_START, last: date | None = None
 ) -> DataFrame:
     """Recompute one mart from the text feed for the days from ``first`` to ``last``; return the whole mart."""
-    unreadable = unreadable_events(events)
-    if mart == COUNT_MART:
-        unreadable = unreadable.where(F.col("problem") == "bad_time")
-    warehouse.quarantine.write("events", mart.name, unreadable)
-    days = daily_summary(dated_events(events).where(within("event_date", first, last)))
-    warehouse.table(mart).replace(days, ["event_date"], _range_key(first, last))
+    with _digested(events) as feed:
+        unreadable = feed.unreadable()
+        if mart == COUNT_MART:
+            unreadable = unreadable.where(F.col("problem") == "bad_time")
+        warehouse.quarantine.write("events", mart.name, unreadable)
+        days = feed.days().where(within("event_date", first, last))
+        warehouse.table(mart).replace(days, ["event_date"], _range_key(first, last))
     return warehouse.table(mart).read()
 
 
@@ -74,20 +121,27 @@ def refresh_from_stored_events(warehouse: Warehouse, first: date, last: date | N
         replace_days(warehouse, days, _range_key(first, last))
 
 
+def run_day(warehouse: Warehouse, events: DataFrame, day: date, through: datetime | None = None) -> None:
+    """The daily chain: store the rows that arrived by ``through``, then refresh ``day`` in both marts."""
+    append_events(warehouse, events, through)
+    refresh_from_stored_events(warehouse, day, day)
+
+
 def rebuild_marts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Replace both marts with the summary of the whole feed. Events without any time count under a null date."""
-    warehouse.quarantine.write("events", "rebuild", unreadable_events(events))
-    counted = parse_events(events).where(F.isnotnull("event_date") | F.isnull("event_time"))
-    with materialized(daily_summary(counted)) as days:
+    with _digested(events) as feed:
+        warehouse.quarantine.write("events", "rebuild", feed.unreadable())
         for mart in MARTS:
-            warehouse.table(mart).overwrite(days)
+            warehouse.table(mart).overwrite(feed.days())
     return read_marts(warehouse)
 
 
-def _stored_days(warehouse: Warehouse) -> DataFrame:
-    """(mart, event_date) for every row of both marts."""
-    stored = {mart.name: warehouse.table(mart).read() for mart in MARTS}
-    return union_all(rows.select(F.lit(name).alias("mart"), "event_date") for name, rows in stored.items())
+def mart_rows(warehouse: Warehouse) -> DataFrame:
+    """(mart, event_date, mart_value) for every row of both marts."""
+    return union_all(
+        warehouse.table(mart).read().selectExpr(f"'{mart.name}' mart", "event_date", f"double({value}) mart_value")
+        for mart, value in MARTS.items()
+    )
 
 
 def catch_up_marts(warehouse: Warehouse, events: DataFrame, runs: DataFrame, first: date = MART_START) -> DataFrame:
@@ -95,12 +149,13 @@ def catch_up_marts(warehouse: Warehouse, events: DataFrame, runs: DataFrame, fir
 
     Missing days whose month is not complete yet are reported as ``waiting_days``.
     """
-    warehouse.quarantine.write("events", "catch_up", unreadable_events(events))
     values = [F.col(value).cast("double").alias(mart.name) for mart, value in MARTS.items()]
-    days = daily_summary(dated_events(events).where(within("event_date", first, None)))
-    wanted = days.unpivot("event_date", values, "mart", "mart_value")
     ready = loaded_days(runs).selectExpr("day AS event_date", "true AS ready")
-    missing = materialize(drop_matching_keys(wanted, _stored_days(warehouse)).join(ready, "event_date", "left"))
+    with _digested(events) as feed:
+        warehouse.quarantine.write("events", "catch_up", feed.unreadable())
+        days = feed.days().where(within("event_date", first, None))
+        wanted, held = days.unpivot("event_date", values, "mart", "mart_value"), mart_rows(warehouse).drop("mart_value")
+        missing = materialize(drop_matching_keys(wanted, held).join(ready, "event_date", "left"))
 
     warehouse.reports.write("waiting_days", "latest", missing.where(F.isnull("ready")).select("mart", "event_date"))
     added = missing.where("ready").select("mart", "event_date", "mart_value")
@@ -116,19 +171,17 @@ def refresh_late_events(warehouse: Warehouse, events: DataFrame, first_run_after
     ``first_run_after`` stands in for it until there has been a run.
     """
     runs = warehouse.table(MART_RUNS)
-    last_run = runs.read().agg(F.max("loaded_through")).first()[0] or first_run_after
-    run_key = f"after_{last_run:%Y%m%d_%H%M%S_%f}"
-    is_new = F.col("loaded_at") > timestamp_literal(last_run)
-    warehouse.quarantine.write("events", run_key, unreadable_events(events.where(is_new)))
-
-    held = _stored_days(warehouse).groupBy("event_date").agg(F.count("*").alias("rows_replaced"))
-    days = materialize(
-        daily_summary(dated_events(events), F.count_if(is_new).alias("new_rows"))
-        .where(F.col("new_rows") > 0)
-        .join(held, "event_date", "left")
-        .fillna({"rows_replaced": 0})
-        .select("event_date", "new_rows", "event_count", "avg_mag", "rows_replaced")
-    )
-    replace_days(warehouse, days, run_key)
-    runs.append(events.where(is_new).agg(F.max("loaded_at").alias("loaded_through")).dropna())
+    last_run = _loaded_through(runs) or first_run_after
+    held = mart_rows(warehouse).groupBy("event_date").agg(F.count("*").alias("rows_replaced"))
+    with _digested(events, F.col("loaded_at") > timestamp_literal(last_run)) as feed:
+        warehouse.quarantine.write("events", _after_key(last_run), feed.unreadable())
+        days = materialize(
+            feed.days()
+            .where("event_date IS NOT NULL AND new_rows > 0")
+            .join(held, "event_date", "left")
+            .fillna({"rows_replaced": 0})
+            .select("event_date", "new_rows", "event_count", "avg_mag", "rows_replaced")
+        )
+        replace_days(warehouse, days, _after_key(last_run))
+        runs.append(feed.rows.where("is_new").agg(F.max("last_loaded_at").alias("loaded_through")).dropna())
     return days

@@ -1,8 +1,10 @@
 """The earthquake feed, its two daily marts and the reports around them."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetide.analytics import event_reports
 from pagetide.plans import marts
@@ -12,6 +14,8 @@ from pagetide.sources.dataset import Dataset
 from pagetide.sources.warehouse import AVG_MART, COUNT_MART, Warehouse
 
 LAST_MART_RUN = datetime(2026, 1, 16, 2)
+# The day that each run refreshes, and the time up to which it takes arrivals.
+DAILY_RUNS = ((date(2026, 1, 14), datetime(2026, 1, 15, 2)), (date(2026, 1, 15), None))
 
 
 def load_quake_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,19 @@ def late_event_refresh(spark: SparkSession, data_dir: str, last_run: datetime =
     return marts.refresh_late_events(warehouse, data.table("quake_events"), last_run)
 
 
+def daily_event_run(
+    spark: SparkSession, data_dir: str, runs: Sequence[tuple[date, datetime | None]] = DAILY_RUNS
+) -> DataFrame:
+    """Both marts, beside each date's stored events, after daily runs that each store arrivals and refresh one day."""
+    data = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(data, "count_mart", "avg_mart")
+    for day, through in runs:
+        marts.run_day(warehouse, data.table("quake_events"), day, through)
+    stored = warehouse.table(marts.EVENTS).read().groupBy("event_date").agg(F.count("*").alias("stored_events"))
+    rows = marts.mart_rows(warehouse)
+    return rows.join(stored, "event_date", "left").fillna({"stored_events": 0}).select(*rows.columns, "stored_events")
+
+
 def mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the scheduled run saw and what late events have made of it since."""
     return event_reports.mart_drift(Dataset(spark, data_dir).table("quake_events"))

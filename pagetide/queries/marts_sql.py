@@ -49,6 +49,21 @@ SELECT event_date, count(*) FILTER (loaded_at > TIMESTAMP '2026-01-16 02:00:00')
 FROM events WHERE event_date IS NOT NULL GROUP BY event_date HAVING new_rows > 0
 """
 
+MARTS_AFTER_DAILY_RUNS = f"""
+WITH {EVENTS}, fresh AS (
+    SELECT event_date, count(*) AS event_count, avg(magnitude) AS avg_mag FROM events
+    WHERE event_date = DATE '2026-01-14' AND loaded_at <= TIMESTAMP '2026-01-15 02:00:00'
+       OR event_date = DATE '2026-01-15'
+    GROUP BY ALL
+), marts AS (
+    SELECT 'count_mart' AS mart, event_date, event_count::DOUBLE AS mart_value FROM fresh
+    UNION ALL SELECT 'avg_mart', event_date, avg_mag FROM fresh
+    UNION ALL SELECT 'count_mart', * FROM count_mart ANTI JOIN fresh USING (event_date)
+    UNION ALL SELECT 'avg_mart', * FROM avg_mart ANTI JOIN fresh USING (event_date)
+)
+SELECT *, (SELECT count(*) FROM events WHERE events.event_date = marts.event_date) AS stored_events FROM marts
+"""
+
 MART_DRIFT = f"""
 WITH {EVENTS}
 SELECT event_date, count(*) FILTER (seen) AS scheduled_count, count(*) AS final_count,

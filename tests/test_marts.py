@@ -1,12 +1,13 @@
 """The daily marts. The feed, with its unreadable values, is made up for these tests."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
 from pagetide.plans import marts
 from pagetide.sources.warehouse import AVG_MART, COUNT_MART
-from tests.support import bag, frame, stopped_at
+from tests.support import bag, frame, stopped_at, written_plans
 
 MAY_1, MAY_2, MAY_3, JUNE_1 = date(2025, 5, 1), date(2025, 5, 2), date(2025, 5, 3), date(2025, 6, 1)
 EARLY, LATE = datetime(2025, 6, 2), datetime(2025, 7, 1)
@@ -76,3 +77,43 @@ def test_typed_events_can_be_read_by_day(warehouse, feed):
     assert marts.load_events(warehouse, feed).count() == len(FEED)
     assert bag(warehouse.table(marts.EVENTS).read_days(MAY_2, MAY_2)) == bag([(4, EARLY, MAY_2, None, None)])
     assert bag(warehouse.quarantine.read("events", "load")) == bag([(*FEED[2], "bad_mag"), (*FEED[4], "bad_time")])
+
+
+def test_a_refresh_parses_the_feed_once(spark, filled, feed):
+    reads = spark.sparkContext.accumulator(0)
+    counted = feed.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), feed.schema)
+    marts.refresh_mart(filled, AVG_MART, counted)
+    marts.refresh_late_events(filled, counted, EARLY)
+    marts.catch_up_marts(filled, counted, frame(spark, "slice_runs", []))
+    assert reads.value == 3 * len(FEED)
+
+
+def test_daily_runs_append_arrivals_and_refresh_only_their_day(filled, feed):
+    marts.run_day(filled, feed, MAY_1, EARLY)
+    first_files = set(filled.table(marts.EVENTS).read().inputFiles())
+    for _ in range(2):
+        marts.run_day(filled, feed, MAY_2)
+    assert first_files < set(filled.table(marts.EVENTS).read().inputFiles())
+    assert filled.table(marts.EVENTS).read().count() == len(FEED)
+    assert bag(filled.table(COUNT_MART).read()) == bag([(MAY_1, 2), (MAY_2, 1), *STORED[2:]])
+    assert bag(filled.table(AVG_MART).read()) == bag([(MAY_1, 1.5), (MAY_2, None)])
+    assert quarantined(filled) == bag([(3, "bad_mag"), (5, "bad_time")])
+
+
+@pytest.mark.parametrize(("table", "moment"), [("fct_events", "during"), ("event_loads", "before")])
+def test_a_stopped_daily_run_neither_loses_nor_doubles_an_event(filled, feed, table, moment):
+    feed = feed.union(feed)
+    marts.load_events(filled, feed.where("event_id != 3"))
+    with stopped_at(table, moment):
+        marts.run_day(filled, feed, MAY_1)
+    marts.run_day(filled, feed, MAY_1)
+    assert bag(filled.table(marts.EVENTS).read().select("event_id")) == bag(feed.select("event_id"))
+    assert bag(filled.table(COUNT_MART).read()) == bag([(MAY_1, 6), *STORED[2:]])
+
+
+def test_a_one_day_refresh_reads_one_month_of_the_stored_events(filled, feed):
+    marts.load_events(filled, feed)
+    with written_plans(filled.spark) as plans:
+        marts.refresh_from_stored_events(filled, MAY_2, MAY_2)
+    [scan] = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert re.search(r"PartitionFilters: \[.*month_start#\d+ >= 2025-05-01.*month_start#\d+ <= 2025-05-02", scan)
