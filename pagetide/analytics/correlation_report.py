@@ -113,15 +113,11 @@ def check_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
     return resolve_pages(requests, directory, "left").withColumns(bounds).withColumn("verdict", verdict)
 
 
-def _inside_bounds(days: DataFrame) -> DataFrame:
-    return days.where(F.col("view_date").between(F.col("start_date"), F.col("end_date")))
-
-
 def request_sums(fact: DataFrame, checked: DataFrame) -> DataFrame:
     """Both pages' sums per period and subperiod for every call that ``check_requests`` passed, in one job."""
     units = [F.lower(name).alias(name) for name in ("subperiod_unit", "period_unit")]
     calls = checked.where(F.col("verdict") == "ok").select("request_id", *PAIR, "start_date", "end_date", *units)
-    days = _inside_bounds(stored_days(PagePairs(calls, ["request_id"]), fact))
+    days = stored_days(PagePairs(calls, ["request_id"]), fact)
     return bucket_sums(days, ["request_id"], F.col("subperiod_unit"), F.col("period_unit"))
 
 
@@ -134,5 +130,5 @@ def answer_requests(fact: DataFrame, checked: DataFrame) -> DataFrame:
 def pair_series(fact: DataFrame, checked: DataFrame) -> DataFrame:
     """Both pages' daily values side by side, for each checked call within its bounds. Units do not matter."""
     calls = checked.select("request_id", *PAIR, "start_date", "end_date").dropna()
-    days = _inside_bounds(PagePairs(calls, ["request_id"]).daily_views(fact))
+    days = PagePairs(calls, ["request_id"]).daily_views(fact)
     return days.select("request_id", "view_date", "views_a", "views_b")

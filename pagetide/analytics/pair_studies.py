@@ -1,6 +1,6 @@
 """Closer looks at requested pairs of pages, over the days on which both have a daily value."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.kernels import correlations_at_lags, permutation_p_value, tie_pattern
@@ -80,22 +80,34 @@ def lagged_correlation(pairs: PagePairs, fact: DataFrame, max_lag: int = 7) -> D
     """The rank correlation of A's days with B's days ``lag_days`` later, and which lag ``is_best``.
 
     A page's history travels as one array, so all lags of a pair cost one joined row instead of one per day and lag.
+    That row is never shuffled. Of equally strong lags the shorter is best, and then the negative one.
     """
     histories = materialize(_histories(pairs.restrict(weekly_views(fact))))
-    strongest = Window.partitionBy(*PAIR).orderBy(F.desc("spearman_correlation"), F.abs("lag_days"), "lag_days")
-    return (
-        pairs.attach(histories)
-        .repartition(*PAIR)
-        .select(*PAIR, F.inline(correlations_at_lags("history_a", "history_b", max_lag)))
-        .where(F.col("paired_days") > 0)
-        .withColumn("spearman_correlation", F.round("correlation", DECIMALS))
-        .withColumn("is_best", (F.row_number().over(strongest) == 1) & F.isnotnull("spearman_correlation"))
-        .drop("correlation")
+
+    def rounded(lag: Column) -> Column:
+        return lag.withField("correlation", F.round(lag.correlation, DECIMALS))
+
+    def strength(lag: Column) -> Column:
+        return F.array(lag.correlation, -F.abs(lag.lag_days), -lag.lag_days)
+
+    lags = F.transform(correlations_at_lags("history_a", "history_b", max_lag), rounded)
+    best = F.array_max(F.transform("lags", strength)).alias("best")
+    rows = evaluate_once(pairs.attach(histories), "lags", lags).select(*PAIR, "lags", best)
+    lag = F.col("lag")
+    return rows.withColumn("lag", F.explode("lags")).where(lag.paired_days > 0).select(
+        *PAIR,
+        "lag.lag_days",
+        "lag.paired_days",
+        lag.correlation.alias("spearman_correlation"),
+        (lag.correlation.isNotNull() & (strength(lag) == F.col("best"))).alias("is_best"),
     )
 
 
-def correlation_significance(pairs: PagePairs, fact: DataFrame) -> DataFrame:
-    """Each quarter's rank correlation of weekly sums, with the ``p_value`` of a two-sided permutation test."""
+def correlation_significance(pairs: PagePairs, fact: DataFrame, orderings: int = 5040) -> DataFrame:
+    """Each quarter's rank correlation of weekly sums, with the ``p_value`` of a two-sided permutation test.
+
+    It is estimated from so many ``orderings``, with a standard error of at most ``0.5 / sqrt(orderings)``.
+    """
     quarter = [*PAIR, "period"]
     ranks = with_ranks(bucket_sums(pairs.daily_views(fact), PAIR, "week", "quarter"), quarter)
     quarters = ranks.groupBy(*quarter).agg(
@@ -104,7 +116,7 @@ def correlation_significance(pairs: PagePairs, fact: DataFrame) -> DataFrame:
         tie_pattern("rank_a").alias("ties_a"),
         tie_pattern("rank_b").alias("ties_b"),
     )
-    p_value = permutation_p_value("weeks", "ties_a", "ties_b", "spearman_correlation")
+    p_value = permutation_p_value("weeks", "ties_a", "ties_b", "spearman_correlation", orderings)
     defined = quarters.dropna(subset="spearman_correlation")
     return defined.select(*quarter, "spearman_correlation", p_value.alias("p_value"))
 

@@ -1,8 +1,5 @@
 """Vectorised statistics over one pair's series, for the two cases where rows and windows would be far slower."""
 
-from itertools import permutations
-from math import factorial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -12,8 +9,6 @@ from pagetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Up to seven values are tried in every order. For more, this many random orders give a standard error of 0.007.
-ORDERINGS = factorial(7)
 # Correlations arrive rounded, so the observed ordering itself may seem to fall short by this much.
 ROUNDING_SLACK = 1e-8
 
@@ -85,14 +80,22 @@ def _unit_ranks(size: int, pattern: int) -> np.ndarray:
     return centred / (np.linalg.norm(centred) or 1.0)
 
 
-def _orderings(size: int) -> np.ndarray:
-    if factorial(size) <= ORDERINGS:
-        return np.array(list(permutations(range(size))))
-    return np.random.default_rng(size).permuted(np.tile(np.arange(size), (ORDERINGS, 1)), axis=1)
+def _orderings(size: int, count: int) -> np.ndarray:
+    """A stratified sample: the list of all orderings is cut into ``count`` equal stretches and one is drawn from each.
+
+    A draw's digits in the factorial number system are the swaps of a Fisher-Yates shuffle.
+    """
+    rows = np.arange(count)
+    draws, orders = (rows + np.random.default_rng(size).random(count)) / count, np.tile(np.arange(size), (count, 1))
+    for place in range(size - 1):
+        digits, draws = np.divmod(draws * (size - place), 1)
+        other = place + digits.astype(int)
+        orders[rows, place], orders[rows, other] = orders[rows, other], orders[rows, place]
+    return orders
 
 
-def permutation_p_value(size: str, pattern_a: str, pattern_b: str, correlation: str) -> Column:
-    """The share of orderings of B whose rank correlation with A is at least as strong as the observed one.
+def permutation_p_value(size: str, pattern_a: str, pattern_b: str, correlation: str, count: int) -> Column:
+    """The share of ``count`` orderings of B whose rank correlation with A is at least as strong as the observed one.
 
     That distribution depends only on the size and the two tie patterns, so it is built once for each combination.
     The orderings are seeded by the size alone, so a value never depends on partitioning or retries.
@@ -102,7 +105,7 @@ def permutation_p_value(size: str, pattern_a: str, pattern_b: str, correlation:
     def p_value(size: pa.Array, pattern_a: pa.Array, pattern_b: pa.Array, correlation: pa.Array) -> pa.Array:
         columns = np.column_stack([size, pattern_a, pattern_b])
         shapes, shape_of, counts = np.unique(columns, axis=0, return_inverse=True, return_counts=True)
-        orderings = {length: _orderings(length) for length in set(shapes[:, 0])}
+        orderings = {length: _orderings(length, count) for length in set(shapes[:, 0])}
         observed, shares = np.abs(correlation.to_numpy(zero_copy_only=False)), np.empty(len(size))
         for (length, ties_a, ties_b), rows in zip(shapes, np.split(np.argsort(shape_of), counts.cumsum())):
             chance = np.sort(np.abs(_unit_ranks(length, ties_b)[orderings[length]] @ _unit_ranks(length, ties_a)))

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.dates import within
 from pagetide.operators.series import Measure, greatest, keyed, pack_weeks, unpack_weeks
 from pagetide.schemas import NAME_PAIR, PAIR
 from pagetide.sources.scratch import materialize
 
 SIDES = ("a", "b")
+BOUNDS = ("start_date", "end_date")
 PAIRS_PER_SHARD = 1000
 # With very many pairs the shards grow instead, so that fewer than this many pages are ever split.
 MAX_SPLIT_PAGES = 10_000
@@ -39,6 +41,8 @@ def shared_days(paired_weeks: DataFrame) -> DataFrame:
 class PagePairs:
     """Rows that name two pages each, in ``page_id_a`` and ``page_id_b``; ``keys`` tell the rows apart.
 
+    If the rows have ``start_date`` and ``end_date``, these bound each pair's days, and together the scan of the fact.
+
     One page may be named by a large share of the rows. Such a page is split into shards: its series is copied
     once per shard and each of its pairs joins one copy, so no task has to serve them all.
     """
@@ -47,6 +51,9 @@ class PagePairs:
         self.rows, self.keys = materialize(rows), list(keys)
         demand = self.rows.select(F.explode(F.array(*PAIR)).alias("page_id")).groupBy("page_id").count()
         self._pages = demand.select("page_id")
+        self._tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bounded = set(BOUNDS) <= set(rows.columns)
+        self._span = self.rows.agg(F.min(BOUNDS[0]), F.max(BOUNDS[1])).first() if bounded else None
         self._page_count, mentions, busiest = demand.agg(F.count("*"), F.sum("count"), F.max("count")).fillna(0).first()
         shard_size = max(pairs_per_shard, mentions / MAX_SPLIT_PAGES)
         shards = demand.select("page_id", F.ceil(F.col("count") / shard_size).alias("shards")).where("shards > 1")
@@ -63,9 +70,12 @@ class PagePairs:
             return series.where(F.col("page_id").isin([page for (page,) in self._pages.collect()]))
         return series.join(self._pages, "page_id", "left_semi")
 
-    def attach(self, series: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
-        """Join each pair to both pages' rows of ``series`` that agree in the ``shared`` columns."""
-        pairs, shards, key = self.rows, self._shards, ["page_id"]
+    def attach(self, series: DataFrame, shared: Sequence[str] = (), wanted: Column | bool = True) -> DataFrame:
+        """Join each pair to both pages' rows of ``series`` that agree in the ``shared`` columns.
+
+        ``wanted`` is a condition on a pair and the shared columns. It is applied in the first of the two joins.
+        """
+        pairs, shards, key = self.rows.repartition(self._tasks, *self.keys), self._shards, ["page_id"]
         if shards is not None:
             for side in SIDES:
                 shard = F.pmod(F.hash(*self.keys), F.coalesce(f"shards_{side}", F.lit(1)))
@@ -75,20 +85,28 @@ class PagePairs:
             key.append("shard")
         return (
             pairs.join(as_side(series, "a", shared), [f"{name}_a" for name in key])
+            .where(F.lit(wanted))
             .join(as_side(series, "b", shared), [*(f"{name}_b" for name in key), *shared])
             .drop("shards_a", "shards_b", "shard_a", "shard_b")
         )
 
     def days(self, fact: DataFrame, **measures: Measure) -> DataFrame:
-        """One row per pair and day on which both pages have a value in the first measure.
+        """One row per pair and day within its bounds on which both pages have a value in the first measure.
 
         Each measure appears as ``<name>_a`` and ``<name>_b``. A pair's days, one per calendar day at most, end up
         in one partition, so sums, ranks and correlations per pair need no further shuffle.
         """
-        weeks = self.restrict(pack_weeks(keyed(fact), ["page_id"], **measures))
+        fact, wanted_week, wanted_day = keyed(fact), F.lit(True), F.lit(True)
+        if self._span:
+            first, last = map(F.col, BOUNDS)
+            fact = fact.where(within("view_date", *self._span))
+            wanted_week = F.col("week_start").between(F.date_sub(first, 6), last)
+            wanted_day = F.col("view_date").between(first, last)
+        # Both sides read these weeks, so they are worked out once.
+        weeks = materialize(self.restrict(pack_weeks(fact, ["page_id"], **measures)))
         columns = [f"{name}_{side}" for name in measures for side in SIDES]
-        paired = self.attach(weeks, ["week_start"]).repartition(*self.keys)
-        return unpack_weeks(paired, columns).dropna(subset=columns[:2])
+        paired = self.attach(weeks, ["week_start"], wanted_week).repartition(self._tasks, *self.keys)
+        return unpack_weeks(paired, columns).where(wanted_day).dropna(subset=columns[:2])
 
     def daily_views(self, fact: DataFrame) -> DataFrame:
         """The days on which both pages have a daily value, as ``views_a`` and ``views_b``."""

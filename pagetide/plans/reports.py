@@ -13,7 +13,7 @@ from pagetide.functions.dates import DAY_UNITS, DOTTED_DATE, ISO_DATE, LONG_UNIT
 from pagetide.functions.statistics import DECIMALS
 from pagetide.operators.dimensions import Star
 from pagetide.sources.scratch import materialize
-from pagetide.sources.table import MONTH, TableSpec
+from pagetide.sources.table import MONTH, TableSpec, require_whole
 from pagetide.sources.warehouse import Warehouse
 
 VIEWS_ROLLUP = TableSpec(
@@ -91,7 +91,11 @@ def register_report_function(
 
     They call it as ``SELECT * FROM page_correlation('week', 'quarter', project, page, project, page, start, end)``.
     An unknown unit or an unreadable bound is an error; an unknown name gives no rows.
+
+    A half-overwritten table is refused. After another process has written to a table, call its ``refresh``.
     """
+    for table in (fact, pages, projects):
+        require_whole(spark, table)
     spark.sql(
         REPORT_FUNCTION.format(
             name=name,
@@ -122,7 +126,7 @@ def correlate_pages(warehouse: Warehouse, call: ReportCall) -> DataFrame:
 
 def run_report_requests(warehouse: Warehouse, star: Star, requests: DataFrame, run_key: str = "latest") -> DataFrame:
     """Answer a batch of calls. Those with an unknown unit or an unreadable bound are reported as ``request_errors``."""
-    checked = check_requests(requests, star.directory)
+    checked = materialize(check_requests(requests, star.directory))
     errors = checked.where(F.col("verdict").isin(*ERROR_VERDICTS)).select(*requests.columns, "verdict")
     warehouse.reports.write("request_errors", run_key, errors)
     return answer_requests(star.fact, checked)

@@ -5,9 +5,10 @@ import pytest
 from pagetide.analytics.correlation_report import paired_bucket_ranks, spearman_by_period
 from pagetide.analytics.pair_studies import change_correlation, lagged_correlation
 from pagetide.operators.pairing import PagePairs
+from pagetide.plans.layers import create_layers
 from pagetide.plans.reports import ReportCall, correlate_pages, register_report_function, run_report_requests
 from pagetide.sources.warehouse import Warehouse
-from tests.support import FEB, JAN, MAR, bag, frame, series, star_of, store
+from tests.support import FEB, JAN, MAR, bag, frame, reopened, series, star_of, stopped_at, store
 
 NAME_PAIRS = "project_a string, page_a string, project_b string, page_b string"
 CASES = {
@@ -93,9 +94,9 @@ def call(**changes) -> ReportCall:
     return usual._replace(**changes)
 
 
-def through_sql(warehouse, arguments: ReportCall):
+def through_sql(warehouse, arguments: ReportCall, function: str = "stored_report"):
     markers = ", ".join(f":{name}" for name in arguments._fields)
-    return warehouse.spark.sql(f"SELECT * FROM stored_report({markers})", arguments._asdict())
+    return warehouse.spark.sql(f"SELECT * FROM {function}({markers})", arguments._asdict())
 
 
 @pytest.mark.parametrize("report", [through_sql, correlate_pages])
@@ -116,6 +117,22 @@ class TestSingleCall:
             report(stored, call(**mistake)).collect()
 
 
+def test_sql_answers_from_a_reopened_warehouse_without_an_earlier_read(spark, stored):
+    again = reopened(stored, read_only=True)
+    create_layers(again)
+    tables = [f"{again.namespace}_ods.{name}" for name in ("fct_views", "pages", "projects")]
+    register_report_function(spark, *tables, "reopened_report")
+    assert through_sql(again, call(), "reopened_report").collect() == [(JAN, 0.5), (FEB, None), (MAR, -1.0)]
+
+
+def test_sql_is_not_offered_on_a_half_overwritten_fact(spark, warehouse):
+    store(warehouse, star_of(spark, series(1, [1, 2])))
+    with stopped_at("fct_views", "during"):
+        warehouse.fact.overwrite(warehouse.fact.read())
+    with pytest.raises(RuntimeError, match="half overwritten"):
+        register_report_function(spark, warehouse.fact.name, warehouse.pages.name, warehouse.projects.name)
+
+
 def test_a_batch_reports_its_errors_and_orders_each_answer(spark, stored, warehouse):
     calls = [call(), call(period_unit="season"), call(start_text="last spring"), call(start_text="2025-01-01"), call()]
     requests = frame(spark, "report_requests", [(index, *arguments) for index, arguments in enumerate(calls)])

@@ -1,22 +1,28 @@
 """Properties that keep the jobs working on large and skewed input."""
 
+import os
 import random
+import re
+from string import ascii_uppercase
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.analytics.correlation_report import spearman_by_period
+from pagetide.analytics.correlation_report import answer_requests, check_requests, spearman_by_period
 from pagetide.operators import pairing
 from pagetide.operators.graph import connected_components
 from pagetide.operators.pairing import PagePairs
 from pagetide.operators.sequences import with_next
+from pagetide.operators.skew import join_spread
+from pagetide.plans.load import merge_raw
+from pagetide.plans.maintenance import cascade_delete, cascade_update
 from pagetide.queries import correlation, quality, traffic
 from pagetide.session import temporary_settings
 from pagetide.sources import files
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.scratch import materialized, scratch_root
-from tests.support import bag, final_plan, frame, series
+from tests.support import JAN, bag, final_plan, frame, landing, series, star_of, store, written_plans
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -39,9 +45,16 @@ def test_plans_have_no_product_no_python_and_no_single_partition(spark, data_roo
         assert unwanted not in plan
 
 
-def fact_scan(report) -> str:
-    """The plan's one scan of the fact."""
-    [scan] = [line for line in final_plan(report).splitlines() if "FileScan" in line and "fact_views" in line]
+def plans_of(spark, report, *arguments) -> list[str]:
+    """The lines of all plans that a report runs without broadcasts; its own plan comes last."""
+    with temporary_settings(spark, NO_BROADCASTS), written_plans(spark) as plans:
+        plans.append(final_plan(report(*arguments)))
+    return "\n".join(plans).splitlines()
+
+
+def fact_scan(plans: list[str]) -> str:
+    """The one scan of the fact."""
+    [scan] = [line for line in plans if "FileScan" in line and "fact_views" in line]
     return scan
 
 
@@ -49,10 +62,56 @@ def test_the_report_scans_three_columns_of_the_fact_once_with_its_filters_pushed
     data = Dataset(spark, str(data_root / "sf0.01"))
     requests = data.table("report_requests")
     one_pair = frame(spark, "report_requests", [requests.first()])
-    with temporary_settings(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "10000"}):
-        for_all, for_one = (fact_scan(spearman_by_period(data.star(), pairs)) for pairs in (requests, one_pair))
-    assert "struct<view_date:date,page_id:bigint,all_access_views:bigint>" in for_all
-    assert "GreaterThanOrEqual(view_date" in for_all and "In(page_id" in for_one
+    for_all, for_one = (plans_of(spark, spearman_by_period, data.star(), pairs) for pairs in (requests, one_pair))
+    assert "struct<view_date:date,page_id:bigint,all_access_views:bigint>" in fact_scan(for_all)
+    assert "GreaterThanOrEqual(view_date" in fact_scan(for_all) and "In(page_id" in fact_scan(for_one)
+
+
+def test_request_bounds_reach_the_scan_and_apply_below_the_shuffle_by_request(spark, data_root):
+    star = Dataset(spark, str(data_root / "sf0.01")).star()
+    page = star.directory.join(star.fact.where("view_date = '2025-06-10'"), "page_id").dropna().first()
+    names = (page.project, page.article) * 2
+    bounds = [("2025-06-05", "2025-06-30"), ("2025-08-01", "2025-09-10")]
+    requests = frame(spark, "report_requests", [(n, "day", "month", *names, *span) for n, span in enumerate(bounds)])
+    plans = plans_of(spark, answer_requests, star.fact, check_requests(requests, star.directory))
+    assert "GreaterThanOrEqual(view_date,2025-06-05), LessThanOrEqual(view_date,2025-09-10)" in fact_scan(plans)
+    shuffle = next(n for n, line in enumerate(plans) if "Exchange hashpartitioning(request_id" in line)
+    assert any(re.search(r"Join.*week_start#\d+ <= end_date", line) for line in plans[shuffle:])
+
+
+def test_no_shuffle_carries_both_histories_of_a_pair(spark, data_root):
+    with temporary_settings(spark, NO_BROADCASTS):
+        plan = final_plan(correlation.lagged_correlation(spark, str(data_root / "sf0.001")))
+    assert "ArrowEvalPython" in plan and "Exchange" not in plan[: plan.index("Join")]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_the_busiest_page_and_null_ids_are_spread_without_adaptive_help(spark, how):
+    page_id = "CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN id % 500 END AS page_id"
+    facts, pages = spark.range(9000).selectExpr(page_id, "id"), spark.range(0, 500, 2).selectExpr("id page_id", "-id n")
+    with temporary_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = join_spread(facts, pages, "page_id", how).select("*", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in joined) == bag(facts.join(pages, "page_id", how))
+    assert max(bag((row.page_id, row[-1]) for row in joined).values()) < 3000 / 2.5
+
+
+@pytest.mark.parametrize("change", ["merge", "delete", "rekey"])
+def test_changing_one_page_leaves_the_files_of_other_buckets_in_place(spark, warehouse, change):
+    def files_by_page() -> dict[int, str]:
+        return dict(warehouse.fact.read().select("page_id", F.input_file_name()).collect())
+
+    store(warehouse, star_of(spark, [row for page in range(1, 27) for row in series(page, [1, 2])], ascii_uppercase))
+    before, requests = files_by_page(), frame(spark, "key_changes", [(1, change, None, 1, None, 99)])
+    if change == "merge":
+        merge_raw(warehouse, frame(spark, "raw_views", landing("A", JAN)))
+    else:
+        (cascade_delete if change == "delete" else cascade_update)(warehouse, requests)
+    after = files_by_page()
+    touched = {os.path.dirname(path) for path in (before[1], after.get(99, before[1]))}
+    spared = {page: path for page, path in before.items() if os.path.dirname(path) not in touched}
+    assert len(set(spared.values())) == warehouse.buckets - len(touched)
+    assert spared.items() <= after.items() and before[1] not in after.values()
+    assert after.keys() - {1, 99} == before.keys() - {1}
 
 
 def test_a_page_in_every_pair_is_spread_over_the_partitions(spark):
