@@ -1,14 +1,15 @@
 """Patterns that many pages share: their weekly rhythms and their yearly shapes."""
 
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import constant_array
 from pagetide.operators.series import daily_views, non_negative, weekly_views
-from pagetide.sources.scratch import materialize
+from pagetide.sources.scratch import materialize, materialized
 
 WEEKDAYS, MONTHS = range(7), range(12)
 # Rounding keeps the order of floating-point sums from showing in the clusters of a rerun.
@@ -42,18 +43,26 @@ def _sum_profiles(grouped: DataFrame) -> _Groups:
     return _Groups(*map(np.array, zip(*sorted(rows))))
 
 
+def _means(groups: _Groups) -> np.ndarray:
+    return (groups.sums / groups.sizes[:, None]).round(CENTRE_DECIMALS)
+
+
 def _weekend_split(profiles: DataFrame, clusters: int) -> np.ndarray:
-    """The mean profiles of equal runs of pages in order of weekend reading.
+    """The mean profiles of equal runs of pages, ordered by weekend reading and then by id.
 
-    The runs are cut out of a histogram, which has 7,001 bins at most because a profile adds up to seven.
+    A page's exact position is its place in its range partition plus the sizes of the partitions before.
     """
-    weekend = F.floor(1000 * (F.col("profile")[5] + F.col("profile")[6]))
-    bins = _sum_profiles(profiles.withColumns({"group": weekend, "moved": F.lit(False)}))
-    size, remainder = divmod(bins.sizes.sum(), clusters)
-    cuts = np.unique([run * size + min(run, remainder) for run in range(clusters + 1)])
-    pages_so_far = np.append(0, bins.sizes.cumsum())
-    sums_at_cuts = [np.interp(cuts, pages_so_far, np.append(0, sums.cumsum())) for sums in bins.sums.T]
-    return (np.diff(sums_at_cuts) / np.diff(cuts)).T.round(CENTRE_DECIMALS)
+    order = (F.col("profile")[5] + F.col("profile")[6], F.col("page_id"))
+    ranged = profiles.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    with materialized(ranged) as ranged:
+        sizes = dict(ranged.groupBy("range").count().collect())
+        before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes) + 1)), initial=0))
+        place = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+        position = constant_array(before, "bigint")[F.col("range")] + place
+        size, remainder = divmod(before[-1], clusters)
+        run = sum((F.col("position") > run * size + min(run, remainder)).cast("int") for run in range(clusters))
+        runs = ranged.withColumn("position", position).withColumns({"group": run, "moved": F.lit(False)})
+        return _means(_sum_profiles(runs))
 
 
 def _distances(centres: np.ndarray) -> Column:
@@ -66,6 +75,13 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_position(_distances(centres), F.array_min(_distances(centres))) - 1
 
 
+def _with_outlier(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The centres and, as a new one, the profile that lies farthest from them all, if any lies apart."""
+    gaps = profiles.withColumn("gap", F.array_min(_distances(centres)))
+    farthest = gaps.orderBy(F.desc("gap"), "page_id").first()
+    return np.vstack([centres, farthest.profile]) if farthest.gap > 10.0**-CENTRE_DECIMALS else centres
+
+
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, unsettled_share: float = 0.005) -> DataFrame:
     """Group weekday profiles by k-means; return each page's cluster and its squared distance to that cluster's mean.
 
@@ -81,9 +97,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, unsettled_share: fl
         groups = _sum_profiles(profiles.withColumns({"group": nearest, "moved": nearest != cluster}))
         if groups.moved.sum() <= unsettled_share * groups.sizes.sum():
             break
-        # A centre that no page is nearest to drops out, and the others are numbered anew.
+        # A centre that no page is nearest to starts anew elsewhere, and the others are numbered again.
         cluster = F.array_position(F.lit(groups.ids.tolist()), nearest).cast("int") - 1
-        centres = (groups.sums / groups.sizes[:, None]).round(CENTRE_DECIMALS)
+        centres = _means(groups) if len(groups.ids) == clusters else _with_outlier(profiles, _means(groups))
     clustered = profiles.withColumn("cluster_id", cluster)
     return clustered.select("page_id", "cluster_id", _distances(centres)[F.col("cluster_id")].alias("squared_distance"))
 

@@ -24,9 +24,7 @@ ship_with_tasks(__name__)
 
 BUCKET = ["iso_year", "band", "bucket"]
 MAX_WEEKS = 53
-PAGES_PER_BUCKET = 256
 PAGES_PER_TILE = 1024
-MIN_BITS, MAX_BITS = 4, 22
 
 
 def yearly_rank_profiles(fact: DataFrame) -> DataFrame:
@@ -41,13 +39,11 @@ def yearly_rank_profiles(fact: DataFrame) -> DataFrame:
     return profiles.where((F.size("ranks") == weeks_in_year) & (F.array_max("ranks") > 1))
 
 
-def choose_hyperplanes(profiles: int, threshold: float, miss_rate: float, seed: int) -> np.ndarray:
+def choose_hyperplanes(bits: int, threshold: float, miss_rate: float, seed: int) -> np.ndarray:
     """Normal vectors, shaped (weeks, bands, bits).
 
-    Bits grow with the number of profiles to keep buckets small. There are enough bands that a pair right at the
-    threshold shares no bucket with probability ``miss_rate`` at most.
+    There are enough bands that a pair right at the threshold shares no bucket with probability ``miss_rate`` at most.
     """
-    bits = min(max((profiles // PAGES_PER_BUCKET).bit_length(), MIN_BITS), MAX_BITS)
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
     return np.random.default_rng(seed).standard_normal((MAX_WEEKS, bands, bits))
@@ -109,16 +105,18 @@ def _tile_pairs(members: DataFrame, pages_per_tile: int) -> DataFrame:
 def correlated_pairs(
     fact: DataFrame,
     threshold: float = 0.9,
-    miss_rate: float = 0.002,
+    miss_rate: float = 0.04,
+    bits: int = 12,
     seed: int = 0,
     pages_per_tile: int = PAGES_PER_TILE,
 ) -> DataFrame:
     """Per ISO year, the pairs of pages whose weekly means have a rank correlation of at least ``threshold``.
 
-    Every returned correlation is exact. A qualifying pair is missed with probability ``miss_rate`` at most.
+    Every returned correlation is exact. A qualifying pair is missed with probability ``miss_rate`` at most,
+    whatever the size of the fact. Each of the hash's ``bits`` halves the buckets and adds a sixth to the bands; the
+    default suits a million pages, and each doubling of the pages deserves one more.
     """
-    profiles = materialize(yearly_rank_profiles(fact))
-    planes = choose_hyperplanes(profiles.count(), threshold, miss_rate, seed)
+    profiles, planes = yearly_rank_profiles(fact), choose_hyperplanes(bits, threshold, miss_rate, seed)
     least = threshold - 10.0**-DECIMALS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -155,6 +155,18 @@ def test_identical_profiles_form_one_cluster(spark, pages):
     assert bag(patterns.cluster_profiles(profiles)) == bag((page, 0, 0.0) for page in range(pages))
 
 
+def test_pages_that_tie_on_the_weekend_are_split_by_id(spark):
+    peaks = [(page, [5.0 if day == page // 2 else 0.5 for day in range(5)] + [0.0, 0.0]) for page in range(8)]
+    clustered = patterns.cluster_profiles(frame(spark, "page_id bigint, profile array<double>", peaks))
+    assert bag(clustered) == bag((page, page // 2, 0.0) for page in range(8))
+
+
+def test_a_centre_without_pages_starts_anew(spark):
+    peaks = [(page, [5.0 if day == page % 2 else 0.5 for day in range(5)] + [0.0, 0.0]) for page in range(8)]
+    clustered = patterns.cluster_profiles(frame(spark, "page_id bigint, profile array<double>", peaks))
+    assert bag(clustered.drop("page_id")) == {(0, 0.0): 4, (1, 0.0): 4}
+
+
 def test_seasonal_components_match_a_singular_value_decomposition(spark, sample):
     levels = np.array([row[0] for row in connect(sample).sql(traffic_sql.MONTHLY_LOG_MEANS).fetchall()])
     shapes = levels - levels.mean(axis=1, keepdims=True)
