@@ -1,10 +1,12 @@
 """The command line: one subcommand per job, for a scheduler to call."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 from pathlib import Path
 
@@ -20,30 +22,35 @@ from pagetide.sources.dataset import Dataset
 from pagetide.sources.files import stream_files
 from pagetide.sources.jdbc import Database
 from pagetide.sources.view_service import ViewService
-from pagetide.sources.warehouse import RAW_VIEWS, SLICE_RUNS, Warehouse
+from pagetide.sources.warehouse import BUCKETS, RAW_VIEWS, SLICE_RUNS, Warehouse
 from pagetide.streaming import events, pageviews
 from pagetide.streaming.runner import await_all
 
 REPORT_ARGUMENTS = reports.ReportCall._fields
 STORED_INPUTS = {"api_responses": ingest.RESPONSES, "raw_views": RAW_VIEWS, "slice_runs": SLICE_RUNS}
-SHOWN_ROWS = 50
 
 OPTIONS = {
     "name": {"choices": catalog.QUERIES, "metavar": "NAME", "help": "as printed by the command 'queries'"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--namespace": {"default": "", "help": "prefix of the warehouse's catalog schemas"},
+    "--buckets": {"type": int, "default": BUCKETS, "help": "page buckets per month of tables that this run creates"},
     "--input": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
     "--source": {"dest": "input", "help": "folder of input tables to read instead of the warehouse's own"},
-    "--output": {"help": f"new folder for the result as Parquet; without it, the first {SHOWN_ROWS} rows are shown"},
+    "--output": {"help": "new folder for the result as Parquet; without it, all rows are printed, tab-separated"},
     "--interval": {"type": date.fromisoformat, "action": "append", "help": "first day of an interval; default: all"},
     "--run-date": {"type": date.fromisoformat, "required": True, "help": "fetch the months that have ended by then"},
+    "--refetch": {"type": date.fromisoformat, "action": "append", "help": "first day of an interval to fetch again"},
+    "--stale-before": {"type": datetime.fromisoformat, "help": "answers to fetch again are older, UTC; default: now"},
     "--service-url": {"default": DEFAULT_SERVICE_URL},
     "--connections": {"type": int, "default": 8, "help": "most connections open at a time"},
-    "--archive": {"required": True, "help": "URI above <project>/<article>/<yyyyMMdd>/<file>.parquet"},
+    "--archive": {"required": True, "help": "URI above <project>/<article>/<yyyyMMdd>/<yyyyMMdd>*.parquet"},
+    "--manifest": {"help": "Parquet table whose column 'path' lists the archive's files or folders"},
     "--escaped": {"action": "store_true", "help": "names are percent-encoded in the archive's paths"},
     "--mode": {"choices": ("merge", "append"), "default": "merge"},
     "--first": {"type": date.fromisoformat, "required": True, "help": "first day"},
     "--last": {"type": date.fromisoformat, "help": "last day; default: the first"},
+    "--day": {"type": date.fromisoformat, "required": True},
+    "--through": {"type": datetime.fromisoformat, "help": "take the rows loaded by then, UTC; default: all"},
     "--after": {"type": datetime.fromisoformat, "default": datetime(1970, 1, 1), "help": "start of the first run, UTC"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--user": {},
@@ -53,9 +60,10 @@ OPTIONS = {
     "--feed": {"dest": "path", "required": True, "help": "folder in which Parquet files of events arrive"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; default: catch up and stop"},
     "--files-per-batch": {"type": int},
-} | dict.fromkeys(REPORT_ARGUMENTS, {})
+} | dict.fromkeys([*REPORT_ARGUMENTS, "project", "page"], {})
 
-WAREHOUSE = ("--warehouse", "--namespace")
+WAREHOUSE = ("--warehouse", "--namespace", "--buckets")
+DATABASE = ("--url", "--user", "--password-file", "--connections")
 STREAM = (*WAREHOUSE, "--every", "--files-per-batch")
 
 
@@ -72,12 +80,18 @@ class Run(argparse.Namespace):
 
     @cached_property
     def target(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse, self.namespace)
+        return Warehouse(self.spark, self.warehouse, self.namespace, buckets=self.buckets)
 
     @cached_property
     def upstream(self) -> Warehouse:
         """The same warehouse, for the tables that other jobs write."""
-        return Warehouse(self.spark, self.warehouse, self.namespace, read_only=True)
+        return Warehouse(self.spark, self.warehouse, self.namespace, read_only=True, buckets=self.buckets)
+
+    def keep(self, job: str, summary: DataFrame) -> DataFrame:
+        """Store a job's summary under ``reports/``, because a rerun finds nothing to do and cannot give it again."""
+        run_key = f"at_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
+        self.target.reports.write(job, run_key, summary)
+        return self.target.reports.read(job, run_key)
 
     def stream(self, table: str) -> DataFrame:
         if self.path:
@@ -119,20 +133,27 @@ def _create_layers(run: Run) -> None:
 @command("restore", *WAREHOUSE, "--input", "--output")
 def _restore(run: Run) -> DataFrame:
     """Fill the dimensions and the fact from dim_project, dim_page and fact_views."""
-    return layers.restore(run.target, run.data.star())
+    return run.keep("restore", layers.restore(run.target, run.data.star()))
 
 
 @command("register", *WAREHOUSE, "--input", "--output")
 def _register(run: Run) -> DataFrame:
     """Get or create the members for tracked_pages."""
-    return members.register_pages(run.target, run.data.table("tracked_pages"))
+    return run.keep("register", members.register_pages(run.target, run.data.table("tracked_pages")))
+
 
+@command("register-page", *WAREHOUSE, "project", "page")
+def _register_page(run: Run) -> None:
+    """Get or create one page, and print its id."""
+    print(members.register_page(run.target, run.project, run.page))
 
-@command("fetch", *WAREHOUSE, "--input", "--run-date", "--service-url", "--connections")
+
+@command("fetch", *WAREHOUSE, "--input", "--run-date", "--service-url", "--connections", "--refetch", "--stale-before")
 def _fetch(run: Run) -> None:
     """Fetch what tracked_pages still lacks from the view service."""
-    service = ViewService(connections=run.connections)
-    ingest.fetch_missing(run.target, run.data.table("tracked_pages"), run.run_date, service, run.service_url)
+    tracked, service = run.data.table("tracked_pages"), ViewService(connections=run.connections)
+    again = run.refetch or (), run.stale_before
+    ingest.fetch_missing(run.target, tracked, run.run_date, service, run.service_url, *again)
 
 
 def _responses(run: Run) -> DataFrame:
@@ -145,10 +166,11 @@ def _ingest(run: Run) -> None:
     monthly.record_success(run.target, "ingest", ingest.ingest_responses(run.target, _responses(run), run.interval))
 
 
-@command("import-archive", *WAREHOUSE, "--archive", "--escaped")
+@command("import-archive", *WAREHOUSE, "--archive", "--manifest", "--escaped")
 def _import_archive(run: Run) -> None:
     """Take over a raw layer of one Parquet object per page and month."""
-    ingest.import_raw_objects(run.target, Archive.at(run.archive), run.escaped)
+    objects = Archive.at(run.archive).objects(run.spark, run.manifest and run.spark.read.parquet(run.manifest))
+    ingest.import_raw_objects(run.target, objects, escaped=run.escaped)
 
 
 @command("load", *WAREHOUSE, "--source", "--interval", "--mode")
@@ -161,13 +183,13 @@ def _load(run: Run) -> None:
 @command("resume-load", *WAREHOUSE, "--output")
 def _resume_load(run: Run) -> DataFrame:
     """Merge the slices that have landed but are not loaded yet."""
-    return monthly.resume_load(run.target)
+    return run.keep("resume_load", monthly.resume_load(run.target))
 
 
 @command("monthly", *WAREHOUSE, "--source", "--interval", "--output")
 def _monthly(run: Run) -> DataFrame:
     """Ingest responses and append them to the fact, each slice once."""
-    return monthly.ingest_and_load(run.target, _responses(run), run.interval)
+    return run.keep("monthly", monthly.ingest_and_load(run.target, _responses(run), run.interval))
 
 
 @command("correlate", *WAREHOUSE, *REPORT_ARGUMENTS, "--output")
@@ -189,6 +211,12 @@ def _load_events(run: Run) -> None:
     marts.load_events(run.target, run.data.table("quake_events"))
 
 
+@command("daily-events", *WAREHOUSE, "--input", "--day", "--through")
+def _daily_events(run: Run) -> None:
+    """Add the new rows of quake_events to the typed event table, and refresh one day of both marts from it."""
+    marts.run_day(run.target, run.data.table("quake_events"), run.day, run.through)
+
+
 @command("refresh-marts", *WAREHOUSE, "--source", "--first", "--last")
 def _refresh_marts(run: Run) -> None:
     """Recompute a day or a range of days in both daily marts."""
@@ -209,13 +237,14 @@ def _rebuild_marts(run: Run) -> None:
 @command("catch-up-marts", *WAREHOUSE, "--input", "--output")
 def _catch_up_marts(run: Run) -> DataFrame:
     """Add the days that the marts miss, where the monthly load is complete."""
-    return marts.catch_up_marts(run.target, run.data.table("quake_events"), run.upstream.table(SLICE_RUNS).read())
+    runs = run.upstream.table(SLICE_RUNS).read()
+    return run.keep("catch_up_marts", marts.catch_up_marts(run.target, run.data.table("quake_events"), runs))
 
 
 @command("late-events", *WAREHOUSE, "--input", "--after", "--output")
 def _late_events(run: Run) -> DataFrame:
     """Recompute the days that rows loaded since the last run touch."""
-    return marts.refresh_late_events(run.target, run.data.table("quake_events"), run.after)
+    return run.keep("late_events", marts.refresh_late_events(run.target, run.data.table("quake_events"), run.after))
 
 
 @command("delete", *WAREHOUSE, "--input")
@@ -236,12 +265,12 @@ def _dedupe(run: Run) -> None:
     maintenance.dedupe_fact(run.target)
 
 
-@command("export", *WAREHOUSE, "--url", "--table", "--user", "--password-file", "--connections", "--output")
+@command("export", *WAREHOUSE, *DATABASE, "--table", "--interval", "--output")
 def _export(run: Run) -> DataFrame:
-    """Append the fact to a table in a relational database."""
+    """Append the fact, or the given months of it, to a table in a relational database."""
     password = run.password_file and run.password_file.read_text().rstrip("\n")
     database = Database(run.url, run.user, password, run.connections)
-    return export.export_fact(run.upstream.fact.read(), database, run.table)
+    return export.export_fact(run.upstream.fact.read(run.interval), database, run.table)
 
 
 @command("follow-responses", *STREAM, "--path")
@@ -292,6 +321,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_rows(result: DataFrame) -> None:
+    """All rows, fetched one partition at a time."""
+    table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    table.writerow(result.columns)
+    table.writerows(result.toLocalIterator())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     run = build_parser().parse_args(arguments, Run())
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -302,4 +338,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if run.output:
         result.write.parquet(run.output)
     else:
-        result.show(SHOWN_ROWS, truncate=False)
+        _print_rows(result)

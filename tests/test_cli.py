@@ -1,11 +1,12 @@
 import inspect
+from datetime import date
 
 import pytest
 
 from pagetide import cli
 from pagetide.queries import catalog, quality_sql, steps_sql
 from pagetide.sources.warehouse import COUNT_MART
-from tests.support import assert_same, connect
+from tests.support import assert_same, connect, series, star_of, store
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,8 @@ def test_a_query_writes_its_result(spark, small, tmp_path):
 def test_from_responses_to_a_report(warehouse, job, small, capsys):
     job("ingest", "--source", small, "--interval", "2026-05-01")
     job("resume-load")
+    job("resume-load")
+    assert warehouse.reports.read("resume_load").count() > 0
     page = warehouse.directory().first()[:2]
     capsys.readouterr()
     job("correlate", "day", "month", *page, *page, "01.01.2026", "2026-12-31")
@@ -55,3 +58,23 @@ def test_a_refresh_covers_one_day_by_default(warehouse, job, small, from_feed):
         job("load-events", "--input", small)
     job("refresh-marts", "--first", str(expected[0][0]), *(["--source", small] if from_feed else []))
     assert warehouse.table(COUNT_MART).read().collect() == expected
+
+
+def test_a_long_report_is_printed_whole(spark, warehouse, job, capsys):
+    store(warehouse, star_of(spark, series(1, range(2200), date(2020, 1, 1))))
+    job("correlate", "day", "month", "en", "A", "en", "A", "2020-01-01", "2026-01-01")
+    lines = capsys.readouterr().out.splitlines()
+    assert (len(lines), lines[1], lines[-1]) == (1 + 73, "2020-01-01\t1.0", "2026-01-01\t")
+
+
+def test_one_page_is_registered_by_name(job, capsys):
+    for page in ("Tea", "Coffee", "Tea"):
+        job("register-page", "en", page)
+    assert capsys.readouterr().out.split() == ["1", "2", "1"]
+
+
+def test_an_export_can_be_limited_to_a_month(spark, warehouse, job, monkeypatch, capsys):
+    store(warehouse, star_of(spark, series(1, [1, 2], date(2024, 1, 31))))
+    monkeypatch.setattr(cli.export, "export_fact", lambda fact, *_: fact.select("view_date"))
+    job("export", "--url", "jdbc:none", "--table", "views", "--interval", "2024-02-01")
+    assert capsys.readouterr().out.split() == ["view_date", "2024-02-01"]
