@@ -19,6 +19,7 @@ from pagetide.llm.batches import as_lists, text_slices
 from pagetide.llm.columns import identity, unused_name
 from pagetide.llm.links import TALLY, Tally, describe_members, fold_copies
 from pagetide.llm.staging import Stage, staging
+from pagetide.operators.keyed import union_all
 from pagetide.sources.scratch import materialize
 
 DEPTH, LEVEL_BITS, MAX_TREES = 7, 8, 128
@@ -98,32 +99,59 @@ def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
     return docs.select("identity", signature("text").alias("signature")).select("identity", "signature.*")
 
 
-def _shared_leaves(nodes: DataFrame, depth: int) -> DataFrame:
+def _shared_leaves(nodes: DataFrame, depth: int, stage: Stage) -> DataFrame:
     """The paths that have company under their prefix of this depth, with the least node there as ``leader``."""
-    leaves = nodes.select("node", "size", F.explode("paths").alias("path"))
+    leaves = nodes.select("node", F.explode("paths").alias("path"))
     leaves = leaves.withColumn("prefix", F.shiftright("path", _bits_below(depth)))
     branches = leaves.groupBy("prefix").agg(F.min("node").alias("leader"), F.count("*").alias("leaves"))
-    return leaves.join(branches.where("leaves > 1"), "prefix").select("node", "size", "path", "leader")
+    # Joining a written table, not the aggregate itself, lets Spark split the partition of a crowded prefix.
+    return leaves.join(stage(branches.where("leaves > 1")), "prefix").select("node", "path", "leader")
 
 
-def _routes(leaves: DataFrame, forest: Forest, stage: Stage) -> DataFrame:
+def _candidates(texts: DataFrame, nodes: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The nodes of the leaves with their text. A node's ``group`` is its least leader, which gathers near copies."""
+    grouped = nodes.drop("fingerprint").join(leaves.groupBy("node").agg(F.min("leader").alias("group")), "node")
+    return texts.join(grouped.hint("shuffle_hash"), "identity").dropDuplicates(["identity"]).drop("identity")
+
+
+def _links_to_leaders(candidates: DataFrame, forest: Forest) -> DataFrame:
+    """A tally for each node that is linked with the node that its group is named after."""
+
+    @F.arrow_udf("double")
+    def jaccard(texts: pa.Array, leaders: pa.Array) -> pa.Array:
+        leaders, similarities = leaders.dictionary_encode(), []
+        leader_sets = [forest.shingles(text) for text in leaders.dictionary.to_pylist()]
+        for text, leader in zip(texts, leaders.indices.to_numpy()):
+            own, other = forest.shingles(text.as_py()), leader_sets[leader]
+            shared = len(np.intersect1d(own, other, assume_unique=True))
+            similarities.append(shared / (len(own) + len(other) - shared))
+        return pa.array(similarities, pa.float64())
+
+    paired = candidates.join(candidates.select("node", "text").toDF("group", "leader_text"), "group")
+    similarity = jaccard.asNondeterministic()("text", "leader_text").alias("weakest")
+    tallies = paired.select("node", F.col("group").alias("root"), F.lit(1).cast("long").alias("links"), similarity)
+    return tallies.where(F.col("weakest") >= forest.threshold)
+
+
+def _routes(homes: DataFrame, leaves: DataFrame, forest: Forest, stage: Stage) -> DataFrame:
     """Per node its ``tile``, and the ``groups`` that it must meet with the longest prefix that it shares with each.
 
-    Nodes are grouped by their least leader, which gathers near copies, and a group is dealt into ``parts`` tiles. A
-    text so travels once for each tile of its candidates, not once for each candidate or tree.
+    A group is dealt into ``parts`` tiles, so a text travels once for each tile of its candidates, not once for each
+    candidate or tree. A negative group is known to be connected and need not meet itself.
     """
-    places = F.ceil(F.max("size") / SHINGLES_PER_PLACE).alias("places")
-    homes = stage(leaves.groupBy("node").agg(F.min("leader").alias("group"), places))
-    groups = homes.groupBy("group").agg(F.ceil(F.sum("places") / forest.tile_size).alias("parts"))
-    leaves = stage(leaves.select("node", "path").join(homes.join(groups, "group").drop("places"), "node"))
+    places = F.sum(F.ceil(F.col("size") / SHINGLES_PER_PLACE))
+    groups = homes.groupBy("group").agg(F.ceil(places / forest.tile_size).alias("parts"))
+    leaves = stage(leaves.select("node", "path").join(homes.join(stage(groups), "group").drop("size"), "node"))
     prefixes = [
         F.struct(F.lit(depth).alias("depth"), F.shiftright("path", _bits_below(depth)).alias("prefix"))
         for depth in forest.depths()
     ]
     tile = F.struct("group", F.pmod(F.xxhash64("node"), "parts").alias("part")).alias("tile")
     visits = leaves.select("node", tile, "group", "parts", F.inline(F.array(*prefixes)))
-    present = visits.groupBy("depth", "prefix", "group", "parts").agg(F.min("node").alias("a"), F.max("node").alias("z"))
-    met = visits.drop("group", "parts").join(present, ["depth", "prefix"]).where("a != node OR z != node")
+    only_node = F.when(F.count("*") == 1, F.min("node")).alias("only_node")
+    present = visits.groupBy("depth", "prefix", "group", "parts").agg(only_node)
+    met = visits.drop("group", "parts").join(present, ["depth", "prefix"]).where("only_node IS DISTINCT FROM node")
+    met = met.where((F.col("group") >= 0) | (F.col("group") != F.col("tile.group")))
     deepest = met.groupBy("node", "tile", "group", "parts").agg(F.max("depth").alias("depth"))
     return deepest.groupBy("node", "tile").agg(F.collect_list(F.struct("group", "parts", "depth")).alias("groups"))
 
@@ -198,21 +226,26 @@ def _estimated_recall(tallies: DataFrame, forest: Forest, depth: int) -> float:
     return (found + 1) / (found + 1 + missed + chance / (1 - chance))
 
 
-def _link(docs: DataFrame, forest: Forest, key: str, text: str) -> DataFrame:
+def _link(docs: DataFrame, forest: Forest, key: str, text: str, count_links: bool) -> DataFrame:
+    """Without ``count_links`` only the classes are right, but a crowd of near copies takes linear time."""
     texts = docs.select(identity(key, text), text).toDF("identity", "text")
     with staging(docs.sparkSession) as stage:
         members = stage(_sign(texts, forest))
         nodes = stage(fold_copies(members))
-        routes = _routes(stage(_shared_leaves(nodes, forest.depths()[-1])), forest, stage)
-        wanted = nodes.select("identity", "node", "copies", "paths").join(routes, "node")
-        candidates = stage(texts.join(wanted.hint("shuffle_hash"), "identity").dropDuplicates(["identity"]))
-        tallies = None
+        leaves = stage(_shared_leaves(nodes, forest.depths()[-1], stage))
+        candidates = stage(_candidates(texts, nodes, leaves))
+        homes, settled, found = candidates.select("node", "size", "group"), [], []
+        if not count_links:
+            followers = stage(_links_to_leaders(candidates, forest))
+            settled = [followers, followers.withColumn("node", F.col("root")).dropDuplicates(["node"])]
+            connected = F.coalesce(F.bitwise_not("root"), "group").alias("group")
+            homes = homes.join(followers, "node", "left").select("node", "size", connected)
+        candidates = stage(candidates.drop("size", "group").join(_routes(homes, leaves, forest, stage), "node"))
         for depth in forest.depths():
-            found = stage(_verify(candidates, forest, depth))
-            tallies = tallies.union(found) if tallies else found
-            if _estimated_recall(tallies, forest, depth) >= forest.recall:
+            found.append(stage(_verify(candidates, forest, depth)))
+            if _estimated_recall(union_all(found), forest, depth) >= forest.recall:
                 break
-        return materialize(describe_members(members, nodes, tallies, stage))
+        return materialize(describe_members(members, nodes, union_all(settled + found), stage))
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = Forest(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,7 +255,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), key: str = "doc_id"
     threshold is linked. Repeated rows all stay and link with each other. Null keys sort last, so ``class_id`` is null
     only if no row of the class has a key. No rows give no rows.
     """
-    linked = _link(docs, forest, key, text)
+    linked = _link(docs, forest, key, text, count_links=True)
     return linked.select(F.col("identity.id").alias(key), "n_links", F.col("leader.id").alias("class_id"))
 
 
@@ -231,7 +264,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of ``jaccard_join``, one with its least key, with all its columns."""
     name, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    leaders = _link(docs, forest, key, text).where("identity = leader").select(F.col("identity").alias(name))
+    linked = _link(docs, forest, key, text, count_links=False)
+    leaders = linked.where("identity = leader").select(F.col("identity").alias(name))
     kept = docs.withColumn(name, identity(key, text)).join(leaders.hint("shuffle_hash"), name, "left_semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(name, copy)

@@ -82,7 +82,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _components(tallies: DataFrame, stage: Stage) -> DataFrame:
     """(node, component). Tasks contract what they can see; only the ties between their stars are iterated on."""
-    stars = stage(tallies.select("node", "root").hint("rebalance", "root").mapInArrow(_contract, "node long, root long"))
+    edges = tallies.select("node", "root").hint("rebalance", "root")
+    stars = stage(edges.mapInArrow(_contract, "node long, root long"))
     labels = stage(stars.groupBy("node").agg(F.min("root").alias("component")))
     ties = stage(stars.join(labels, "node").where("root != component").select("root", "component").distinct())
     if ties.isEmpty():

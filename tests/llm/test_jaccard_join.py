@@ -32,7 +32,17 @@ def test_crowds_chains_and_copies_match_brute_force_across_small_tiles(spark):
     chain = [run_of(1000 + 8 * step, 1099 + 8 * step) for step in range(40)]
     sharing_a_passage = [f"{run_of(0, 59)} {run_of(5000 + 100 * step, 5019 + 100 * step)}" for step in range(30)]
     texts = random.permutation(crowd + chain + sharing_a_passage).tolist()
-    assert bag(jaccard_join(documents(spark, texts), Forest(tile_size=16))) == bag(brute_force(texts))
+    docs, forest, expected = documents(spark, texts), Forest(tile_size=16), brute_force(texts)
+    assert bag(jaccard_join(docs, forest)) == bag(expected)
+    assert bag(drop_near_duplicates(docs, forest).select("doc_id")) == bag({row[2:] for row in expected})
+
+
+def test_dropping_a_crowd_of_near_copies_compares_no_tiles(spark, monkeypatch):
+    sizes, verify = [], module._verify
+    monkeypatch.setattr(module, "_verify", lambda rows, *rest: sizes.append(rows.count()) or verify(rows, *rest))
+    docs = documents(spark, [f"{run_of(0, 199)} end{number}" for number in range(300)])
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
+    assert set(sizes) == {0}
 
 
 def test_odd_rows_and_the_threshold_itself(spark):
