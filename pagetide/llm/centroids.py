@@ -91,11 +91,12 @@ class CentroidGraph:
                 chosen[both, later] = np.hypot(gap, distances[both, earlier]) > distances[both, later]
         return np.nonzero(chosen)[0], candidates[chosen]
 
-    def search(self, queries: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, ratio: float, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """(rows, lists): the lists whose centroid is at most ``ratio`` times as far from a query as its nearest.
 
         All queries walk the graph together, from a few evenly spaced centroids. A centroid is expanded if it is among
-        the ``BEAM`` nearest found so far or lies within the ratio.
+        the ``BEAM`` nearest found so far or lies within the ratio. The next nearest lists are added while the ``sizes``
+        of a query's lists come to less than ``least``.
         """
         size = len(self.centres)
         distances, expanded = np.full((len(queries), size), np.inf), np.zeros((len(queries), size), bool)
@@ -108,7 +109,11 @@ class CentroidGraph:
             beam = np.partition(distances, min(BEAM, size) - 1, axis=1)[:, [min(BEAM, size) - 1]]
             rows, lists = np.nonzero((within | (distances <= beam)) & ~expanded)
             if not len(rows):
-                return np.nonzero(within)
+                break
             expanded[rows, lists] = True
             degrees = self.starts[lists + 1] - self.starts[lists]
             reached[np.repeat(rows, degrees), self.neighbours[ranges(self.starts[lists], degrees)]] = True
+        for row in np.flatnonzero(within @ sizes < least):
+            order = np.argsort(distances[row])
+            within[row, order[offsets_of(sizes[order])[:-1] < least]] = True
+        return np.nonzero(within)

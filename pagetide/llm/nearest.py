@@ -153,14 +153,17 @@ def build_index(
     return Index(postings, graph, Tiling.of(sizes, len(graph.centres), settings.tile_size), ratio, settings)
 
 
-def _probes(queries: DataFrame, graph: CentroidGraph, tiling: Tiling, ratio: float) -> DataFrame:
+def _probes(index: Index, queries: DataFrame) -> DataFrame:
     """Each query once per ``tile`` that it must scan, with the ``lists`` to scan there."""
-    width = graph.centres.shape[1]
+    graph, tiling, ratio, width = index.graph, index.tiling, index.ratio, index.graph.centres.shape[1]
+    # So many postings hold enough different vectors beside the query's own.
+    least = (index.settings.neighbours + 1) * index.settings.replicas
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(len(batch), len(graph.neighbours)):
-                rows, lists = graph.search(as_matrix(batch["vector"][block], width)[:, :width], ratio)
+                vectors = as_matrix(batch["vector"][block], width)[:, :width]
+                rows, lists = graph.search(vectors, ratio, np.diff(tiling.starts), least)
                 first, counts = tiling.span(lists, lists)
                 visits = np.column_stack([np.repeat(rows, counts), ranges(first, counts)])
                 visits, sizes = np.unique(visits, axis=0, return_counts=True)
@@ -205,5 +208,5 @@ def search(index: Index, queries: DataFrame, key: str = "vec_id", vector: str =
     rows of ``build_index``. No queries or an empty index give no rows.
     """
     queries = _usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
-    finds = _scan_lists(index, _probes(queries, index.graph, index.tiling, index.ratio))
+    finds = _scan_lists(index, _probes(index, queries))
     return _ranked(finds, index.settings.neighbours).select("query_id", "rank", F.col("id").alias(key), "score")

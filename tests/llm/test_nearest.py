@@ -34,7 +34,8 @@ def test_recall_holds_when_a_third_of_the_rows_are_copies_and_lists_are_split(sp
     index = build_index(rows, IndexSettings(list_size=32, sample_size=2000, tile_size=400, block_size=20))
     assert index.postings.count() == len(vectors)
     assert recall_of(search(index, rows.where("vec_id % 25 = 0")).collect(), vectors, range(0, 4500, 25)) >= 0.95
-    assert len(index.graph.search(clustered[:100], index.ratio)[0]) < 0.15 * 100 * len(index.graph.centres)
+    probes, _ = index.graph.search(clustered[:100], index.ratio, np.diff(index.tiling.starts), 44)
+    assert len(probes) < 0.15 * 100 * len(index.graph.centres)
 
 
 def test_lists_are_balanced_and_only_boundary_vectors_are_replicated(clustered):
@@ -50,7 +51,13 @@ def test_the_graph_finds_the_lists_that_a_full_scan_would(clustered):
     graph = CentroidGraph.fit(clustered, 600, seed=0)
     distances = np.sqrt(squared_distances(clustered[:200], graph.centres))
     expected = set(zip(*np.nonzero(distances <= 1.5 * distances.min(axis=1, keepdims=True))))
-    assert len(set(zip(*graph.search(clustered[:200], 1.5))) & expected) >= 0.98 * len(expected)
+    assert len(set(zip(*graph.search(clustered[:200], 1.5, np.full(600, 5), 1))) & expected) >= 0.98 * len(expected)
+
+
+def test_short_lists_are_topped_up_with_the_next_nearest(clustered):
+    graph = CentroidGraph.fit(clustered, 60, seed=0)
+    _, lists = graph.search(clustered[:1], 1.0, np.full(60, 4), 11)
+    assert set(lists) == set(squared_distances(clustered[:1], graph.centres)[0].argsort()[:3])
 
 
 def test_odd_rows_ties_and_fewer_candidates_than_wanted(spark):
