@@ -4,6 +4,8 @@ Each stage takes the session, the documents that its predecessor kept and the co
 filters learn their models. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pagetide.llm.line_dedup import drop_similar_lines
 from pagetide.llm.packing import cut_texts, pack
 from pagetide.llm.quality import drop_low_quality, train_classifier
 from pagetide.operators.tuning import spread
+from pagetide.session import build_session
 from pagetide.sources.files import OwnFolder
 from pagetide.sources.scratch import scratch_root
 
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training batches.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the batches")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
