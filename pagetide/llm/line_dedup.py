@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from pagetide.llm.columns import identity, let, unused_name
+from pagetide.llm.columns import identity, unused_name
 from pagetide.llm.staging import Stage, staging
 from pagetide.operators.keyed import union_all
-from pagetide.operators.tuning import evaluate_once
+from pagetide.operators.tuning import evaluate_once, let
 from pagetide.session import temporary_settings
 from pagetide.sources.scratch import materialize
 
@@ -32,11 +32,17 @@ SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # The intermediate tables hold hashes, for which trying a dictionary is wasted work.
     "parquet.enable.dictionary": "false",
+    # Joins skip their sorts wherever one side turns out to have no partition above this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Hashes are cut to 32 bits on purpose, and checking the filters for overflow takes a fifth of the join's time.
     "spark.sql.ansi.enabled": "false",
 }
-# Lets all cells fit the quicker of an aggregate's two hash tables.
-COUNTING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(CELL_BITS)}
+COUNTING_SETTINGS = {
+    # Lets all cells fit the quicker of an aggregate's two hash tables.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(CELL_BITS),
+    # A task sends up to one row per cell however little it has read, so it should read much.
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
 
 
 def _share_of(share: Fraction, size: Column) -> Column:
@@ -74,7 +80,7 @@ def _lines(text: str) -> Column:
 def _word_set(line: str) -> Column:
     """The 64-bit hashes of the distinct words."""
     hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
-    return F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _rarity_keys(texts: DataFrame) -> DataFrame:
@@ -161,10 +167,13 @@ def _contested_entries(lines: DataFrame, bounds: Bounds) -> DataFrame:
     entries = lines.select("*", F.posexplode("prefix").alias("position", "token")).select(*ENTRY, "token")
     in_head = F.col("position") < bounds.head(F.col("size"))
     heads, tails = entries.where(in_head), entries.where(~in_head)
-    contested = union_all(
-        own.alias("a").join(other.alias("b"), _may_match(bounds), "left_semi")
-        for own, other in ((heads, heads), (heads, tails), (tails, heads))
-    )
+
+    def with_partner(own: DataFrame, others: DataFrame) -> DataFrame:
+        return own.alias("a").join(others.alias("b"), _may_match(bounds), "left_semi")
+
+    # The few tails that have a partner stand in for all tails. Their shuffle lets Spark work them out once.
+    tails = with_partner(tails, heads.hint("merge")).repartition("line")
+    contested = union_all([with_partner(heads, heads.hint("merge")), with_partner(heads, tails), tails])
     return contested.join(lines.select("line", "place"), "line")
 
 
