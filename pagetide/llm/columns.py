@@ -1,7 +1,5 @@
 """Column helpers that let the operators work on tables with any other columns and with repeated rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +18,6 @@ def with_fields(rows: DataFrame, struct: Column, *fields: str) -> DataFrame:
     return rows.withColumn(name, struct).withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def identity(key: str, content: str) -> Column:
     """What tells rows apart and orders them: the key (``id``) with nulls last, then a digest of the content.
 

@@ -19,7 +19,7 @@ def held_out_from_languages() -> Column:
 
 @dataclass(frozen=True)
 class Corpus:
-    """``documents`` has doc_id, text and lang; ``labels`` doc_id, quality and toxic; ``embeddings`` vec_id, embedding."""
+    """Tables: documents (doc_id, text, lang), labels (doc_id, quality, toxic), embeddings (vec_id, embedding)."""
 
     spark: SparkSession
     folder: str

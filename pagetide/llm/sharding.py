@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.numbers import constant_array
 from pagetide.llm.columns import unit_interval
 from pagetide.llm.numbering import lane_of, number_rows
 
@@ -64,10 +65,6 @@ class Topology:
         return levels
 
 
-def _constant(value: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def place(key: Column | str, topology: Topology) -> Column:
     """The struct (region, rack, shard) of a key. It costs one hash for each child along the key's own path."""
 
@@ -80,10 +77,10 @@ def place(key: Column | str, topology: Topology) -> Column:
         children = {parent: [] for parent in parents}
         for position, (path, weight) in enumerate(level.items()):
             children[path[:-1]].append({"index": position, "name": json.dumps(path), "weight": weight})
-        table = _constant(list(children.values()), "array<array<struct<index: int, name: string, weight: double>>>")
+        table = constant_array(children.values(), "array<struct<index: int, name: string, weight: double>>")
         parents, index = list(level), F.array_min(F.transform(table[index], race))["index"]
     leaves = [dict(zip(LEVELS, path)) for path in parents]
-    return _constant(leaves, "array<struct<region: string, rack: string, shard: int>>")[index]
+    return constant_array(leaves, "struct<region: string, rack: string, shard: int>")[index]
 
 
 def assign_shards(rows: DataFrame, topology: Topology, key: str = "doc_id") -> DataFrame:
