@@ -15,13 +15,13 @@ from pyspark.sql.types import ArrayType, IntegerType
 from pagetide.llm.columns import identity, unused_name
 from pagetide.llm.staging import Stage, staging
 from pagetide.operators.keyed import union_all
-from pagetide.operators.tuning import evaluate_once, let
+from pagetide.operators.tuning import estimated_bytes, evaluate_once, let
 from pagetide.session import temporary_settings
 from pagetide.sources.scratch import materialize
 
-# Words are counted in cells, by the leading bits of their hash. That bounds the table of ranks at 4 MiB.
-CELL_BITS = 20
-CELLS, TIE_BITS = 2**CELL_BITS, 32 - CELL_BITS
+# Words are counted in cells, by the leading bits of their hash. More cells order rare words better, fewer stay in the
+# processor's cache, and any order gives the same result. So they grow with the input, up to a table of 4 MiB.
+BYTES_PER_CELL, MIN_CELL_BITS, MAX_CELL_BITS = 2048, 16, 20
 # With more words than this, 64 bits no longer tell unrelated lines apart, so such lines get a second bitmap.
 LONG_LINE = 88
 LINE = ["line", "size", "bitmap", "half_bitmap"]
@@ -37,12 +37,8 @@ SETTINGS = {
     # Hashes are cut to 32 bits on purpose, and checking the filters for overflow takes a fifth of the join's time.
     "spark.sql.ansi.enabled": "false",
 }
-COUNTING_SETTINGS = {
-    # Lets all cells fit the quicker of an aggregate's two hash tables.
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(CELL_BITS),
-    # A task sends up to one row per cell however little it has read, so it should read much.
-    "spark.sql.files.maxPartitionBytes": "256m",
-}
+# With this all cells fit the quicker of an aggregate's two hash tables.
+FAST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 def _share_of(share: Fraction, size: Column) -> Column:
@@ -83,19 +79,20 @@ def _word_set(line: str) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _rarity_keys(texts: DataFrame) -> DataFrame:
+def _rarity_keys(texts: DataFrame, cell_bits: int) -> DataFrame:
     """One row with one array: for each cell the bits to flip in its hashes so that they start with its rank.
 
     Cells are ranked by their count over all texts, rarest first.
     """
+    size, tie_bits = 2**cell_bits, 32 - cell_bits
     words = texts.select(F.explode(_lines("text")).alias("line")).select(F.explode(F.split("line", " ")).alias("word"))
-    counts = words.groupBy(F.shiftrightunsigned(F.xxhash64("word").cast("int"), TIE_BITS).alias("cell")).count()
-    cells = texts.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"))
-    by_rarity = F.sort_array(F.collect_list(F.coalesce("count", F.lit(0)) * CELLS + F.col("cell")))
-    by_cell = F.sort_array(F.transform(by_rarity, lambda entry, rank: entry.bitwiseAND(CELLS - 1) * CELLS + rank))
+    counts = words.groupBy(F.shiftrightunsigned(F.xxhash64("word").cast("int"), tie_bits).alias("cell")).count()
+    cells = texts.sparkSession.range(size).select(F.col("id").cast("int").alias("cell"))
+    by_rarity = F.sort_array(F.collect_list(F.coalesce("count", F.lit(0)) * size + F.col("cell")))
+    by_cell = F.sort_array(F.transform(by_rarity, lambda entry, rank: entry % size * size + rank))
 
     def flips(entry: Column, cell: Column) -> Column:
-        return F.shiftleft((entry % CELLS - CELLS // 2).cast("int").bitwiseXOR(cell), TIE_BITS)
+        return F.shiftleft((entry % size - size // 2).cast("int").bitwiseXOR(cell), tie_bits)
 
     return cells.join(counts, "cell", "left").agg(F.transform(by_cell, flips).alias("keys"))
 
@@ -110,16 +107,19 @@ def _bitmap(tokens: Column, half: bool) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def _distinct_lines(texts: DataFrame, keys: DataFrame, bounds: Bounds) -> DataFrame:
+def _distinct_lines(texts: DataFrame, bounds: Bounds, stage: Stage) -> DataFrame:
     """The first ``place`` of each line that has words, with a new ``line`` id and what the filters need.
 
     A *token* is 32 bits of a word's hash, with the cell replaced by its rank, so tokens sort by rarity. Words that
     share a token only make for more candidates.
     """
+    cell_bits = min(max((estimated_bytes(texts) // BYTES_PER_CELL).bit_length(), MIN_CELL_BITS), MAX_CELL_BITS)
+    with temporary_settings(texts.sparkSession, {FAST_TABLE_BITS: str(cell_bits)}):
+        keys = stage(_rarity_keys(texts, cell_bits))
 
     def token(word: Column) -> Column:
         # Ruling out null lets Spark sort the tokens as plain integers.
-        return F.coalesce(F.get(keys.scalar(), F.shiftrightunsigned(word, TIE_BITS)).bitwiseXOR(word), F.lit(0))
+        return F.coalesce(F.get(keys.scalar(), F.shiftrightunsigned(word, 32 - cell_bits)).bitwiseXOR(word), F.lit(0))
 
     lines = texts.select("document", F.posexplode(_lines("text")).alias("number", "text")).select(
         F.xxhash64("text").alias("digest"),
@@ -214,9 +214,7 @@ def _surviving_lines(texts: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("The threshold must be above 0 and at most 1.")
     bounds = Bounds(Fraction(threshold).limit_denominator(10**6))
     with temporary_settings(texts.sparkSession, SETTINGS), staging(texts.sparkSession) as stage:
-        with temporary_settings(texts.sparkSession, COUNTING_SETTINGS):
-            keys = stage(_rarity_keys(texts))
-        lines = stage(_distinct_lines(texts, keys, bounds))
+        lines = stage(_distinct_lines(texts, bounds, stage))
         entries = stage(_contested_entries(lines, bounds))
         sets = stage(_word_sets(texts, entries))
         removed = sets.join(_later_matches(entries, sets.drop("place"), bounds, stage), "line", "left_semi")
