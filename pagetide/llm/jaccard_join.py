@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pagetide.llm.batches import as_lists, text_slices
 from pagetide.llm.columns import identity, unused_name
 from pagetide.llm.links import TALLY, Tally, describe_members, fold_copies
+from pagetide.llm.shingles import shingle_hashes
 from pagetide.llm.staging import Stage, staging
 from pagetide.operators.keyed import union_all
 from pagetide.sources.scratch import materialize
 
 DEPTH, LEVEL_BITS, MAX_TREES = 7, 8, 128
-# Odd multipliers from the golden ratio, which spread the bits of 64- and 32-bit hashes.
-SPREAD_64, SPREAD_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B9)
+# An odd multiplier from the golden ratio, which spreads the bits of a 32-bit hash.
+SPREAD = np.uint32(0x9E3779B9)
 SHINGLES_PER_STEP = 1024
 # A document fills one place of a tile for every so many shingles, so long texts make for fewer per tile.
 SHINGLES_PER_PLACE = 2048
@@ -60,14 +61,7 @@ class Forest:
         return range(DEPTH, enough - 1, -1)
 
     def shingles(self, text: str) -> np.ndarray:
-        """The sorted 64-bit hashes of the distinct shingles. A text of fewer words than a shingle is one shingle."""
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
-        width = min(self.words, len(words))
-        hashes = words[: len(words) - width + 1]
-        for offset in range(1, width):
-            hashes = (hashes ^ hashes >> 29) * SPREAD_64 + words[offset : offset + len(hashes)]
-        hashes = np.sort(hashes)
-        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+        return shingle_hashes(text, self.words)
 
     def paths(self, shingle_sets: list[np.ndarray]) -> np.ndarray:
         """Each set's path in each tree."""
@@ -77,7 +71,7 @@ class Forest:
             values = (shingles >> 32).astype(np.uint32)[:, None]
             for start in range(0, len(values), SHINGLES_PER_STEP):
                 np.minimum(least, (values[start : start + SHINGLES_PER_STEP] * orders).min(axis=0), out=least)
-        levels = (minima * SPREAD_32 >> 32 - LEVEL_BITS).astype(np.int64).reshape(-1, self.trees, DEPTH)
+        levels = (minima * SPREAD >> 32 - LEVEL_BITS).astype(np.int64).reshape(-1, self.trees, DEPTH)
         return (levels << LEVEL_BITS * np.arange(DEPTH)).sum(axis=2) | np.arange(self.trees) << LEVEL_BITS * DEPTH
 
 

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.llm.batches import CharacterMap, text_slices
 from pagetide.llm.columns import with_fields
+from pagetide.llm.shingles import shingle_hashes
 from pagetide.llm.training import Adam, labelled_sample, sigmoid
 from pagetide.sources.scratch import materialized
 
@@ -47,6 +48,8 @@ HARMLESS_PHRASES = (
 FULL_WEIGHT = 10.0
 STEM_LENGTHS = range(4, 9)
 TOXIC_FROM = 0.5
+# Clean texts are fitted to this score. Aiming at 0 would sink the bias until a few insults in a long text go unnoticed.
+LEAST_RISK = 0.003
 
 
 @dataclass(frozen=True)
@@ -125,6 +128,22 @@ class Matcher:
         return hits, len(words)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One of the examples that share their least or their greatest shingle hash, as near copies nearly always do.
+
+    Otherwise every rare word of a much-copied toxic text would look like an insult.
+    """
+
+    @F.arrow_udf("array<long>")
+    def extremes(texts: pa.Array) -> pa.Array:
+        sets = (shingle_hashes(text.as_py() or "", 5).view(np.int64) for text in texts)
+        return pa.array([hashes[[0, -1]] if len(hashes) else None for hashes in sets], pa.list_(pa.int64()))
+
+    firsts = [F.min("draw").over(Window.partitionBy("label", F.col("ends")[end])) for end in (0, 1)]
+    marked = examples.select("draw", "label", extremes("text").alias("ends")).withColumn("first", F.least(*firsts))
+    return examples.join(F.broadcast(marked.where("draw = first").select("draw")), "draw")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     matcher = Matcher(Lexicon({}))
     for batch in batches:
@@ -142,7 +161,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_precision: float) ->
     The evidence is a binomial log-likelihood ratio. It must exceed what chance gives the best of so many words.
     """
     sums = [F.sum(name).alias(name) for name in ("toxic", "seen")]
-    counted = examples.mapInArrow(_count_words, "word string, toxic long, seen long")
+    counted = _without_near_copies(examples).mapInArrow(_count_words, "word string, toxic long, seen long")
     with materialized(counted.groupBy("word").agg(*sums)) as words:
         toxic, seen, repeated = words.agg(*sums, F.count_if(F.col("seen") > 2)).first()
         if not toxic or toxic == seen:
@@ -154,13 +173,16 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_precision: float) ->
         rated = terms.select("term", share.alias("precision"), (F.col("seen") * divergence).alias("evidence"))
         precise = F.col("precision") >= usual + min_precision * (1 - usual)
         telling = rated.where(precise & (F.col("evidence") >= float(np.log(2 + repeated))))
-        return [row[:2] for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
+        # A stem must explain clearly more than a longer stem or a whole word to go before it.
+        letters = F.when(F.col("term").endswith("*"), F.length("term")).otherwise(STEM_LENGTHS.stop + 1)
+        strength = F.col("evidence") * (1 + letters / 50)
+        return [row[:2] for row in telling.orderBy(strength.desc(), "term").limit(max_terms).collect()]
 
 
 def _tune(lexicon: Lexicon, examples: DataFrame, steps: int = 400) -> Lexicon:
     """Logistic regression on the hits, from the lexicon's weights and loosely tied to them.
 
-    Words that were only caught in the company of insults, as in a toxic text with many copies, lose their weight.
+    Words that were only caught in the company of insults lose their weight where they also hit clean texts.
     """
 
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,12 +200,12 @@ def _tune(lexicon: Lexicon, examples: DataFrame, steps: int = 400) -> Lexicon:
     if not cells or labels.min() == labels.max():
         return lexicon
     texts, terms, counts = np.array(cells).T
-    values = counts / factors[texts]
+    values, targets = counts / factors[texts], np.maximum(labels, LEAST_RISK)
     start = {"terms": np.array(list(lexicon.weights.values()), float), "bias": np.array([lexicon.bias], float)}
     weights = {name: value.copy() for name, value in start.items()}
     optimiser = Adam(weights)
     for step in range(steps):
-        errors = sigmoid(weights["bias"] + np.bincount(texts, values * weights["terms"][terms], len(rows))) - labels
+        errors = sigmoid(weights["bias"] + np.bincount(texts, values * weights["terms"][terms], len(rows))) - targets
         slopes = {"terms": np.bincount(terms, values * errors[texts], len(lexicon.weights)), "bias": errors.sum()}
         optimiser.step({n: slopes[n] + 0.05 * (weights[n] - start[n]) for n in start}, 0.2 * (1 - step / steps))
         np.maximum(weights["terms"], 0, out=weights["terms"])
