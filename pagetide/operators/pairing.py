@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.dates import within
 from pagetide.operators.series import Measure, greatest, keyed, pack_weeks, unpack_weeks
-from pagetide.schemas import NAME_PAIR, PAIR
+from pagetide.operators.tuning import is_small
+from pagetide.schemas import NAME_PAIR, PAGE_DAY, PAIR
 from pagetide.sources.scratch import materialize
 
 SIDES = ("a", "b")
@@ -102,8 +103,9 @@ class PagePairs:
             fact = fact.where(within("view_date", *self._span))
             wanted_week = F.col("week_start").between(F.date_sub(first, 6), last)
             wanted_day = F.col("view_date").between(first, last)
-        # Both sides read these weeks, so they are worked out once.
-        weeks = materialize(self.restrict(pack_weeks(fact, ["page_id"], **measures)))
+        weeks = self.restrict(pack_weeks(fact, ["page_id"], **measures))
+        # Both sides read these weeks. Only a tiny fact is quicker to fold twice than they are to write.
+        weeks = weeks if is_small(fact.select(*PAGE_DAY)) else materialize(weeks)
         columns = [f"{name}_{side}" for name in measures for side in SIDES]
         paired = self.attach(weeks, ["week_start"], wanted_week).repartition(self._tasks, *self.keys)
         return unpack_weeks(paired, columns).where(wanted_day).dropna(subset=columns[:2])

@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.tuning import estimated_bytes
+from pagetide.operators.tuning import is_small
 
 # A key is split so that no shard holds more than this fraction of an average shuffle partition.
 SHARDS_PER_PARTITION = 4
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``key`` in which no task gets all the rows of a busy key.
 
@@ -21,7 +16,7 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     rows are copied to each. Busy keys are at most four per shuffle partition, so their list can be broadcast. A lookup
     that Spark will broadcast needs none of this; the rows are the same either way.
     """
-    if _will_be_broadcast(lookup):
+    if is_small(lookup):
         return rows.join(lookup, key, how)
     most = SHARDS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.col(key).alias("busy_key")).count()

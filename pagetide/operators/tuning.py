@@ -14,6 +14,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise listing a table takes one task for each of its parts.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A job is a chain of many short actions. These three cut the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
