@@ -10,14 +10,13 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from pagetide.llm.columns import identity, unused_name
 from pagetide.llm.staging import Stage, staging
 from pagetide.operators.keyed import union_all
 from pagetide.operators.tuning import estimated_bytes, evaluate_once, let
 from pagetide.session import temporary_settings
-from pagetide.sources.scratch import materialize
+from pagetide.sources.scratch import materialize, materialized
 
 # Words are counted in cells, by the leading bits of their hash. More cells order rare words better, fewer stay in the
 # processor's cache, and any order gives the same result. So they grow with the input, up to a table of 4 MiB.
@@ -30,8 +29,9 @@ SETTINGS = {
     # As a subquery the ranks reach each task once, where a join would copy them into every row. Spark forbids
     # subqueries in lambdas for the sake of those that refer to the lambda's variable, which this one does not.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
-    # The intermediate tables hold hashes, for which trying a dictionary is wasted work.
+    # The intermediate tables hold hashes, for which dictionaries and compression are wasted work.
     "parquet.enable.dictionary": "false",
+    "spark.sql.parquet.compression.codec": "uncompressed",
     # Joins skip their sorts wherever one side turns out to have no partition above this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Hashes are cut to 32 bits on purpose, and checking the filters for overflow takes a fifth of the join's time.
@@ -79,15 +79,24 @@ def _word_set(line: str) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _rarity_keys(texts: DataFrame, cell_bits: int) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Every line's ``place``, a ``digest`` of its text, and 32 bits of the hash of each of its distinct ``words``."""
+    return texts.select("document", F.posexplode(_lines("text")).alias("number", "text")).select(
+        F.struct("document", "number").alias("place"),
+        F.xxhash64("text").alias("digest"),
+        _word_set("text").cast("array<int>").alias("words"),
+    )
+
+
+def _rarity_keys(lines: DataFrame, cell_bits: int) -> DataFrame:
     """One row with one array: for each cell the bits to flip in its hashes so that they start with its rank.
 
-    Cells are ranked by their count over all texts, rarest first.
+    Cells are ranked by their count over all lines, rarest first.
     """
     size, tie_bits = 2**cell_bits, 32 - cell_bits
-    words = texts.select(F.explode(_lines("text")).alias("line")).select(F.explode(F.split("line", " ")).alias("word"))
-    counts = words.groupBy(F.shiftrightunsigned(F.xxhash64("word").cast("int"), tie_bits).alias("cell")).count()
-    cells = texts.sparkSession.range(size).select(F.col("id").cast("int").alias("cell"))
+    words = lines.select(F.explode("words").alias("word"))
+    counts = words.groupBy(F.shiftrightunsigned("word", tie_bits).alias("cell")).count()
+    cells = lines.sparkSession.range(size).select(F.col("id").cast("int").alias("cell"))
     by_rarity = F.sort_array(F.collect_list(F.coalesce("count", F.lit(0)) * size + F.col("cell")))
     by_cell = F.sort_array(F.transform(by_rarity, lambda entry, rank: entry % size * size + rank))
 
@@ -107,36 +116,32 @@ def _bitmap(tokens: Column, half: bool) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def _distinct_lines(texts: DataFrame, bounds: Bounds, stage: Stage) -> DataFrame:
+def _distinct_lines(lines: DataFrame, bounds: Bounds, stage: Stage) -> DataFrame:
     """The first ``place`` of each line that has words, with a new ``line`` id and what the filters need.
 
-    A *token* is 32 bits of a word's hash, with the cell replaced by its rank, so tokens sort by rarity. Words that
-    share a token only make for more candidates.
+    A *token* is a word's hash with the cell replaced by its rank, so tokens sort by rarity. Words that share a token
+    only make for more candidates. The prefix of a line's tokens is kept as its ``head`` and ``tail``.
     """
-    cell_bits = min(max((estimated_bytes(texts) // BYTES_PER_CELL).bit_length(), MIN_CELL_BITS), MAX_CELL_BITS)
-    with temporary_settings(texts.sparkSession, {FAST_TABLE_BITS: str(cell_bits)}):
-        keys = stage(_rarity_keys(texts, cell_bits))
+    cell_bits = min(max((estimated_bytes(lines) // BYTES_PER_CELL).bit_length(), MIN_CELL_BITS), MAX_CELL_BITS)
+    with temporary_settings(lines.sparkSession, {FAST_TABLE_BITS: str(cell_bits)}):
+        keys = stage(_rarity_keys(lines, cell_bits))
 
     def token(word: Column) -> Column:
         # Ruling out null lets Spark sort the tokens as plain integers.
         return F.coalesce(F.get(keys.scalar(), F.shiftrightunsigned(word, 32 - cell_bits)).bitwiseXOR(word), F.lit(0))
 
-    lines = texts.select("document", F.posexplode(_lines("text")).alias("number", "text")).select(
-        F.xxhash64("text").alias("digest"),
-        F.xxhash64(F.lit(1), "text").alias("second_digest"),
-        F.struct("document", "number").alias("place"),
-        _word_set("text").cast(ArrayType(IntegerType(), containsNull=False)).alias("words"),
-    )
-    size, tokens = F.size("words"), F.sort_array(F.transform("words", token))
-    summaries = lines.withColumns({
+    size = F.size("words")
+    summaries = lines.where(size > 0).withColumns({
         "size": size,
         "bitmap": _bitmap(F.col("words"), half=False),
         "half_bitmap": F.when(size > LONG_LINE, _bitmap(F.col("words"), half=True)),
-        "prefix": F.slice(tokens, 1, bounds.prefix(size)),
+        "prefix": F.slice(F.sort_array(F.transform("words", token)), 1, bounds.prefix(size)),
     })
-    copy = F.row_number().over(Window.partitionBy("digest", "second_digest").orderBy("place"))
-    firsts = summaries.drop("words").withColumn("copy", copy).where("copy = 1 AND size > 0")
-    return firsts.withColumn("line", F.monotonically_increasing_id()).select(*LINE, "prefix", "place")
+    copy = F.row_number().over(Window.partitionBy("digest", "bitmap").orderBy("place"))
+    firsts = summaries.drop("words").withColumn("copy", copy).where("copy = 1")
+    cut = bounds.head(F.col("size"))
+    head, tail = F.slice("prefix", 1, cut).alias("head"), F.slice("prefix", cut + 1, F.col("size")).alias("tail")
+    return firsts.withColumn("line", F.monotonically_increasing_id()).select(*LINE, head, tail, "place")
 
 
 def _may_match(bounds: Bounds) -> Column:
@@ -164,9 +169,8 @@ def _contested_entries(lines: DataFrame, bounds: Bounds) -> DataFrame:
 
     The first common token of a match lies in the head of its shorter line, so two tails never need to meet.
     """
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "token")).select(*ENTRY, "token")
-    in_head = F.col("position") < bounds.head(F.col("size"))
-    heads, tails = entries.where(in_head), entries.where(~in_head)
+    heads, tails = (lines.select(*LINE, F.posexplode(part).alias("position", "token")) for part in ("head", "tail"))
+    tails = tails.withColumn("position", F.col("position") + bounds.head(F.col("size")))
 
     def with_partner(own: DataFrame, others: DataFrame) -> DataFrame:
         return own.alias("a").join(others.alias("b"), _may_match(bounds), "left_semi")
@@ -214,7 +218,8 @@ def _surviving_lines(texts: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("The threshold must be above 0 and at most 1.")
     bounds = Bounds(Fraction(threshold).limit_denominator(10**6))
     with temporary_settings(texts.sparkSession, SETTINGS), staging(texts.sparkSession) as stage:
-        lines = stage(_distinct_lines(texts, bounds, stage))
+        with materialized(_hashed_lines(texts)) as hashed:
+            lines = stage(_distinct_lines(hashed, bounds, stage))
         entries = stage(_contested_entries(lines, bounds))
         sets = stage(_word_sets(texts, entries))
         removed = sets.join(_later_matches(entries, sets.drop("place"), bounds, stage), "line", "left_semi")
