@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pagetide.llm.batches import as_lists, offsets_of, ranges, text_slices
 from pagetide.llm.columns import with_fields
@@ -68,6 +69,11 @@ def _word_pattern(steps: list[dict]) -> str:
     raise ValueError(f"Unsupported pre-tokenizer: {steps}")
 
 
+def _depends_on_unicode_version(character: str) -> bool:
+    """True for unassigned characters and recent marks, which libraries of different age class and order differently."""
+    return unicodedata.ucd_3_2_0.category(character) == "Cn" and unicodedata.category(character) in ("Cn", "Mn", "Mc")
+
+
 class Merges:
     """The ranked merges of a vocabulary, on token ids."""
 
@@ -152,6 +158,8 @@ class Vocabulary:
             raise ValueError("Only plain byte-level BPE vocabularies are supported.")
         self.normalisers = [_normaliser(step) for step in _steps(definition.get("normalizer"), "normalizers")]
         self.word_pattern = regex.compile(_word_pattern(_steps(definition.get("pre_tokenizer"), "pretokenizers")))
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self.own_splitter = Tokenizer.from_str(json.dumps(definition | no_model))
         self.special = {token["content"]: token["id"] for token in added}
         longest_first = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({longest_first or '(?!)'})")
@@ -162,7 +170,8 @@ class Vocabulary:
         self.final_ids = np.array([ids[symbol + (model.get("end_of_word_suffix") or "")] for symbol in symbols])
         # Without a decoder, tokens are written as the vocabulary spells them, with spaces between.
         self.separator = b"" if decoder else b" "
-        byte_of = {symbol: byte for byte, symbol in enumerate(symbols)} if decoder else {}
+        self.byte_of = {symbol: byte for byte, symbol in enumerate(symbols)}
+        byte_of = self.byte_of if decoder else {}
         spellings = {
             number: bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
             for token, number in (ids | self.special).items()
@@ -179,6 +188,12 @@ class Vocabulary:
         return ids, offsets[:-1], self.merges.apply(ids, offsets[:-1], sizes)
 
     def _words(self, passage: str) -> list[str]:
+        """The vocabulary's own library splits the rare passages on which Python's Unicode tables could differ."""
+        if not passage.isascii() and any(map(_depends_on_unicode_version, set(passage))):
+            if self.normalisers:
+                passage = self.own_splitter.normalizer.normalize_str(passage)
+            words = self.own_splitter.pre_tokenizer.pre_tokenize_str(passage)
+            return [bytes(map(self.byte_of.get, word)).decode() for word, _ in words]
         for normalise in self.normalisers:
             passage = normalise(passage)
         return self.word_pattern.findall(passage)

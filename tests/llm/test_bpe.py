@@ -24,6 +24,7 @@ AWKWARD = [
     "ΟΔΟΣ İstanbul Straße ǅ é Å ﬁ",
     "a\x1cb\x85c\xa0d᠎e​f g\x00h",
     "日本語のテキスト 👩‍👩‍👧 한글",
+    ":\U000323b0 e\u0898\u0323 \u0378",
     "aaaaaaa " + "a" * bpe.SHORT_WORD + " " + "a" * (bpe.SHORT_WORD + 1),
     "".join(np.random.default_rng(0).choice(list("etaoinshé"), 20_000)),
 ]
