@@ -76,7 +76,9 @@ class PagePairs:
 
         ``wanted`` is a condition on a pair and the shared columns. It is applied in the first of the two joins.
         """
-        pairs, shards, key = self.rows.repartition(self._tasks, *self.keys), self._shards, ["page_id"]
+        # Whole series make wide rows, so the pairs are dealt to the tasks while they are still narrow.
+        pairs = self.rows if shared else self.rows.repartition(self._tasks, *self.keys)
+        shards, key = self._shards, ["page_id"]
         if shards is not None:
             for side in SIDES:
                 shard = F.pmod(F.hash(*self.keys), F.coalesce(f"shards_{side}", F.lit(1)))
