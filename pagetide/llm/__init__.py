@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library imports them.
 
 An operator that adds columns keeps those of its input, and replaces any that has the name of one it adds.
+Bytes that are not UTF-8 stop no operator: they are scored, compared and encoded as the replacement character U+FFFD.
 """
 
 from pagetide.session import ship_with_tasks

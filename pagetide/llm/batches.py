@@ -9,14 +9,19 @@ import pyarrow.compute as pc
 BYTES_PER_SLICE = 2**22
 
 
+def as_text(text: pa.Scalar) -> str:
+    """Null becomes the empty text. Bytes that are not UTF-8, which Parquet and Spark let through, become U+FFFD."""
+    return str(text.as_buffer() or b"", errors="replace")
+
+
 def text_slices(texts: pa.Array, size: int = BYTES_PER_SLICE) -> Iterator[list[str]]:
-    """The texts in order, null as empty, in lists of about ``size`` bytes. No text is cut."""
+    """The texts in order, read by ``as_text``, in lists of about ``size`` bytes. No text is cut."""
     texts = texts.fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(texts)]):
         if stop > start:
-            yield texts[start:stop].to_pylist()
+            yield list(map(as_text, texts[start:stop]))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

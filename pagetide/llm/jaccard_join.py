@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.llm.batches import as_lists, text_slices
+from pagetide.llm.batches import as_lists, as_text, text_slices
 from pagetide.llm.columns import identity, unused_name
 from pagetide.llm.links import TALLY, Tally, describe_members, fold_copies
 from pagetide.llm.shingles import shingle_hashes
@@ -114,9 +114,9 @@ def _links_to_leaders(candidates: DataFrame, forest: Forest) -> DataFrame:
     @F.arrow_udf("double")
     def jaccard(texts: pa.Array, leaders: pa.Array) -> pa.Array:
         leaders, similarities = leaders.dictionary_encode(), []
-        leader_sets = [forest.shingles(text) for text in leaders.dictionary.to_pylist()]
+        leader_sets = [forest.shingles(as_text(text)) for text in leaders.dictionary]
         for text, leader in zip(texts, leaders.indices.to_numpy()):
-            own, other = forest.shingles(text.as_py()), leader_sets[leader]
+            own, other = forest.shingles(as_text(text)), leader_sets[leader]
             shared = len(np.intersect1d(own, other, assume_unique=True))
             similarities.append(shared / (len(own) + len(other) - shared))
         return pa.array(similarities, pa.float64())
@@ -193,7 +193,7 @@ def _verify(candidates: DataFrame, forest: Forest, depth: int) -> DataFrame:
         if fresh.any():
             rows, columns = fresh.any(axis=1), fresh.any(axis=0)
             left, right, fresh = left[rows], right[columns], fresh[np.ix_(rows, columns)]
-            sets = {row: forest.shingles(cell["text"][row].as_py()) for row in {*left, *right}}
+            sets = {row: forest.shingles(as_text(cell["text"][row])) for row in {*left, *right}}
             left_sets, right_sets = [sets[row] for row in left], [sets[row] for row in right]
             overlaps = _overlaps(left_sets, right_sets)
             similarity = overlaps / (np.add.outer(list(map(len, left_sets)), list(map(len, right_sets))) - overlaps)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.llm.batches import CharacterMap, text_slices
+from pagetide.llm.batches import CharacterMap, as_text, text_slices
 from pagetide.llm.columns import with_fields
 from pagetide.llm.shingles import shingle_hashes
 from pagetide.llm.training import Adam, labelled_sample, sigmoid
@@ -136,7 +136,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def extremes(texts: pa.Array) -> pa.Array:
-        sets = (shingle_hashes(text.as_py() or "", 5).view(np.int64) for text in texts)
+        sets = (shingle_hashes(as_text(text), 5).view(np.int64) for text in texts)
         return pa.array([hashes[[0, -1]] if len(hashes) else None for hashes in sets], pa.list_(pa.int64()))
 
     firsts = [F.min("draw").over(Window.partitionBy("label", F.col("ends")[end])) for end in (0, 1)]
@@ -149,7 +149,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen = {0: Counter(), 1: Counter()}
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            seen[label].update(set(matcher.readings(text.as_py() or "")[0]))
+            seen[label].update(set(matcher.readings(as_text(text))[0]))
         for label, counter in seen.items():
             counts = np.fromiter(counter.values(), np.int64)
             yield pa.record_batch([pa.array(counter, pa.string()), counts * label, counts], ["word", "toxic", "seen"])
@@ -188,7 +188,7 @@ def _tune(lexicon: Lexicon, examples: DataFrame, steps: int = 400) -> Lexicon:
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(lexicon)
         for batch in batches:
-            found = [matcher.find(text.as_py() or "") for text in batch["text"]]
+            found = [matcher.find(as_text(text)) for text in batch["text"]]
             hits = pa.array([list(Counter(terms).items()) for terms, _ in found], pa.map_(pa.int32(), pa.int32()))
             words = pa.array([count for _, count in found], pa.int64())
             yield pa.record_batch([batch["draw"], batch["label"], words, hits], ["draw", "label", "words", "hits"])
