@@ -33,6 +33,7 @@ OPTIONS = {
     "name": {"choices": catalog.QUERIES, "metavar": "NAME", "help": "as printed by the command 'queries'"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--namespace": {"default": "", "help": "prefix of the warehouse's catalog schemas"},
+    "--provider": {"default": "", "help": "name of a further view service, which gets its own raw tables and run log"},
     "--buckets": {"type": int, "default": BUCKETS, "help": "page buckets per month of tables that this run creates"},
     "--input": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
     "--source": {"dest": "input", "help": "folder of input tables to read instead of the warehouse's own"},
@@ -62,7 +63,7 @@ OPTIONS = {
     "--files-per-batch": {"type": int},
 } | dict.fromkeys([*REPORT_ARGUMENTS, "project", "page"], {})
 
-WAREHOUSE = ("--warehouse", "--namespace", "--buckets")
+WAREHOUSE = ("--warehouse", "--namespace", "--buckets", "--provider")
 DATABASE = ("--url", "--user", "--password-file", "--connections")
 STREAM = (*WAREHOUSE, "--every", "--files-per-batch")
 
@@ -80,12 +81,14 @@ class Run(argparse.Namespace):
 
     @cached_property
     def target(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse, self.namespace, buckets=self.buckets)
+        return Warehouse(self.spark, self.warehouse, self.namespace, buckets=self.buckets, provider=self.provider)
 
     @cached_property
     def upstream(self) -> Warehouse:
         """The same warehouse, for the tables that other jobs write."""
-        return Warehouse(self.spark, self.warehouse, self.namespace, read_only=True, buckets=self.buckets)
+        return Warehouse(
+            self.spark, self.warehouse, self.namespace, read_only=True, buckets=self.buckets, provider=self.provider
+        )
 
     def keep(self, job: str, summary: DataFrame) -> DataFrame:
         """Store a job's summary under ``reports/``, because a rerun finds nothing to do and cannot give it again."""

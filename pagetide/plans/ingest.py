@@ -31,8 +31,12 @@ from pagetide.sources.warehouse import Warehouse
 
 REQUESTS_PER_WAVE, TURNS = 50_000, 2**40
 VETTED_RESPONSES = f"{INPUT_TABLES['api_responses']}, problem string"
-RESPONSES = TableSpec("raw", "responses", VETTED_RESPONSES, month_of="interval_start", sorted_by=tuple(PAGE))
-REJECTED_RESPONSES = TableSpec("stg", "rejected_responses", VETTED_RESPONSES, month_of="interval_start")
+RESPONSES = TableSpec(
+    "raw", "responses", VETTED_RESPONSES, month_of="interval_start", sorted_by=tuple(PAGE), per_provider=True
+)
+REJECTED_RESPONSES = TableSpec(
+    "stg", "rejected_responses", VETTED_RESPONSES, month_of="interval_start", per_provider=True
+)
 
 
 def fetch_missing(

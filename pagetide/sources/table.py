@@ -34,7 +34,7 @@ Change = Callable[[DataFrame], DataFrame]
 class TableSpec:
     """``month_of`` is the date column whose month partitions the table, and ``bucket_by`` splits each month further.
 
-    ``optional`` columns default to null.
+    ``optional`` columns default to null. With ``per_provider`` each provider of views has such a table of its own.
     """
 
     layer: str
@@ -44,6 +44,7 @@ class TableSpec:
     sorted_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
+    per_provider: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class Layer:
 def plain_name(name: str) -> str:
     """Pass a name that is safe both in a path and in SQL; refuse any other."""
     if not re.fullmatch(r"\w+", name, re.ASCII):
-        raise ValueError(f"A namespace or run key holds only letters, digits and underscores: {name!r}")
+        raise ValueError(f"A namespace, provider or run key holds only letters, digits and underscores: {name!r}")
     return name
 
 

@@ -1,7 +1,7 @@
 """The warehouse: its layers, its core tables and the places for rejected rows and run reports."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
 
@@ -19,9 +19,15 @@ BUCKETS, TRIAL_BUCKETS = 16, 4
 FACT_ORIGIN = ("interval_start", "landed_at")
 
 RAW_VIEWS = TableSpec(
-    "raw", "views", INPUT_TABLES["raw_views"], month_of="interval_start", sorted_by=(*PAGE, "ts"), bucket_by=tuple(PAGE)
+    "raw",
+    "views",
+    INPUT_TABLES["raw_views"],
+    month_of="interval_start",
+    sorted_by=(*PAGE, "ts"),
+    bucket_by=tuple(PAGE),
+    per_provider=True,
 )
-SLICE_RUNS = TableSpec("stg", "slice_runs", INPUT_TABLES["slice_runs"], month_of="interval_start")
+SLICE_RUNS = TableSpec("stg", "slice_runs", INPUT_TABLES["slice_runs"], month_of="interval_start", per_provider=True)
 PROJECTS = TableSpec("ods", "projects", INPUT_TABLES["dim_project"])
 PAGES = TableSpec("ods", "pages", INPUT_TABLES["dim_page"], sorted_by=("project_id", "page_name"))
 FACT = TableSpec(
@@ -62,17 +68,27 @@ class Warehouse:
 
     A change to one page rewrites one of a month's ``buckets``. Choose them so that a month of the fact fills each with
     a few hundred megabytes; a table keeps the number that it was created with.
+
+    Views may come from several services. Each named ``provider`` has its own raw tables, run log, stream state and side
+    outputs, called ``<name>__<provider>`` in lower case. All providers load into the same dimensions and fact.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, namespace: str = "", read_only: bool = False, buckets: int = BUCKETS
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = "",
+        read_only: bool = False,
+        buckets: int = BUCKETS,
+        provider: str = "",
     ):
         self.spark, self.namespace, self.read_only = spark, namespace and plain_name(namespace), read_only
         self.root, self.buckets = files.qualified(spark, root), buckets
+        self.provider = provider and plain_name(provider).lower()
         if read_only and not files.exists(spark, self.root):
             raise FileNotFoundError(f"There is no warehouse at {self.root}.")
-        self.quarantine = RunOutputs(spark, f"{self.root}/quarantine")
-        self.reports = RunOutputs(spark, f"{self.root}/reports")
+        self.quarantine = RunOutputs(spark, self.for_provider(f"{self.root}/quarantine"))
+        self.reports = RunOutputs(spark, self.for_provider(f"{self.root}/reports"))
         self._layers: dict[str, Layer] = {}
         self._tables: dict[TableSpec, Table] = {}
 
@@ -81,6 +97,10 @@ class Warehouse:
         """An empty warehouse in shared scratch space that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid.uuid4().hex[:12]}", buckets=TRIAL_BUCKETS)
 
+    def for_provider(self, name: str) -> str:
+        """What this provider calls a table or folder that it does not share with the others."""
+        return f"{name}__{self.provider}" if self.provider else name
+
     def layer(self, name: str) -> Layer:
         if name not in self._layers:
             layer = Layer(f"{self.namespace}_{name}" if self.namespace else name, f"{self.root}/{name}")
@@ -94,7 +114,8 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         if spec not in self._tables:
             layer, staging = self.layer(spec.layer), self.layer("stg")
-            self._tables[spec] = Table(self.spark, spec, layer, staging, not self.read_only, self.buckets)
+            named = replace(spec, name=self.for_provider(spec.name)) if spec.per_provider else spec
+            self._tables[spec] = Table(self.spark, named, layer, staging, not self.read_only, self.buckets)
         return self._tables[spec]
 
     @property

@@ -35,6 +35,7 @@ LATEST_ANSWERS = TableSpec(
     "project string, article string, interval_start date, " + ", ".join(f"{name} {ANSWER}" for name in CHANNEL_COUNTS),
     month_of="interval_start",
     bucket_by=tuple(PAGE),
+    per_provider=True,
 )
 DAY_VALUES = TableSpec(
     "stg",
@@ -43,6 +44,7 @@ DAY_VALUES = TableSpec(
     month_of="view_date",
     sorted_by=(*PAGE, "view_date"),
     bucket_by=tuple(PAGE),
+    per_provider=True,
 )
 MONTHLY_CORRELATIONS = TableSpec(
     "dm",
@@ -52,6 +54,7 @@ MONTHLY_CORRELATIONS = TableSpec(
     month_of="period",
     sorted_by=tuple(NAME_PAIR),
     bucket_by=("project_a", "page_a"),
+    per_provider=True,
 )
 SLICE_PROGRESS = TableSpec(
     "stg",
@@ -60,6 +63,7 @@ SLICE_PROGRESS = TableSpec(
     "last_logged_at timestamp_ntz",
     month_of="interval_start",
     bucket_by=tuple(PAGE),
+    per_provider=True,
 )
 PROGRESS_BOARD = TableSpec(
     "dm",
@@ -67,6 +71,7 @@ PROGRESS_BOARD = TableSpec(
     "interval_start date, waiting_slices bigint, ready_slices bigint, loaded_slices bigint, "
     "last_logged_at timestamp_ntz",
     sorted_by=("interval_start",),
+    per_provider=True,
 )
 
 
@@ -89,7 +94,7 @@ def follow_responses(warehouse: Warehouse, responses: DataFrame, every: str | No
         touched = valid.select(*SLICE).distinct()
         land_answers(warehouse, _stored_for(remembered, valid).join(touched, SLICE, "left_semi"))
 
-    return for_each_batch(warehouse, "ingest", responses, handle, every, vet)
+    return for_each_batch(warehouse, warehouse.for_provider("ingest"), responses, handle, every, vet)
 
 
 def follow_landings(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -105,7 +110,7 @@ def follow_landings(warehouse: Warehouse, raw: DataFrame, every: str | None = No
             candidates = batch.unionByName(loaded.join(batch, PAGE_DAY, "left_semi"))
             warehouse.fact.replace(greatest_per_key(candidates, PAGE_DAY, LATEST_LANDED), PAGE_DAY)
 
-    return for_each_batch(warehouse, "load", raw, handle, every, winning_days)
+    return for_each_batch(warehouse, warehouse.for_provider("load"), raw, handle, every, winning_days)
 
 
 def _affected_months(name_pairs: DataFrame, days: DataFrame) -> DataFrame:
@@ -135,7 +140,8 @@ def follow_correlations(
         with materialized(_affected_months(requests.select(*NAME_PAIR), days)) as affected:
             report.replace(_monthly_correlations(affected, values.read_months_of(days)), [*NAME_PAIR, "period"])
 
-    return for_each_batch(warehouse, "correlations", raw, handle, every, lambda batch: winning_days(batch, VALUE_ORDER))
+    name = warehouse.for_provider("correlations")
+    return for_each_batch(warehouse, name, raw, handle, every, lambda batch: winning_days(batch, VALUE_ORDER))
 
 
 def follow_run_log(warehouse: Warehouse, runs: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -146,4 +152,4 @@ def follow_run_log(warehouse: Warehouse, runs: DataFrame, every: str | None = No
         progress.merge(slices, lambda stored: combine_progress(stored.unionByName(slices)))
         board.replace(progress_board(progress.read_months_of(slices)), ["interval_start"])
 
-    return for_each_batch(warehouse, "progress", runs, handle, every, slice_progress)
+    return for_each_batch(warehouse, warehouse.for_provider("progress"), runs, handle, every, slice_progress)
