@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of ``sift`` has at most this many words of 64 bits, however many keys it stands for.
+BITMAP_WORDS = 2**19
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -16,6 +19,21 @@ def drop_matching_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti").select(rows.columns)
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may equal a key in ``on`` and those that cannot.
+
+    Only a bitmap of the keys' hashes is broadcast, so the first kind still needs an exact join. The expressions must
+    have the same types on both sides.
+    """
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 6), BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("bitmap_word"), "left")
+    hit = F.coalesce("bitmap_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(hit).select(rows.columns), marked.where(~hit).select(rows.columns)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """Per key, the greatest combination of the ``order`` columns (nulls lowest), and any ``extra`` aggregates.
 

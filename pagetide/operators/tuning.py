@@ -19,6 +19,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows. Spark goes by their size in Parquet, where runs of keys take no room."""
+    return rows.hint("merge")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.dates import timestamp_literal
 from pagetide.operators.dimensions import assign_surrogate_keys, attach_names, attach_page_id
 from pagetide.operators.landings import Intervals, clipped, in_intervals, latest_landings
+from pagetide.operators.tuning import never_broadcast
 from pagetide.operators.worklists import slices_in_state
 from pagetide.plans.ingest import ingest_responses, read_slices
 from pagetide.plans.load import append_raw, merge_raw
@@ -67,14 +68,14 @@ def _load_summary(warehouse: Warehouse, slices: DataFrame, raw: DataFrame) -> Da
     """Per slice, the days that ``raw`` is about to load and the stored rows that they are about to replace."""
     wanted = attach_page_id(clipped(raw).select(*SLICE, "view_date").distinct(), warehouse.directory())
     with materialized(wanted) as days:
-        stored = warehouse.fact.read_parts(warehouse.fact.parts_of(days))
-        copies = stored.groupBy(*PAGE_DAY).count().join(days, PAGE_DAY, "left_semi")
+        stored = warehouse.fact.read_near(days.select(*PAGE_DAY), warehouse.fact.parts_of(days))
+        copies = stored.groupBy(*PAGE_DAY).count()
         counts = (
-            days.join(copies, PAGE_DAY, "left")
+            days.join(never_broadcast(copies), PAGE_DAY, "left")
             .groupBy(*SLICE)
             .agg(F.count("*").alias("days_loaded"), F.sum("count").alias("rows_replaced"))
         )
-        return materialize(slices.select(*SLICE).join(counts, SLICE, "left").fillna(0))
+        return materialize(slices.select(*SLICE).join(never_broadcast(counts), SLICE, "left").fillna(0))
 
 
 def resume_load(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:
@@ -86,7 +87,7 @@ def resume_load(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame
     with materialized(_slices(warehouse, "ready")) as pending:
         starts = [start for (start,) in pending.select("interval_start").distinct().collect()]
         raw = in_intervals(warehouse.raw.read(starts) if raw is None else raw, starts)
-        with materialized(latest_landings(raw).join(pending, SLICE, "left_semi")) as landings:
+        with materialized(latest_landings(raw).join(never_broadcast(pending), SLICE, "left_semi")) as landings:
             summary = _load_summary(warehouse, pending, landings)
             merge_raw(warehouse, landings)
         record_success(warehouse, "load", pending)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.functions.dates import within
-from pagetide.operators.keyed import drop_matching_keys
+from pagetide.operators.keyed import drop_matching_keys, sift
+from pagetide.operators.tuning import never_broadcast
 from pagetide.sources import files
 
 MONTH, BUCKET = "month_start", "bucket"
@@ -152,6 +153,10 @@ class Table:
         """The rows of the given parts, or all rows for ``None``."""
         return self.read() if parts is None else self._scan(_among(self._partitioning, parts))
 
+    def read_near(self, keys: DataFrame, parts: Parts | None) -> DataFrame:
+        """Rows of the given parts, among them all that match a row of ``keys`` and few others."""
+        return self._sift(self.read_parts(parts), keys)[0]
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Follow the table's files. Rewriting a part removes its files and delivers all its rows again."""
         columns = self.spec.columns
@@ -207,7 +212,7 @@ class Table:
             matched = stored and self._parts_matching(scope, stored)
             self.append(rows.where(~_among(self._partitioning.values(), matched)))
             rows = self.in_parts(rows, matched)
-        self._change(matched, lambda stored: drop_matching_keys(stored, scope).unionByName(rows))
+        self._change(matched, lambda stored: drop_matching_keys(stored, never_broadcast(scope)).unionByName(rows))
 
     def merge(self, batch: DataFrame, change: Change) -> None:
         """Rewrite the parts that ``batch`` falls into as ``change(their stored rows)``."""
@@ -215,7 +220,12 @@ class Table:
 
     def delete(self, keys: DataFrame, parts: Parts | None = None) -> None:
         """Remove the rows that match a row of ``keys``, looking only in ``parts`` if they are given."""
-        self.update(keys, lambda stored: drop_matching_keys(stored, keys), parts)
+
+        def without_keys(stored: DataFrame) -> DataFrame:
+            near, apart = self._sift(stored, keys)
+            return apart.unionByName(drop_matching_keys(near, never_broadcast(keys)))
+
+        self.update(keys, without_keys, parts)
 
     def update(self, keys: DataFrame, change: Change, parts: Parts | None = None) -> None:
         """Rewrite the parts that hold a row matching ``keys`` as ``change(their stored rows)``."""
@@ -287,11 +297,17 @@ class Table:
         if parts is None or parts:
             self.rewrite(parts, change(self.read_parts(parts)))
 
+    def _sift(self, stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match a key, and the others. A key's days of one month share a bit, to spare the bitmap."""
+        typed = {name: F.col(name).try_cast(self.schema[name].dataType) for name in keys.columns}
+        coarse = [F.trunc(value, "month") if name == self.spec.month_of else value for name, value in typed.items()]
+        return sift(stored, keys, coarse)
+
     def _parts_matching(self, keys: DataFrame, parts: Parts | None) -> Parts:
         """The parts that hold one of the keys. Copies of a key are folded before anything is shuffled."""
         places = [f"{value} AS {name}" for name, value in self._partitioning.items()]
-        held = self.read_parts(parts).selectExpr(*keys.columns, *places).distinct()
-        return _distinct_parts(held.join(keys, keys.columns, "left_semi"), self._partitioning)
+        held = self.read_near(keys, parts).selectExpr(*keys.columns, *places).distinct()
+        return _distinct_parts(held.join(never_broadcast(keys), keys.columns, "left_semi"), self._partitioning)
 
     def _read_folder(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
