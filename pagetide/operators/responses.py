@@ -15,6 +15,13 @@ ITEMS = "array<struct<timestamp: string, views: string>>"
 TYPED_ITEMS = "array<struct<ts: timestamp_ntz, views: bigint>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rest"}
 
+# Bodies that are valid at sight: items with a real hour and a count, beside plain text fields. Leap days are not told.
+_DAY = r"(?:(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31)"
+_TEXTS = r'(?:"(?!timestamp"|views")\w{1,99}+": ?"[^"\\\x00-\x1f]{0,999}+", ?)*+'
+_HOUR = r"(?!0000)\d{4}" + _DAY + r"(?:[01]\d|2[0-3])"
+_ITEM = r"\{" + _TEXTS + '"timestamp": ?"' + _HOUR + '", ?' + _TEXTS + r'"views": ?(?:0|[1-9]\d{0,17}+)\}'
+PLAINLY_VALID = r'\A\{"items": ?\[' + _ITEM + "(?:, ?" + _ITEM + r")*+\]\}\n?\z"
+
 
 def _read_body(items_type: str) -> Column:
     """The body as a struct with ``items`` of the given type; null unless it is exactly one object that fits.
@@ -72,6 +79,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return vetted.withColumns({"problem": F.col("verdict.problem"), "items": items}).drop("verdict")
 
 
+def with_problem(responses: DataFrame) -> DataFrame:
+    """Add only the ``problem`` of ``parse_responses``. Bodies that are valid at sight need not be parsed for it."""
+    plain = (F.col("http_status") == 200) & F.col("body").rlike(PLAINLY_VALID)
+    return responses.withColumn("problem", F.when(plain, None).otherwise(let(_read_body(ITEMS), _vet).problem))
+
+
 def valid_only(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("problem"))
 

@@ -20,12 +20,14 @@ from pagetide.operators.responses import (
     latest_answers,
     parse_responses,
     valid_only,
+    with_problem,
 )
 from pagetide.operators.tuning import spread
 from pagetide.operators.worklists import backfill_slices, build_requests, open_requests
 from pagetide.schemas import INPUT_TABLES, PAGE, SLICE
 from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.table import TableSpec
+from pagetide.sources.tasks import scanned_bytes, small_tasks
 from pagetide.sources.view_service import RecordedService, ViewService
 from pagetide.sources.warehouse import Warehouse
 
@@ -52,7 +54,8 @@ def fetch_missing(
     """Ask for every completed month, page and channel that has no valid stored response, and store each answer.
 
     A request gets four attempts over all runs. Requests go out in waves of about ``wave_size``, each stored before
-    the next starts, so a stopped run or a lost executor repeats one wave at most.
+    the next starts, so a stopped run or a lost executor repeats one wave at most. A recording is replayed in one
+    pass instead: asking it again harms nobody, while each wave would have to read all of it.
 
     To pick up revised counts or try exhausted requests again, name their intervals in ``refetch``. What was fetched for
     them before ``stale_before``, by default now, then no longer counts. Pass the same time to resume such a run.
@@ -61,6 +64,12 @@ def fetch_missing(
     stale = F.col("fetched_at") < timestamp_literal(stale_before or datetime.now(UTC))
     current = responses.read().where(~(stale & F.col("interval_start").isin(list(refetch))))
     requests = open_requests(build_requests(backfill_slices(tracked, run_date), service_url), current)
+    if isinstance(service, RecordedService):
+        with materialized(requests) as due:
+            answers = service.fetch(due)
+            with small_tasks(warehouse.spark, scanned_bytes(answers)):
+                responses.append(with_problem(answers))
+        return
     # Sorting by a hash lets each wave skip the files and row groups of the others.
     turn = F.pmod(F.xxhash64("url"), F.lit(TURNS)).alias("turn")
     with materialized(requests.select("*", turn).sortWithinPartitions("turn")) as due:
@@ -68,7 +77,7 @@ def fetch_missing(
         for wave in range(waves):
             in_wave = F.col("turn").between(TURNS * wave // waves, TURNS * (wave + 1) // waves - 1)
             with materialized(service.fetch(due.where(in_wave))) as answers:
-                responses.append(parse_responses(spread(answers, "response_id")))
+                responses.append(with_problem(spread(answers, "response_id")))
 
 
 def vet_responses(responses: DataFrame) -> DataFrame:

@@ -31,7 +31,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Settings that hold inside the block. A stream started there keeps its own copy of them."""
+    """Settings that hold inside the block. A stream started there keeps its own copy of them.
+
+    Blocks in different threads take turns, so wait for such a stream only after the block.
+    """
     with _SETTINGS_LOCK:
         before = {name: spark.conf.get(name, None) for name in settings}
         try:

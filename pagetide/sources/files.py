@@ -48,6 +48,11 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.globStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

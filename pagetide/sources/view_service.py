@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.dates import timestamp_literal
 from pagetide.functions.urls import url_path
+from pagetide.operators.tuning import never_broadcast
 from pagetide.operators.worklists import MAX_ATTEMPTS
 from pagetide.schemas import SLICE
 from pagetide.session import ship_with_tasks
@@ -100,7 +101,7 @@ class RecordedService:
     answers: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        requests = requests.select(*REQUEST, "attempts", url_path("url").alias("url_path"))
+        requests = never_broadcast(requests.select(*REQUEST, "attempts", url_path("url").alias("url_path")))
         in_order = Window.partitionBy("url_path").orderBy("answer_id")
         answers = self.answers.join(requests, "url_path", "left_semi")
         answers = answers.withColumn("attempt", F.row_number().over(in_order)).where(F.col("attempt") <= MAX_ATTEMPTS)

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.operators import keyed
+from pagetide.operators.responses import PLAINLY_VALID, parse_responses, with_problem
+from pagetide.plans.ingest import RESPONSES, fetch_missing
 from pagetide.plans.monthly import resume_load
+from pagetide.sources.view_service import RecordedService
 from pagetide.sources.warehouse import SLICE_RUNS
-from tests.support import FEB, JAN, NOON, bag, frame, landing, series, star_of, store
+from tests.support import FEB, JAN, NOON, bag, body, frame, landing, series, star_of, store
 
 
 @pytest.fixture
@@ -47,3 +50,28 @@ def test_a_resumed_load_broadcasts_no_list_of_days(spark, warehouse, plans):
     plans()
     assert bag(resume_load(warehouse, frame(spark, "raw_views", landing("A", JAN)))) == bag([("en", "A", JAN, 31, 2)])
     assert set(re.findall(r"(\w+Join) \[page_id#\w+, view_date#", plans())) == {"SortMergeJoin"}
+
+
+def test_a_recording_is_read_once_however_many_requests_are_due(spark, warehouse, plans, tmp_path):
+    # These answers are made up for the test.
+    recorded = [(n, f"en/desktop/all-agents/P{n}/daily/20240101/20240201", 200, body()) for n in range(4)]
+    frame(spark, "service_answers", recorded).write.parquet(str(tmp_path / "answers"))
+    service = RecordedService(spark.read.parquet(str(tmp_path / "answers")))
+    tracked = frame(spark, "tracked_pages", [("en", f"P{n}", JAN) for n in range(4)])
+    fetch_missing(warehouse, tracked, FEB, service, wave_size=4)
+    assert plans().count("FileScan parquet [answer_id") == 1
+    stored = warehouse.table(RESPONSES).read().select("article", "body", "problem")
+    assert bag(stored) == bag((f"P{n}", body(), None) for n in range(4))
+
+
+def test_judging_a_body_at_sight_agrees_with_parsing_it(spark):
+    # These bodies, damaged ones included, are made up for the test.
+    days = [f"{year}{month:02}{day:02}" for year in ("0000", 2023, 2024) for month in range(14) for day in range(33)]
+    texts = [body((day + hour, 1)) for day in days for hour in ("00", "23", "24")]
+    texts += [body(("2024010100", views)) for views in (0, -1, 1.5, None, "x", 10**18 - 1, 2**63 - 1, 2**63)]
+    sound = '{"items":[{"article":"Café","timestamp":"2024013100","views":10},{"timestamp":"2024020100","views":0}]}'
+    texts += [sound[:at] + mark + sound[at + 1 :] for at in range(len(sound) + 1) for mark in ["", *'0,"\\}\n ']]
+    texts += [sound.replace("article", "views"), body(*[("2024010100", 1)] * 20_000), None]
+    rows = frame(spark, "http_status int, body string", [(code, text) for text in texts for code in (200, 404, None)])
+    assert bag(with_problem(rows)) == bag(parse_responses(rows).drop("items"))
+    assert (200, sound) in bag(rows.where(F.col("body").rlike(PLAINLY_VALID)))
