@@ -14,8 +14,10 @@ from pagetide.operators.landings import clipped, dated, inside_interval, latest_
 from pagetide.operators.responses import channel_items, latest_answers, per_channel, valid_only
 from pagetide.operators.sequences import with_next
 from pagetide.operators.series import fold_days, greatest, keyed, pack_weeks, present, unpack_weeks
+from pagetide.operators.tuning import never_broadcast
 from pagetide.schemas import CHANNEL_COUNTS, COUNTS, PAGE_DAY, SLICE
 from pagetide.sources.scratch import materialize
+from pagetide.sources.tasks import in_small_tasks
 
 
 def _sum_where(condition: Column, value: Column) -> Column:
@@ -88,7 +90,7 @@ def _stored_days(slices: DataFrame, fact: DataFrame) -> DataFrame:
     weeks = pack_weeks(in_span, ["page_id"], stored=present(), all_access_views=greatest())
     mondays = F.sequence(F.trunc("interval_start", "week"), F.col("interval_end"), F.expr("INTERVAL 7 DAYS"))
     wanted = slices.where("interval_start < interval_end").withColumn("week_start", F.explode(mondays))
-    days = unpack_weeks(wanted.join(weeks, ["page_id", "week_start"]), ["stored", "all_access_views"])
+    days = unpack_weeks(never_broadcast(wanted).join(weeks, ["page_id", "week_start"]), ["stored", "all_access_views"])
     return days.where(F.col("stored") & inside_interval())
 
 
@@ -99,7 +101,7 @@ def reconcile_raw_to_fact(raw: DataFrame, star: Star) -> DataFrame:
     days = _compare_days(_stored_days(slices, star.fact), clipped(latest_landings(raw, keys)), keys)
     names = {"equal": "days_equal", "changed": "days_different", "added": "days_raw_only", "removed": "days_fact_only"}
     counts = days.groupBy(*keys).agg(*[F.count_if(_change_kind() == kind).alias(name) for kind, name in names.items()])
-    return slices.select(*keys).join(counts, keys, "left").fillna(0)
+    return in_small_tasks(slices.select(*keys).join(never_broadcast(counts), keys, "left").fillna(0))
 
 
 def fact_quality(fact: DataFrame) -> DataFrame:

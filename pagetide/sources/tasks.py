@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.session import temporary_settings
 from pagetide.sources import files
+from pagetide.sources.scratch import materialize
 
 SPLIT_BYTES = 8 * 2**20
 PARTITIONS_PER_SPLIT = 4
@@ -37,3 +38,10 @@ def small_tasks(spark: SparkSession, input_bytes: int) -> AbstractContextManager
 
 def splits(input_bytes: int) -> int:
     return -(-input_bytes // SPLIT_BYTES)
+
+
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows. If they come from more than one split of input, they are computed now, under ``small_tasks``."""
+    input_bytes = scanned_bytes(rows)
+    with small_tasks(rows.sparkSession, input_bytes):
+        return materialize(rows) if splits(input_bytes) > 1 else rows

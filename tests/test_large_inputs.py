@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide.analytics import quality
 from pagetide.operators import keyed
 from pagetide.operators.responses import PLAINLY_VALID, parse_responses, with_problem
 from pagetide.plans.ingest import RESPONSES, fetch_missing
 from pagetide.plans.monthly import resume_load
+from pagetide.sources import tasks
 from pagetide.sources.view_service import RecordedService
 from pagetide.sources.warehouse import SLICE_RUNS
 from tests.support import FEB, JAN, NOON, bag, body, frame, landing, series, star_of, store
@@ -34,6 +36,28 @@ def plans(spark):
     return lambda: "\n".join(map(nodes, executions()))
 
 
+@pytest.fixture
+def tiny_splits(monkeypatch):
+    """Lets a few kilobytes count as a large table."""
+    monkeypatch.setattr(tasks, "SPLIT_BYTES", 2048)
+
+
+@pytest.fixture
+def stepped_fact(spark, tmp_path, tiny_splits):
+    """Two pages whose views step from 1 to 9 after 30 of 60 days, with every row twice, in several splits."""
+    rows = [row for page in (1, 2) for row in series(page, [1] * 30 + [9] * 30)] * 2
+    frame(spark, "fact_views", rows).repartition(4).write.parquet(str(tmp_path / "fact"))
+    return spark.read.parquet(str(tmp_path / "fact"))
+
+
+def assert_sized_by_input(plan: str, fact) -> None:
+    """Each shuffle by page and date has as many partitions as the fact's size calls for, and the session is as it was."""
+    settings, wanted = fact.sparkSession.conf, tasks.PARTITIONS_PER_SPLIT * tasks.splits(tasks.scanned_bytes(fact))
+    counts = re.findall(r"Exchange hashpartitioning\(page_id#\w+, \w+#\w+, (\d+)\)", plan)
+    assert min(map(int, counts)) >= wanted > int(settings.get("spark.sql.shuffle.partitions"))
+    assert settings.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 @pytest.mark.parametrize("words", [1, keyed.BITMAP_WORDS])
 def test_sifting_loses_no_row_and_no_match_however_full_the_bitmap(spark, monkeypatch, words):
     monkeypatch.setattr(keyed, "BITMAP_WORDS", words)
@@ -75,3 +99,11 @@ def test_judging_a_body_at_sight_agrees_with_parsing_it(spark):
     rows = frame(spark, "http_status int, body string", [(code, text) for text in texts for code in (200, 404, None)])
     assert bag(with_problem(rows)) == bag(parse_responses(rows).drop("items"))
     assert (200, sound) in bag(rows.where(F.col("body").rlike(PLAINLY_VALID)))
+
+
+def test_reconciling_takes_more_tasks_for_more_input_and_broadcasts_no_weeks(spark, stepped_fact, plans):
+    raw, star = frame(spark, "raw_views", landing("A", JAN)), star_of(spark, [])._replace(fact=stepped_fact)
+    assert bag(quality.reconcile_raw_to_fact(raw, star)) == bag([("en", "A", JAN, FEB, 30, 1, 0, 0)])
+    plan = plans()
+    assert set(re.findall(r"(\w+Join) \[page_id#\w+, week_start#", plan)) == {"SortMergeJoin"}
+    assert_sized_by_input(plan, stepped_fact)
