@@ -21,10 +21,13 @@ from pagetide.functions.dates import within
 from pagetide.operators.keyed import drop_matching_keys, sift
 from pagetide.operators.tuning import never_broadcast
 from pagetide.sources import files
+from pagetide.sources.tasks import scanned_bytes, small_tasks, splits
 
 MONTH, BUCKET = "month_start", "bucket"
 PENDING_MARKER, BUCKETS_MARKER = "_PENDING", "_BUCKETS"
 COPIES_PROPERTY = "pagetide.copies"
+# Parts that have this many times the files they need are compacted when they are next rewritten.
+FRAGMENTATION = 4
 
 # A part is named by its partition values, such as "2024-01-01/3". The month of rows without a date is left empty.
 Parts = set[str]
@@ -183,7 +186,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self._catch_up_with_storage()
-        self._insert(rows, overwrite=False)
+        self._insert(self._gather(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all content. ``rows`` may be derived from the table itself."""
@@ -195,7 +198,7 @@ class Table:
             needed = ", ".join([self.spec.month_of, *self.spec.bucket_by])
             raise ValueError(f"A key of {self.name} must include {needed}, or it could span parts.")
         if self.is_new():
-            self._insert(rows, overwrite=False)
+            self._insert(self._gather(rows), overwrite=False)
             return
         with self.staged(rows, run_key) as batch:
             self.replace_scope(batch.select(*keys), batch)
@@ -212,7 +215,8 @@ class Table:
             matched = stored and self._parts_matching(scope, stored)
             self.append(rows.where(~_among(self._partitioning.values(), matched)))
             rows = self.in_parts(rows, matched)
-        self._change(matched, lambda stored: drop_matching_keys(stored, never_broadcast(scope)).unionByName(rows))
+        if matched is None or matched:
+            self._replace_in(matched, scope, rows)
 
     def merge(self, batch: DataFrame, change: Change) -> None:
         """Rewrite the parts that ``batch`` falls into as ``change(their stored rows)``."""
@@ -231,14 +235,15 @@ class Table:
         """Rewrite the parts that hold a row matching ``keys`` as ``change(their stored rows)``."""
         self._change(self._parts_matching(keys, parts) if self._partitioning else None, change)
 
-    def rewrite(self, parts: Parts | None, rows: DataFrame) -> None:
+    def rewrite(self, parts: Parts | None, rows: DataFrame, gathered: bool = False) -> None:
         """Make ``rows`` the whole content of ``parts`` (of the table, if it is not partitioned).
 
-        Rows that fall into any other stored part are an error, because they would displace what it holds.
+        Rows that fall into any other stored part are an error, because they would displace what it holds. Rows that are
+        already ``gathered``, each part's in a few tasks, are published without a shuffle.
         """
         stored = self._stored_parts() if self._partitioning else set()
         if not (stored & parts if self._partitioning else not self.is_new()):
-            self._insert(rows, overwrite=False)
+            self._insert(self._gather(rows), overwrite=False)
             return
         copy = files.OwnFolder(self.spark, self._copies, "copy")
         try:
@@ -251,7 +256,7 @@ class Table:
             raise
         emptied = sorted(stored.intersection(parts or ()) - filled)
         files.write_text(self.spark, f"{copy.path}/{PENDING_MARKER}", json.dumps(emptied))
-        self._publish(copy.path, emptied)
+        self._publish(copy.path, emptied, gathered)
         copy.remove()
 
     @contextmanager
@@ -297,6 +302,24 @@ class Table:
         if parts is None or parts:
             self.rewrite(parts, change(self.read_parts(parts)))
 
+    def _replace_in(self, parts: Parts | None, scope: DataFrame, rows: DataFrame) -> None:
+        """Stored rows far from the scope go from file to file unshuffled, unless their parts are tiny or fragmented."""
+        stored = self.read_parts(parts)
+        size = scanned_bytes(stored)
+
+        def replaced(old: DataFrame) -> DataFrame:
+            return drop_matching_keys(old, never_broadcast(scope)).unionByName(rows)
+
+        if splits(size) <= 1:
+            self.rewrite(parts, replaced(stored))
+            return
+        near, apart = self._sift(stored, scope)
+        if len(stored.inputFiles()) >= FRAGMENTATION * max(len(parts or ()), splits(size)):
+            self.rewrite(parts, apart.unionByName(replaced(near)))
+            return
+        with small_tasks(self.spark, size + scanned_bytes(rows)):
+            self.rewrite(parts, apart.unionByName(self._gather(replaced(near))), gathered=True)
+
     def _sift(self, stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may match a key, and the others. A key's days of one month share a bit, to spare the bitmap."""
         typed = {name: F.col(name).try_cast(self.schema[name].dataType) for name in keys.columns}
@@ -319,19 +342,25 @@ class Table:
         self._catch_up_with_storage()
         return {"/".join(re.findall(r"=([-0-9]*)", path)) for path in self._partitions()}
 
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        return self.conform(rows).withColumns({name: F.expr(value) for name, value in self._partitioning.items()})
+
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Merge small parts into one task and split a large one over many, so that files have a sound size."""
+        return self._with_parts(rows).hint("rebalance", *self._partitioning).drop(MONTH, BUCKET)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if not self._writer:
             raise PermissionError(f"{self.name} was opened for reading only.")
-        rows = self.conform(rows).withColumns({name: F.expr(value) for name, value in self._partitioning.items()})
-        # Rebalancing merges small parts into one task and splits a large one over many, so files have a sound size.
-        rows = rows.hint("rebalance", *self._partitioning)
+        rows = self._with_parts(rows)
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions(*self._partitioning, *self.spec.sorted_by)
         rows.write.insertInto(self.name, overwrite)
 
-    def _publish(self, copy: str, emptied: list[str]) -> None:
+    def _publish(self, copy: str, emptied: list[str], gathered: bool = False) -> None:
         """Overwrite from a saved copy, clear the parts that it leaves empty, and blank its marker."""
-        self._insert(self._read_folder(copy), overwrite=True)
+        rows = self._read_folder(copy)
+        self._insert(rows if gathered else self._gather(rows), overwrite=True)
         no_rows = f"SELECT {', '.join(['NULL'] * len(self.schema))} WHERE false"
         for part in emptied:
             values = [sql_string(value) if value else "NULL" for value in part.split("/")]

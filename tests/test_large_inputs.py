@@ -1,6 +1,7 @@
 """What the jobs broadcast, shuffle and hold in one task once their tables count as large."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pagetide.analytics import quality
 from pagetide.operators import keyed
 from pagetide.operators.responses import PLAINLY_VALID, parse_responses, with_problem
 from pagetide.plans.ingest import RESPONSES, fetch_missing
+from pagetide.plans.load import merge_raw
 from pagetide.plans.monthly import resume_load
 from pagetide.sources import tasks
 from pagetide.sources.view_service import RecordedService
 from pagetide.sources.warehouse import SLICE_RUNS
-from tests.support import FEB, JAN, NOON, bag, body, frame, landing, series, star_of, store
+from tests.support import FEB, JAN, NOON, bag, body, frame, landing, series, star_of, stopped_at, store
 
 
 @pytest.fixture
@@ -50,6 +52,33 @@ def stepped_fact(spark, tmp_path, tiny_splits):
     return spark.read.parquet(str(tmp_path / "fact"))
 
 
+@pytest.fixture
+def january(spark, warehouse, monkeypatch) -> list[tuple]:
+    """The rows of a stored fact of several splits: a month of 400 pages, with two more copies of one day."""
+    monkeypatch.setattr(tasks, "SPLIT_BYTES", 8 * 1024)
+    rows = [row for page in range(1, 401) for row in series(page, range(31 * page, 31 * page + 31))]
+    rows += series(1, [0]) * 2
+    store(warehouse, star_of(spark, rows))
+    return rows
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Collect how many rows each stage of the block wrote to a shuffle."""
+    context = spark._jsc.sc()
+
+    def newest_stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+
+    counts, before = [], newest_stages().next().stageId()
+    yield counts
+    stages = newest_stages()
+    while (stage := stages.next()).stageId() > before:
+        counts.append(stage.shuffleWriteRecords())
+
+
 def assert_sized_by_input(plan: str, fact) -> None:
     """Each shuffle by page and date has as many partitions as the fact's size calls for, and the session is as it was."""
     settings, wanted = fact.sparkSession.conf, tasks.PARTITIONS_PER_SPLIT * tasks.splits(tasks.scanned_bytes(fact))
@@ -107,3 +136,24 @@ def test_reconciling_takes_more_tasks_for_more_input_and_broadcasts_no_weeks(spa
     plan = plans()
     assert set(re.findall(r"(\w+Join) \[page_id#\w+, week_start#", plan)) == {"SortMergeJoin"}
     assert_sized_by_input(plan, stepped_fact)
+
+
+def with_first_page_reloaded(rows: list[tuple]) -> list[tuple]:
+    return [row for row in rows if row[1] != 1] + series(1, [1] * 31)
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, warehouse, january):
+    with shuffled_rows(spark) as counts:
+        merge_raw(warehouse, frame(spark, "raw_views", landing("A", JAN)))
+    assert 0 < max(counts) < 100
+    assert bag(warehouse.star().fact) == bag(with_first_page_reloaded(january))
+
+
+def test_a_large_merge_survives_a_stop_and_keeps_null_keys(spark, warehouse, january):
+    keyless = [(None, 1, 1, 1, 1, 3), (JAN, None, 1, 1, 1, 3)] * 2
+    warehouse.fact.append(frame(spark, "fact_views", keyless))
+    raw = frame(spark, "raw_views", landing("A", JAN))
+    with stopped_at("fct_views", "during"):
+        merge_raw(warehouse, raw)
+    merge_raw(warehouse, raw)
+    assert bag(warehouse.star().fact) == bag(with_first_page_reloaded(january) + keyless)
