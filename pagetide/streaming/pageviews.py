@@ -15,7 +15,7 @@ from pagetide.operators.landings import LATEST_LANDED, winning_days
 from pagetide.operators.pairing import SIDES, as_side
 from pagetide.operators.ranking import rank_correlation
 from pagetide.operators.responses import TYPED_ITEMS, latest_answers, valid_only
-from pagetide.operators.tuning import spread
+from pagetide.operators.tuning import never_broadcast, spread
 from pagetide.operators.worklists import combine_progress, progress_board, slice_progress
 from pagetide.plans.ingest import land_answers, quarantine_responses, vet_responses
 from pagetide.plans.load import checked_facts
@@ -106,9 +106,14 @@ def follow_landings(warehouse: Warehouse, raw: DataFrame, every: str | None = No
 
     def handle(days: DataFrame) -> None:
         with checked_facts(warehouse, days, one_per_day=True) as batch:
-            loaded = _stored_for(warehouse.fact, batch).where(F.isnotnull("landed_at"))
-            candidates = batch.unionByName(loaded.join(batch, PAGE_DAY, "left_semi"))
-            warehouse.fact.replace(greatest_per_key(candidates, PAGE_DAY, LATEST_LANDED), PAGE_DAY)
+            keys = batch.select(*PAGE_DAY)
+            loaded = warehouse.fact.read_near(keys, warehouse.fact.parts_of(batch)).where(F.isnotnull("landed_at"))
+            with materialized(loaded.join(never_broadcast(keys), PAGE_DAY, "left_semi")) as rivals:
+                if rivals.isEmpty():
+                    warehouse.fact.replace_scope(keys, batch)
+                else:
+                    winners = greatest_per_key(batch.unionByName(rivals), PAGE_DAY, LATEST_LANDED)
+                    warehouse.fact.replace(winners, PAGE_DAY)
 
     return for_each_batch(warehouse, warehouse.for_provider("load"), raw, handle, every, winning_days)
 

@@ -15,6 +15,7 @@ from pagetide.plans.monthly import resume_load
 from pagetide.sources import tasks
 from pagetide.sources.view_service import RecordedService
 from pagetide.sources.warehouse import SLICE_RUNS
+from pagetide.streaming.pageviews import follow_landings
 from tests.support import FEB, JAN, NOON, bag, body, frame, landing, series, star_of, stopped_at, store
 
 
@@ -157,3 +158,13 @@ def test_a_large_merge_survives_a_stop_and_keeps_null_keys(spark, warehouse, jan
         merge_raw(warehouse, raw)
     merge_raw(warehouse, raw)
     assert bag(warehouse.star().fact) == bag(with_first_page_reloaded(january) + keyless)
+
+
+def test_a_streamed_load_neither_shuffles_kept_rows_nor_broadcasts_days(spark, warehouse, january, plans):
+    for rows in (landing("A", JAN), landing("A", JAN, views=7, landed_at=NOON.replace(hour=1))):
+        warehouse.raw.append(frame(spark, "raw_views", rows))
+        with shuffled_rows(spark) as counts:
+            follow_landings(warehouse, warehouse.raw.stream()).awaitTermination()
+        assert 0 < max(counts) < 100
+        assert bag(warehouse.star().fact) == bag(with_first_page_reloaded(january))
+    assert set(re.findall(r"(\w+Join) \[page_id#\w+, view_date#", plans())) == {"SortMergeJoin"}
