@@ -10,6 +10,7 @@ from pagetide.operators.series import Measure, greatest, keyed, pack_weeks, unpa
 from pagetide.operators.tuning import is_small
 from pagetide.schemas import NAME_PAIR, PAGE_DAY, PAIR
 from pagetide.sources.scratch import materialize
+from pagetide.sources.tasks import scanned_bytes, small_tasks
 
 SIDES = ("a", "b")
 BOUNDS = ("start_date", "end_date")
@@ -107,7 +108,9 @@ class PagePairs:
             wanted_day = F.col("view_date").between(first, last)
         weeks = self.restrict(pack_weeks(fact, ["page_id"], **measures))
         # Both sides read these weeks. Only a tiny fact is quicker to fold twice than they are to write.
-        weeks = weeks if is_small(fact.select(*PAGE_DAY)) else materialize(weeks)
+        if not is_small(fact.select(*PAGE_DAY)):
+            with small_tasks(fact.sparkSession, scanned_bytes(fact)):
+                weeks = materialize(weeks)
         columns = [f"{name}_{side}" for name in measures for side in SIDES]
         paired = self.attach(weeks, ["week_start"], wanted_week).repartition(self._tasks, *self.keys)
         return unpack_weeks(paired, columns).where(wanted_day).dropna(subset=columns[:2])

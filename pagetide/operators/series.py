@@ -4,7 +4,8 @@ Copies are always folded by an aggregate, which reduces a much-repeated page in
 After that a page has one row per calendar day at most, so windows and arrays per page are bounded.
 
 Days travel packed into weeks: one row per page and week with a slot for each weekday. That is still a
-fixed-width aggregate, and every shuffle and join after it handles a seventh of the rows.
+fixed-width aggregate, and every shuffle and join after it handles a seventh of the rows. A task holds all the
+weeks of its split at once, so a large fact is packed in small tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.schemas import PAGE_DAY
+from pagetide.sources.tasks import deal_by, in_small_tasks
 
 # How to fold the copies of a day: an aggregate function and the value it is applied to.
 Measure = tuple[Callable[[Column], Column], Column]
@@ -61,8 +63,8 @@ def fold_days(fact: DataFrame, by_page: bool = False, **measures: Measure) -> Da
     With ``by_page`` each page's days end up in one partition, so that windows and aggregates per page need no
     further shuffle.
     """
-    weeks = pack_weeks(keyed(fact), ["page_id"], **measures)
-    days = unpack_weeks(weeks.repartition("page_id") if by_page else weeks, list(measures))
+    weeks = in_small_tasks(pack_weeks(keyed(fact), ["page_id"], **measures))
+    days = unpack_weeks(deal_by(weeks, "page_id") if by_page else weeks, list(measures))
     return days.dropna(how="all", subset=list(measures)).select(*PAGE_DAY, *measures)
 
 
@@ -73,4 +75,4 @@ def daily_views(fact: DataFrame, by_page: bool = False) -> DataFrame:
 
 def weekly_views(fact: DataFrame) -> DataFrame:
     """The daily values packed into weeks."""
-    return pack_weeks(keyed(fact).where(F.isnotnull("all_access_views")), ["page_id"], views=greatest())
+    return in_small_tasks(pack_weeks(keyed(fact).where(F.isnotnull("all_access_views")), ["page_id"], views=greatest()))

@@ -22,16 +22,19 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(files.size(rows.sparkSession, unquote(path)) for path in rows.inputFiles())
 
 
+def _partitions(spark: SparkSession, input_bytes: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), PARTITIONS_PER_SPLIT * splits(input_bytes))
+
+
 def small_tasks(spark: SparkSession, input_bytes: int) -> AbstractContextManager[None]:
     """Inside the block, more input makes more tasks instead of larger ones. One split of input needs no settings."""
     if input_bytes <= SPLIT_BYTES:
         return nullcontext()
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), PARTITIONS_PER_SPLIT * splits(input_bytes))
     settings = {
         "spark.sql.files.maxPartitionBytes": SPLIT_BYTES,
         "spark.sql.files.openCostInBytes": SPLIT_BYTES // 64,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * SPLIT_BYTES,
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": _partitions(spark, input_bytes),
     }
     return temporary_settings(spark, {name: str(value) for name, value in settings.items()})
 
@@ -45,3 +48,11 @@ def in_small_tasks(rows: DataFrame) -> DataFrame:
     input_bytes = scanned_bytes(rows)
     with small_tasks(rows.sparkSession, input_bytes):
         return materialize(rows) if splits(input_bytes) > 1 else rows
+
+
+def deal_by(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows into one partition, of which there are the more the larger the input is."""
+    input_bytes = scanned_bytes(rows)
+    if splits(input_bytes) <= 1:
+        return rows.repartition(key)
+    return rows.repartition(_partitions(rows.sparkSession, input_bytes), key)

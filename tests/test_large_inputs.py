@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.analytics import quality
+from pagetide.analytics import comparisons, quality
 from pagetide.operators import keyed
 from pagetide.operators.responses import PLAINLY_VALID, parse_responses, with_problem
 from pagetide.plans.ingest import RESPONSES, fetch_missing
@@ -168,3 +168,13 @@ def test_a_streamed_load_neither_shuffles_kept_rows_nor_broadcasts_days(spark, w
         assert 0 < max(counts) < 100
         assert bag(warehouse.star().fact) == bag(with_first_page_reloaded(january))
     assert set(re.findall(r"(\w+Join) \[page_id#\w+, view_date#", plans())) == {"SortMergeJoin"}
+
+
+def test_channel_correlation_takes_more_tasks_for_more_input(stepped_fact, plans):
+    mirrored = stepped_fact.withColumn("mobile_web_views", 10 - F.col("desktop_views"))
+    assert bag(comparisons.channel_correlation(mirrored)) == bag([(1, JAN, 60, -1.0), (2, JAN, 60, -1.0)])
+    assert_sized_by_input(plans(), stepped_fact)
+
+
+def test_pages_are_dealt_to_more_partitions_for_more_input(stepped_fact):
+    assert tasks.deal_by(stepped_fact, "page_id").rdd.getNumPartitions() > 8
