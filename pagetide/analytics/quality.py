@@ -115,7 +115,7 @@ def fact_quality(fact: DataFrame) -> DataFrame:
         F.greatest(*differs).alias("conflicting"),
     )
     has_key = F.isnotnull("page_id") & F.isnotnull("view_date")
-    return days.groupBy(month_start("view_date").alias("view_month")).agg(
+    months = days.groupBy(month_start("view_date").alias("view_month")).agg(
         F.sum("copies").alias("row_count"),
         _sum_where(F.isnull("page_id"), F.col("copies")).alias("null_pages"),
         F.sum("null_totals").alias("null_totals"),
@@ -123,6 +123,7 @@ def fact_quality(fact: DataFrame) -> DataFrame:
         _sum_where(has_key, F.col("copies") - 1).alias("surplus_rows"),
         F.count_if(has_key & F.col("conflicting")).alias("conflicting_days"),
     )
+    return in_small_tasks(months)
 
 
 def series_gaps(fact: DataFrame) -> DataFrame:

@@ -178,3 +178,8 @@ def test_channel_correlation_takes_more_tasks_for_more_input(stepped_fact, plans
 
 def test_pages_are_dealt_to_more_partitions_for_more_input(stepped_fact):
     assert tasks.deal_by(stepped_fact, "page_id").rdd.getNumPartitions() > 8
+
+
+def test_profiling_the_fact_takes_more_tasks_for_more_input(stepped_fact, plans):
+    assert bag(quality.fact_quality(stepped_fact)) == bag([(JAN, 124, 0, 0, 0, 62, 0), (FEB, 116, 0, 0, 0, 58, 0)])
+    assert_sized_by_input(plans(), stepped_fact)
