@@ -16,6 +16,7 @@ from pagetide.plans.members import highest_ids
 from pagetide.schemas import COUNTS, PAGE_DAY
 from pagetide.sources.scratch import materialize, materialized
 from pagetide.sources.table import Table, TableSpec
+from pagetide.sources.tasks import scanned_bytes, small_tasks
 from pagetide.sources.warehouse import FACT_ORIGIN, Warehouse
 
 REKEY_LOG = TableSpec(
@@ -89,14 +90,18 @@ def cascade_update(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 def dedupe_fact(warehouse: Warehouse) -> DataFrame:
     """Leave one fact row per page and day, the one with the greatest counts; return them with their ``copies``.
 
-    Rows with a null key are quarantined under the fact's name. Parts without a flaw are not rewritten.
+    Rows with a null key are quarantined under the fact's name. Parts without a flaw are not rewritten. The fact is
+    shuffled once, in a way that brings together both the copies of a day and the days of a part.
     """
     fact = warehouse.fact
     keyless = fact.read().where(F.isnull("page_id") | F.isnull("view_date")).drop(*FACT_ORIGIN)
     # These rows leave the fact for good, so a later run must not replace this run's quarantine.
     run_key = f"dedupe_{uuid.uuid4().hex}"
     warehouse.quarantine.write(fact.spec.name, run_key, keyless.withColumn("problem", F.lit("null_key")))
-    repaired = materialize(greatest_per_key(keyed(fact.read()), PAGE_DAY, GREATEST_TOTAL, F.count("*").alias("copies")))
-    flawed = fact.parts_of(union_all(rows.select(*PAGE_DAY) for rows in (keyless, repaired.where("copies > 1"))))
-    fact.rewrite(flawed, fact.in_parts(repaired, flawed))
+    stored = keyed(fact.read())
+    with small_tasks(warehouse.spark, scanned_bytes(stored)):
+        ranged, day = fact.ranged(stored, PAGE_DAY)
+        repaired = materialize(greatest_per_key(ranged, day, GREATEST_TOTAL, F.count("*").alias("copies")))
+        flawed = fact.parts_of(union_all(rows.select(*PAGE_DAY) for rows in (keyless, repaired.where("copies > 1"))))
+        fact.rewrite(flawed, fact.in_parts(repaired, flawed), gathered=True)
     return repaired.select(*PAGE_DAY, *COUNTS, "copies")

@@ -172,6 +172,11 @@ class Table:
     def in_parts(self, rows: DataFrame, parts: Parts) -> DataFrame:
         return rows.where(_among(self._partitioning.values(), parts))
 
+    def ranged(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """``rows`` in even ranges of part and key, and the columns by which to group them so that they stay there."""
+        grouping = [*self._partitioning, *keys]
+        return self._with_parts(rows).repartitionByRange(*grouping), grouping
+
     def is_new(self) -> bool:
         """Whether nothing was ever written to the table."""
         return not (self._stored_parts() if self._partitioning else self.read().inputFiles())

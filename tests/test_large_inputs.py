@@ -11,6 +11,7 @@ from pagetide.operators import keyed
 from pagetide.operators.responses import PLAINLY_VALID, parse_responses, with_problem
 from pagetide.plans.ingest import RESPONSES, fetch_missing
 from pagetide.plans.load import merge_raw
+from pagetide.plans.maintenance import dedupe_fact
 from pagetide.plans.monthly import resume_load
 from pagetide.sources import tasks
 from pagetide.sources.view_service import RecordedService
@@ -183,3 +184,11 @@ def test_pages_are_dealt_to_more_partitions_for_more_input(stepped_fact):
 def test_profiling_the_fact_takes_more_tasks_for_more_input(stepped_fact, plans):
     assert bag(quality.fact_quality(stepped_fact)) == bag([(JAN, 124, 0, 0, 0, 62, 0), (FEB, 116, 0, 0, 0, 58, 0)])
     assert_sized_by_input(plans(), stepped_fact)
+
+
+def test_a_repair_shuffles_the_fact_once(spark, warehouse, january):
+    with shuffled_rows(spark) as counts:
+        repaired = dedupe_fact(warehouse)
+    assert len(january) <= sum(counts) < 1.1 * len(january)
+    assert bag(repaired.where("copies > 1")) == bag([(1, JAN, 31, 0, 0, 31, 3)])
+    assert bag(warehouse.star().fact) == bag(january[:-2])
