@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.analytics import comparisons, quality
+from pagetide.analytics import comparisons, quality, trends
 from pagetide.operators import keyed
 from pagetide.operators.responses import PLAINLY_VALID, parse_responses, with_problem
 from pagetide.plans.ingest import RESPONSES, fetch_missing
@@ -192,3 +192,9 @@ def test_a_repair_shuffles_the_fact_once(spark, warehouse, january):
     assert len(january) <= sum(counts) < 1.1 * len(january)
     assert bag(repaired.where("copies > 1")) == bag([(1, JAN, 31, 0, 0, 31, 3)])
     assert bag(warehouse.star().fact) == bag(january[:-2])
+
+
+def test_level_shifts_take_more_tasks_for_more_input(stepped_fact, plans):
+    shift = (JAN.replace(day=31), 0.693147181, 2.302585093, 1.0)
+    assert bag(trends.level_shifts(stepped_fact)) == bag([(1, *shift), (2, *shift)])
+    assert_sized_by_input(plans(), stepped_fact)
