@@ -83,11 +83,14 @@ def restated_views(raw: DataFrame) -> DataFrame:
     )
 
 
-def _stored_days(slices: DataFrame, fact: DataFrame) -> DataFrame:
-    """The days that the fact holds inside each slice, with their greatest total. Only the slices' span is read."""
+def _totals_in_span(slices: DataFrame, fact: DataFrame) -> DataFrame:
     first, last = slices.agg(F.min("interval_start"), F.max("interval_end")).first()
-    in_span = keyed(fact).where(within("view_date", first, last))
-    weeks = pack_weeks(in_span, ["page_id"], stored=present(), all_access_views=greatest())
+    return keyed(fact).where(within("view_date", first, last)).select(*PAGE_DAY, "all_access_views")
+
+
+def _stored_days(slices: DataFrame, totals: DataFrame) -> DataFrame:
+    """The days that the fact's ``totals`` hold inside each slice, with their greatest total."""
+    weeks = pack_weeks(totals, ["page_id"], stored=present(), all_access_views=greatest())
     mondays = F.sequence(F.trunc("interval_start", "week"), F.col("interval_end"), F.expr("INTERVAL 7 DAYS"))
     wanted = slices.where("interval_start < interval_end").withColumn("week_start", F.explode(mondays))
     days = unpack_weeks(never_broadcast(wanted).join(weeks, ["page_id", "week_start"]), ["stored", "all_access_views"])
@@ -98,14 +101,18 @@ def reconcile_raw_to_fact(raw: DataFrame, star: Star) -> DataFrame:
     """Per landed slice, on how many days its latest landing and the fact agree, differ or stand alone."""
     keys = [*SLICE, "interval_end"]
     slices = materialize(attach_page_id(raw.select(*keys).distinct(), star.directory))
-    days = _compare_days(_stored_days(slices, star.fact), clipped(latest_landings(raw, keys)), keys)
+    landed = clipped(latest_landings(raw, keys))
     names = {"equal": "days_equal", "changed": "days_different", "added": "days_raw_only", "removed": "days_fact_only"}
-    counts = days.groupBy(*keys).agg(*[F.count_if(_change_kind() == kind).alias(name) for kind, name in names.items()])
-    return in_small_tasks(slices.select(*keys).join(never_broadcast(counts), keys, "left").fillna(0))
+    tallies = [F.count_if(_change_kind() == kind).alias(name) for kind, name in names.items()]
 
+    def compare(totals: DataFrame) -> DataFrame:
+        counts = _compare_days(_stored_days(slices, totals), landed, keys).groupBy(*keys).agg(*tallies)
+        return slices.select(*keys).join(never_broadcast(counts), keys, "left").fillna(0)
 
-def fact_quality(fact: DataFrame) -> DataFrame:
-    """Per month, the rows with null keys, null or wrong totals, and the surplus and conflicting copies of days."""
+    return in_small_tasks(_totals_in_span(slices, star.fact), compare)
+
+
+def _profile_months(fact: DataFrame) -> DataFrame:
     # Copies differ in a count if its values do, or if it is null in only some of them.
     differs = [(F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in COUNTS]
     days = fact.groupBy(*PAGE_DAY).agg(
@@ -115,7 +122,7 @@ def fact_quality(fact: DataFrame) -> DataFrame:
         F.greatest(*differs).alias("conflicting"),
     )
     has_key = F.isnotnull("page_id") & F.isnotnull("view_date")
-    months = days.groupBy(month_start("view_date").alias("view_month")).agg(
+    return days.groupBy(month_start("view_date").alias("view_month")).agg(
         F.sum("copies").alias("row_count"),
         _sum_where(F.isnull("page_id"), F.col("copies")).alias("null_pages"),
         F.sum("null_totals").alias("null_totals"),
@@ -123,7 +130,11 @@ def fact_quality(fact: DataFrame) -> DataFrame:
         _sum_where(has_key, F.col("copies") - 1).alias("surplus_rows"),
         F.count_if(has_key & F.col("conflicting")).alias("conflicting_days"),
     )
-    return in_small_tasks(months)
+
+
+def fact_quality(fact: DataFrame) -> DataFrame:
+    """Per month, the rows with null keys, null or wrong totals, and the surplus and conflicting copies of days."""
+    return in_small_tasks(fact.select(*PAGE_DAY, *COUNTS), _profile_months)
 
 
 def series_gaps(fact: DataFrame) -> DataFrame:

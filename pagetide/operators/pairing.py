@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.dates import within
-from pagetide.operators.series import Measure, greatest, keyed, pack_weeks, unpack_weeks
+from pagetide.operators.series import Measure, greatest, keyed, narrowed, pack_weeks, unpack_weeks
 from pagetide.operators.tuning import is_small
 from pagetide.schemas import NAME_PAIR, PAGE_DAY, PAIR
 from pagetide.sources.scratch import materialize
-from pagetide.sources.tasks import scanned_bytes, small_tasks
+from pagetide.sources.tasks import scanned_bytes, short_splits, small_tasks
 
 SIDES = ("a", "b")
 BOUNDS = ("start_date", "end_date")
@@ -94,6 +94,17 @@ class PagePairs:
             .drop("shards_a", "shards_b", "shard_a", "shard_b")
         )
 
+    def _weeks(self, fact: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """The named pages' weeks, which both sides read. Only a tiny fact is quicker to fold twice than to write."""
+        if is_small(fact.select(*PAGE_DAY)):
+            return self.restrict(pack_weeks(fact, ["page_id"], **measures))
+        # A long list of pages waits for the folded weeks: its join would send all copies of a page to one task.
+        few_pages = self._page_count <= MAX_LISTED_PAGES or is_small(self._pages)
+        values, measures = narrowed(self.restrict(fact) if few_pages else fact, measures)
+        with small_tasks(fact.sparkSession, scanned_bytes(fact)), short_splits(values) as rows:
+            weeks = pack_weeks(rows, ["page_id"], **measures)
+            return materialize(weeks if few_pages else self.restrict(weeks))
+
     def days(self, fact: DataFrame, **measures: Measure) -> DataFrame:
         """One row per pair and day within its bounds on which both pages have a value in the first measure.
 
@@ -106,11 +117,7 @@ class PagePairs:
             fact = fact.where(within("view_date", *self._span))
             wanted_week = F.col("week_start").between(F.date_sub(first, 6), last)
             wanted_day = F.col("view_date").between(first, last)
-        weeks = self.restrict(pack_weeks(fact, ["page_id"], **measures))
-        # Both sides read these weeks. Only a tiny fact is quicker to fold twice than they are to write.
-        if not is_small(fact.select(*PAGE_DAY)):
-            with small_tasks(fact.sparkSession, scanned_bytes(fact)):
-                weeks = materialize(weeks)
+        weeks = self._weeks(fact, measures)
         columns = [f"{name}_{side}" for name in measures for side in SIDES]
         paired = self.attach(weeks, ["week_start"], wanted_week).repartition(self._tasks, *self.keys)
         return unpack_weeks(paired, columns).where(wanted_day).dropna(subset=columns[:2])

@@ -57,13 +57,24 @@ def unpack_weeks(weeks: DataFrame, measures: Sequence[str]) -> DataFrame:
     return days.withColumns({"view_date": F.date_add("week_start", "weekday"), **values}).drop("weekday")
 
 
+def narrowed(fact: DataFrame, measures: dict[str, Measure]) -> tuple[DataFrame, dict[str, Measure]]:
+    """The fact with only its keys and the values of ``measures``, and the same measures over those columns."""
+    values = fact.select(*PAGE_DAY, *[value.alias(name) for name, (_, value) in measures.items()])
+    return values, {name: (fold, F.col(name)) for name, (fold, _) in measures.items()}
+
+
+def _page_weeks(fact: DataFrame, **measures: Measure) -> DataFrame:
+    values, measures = narrowed(keyed(fact), measures)
+    return in_small_tasks(values, lambda rows: pack_weeks(rows, ["page_id"], **measures))
+
+
 def fold_days(fact: DataFrame, by_page: bool = False, **measures: Measure) -> DataFrame:
     """One row per page and day that has a value in some measure.
 
     With ``by_page`` each page's days end up in one partition, so that windows and aggregates per page need no
     further shuffle.
     """
-    weeks = in_small_tasks(pack_weeks(keyed(fact), ["page_id"], **measures))
+    weeks = _page_weeks(fact, **measures)
     days = unpack_weeks(deal_by(weeks, "page_id") if by_page else weeks, list(measures))
     return days.dropna(how="all", subset=list(measures)).select(*PAGE_DAY, *measures)
 
@@ -75,4 +86,4 @@ def daily_views(fact: DataFrame, by_page: bool = False) -> DataFrame:
 
 def weekly_views(fact: DataFrame) -> DataFrame:
     """The daily values packed into weeks."""
-    return in_small_tasks(pack_weeks(keyed(fact).where(F.isnotnull("all_access_views")), ["page_id"], views=greatest()))
+    return _page_weeks(fact.where(F.isnotnull("all_access_views")), views=greatest())

@@ -4,22 +4,29 @@ A day of views takes about six bytes in Parquet and over a hundred in a sort or
 default splits unpacks to gigabytes. A fixed number of shuffle partitions likewise lets each grow with the input.
 """
 
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetide.session import temporary_settings
 from pagetide.sources import files
-from pagetide.sources.scratch import materialize
+from pagetide.sources.scratch import materialize, materialized
 
 SPLIT_BYTES = 8 * 2**20
+SPLIT_ROWS = 2**21
 PARTITIONS_PER_SPLIT = 4
 
 
+def _file_sizes(rows: DataFrame) -> Iterator[int]:
+    return (files.size(rows.sparkSession, unquote(path)) for path in rows.inputFiles())
+
+
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``. The planner's estimate is of no use for joins and partitioned tables."""
-    return sum(files.size(rows.sparkSession, unquote(path)) for path in rows.inputFiles())
+    return sum(_file_sizes(rows))
 
 
 def _partitions(spark: SparkSession, input_bytes: int) -> int:
@@ -43,11 +50,40 @@ def splits(input_bytes: int) -> int:
     return -(-input_bytes // SPLIT_BYTES)
 
 
-def in_small_tasks(rows: DataFrame) -> DataFrame:
-    """The same rows. If they come from more than one split of input, they are computed now, under ``small_tasks``."""
+def _has_long_split(scan: DataFrame) -> bool:
+    """Only a file larger than a split can hold a row group larger than one, so other scans are not counted."""
+    if all(size <= SPLIT_BYTES for size in _file_sizes(scan)):
+        return False
+    lengths = scan.groupBy(F.spark_partition_id()).count()
+    return not lengths.where(F.col("count") > SPLIT_ROWS).isEmpty()
+
+
+@contextmanager
+def short_splits(scan: DataFrame) -> Iterator[DataFrame]:
+    """The same rows for use inside the block, however large their row groups are. Enter it under ``small_tasks``.
+
+    One task reads a whole Parquet row group, which may hold tens of millions of rows. If that gives a task more than
+    ``SPLIT_ROWS``, the rows are streamed into temporary files of that many, and each task reads one of those.
+    """
+    if not _has_long_split(scan):
+        yield scan
+        return
+    settings = {
+        "spark.sql.files.maxRecordsPerFile": str(SPLIT_ROWS),
+        "spark.sql.files.openCostInBytes": str(SPLIT_BYTES),
+    }
+    with temporary_settings(scan.sparkSession, settings), materialized(scan) as copy:
+        yield copy
+
+
+def in_small_tasks(scan: DataFrame, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``job(scan)``. If it has more than one split of input, it is computed now, in small tasks over short splits."""
+    rows = job(scan)
     input_bytes = scanned_bytes(rows)
-    with small_tasks(rows.sparkSession, input_bytes):
-        return materialize(rows) if splits(input_bytes) > 1 else rows
+    if splits(input_bytes) <= 1:
+        return rows
+    with small_tasks(scan.sparkSession, input_bytes), short_splits(scan) as short:
+        return materialize(job(short))
 
 
 def deal_by(rows: DataFrame, key: str) -> DataFrame:

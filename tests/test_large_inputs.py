@@ -2,23 +2,32 @@
 
 import re
 from contextlib import contextmanager
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagetide.analytics import comparisons, quality, trends
 from pagetide.operators import keyed
+from pagetide.operators.pairing import PagePairs
 from pagetide.operators.responses import PLAINLY_VALID, parse_responses, with_problem
+from pagetide.operators.series import weekly_views
 from pagetide.plans.ingest import RESPONSES, fetch_missing
 from pagetide.plans.load import merge_raw
 from pagetide.plans.maintenance import dedupe_fact
 from pagetide.plans.monthly import resume_load
+from pagetide.session import temporary_settings
 from pagetide.sources import tasks
 from pagetide.sources.view_service import RecordedService
 from pagetide.sources.warehouse import SLICE_RUNS
 from pagetide.streaming.pageviews import follow_landings
 from tests.support import FEB, JAN, NOON, bag, body, frame, landing, series, star_of, stopped_at, store
 
+PAGES = range(1, 15)
+MONDAYS = {JAN + timedelta(weeks=week): 1 if week < 30 else 9 for week in range(60)}
+SHORT_SPLIT = 200
+
 
 @pytest.fixture
 def plans(spark):
@@ -54,6 +63,15 @@ def stepped_fact(spark, tmp_path, tiny_splits):
     return spark.read.parquet(str(tmp_path / "fact"))
 
 
+@pytest.fixture
+def one_row_group(spark, tmp_path, tiny_splits, monkeypatch):
+    """Pages with views on Mondays only, with every row twice, all in one row group of several splits' size."""
+    monkeypatch.setattr(tasks, "SPLIT_ROWS", SHORT_SPLIT)
+    rows = [row for page in PAGES for monday, views in MONDAYS.items() for row in series(page, [views], monday)] * 2
+    frame(spark, "fact_views", rows).repartition(1).write.parquet(str(tmp_path / "fact"), compression="none")
+    return spark.read.parquet(str(tmp_path / "fact"))
+
+
 @pytest.fixture
 def january(spark, warehouse, monkeypatch) -> list[tuple]:
     """The rows of a stored fact of several splits: a month of 400 pages, with two more copies of one day."""
@@ -81,6 +99,27 @@ def shuffled_rows(spark):
         counts.append(stage.shuffleWriteRecords())
 
 
+@contextmanager
+def only_short_scans(spark):
+    """Assert that no task of the block reads files and hands more than a short split's rows on to a shuffle."""
+    context = spark._jsc.sc()
+
+    def newest_stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+
+    counts, before = [], newest_stages().next().stageId()
+    yield
+    stages = newest_stages()
+    while (stage := stages.next()).stageId() > before:
+        if stage.inputRecords():
+            runs = context.statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = (runs.apply(index).taskMetrics().get() for index in range(runs.size()))
+            counts += [task.shuffleWriteMetrics().recordsWritten() for task in metrics]
+    assert 0 < max(counts) <= SHORT_SPLIT
+
+
 def assert_sized_by_input(plan: str, fact) -> None:
     """Each shuffle by page and date has as many partitions as the fact's size calls for, and the session is as it was."""
     settings, wanted = fact.sparkSession.conf, tasks.PARTITIONS_PER_SPLIT * tasks.splits(tasks.scanned_bytes(fact))
@@ -198,3 +237,47 @@ def test_level_shifts_take_more_tasks_for_more_input(stepped_fact, plans):
     shift = (JAN.replace(day=31), 0.693147181, 2.302585093, 1.0)
     assert bag(trends.level_shifts(stepped_fact)) == bag([(1, *shift), (2, *shift)])
     assert_sized_by_input(plans(), stepped_fact)
+
+
+def test_level_shifts_fold_a_large_row_group_in_many_tasks(spark, one_row_group):
+    with only_short_scans(spark):
+        shifts = trends.level_shifts(one_row_group)
+    assert bag(shifts) == bag((page, JAN + timedelta(weeks=30), 0.693147181, 2.302585093, 1.0) for page in PAGES)
+
+
+def test_weekly_views_fold_a_large_row_group_in_many_tasks(spark, one_row_group):
+    with only_short_scans(spark):
+        weeks = weekly_views(one_row_group)
+    mondays = weeks.select("page_id", "week_start", F.col("views")[0])
+    assert bag(mondays) == bag((page, *monday) for page in PAGES for monday in MONDAYS.items())
+
+
+@pytest.mark.parametrize("last_page", [5, 12])
+def test_pairs_fold_a_large_row_group_in_many_tasks(spark, one_row_group, last_page):
+    others = range(2, last_page + 1)
+    pairs = PagePairs(frame(spark, "page_id_a bigint, page_id_b bigint", [(1, page) for page in others]))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), only_short_scans(spark):
+        days = pairs.daily_views(one_row_group)
+    expected = [(page, monday, views, views) for page in others for monday, views in MONDAYS.items()]
+    assert bag(days.select("page_id_b", "view_date", "views_a", "views_b")) == bag(expected)
+
+
+def test_quality_reports_fold_a_large_row_group_in_many_tasks(spark, one_row_group):
+    raw, star = frame(spark, "raw_views", landing("A", JAN)), star_of(spark, [])._replace(fact=one_row_group)
+    with only_short_scans(spark):
+        months, slices = quality.fact_quality(one_row_group), quality.reconcile_raw_to_fact(raw, star)
+    assert bag(months.agg(F.sum("row_count"), F.sum("surplus_rows"))) == bag([(1680, 840)])
+    assert bag(slices) == bag([("en", "A", JAN, FEB, 5, 0, 26, 0)])
+
+
+def test_only_long_splits_are_copied_and_nothing_outlasts_the_block(spark, one_row_group):
+    one_page = one_row_group.where("page_id = 1")
+    with tasks.small_tasks(spark, tasks.scanned_bytes(one_row_group)):
+        with tasks.short_splits(one_page) as rows:
+            assert rows is one_page
+        with tasks.short_splits(one_row_group) as rows:
+            copies = [Path.from_uri(path) for path in rows.inputFiles()]
+            assert all(path.exists() for path in copies)
+            assert bag(rows) == bag(one_row_group)
+    assert not any(path.exists() for path in copies)
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
